@@ -1,0 +1,76 @@
+"""Folders on the storage that all executors share, and intermediate tables kept there."""
+
+import posixpath
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. MLlib is pointed to it as well.
+
+    Only a session on a single machine may go without one; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="termwise-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return posixpath.join(shared_folder(spark), "termwise", f"{purpose}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def new_scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path for the block to write to. What it writes is removed when the application ends."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield folder
+    finally:
+        file_system, path = _locate(spark, folder)
+        file_system.deleteOnExit(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table that survives the loss of any executor."""
+    spark = rows.sparkSession
+    with new_scratch_folder(spark) as folder:
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can read."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def is_complete(spark: SparkSession, table: str) -> bool:
+    """Whether a Spark write to this folder ran to its end."""
+    return exists(spark, posixpath.join(table, "_SUCCESS"))
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries; none if the folder is absent."""
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
