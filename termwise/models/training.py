@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from termwise.models.inputs import ModelMatrix
 from termwise.models.settings import MEMBER_A, QUICK, Budget, Member
 from termwise.models.tuning import Search, search
 from termwise.operators.evaluation import forecast_profile, with_errors
-from termwise.operators.shapes import freeze
+from termwise.operators.shapes import freeze, stack
 from termwise.operators.splits import in_set
 from termwise.sources.reports import OutputFolder, for_registrar
 from termwise.sources.run_log import RunLog
@@ -74,7 +74,7 @@ class TrainingRun:
             found.history(spark).select(F.lit(name).alias("model"), "*")
             for name, found in self.searches.items()
         ]
-        return reduce(DataFrame.unionByName, histories).orderBy("model", "trial")
+        return stack(histories).orderBy("model", "trial")
 
     def publish(self, forecasts: DataFrame, output: OutputFolder) -> None:
         """Write the run's reports and model into its own folder, and add it to the run log."""

@@ -17,6 +17,8 @@ COMPLETION_TARGET_PCT = 80
 # Student sketches keep 2 ** 14 hashes: exact up to that many, then a standard error of 0.8%.
 SKETCH_BITS = 14
 
+_SEGMENT_SCHEMA = "dimension string, segment string"
+
 
 def overview(panel: DataFrame, target_pct: float = COMPLETION_TARGET_PCT) -> DataFrame:
     """One row of headline figures, with completion as a ratio of sums against its target."""
@@ -47,15 +49,12 @@ def segment_summary(panel: DataFrame) -> DataFrame:
         "admit_year": F.col("admit_year").cast("string"),
         "gpa_band": GPA_BANDS.label(F.col("gpa")),
     }
-    all_bands = small_table(
-        panel.sparkSession,
-        [("gpa_band", band) for band in GPA_BANDS.labels],
-        "dimension string, segment string",
-    )
+    bands = [("gpa_band", band) for band in GPA_BANDS.labels]
+    even_if_empty = small_table(panel.sparkSession, bands, _SEGMENT_SCHEMA)
     return (
         melt(panel, segments, "dimension", "segment", keep=CREDITS)
         .where(F.col("segment").isNotNull())
-        .unionByName(all_bands, allowMissingColumns=True)
+        .unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy("dimension", "segment")
         .agg(F.count("registered").alias("n_records"), *_means(*CREDITS))
         .withColumn("completion_pct", round_half_even(_pct_of_means(), 2))
@@ -122,10 +121,13 @@ def approx_student_counts(panel: DataFrame) -> DataFrame:
     # The sketch skips empty text, so it is fed hashes of the ids.
     student = F.when(F.col("student_id").isNotNull(), F.xxhash64("student_id"))
     estimate = F.theta_sketch_estimate(F.theta_sketch_agg("student", SKETCH_BITS))
+    records = panel.withColumns({"student": student, "is_record": F.lit(True)})
+    even_if_empty = small_table(panel.sparkSession, [("all", "all")], _SEGMENT_SCHEMA)
     return (
-        melt(panel.withColumn("student", student), segments, "dimension", "segment", ["student"])
+        melt(records, segments, "dimension", "segment", keep=["student", "is_record"])
+        .unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy("dimension", "segment")
-        .agg(F.count("*").alias("n_records"), estimate.alias("n_students"))
+        .agg(F.count("is_record").alias("n_records"), estimate.alias("n_students"))
     )
 
 

@@ -1,7 +1,6 @@
 """The distribution of forecast errors, for rows that have ``error`` and ``abs_error``."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from termwise.functions.bands import category_text
 from termwise.operators.distributions import histograms, step_bin
 from termwise.operators.quantiles import RANK_ACCURACY, box_summary, summarize, tally
 from termwise.operators.sequences import rank_rows
-from termwise.operators.shapes import melt
+from termwise.operators.shapes import melt, stack
 from termwise.sources.workspace import materialize
 
 ERROR_PERCENTILES = (10, 25, 50, 75, 90, 95, 99)
@@ -30,7 +29,7 @@ def residual_profile(errors: DataFrame) -> DataFrame:
         F.col("std_population").alias("std_error"),
     )
     size = summarize(sizes, shares).select(F.col("mean_value").alias("mean_abs_error"), *shares)
-    figures = bias.unionByName(size, allowMissingColumns=True)
+    figures = stack([bias, size])
     return figures.agg(
         F.coalesce(F.max("n_values"), F.lit(0)).alias("n_rows"),
         *(F.max(name).alias(name) for name in figures.drop("n_values").columns),
@@ -75,8 +74,7 @@ def exemplars(errors: DataFrame, key: Sequence[str]) -> DataFrame:
         "median": _middle_row(errors, key),
         "worst": errors.orderBy(F.desc("abs_error"), *key).limit(1),
     }
-    labelled = [rows.select(F.lit(name).alias("case_name"), "*") for name, rows in cases.items()]
-    return reduce(DataFrame.unionByName, labelled)
+    return stack(rows.select(F.lit(name).alias("case_name"), "*") for name, rows in cases.items())
 
 
 def _middle_row(errors: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reshaping tables, and tables of a few rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,11 @@ def melt(
     return wide.unpivot(list(keep), list(columns), name_column, value_column)
 
 
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables, matched by column name; a column that a table lacks is null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def aggregate_to_rows(rows: DataFrame, results: Iterable[Mapping[str, Column]]) -> DataFrame:
     """One output row per mapping of names to aggregates, all from a single pass.
 

@@ -1,12 +1,19 @@
 """The registrar's CSV exports, which carry the registrar's own headers."""
 
+import csv
 import posixpath
+import re
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import reduce
+from operator import or_
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from termwise.operators.shapes import stack
 from termwise.sources.reports import write_csv
 from termwise.sources.tables import ADMISSIONS, RECORDS, REGISTRATIONS, RawTable, require_columns
 from termwise.sources.workspace import exists
@@ -31,6 +38,8 @@ SOURCE_HEADERS = {
     "faculty": "KHOA_VIEN",
 }
 
+_GLOB_SIGNS = re.compile(r"[][{}*?\\]")
+
 
 def export_path(folder: str, table: RawTable) -> str:
     """Where a table's export lies by default, as one file or a folder of files."""
@@ -52,25 +61,54 @@ def read_export(
 
     Args:
         spark: The session.
-        path: A CSV file, or a folder of CSV files that all have the same header.
+        path: A CSV file or a folder of them. Each file may order its columns in its own way.
         table: The table that the export holds.
         multi_line: Whether quoted cells may hold line breaks. Such a file cannot be split and is
             read by one task, so a large export should come in many files or without line breaks.
     """
-    options = {"header": True, "escape": '"', "multiLine": multi_line, "enforceSchema": False}
-    cells = spark.read.options(**options).csv(path)
+    layouts = _files_by_header(spark, path)
     headers = {name: SOURCE_HEADERS.get(name, name) for name in table.types}
-    required = [headers[name] for name in table.required if name != table.id_column]
-    require_columns(cells.columns, required, path)
-    if table.id_column not in cells.columns:
-        cells = cells.withColumn(table.id_column, F.monotonically_increasing_id().cast("string"))
-    return cells.select(
-        *(
-            F.nullif(header, F.lit("")).try_cast(table.types[name]).alias(name)
+    has_ids = any(table.id_column in layout for layout in layouts)
+    required = [headers[name] for name in table.required if has_ids or name != table.id_column]
+    parts = []
+    for layout, files in layouts.items():
+        require_columns(layout, required, files[0])
+        as_text = StructType([StructField(f"_{k}", StringType()) for k in range(len(layout))])
+        cells = spark.read.csv(files, as_text, header=True, escape='"', multiLine=multi_line)
+        found = [
+            F.nullif(f"_{layout.index(header)}", F.lit("")).alias(name)
             for name, header in headers.items()
-            if header in cells.columns
+            if header in layout
+        ]
+        parts.append(cells.select(*found))
+    lines = stack(parts)
+    if not has_ids:
+        lines = lines.withColumn(table.id_column, F.monotonically_increasing_id())
+    return table.conform(lines, path)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files of an export, grouped by their first line. Only one row per file is collected."""
+    line = F.col("value")
+    may_be_header = reduce(or_, map(line.contains, SOURCE_HEADERS.values()))
+    first_lines = (
+        spark.read.text(path)
+        .where((F.col("_metadata.file_block_start") == 0) & (line != ""))
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.when(may_be_header, line).otherwise("").alias("line"),
+            F.monotonically_increasing_id().alias("place"),
         )
+        .groupBy("file", "line")
+        .agg(F.min("place").alias("place"))
+        .groupBy("file")
+        .agg(F.min_by("line", "place"))
     )
+    layouts = defaultdict(list)
+    for file, first_line in sorted(first_lines.collect()):
+        layout = tuple(next(csv.reader([first_line])))
+        layouts[layout].append(_GLOB_SIGNS.sub(r"\\\g<0>", unquote(file)))
+    return layouts if len(layouts) > 1 else {next(iter(layouts), ()): [path]}
 
 
 def read_exports(
@@ -101,4 +139,4 @@ def stack_exports(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, rows in tables.items()
     ]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
+    return stack(tagged)

@@ -4,10 +4,11 @@ import posixpath
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.columns import OPTIONAL_CATEGORIES
+from termwise.functions.numbers import parse_number
 from termwise.sources.workspace import exists
 
 
@@ -48,13 +49,16 @@ class RawTable:
         return posixpath.join(data_dir, f"{self.name}.parquet")
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table in its declared types. Optional columns that it lacks are left out."""
-        rows = spark.read.parquet(self.path(data_dir))
+        """The table of a data folder, in its declared form."""
+        return self.conform(spark.read.parquet(self.path(data_dir)), self.path(data_dir))
+
+    def conform(self, rows: DataFrame, source: str) -> DataFrame:
+        """Rows in the declared order and types. Optional columns that they lack are left out."""
         stored = dict(rows.dtypes)
-        require_columns(stored, self.required, self.path(data_dir))
+        require_columns(stored, self.required, source)
         return rows.select(
             *(
-                name if stored[name] == data_type else F.col(name).try_cast(data_type).alias(name)
+                name if stored[name] == data_type else _convert(name, data_type)
                 for name, data_type in self.types.items()
                 if name in stored
             )
@@ -65,6 +69,12 @@ class RawTable:
         return exists(spark, self.path(data_dir))
 
 
+def _convert(name: str, data_type: str) -> Column:
+    # A spreadsheet writes the year 2021 as '2021.0', which does not cast to an integer directly.
+    value = parse_number(F.col(name).cast("string")) if data_type == "int" else F.col(name)
+    return value.try_cast(data_type).alias(name)
+
+
 # Grades, scores and credits arrive as text, exactly as the registrar exported them.
 RECORDS = RawTable(
     "academic_records",

@@ -95,7 +95,7 @@ def awkward_tables(seed=5):
     admitted = [admission(who) for who in [*STUDENTS[3:], *STUDENTS[5:9], *ODD_IDS[:6], VISITORS]]
     admitted.append(("newcomer", 2024, "new route", "X99", "25", "20", "AI", "9", "Law"))
     registrations = [(student(), term(), credits()[0]) for _ in range(90)]
-    registrations.append(("newcomer", "HK1 2024-2025", "15"))
+    registrations += [("newcomer", "HK1 2024-2025", "15"), (STUDENTS[0], None, "-3")]
     forecasts = [
         (who, term(), *(mostly(draws.uniform(0.3, 1.1), ODD_RATES) for _ in range(3)))
         for who in [*STUDENTS * 8, *ODD_IDS * 3, *[VISITORS] * 5]
