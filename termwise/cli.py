@@ -48,7 +48,8 @@ def jobs() -> dict[str, Job]:
         for name, function in inspect.getmembers(module, inspect.isfunction):
             signature = inspect.signature(function)
             is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and "data_dir" in signature.parameters and signature.return_annotation is DataFrame:
+            gives_table = signature.return_annotation is DataFrame
+            if is_own and gives_table and "data_dir" in signature.parameters:
                 found[name] = function
     return found
 

@@ -9,6 +9,7 @@ AS_OF_YEAR = 2026
 
 # The shapes in which terms are written.
 TERM_PREFIX = "HK"
+USUAL_LABEL = r"\AHK\d \d{4}-"
 ONLY_DIGITS = r"\A\s*+\d++\s*+\z"
 FOUR_DIGIT_RUN = r"(?<!\d)\d{4}(?!\d)"
 ONE_DIGIT_RUN = r"(?<!\d)\d(?!\d)"
@@ -23,7 +24,12 @@ def term_order(term: Column) -> Column:
     """
     year = F.regexp_extract(term, FOUR_DIGIT_RUN, 0).try_cast("int")
     number = F.regexp_extract(term, ONE_DIGIT_RUN, 0).try_cast("int")
-    order = F.when(term.rlike(ONLY_DIGITS), term.try_cast("int")).otherwise(year * 10 + number)
+    # The first case is only a shortcut: it spares nearly every row the two searches.
+    order = (
+        F.when(term.rlike(USUAL_LABEL), F.concat(term.substr(5, 4), term.substr(3, 1)).cast("int"))
+        .when(term.rlike(ONLY_DIGITS), term.try_cast("int"))
+        .otherwise(year * 10 + number)
+    )
     return F.coalesce(order, F.lit(UNREADABLE_TERM))
 
 

@@ -49,8 +49,9 @@ def training_data(matrix: ModelMatrix) -> Iterator[TrainingData]:
     that follows from the row count, makes a fit repeatable on any cluster and after a lost
     executor.
     """
-    shared_folder(matrix.rows.sparkSession)
-    n_train, n_valid = matrix.rows.agg(F.count_if(in_set(TRAIN)), F.count_if(in_set(VALID))).first()
+    shared_folder(matrix.featured.sparkSession)
+    sizes = matrix.featured.agg(F.count_if(in_set(TRAIN)), F.count_if(in_set(VALID)))
+    n_train, n_valid = sizes.first()
     if n_train == 0:
         raise ValueError("There are no training rows to fit a model on")
     placed = matrix.subset(TRAIN).repartition(_partitions(n_train), *ROW_KEY)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,11 @@ from termwise.operators.encoding import apply_codes, code_name, learn_codes, lea
 from termwise.operators.features import FEATURES
 from termwise.operators.shapes import small_table
 from termwise.operators.splits import in_set
+from termwise.sources.workspace import materialize
 
 NUMERIC_INPUTS = ("registered", *SCORES, *FEATURES)
+# A column that a user adds to the feature table becomes an input if its name starts like this.
+FEATURE_PREFIXES = ("prev_", "is_", "gpa_", "credit_", "load_", "total_", "failed_", "expected_")
 VECTOR = "_inputs"
 # MLlib takes no nulls. This lies below every score, gap and year, so one split can set it apart.
 MISSING_INPUT = -1e10
@@ -64,22 +68,40 @@ class ModelInputs:
 
 @dataclass(frozen=True)
 class ModelMatrix:
-    """Keys, outcomes and inputs of the TRAIN, VALID and TEST rows, and what the inputs are."""
+    """A feature table of TRAIN, VALID and TEST rows, and the inputs that a model takes from it."""
 
-    rows: DataFrame
+    featured: DataFrame
     inputs: ModelInputs
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Keys, outcomes and inputs. A term's own grades are gone; TEST rows have no outcome."""
+        outcomes = [F.when(~in_set(TEST), F.col(name)).alias(name) for name in ("completed", LABEL)]
+        return self.inputs.encode(self.featured).select(
+            "set_type", *ROW_KEY, "student_id", "term_order", *outcomes, *self.inputs.names
+        )
+
     def subset(self, *set_types: str) -> DataFrame:
         """The rows of the given sets."""
         return self.rows.where(in_set(*set_types))
 
+    def of_training(self, aggregate: Column) -> float | None:
+        """The value of an aggregate over the TRAIN rows."""
+        return self.featured.where(in_set(TRAIN)).agg(aggregate).first()[0]
+
+
+def numeric_inputs(featured: DataFrame) -> list[str]:
+    """The standard numeric inputs that a table has, then columns named like further features."""
+    standard = present(featured, NUMERIC_INPUTS)
+    others = featured.drop(*standard).columns
+    return standard + [name for name in others if name.startswith(FEATURE_PREFIXES)]
+
 
 def build_matrix(featured: DataFrame, members: Sequence[Member] = ()) -> ModelMatrix:
-    """Learn category codes from the TRAIN rows of a feature table and apply them to all rows.
+    """Choose the inputs of a feature table, and learn category codes from its TRAIN rows.
 
-    Optional categories that the table lacks are left out. A term's own grades are dropped, and
-    its completed credits are kept only as an outcome, which TEST rows do not have. If one of the
-    ``members`` to be fitted splits categories as sets, the codes go by frequency.
+    Optional categories that the table lacks are left out. If one of the ``members`` to be fitted
+    splits categories as sets, the codes go by frequency.
     """
     categories = present(featured, CATEGORIES)
     training = featured.where(in_set(TRAIN))
@@ -87,9 +109,5 @@ def build_matrix(featured: DataFrame, members: Sequence[Member] = ()) -> ModelMa
         codes = learn_pooled_codes(training, categories, MAX_UNORDERED_CODES)
     else:
         codes = learn_codes(training, categories)
-    inputs = ModelInputs(NUMERIC_INPUTS, categories, codes)
-    outcomes = [F.when(~in_set(TEST), F.col(name)).alias(name) for name in ("completed", LABEL)]
-    rows = inputs.encode(featured).select(
-        "set_type", *ROW_KEY, "student_id", "term_order", *outcomes, *inputs.names
-    )
-    return ModelMatrix(rows, inputs)
+    inputs = ModelInputs(numeric_inputs(featured), categories, materialize(codes))
+    return ModelMatrix(featured, inputs)

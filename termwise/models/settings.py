@@ -42,6 +42,10 @@ class Member:
     settings: TreeSettings
     weight: float = 1.0
 
+    def __post_init__(self) -> None:
+        if not self.name.isidentifier():
+            raise ValueError(f"{self.name!r} cannot name a member's column and folder")
+
 
 PATIENCE = 50
 

@@ -59,7 +59,7 @@ def read_trees(spark: SparkSession, model: GBTRegressionModel) -> list[Tree]:
 def contributions(
     encoded: DataFrame, model: GBTRegressionModel, inputs: ModelInputs, key: Sequence[str]
 ) -> DataFrame:
-    """One row per row and input. ``base_value`` plus a row's contributions is its ``raw_output``."""
+    """One row per row and input. ``base_value`` plus a row's contributions is ``raw_output``."""
     spark = encoded.sparkSession
     trees = read_trees(spark, model)
     explained = model.transform(inputs.assemble(encoded.repartition(*key))).select(
@@ -111,7 +111,9 @@ def _shapley_values(spark: SparkSession, trees: Sequence[Tree], values: Sequence
     return explain(F.array(*values))
 
 
-def _leaves(tree: Tree, by_slot: np.ndarray) -> Iterator[tuple[float, dict[int, float], np.ndarray]]:
+def _leaves(
+    tree: Tree, by_slot: np.ndarray
+) -> Iterator[tuple[float, dict[int, float], np.ndarray]]:
     """Walk a tree and describe the path to each leaf.
 
     Yields the leaf's value; for each input on the path, the share of training rows that pass its

@@ -120,8 +120,8 @@ class TrainingRun:
 
 def train(matrix: ModelMatrix, options: RunOptions = RunOptions()) -> TrainingRun:
     """Fit the members on the TRAIN rows; searches and early stopping consult the VALID rows."""
-    budget = options.budget
-    members = [replace(member, settings=budget.apply(member.settings)) for member in options.members]
+    budget, members = options.budget, options.members
+    members = [replace(member, settings=budget.apply(member.settings)) for member in members]
     searches: dict[str, Search] = {}
     with training_data(matrix) as data:
         if options.tune:

@@ -16,6 +16,7 @@ from termwise.functions.terms import AS_OF_YEAR, years_since_admission
 from termwise.operators.cleaning import admission_gap
 from termwise.operators.joins import lookup
 from termwise.operators.sequences import POSITION, LookBack, lag_name, look_back, total_name
+from termwise.operators.shapes import stack
 from termwise.operators.splits import in_set
 
 ADMISSION_FEATURES = ("admission_gap", "years_since_admission")
@@ -58,6 +59,7 @@ _PAST = LookBack(
 def add_features(
     panel: DataFrame,
     order: Sequence[Column | str] = HISTORY_ORDER,
+    census: DataFrame | None = None,
     as_of_year: int = AS_OF_YEAR,
     first_term_capacity: float = 0.0,
 ) -> DataFrame:
@@ -66,12 +68,14 @@ def add_features(
     Args:
         panel: Cleaned records, or cleaned records and scoring rows in one table.
         order: The order of a history. Use :func:`stacked_order` for a table with scoring rows.
+        census: The :func:`student_census` of the tables that ``panel`` comes from. It spares
+            computing ``panel`` once more to find the long histories.
         as_of_year: The year up to which ``years_since_admission`` counts.
         first_term_capacity: The credits that a student without history is taken to manage.
             With 0, a first term's ``load_factor`` is a billion times its registered credits.
     """
     described = add_admission_features(panel, as_of_year)
-    return add_history_features(described, order, first_term_capacity)
+    return add_history_features(described, order, census, first_term_capacity)
 
 
 def add_admission_features(rows: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
@@ -83,14 +87,22 @@ def add_admission_features(rows: DataFrame, as_of_year: int = AS_OF_YEAR) -> Dat
 
 
 def add_history_features(
-    rows: DataFrame, order: Sequence[Column | str] = HISTORY_ORDER, first_term_capacity: float = 0.0
+    rows: DataFrame,
+    order: Sequence[Column | str] = HISTORY_ORDER,
+    census: DataFrame | None = None,
+    first_term_capacity: float = 0.0,
 ) -> DataFrame:
     """Add ``HISTORY_FEATURES`` to rows that have grades and credits.
 
     A history is all rows of one ``student_id``, however many; null ids form one history.
     "Previous" means the row before, even if terms were skipped or repeated.
     """
-    return _from_past(look_back(rows, ["student_id"], order, _PAST), first_term_capacity)
+    return _from_past(look_back(rows, ["student_id"], order, _PAST, census), first_term_capacity)
+
+
+def student_census(*tables: DataFrame) -> DataFrame:
+    """The student number of every line of the given tables, read without cleaning or joining."""
+    return stack(table.select("student_id") for table in tables)
 
 
 def stacked_order() -> list[Column | str]:
@@ -98,14 +110,16 @@ def stacked_order() -> list[Column | str]:
     return ["term_order", in_set(TEST), *ROW_KEY]
 
 
-def summarize_histories(panel: DataFrame) -> DataFrame:
-    """One row per student with all that the features of their next term need to know."""
-    next_terms = panel.select(F.col("student_id").cast("binary")).distinct()
-    next_terms = next_terms.select(F.col("student_id").cast("string"), F.lit(True).alias("_next"))
-    records = panel.select("student_id", *HISTORY_ORDER, *_PAST.lags, F.lit(False).alias("_next"))
-    extended = records.unionByName(next_terms, allowMissingColumns=True)
-    past = look_back(extended, ["student_id"], ["_next", *HISTORY_ORDER], _PAST)
-    return past.where("_next").select("student_id", *_PAST.columns)
+def summarize_histories(panel: DataFrame, order: Sequence[str] = HISTORY_ORDER) -> DataFrame:
+    """One row per student with all that the features of their next term need to know.
+
+    ``panel`` is read several times, so pass a saved table.
+    """
+    records = panel.select("student_id", *order, *_PAST.lags, F.lit(False).alias("_is_next"))
+    next_terms = panel.select("student_id", F.lit(True).alias("_is_next")).distinct()
+    extended = stack([records, next_terms])
+    past = look_back(extended, ["student_id"], ["_is_next", *order], _PAST, panel)
+    return past.where("_is_next").select("student_id", *_PAST.columns)
 
 
 def add_next_term_features(

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from termwise.columns import HISTORY_ORDER, RECORD_KEY
 from termwise.operators.features import add_features
 from termwise.operators.joins import lookup
-from termwise.sources.workspace import materialize
 
 
 def unseen_rows(delivered: DataFrame, saved: DataFrame) -> DataFrame:
@@ -23,5 +22,5 @@ def changed_features(new_rows: DataFrame, saved: DataFrame) -> DataFrame:
     place = F.struct(*HISTORY_ORDER)
     affected = new_rows.groupBy("student_id").agg(F.min(place).alias("_first_new"))
     all_rows = saved.select(*new_rows.columns).unionByName(new_rows)
-    histories = materialize(lookup(all_rows, affected, ["student_id"], "inner"))
-    return add_features(histories).where(place >= F.col("_first_new")).select(*saved.columns)
+    histories = add_features(lookup(all_rows, affected, ["student_id"], "inner"), census=all_rows)
+    return histories.where(place >= F.col("_first_new")).select(*saved.columns)

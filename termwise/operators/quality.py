@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from termwise.functions.numbers import percent, round_half_even
 from termwise.functions.terms import UNREADABLE_TERM
-from termwise.operators.cleaning import attach_admissions, has_credits, type_records, with_term_order
+from termwise.operators.cleaning import (
+    attach_admissions,
+    has_credits,
+    type_records,
+    with_term_order,
+)
 from termwise.operators.shapes import aggregate_to_rows
 from termwise.operators.splits import Calendar
 

@@ -68,22 +68,35 @@ def box_summary(counts: DataFrame) -> DataFrame:
 
     The whiskers are the extreme values on or within 1.5 interquartile ranges of the box.
     """
-    boxes = materialize(summarize(counts, QUARTILES).select("series", "n_values", *QUARTILES))
-    value, reach = F.col("value"), WHISKER_IQRS * (F.col("q3") - F.col("q1"))
-    too_low, too_high = value < F.col("q1") - reach, value > F.col("q3") + reach
-    inside = F.when(~too_low & ~too_high, value)
+    side, n = F.col("side"), F.col("n")
+    inside = F.when(side.isNull(), F.col("value"))
     return (
-        lookup(counts, broadcast_if_small(boxes), ["series"], "inner")
-        .groupBy(*boxes.columns)
+        _against_fences(counts)
+        .groupBy("series", "n_values", *QUARTILES)
         .agg(
             F.min(inside).alias("whisker_low"),
             F.max(inside).alias("whisker_high"),
-            F.sum(F.when(too_low, F.col("n")).otherwise(0)).alias("n_low"),
-            F.sum(F.when(too_high, F.col("n")).otherwise(0)).alias("n_high"),
+            F.sum(F.when(side == "low", n).otherwise(0)).alias("n_low"),
+            F.sum(F.when(side == "high", n).otherwise(0)).alias("n_high"),
         )
     )
 
 
+def box_outliers(counts: DataFrame) -> DataFrame:
+    """The distinct values of a tally beyond the whiskers, with their ``side`` and count."""
+    outliers = _against_fences(counts).where(F.col("side").isNotNull())
+    return outliers.select("series", "side", "value", F.col("n").alias("n_values"))
+
+
+def _against_fences(counts: DataFrame) -> DataFrame:
+    """A tally with each series' quartiles, and the ``side`` on which a value is an outlier."""
+    boxes = materialize(summarize(counts, QUARTILES).select("series", "n_values", *QUARTILES))
+    value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
+    reach = WHISKER_IQRS * (q3 - q1)
+    side = F.when(value < q1 - reach, "low").when(value > q3 + reach, "high")
+    return lookup(counts, broadcast_if_small(boxes), ["series"], "inner").withColumn("side", side)
+
+
 def approx_percentiles(values: DataFrame, percents: Sequence[int]) -> DataFrame:
     """One ``estimate`` per series and ``pct``, from mergeable sketches in a single pass."""
     shares = [pct / 100 for pct in percents]

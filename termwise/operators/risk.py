@@ -86,10 +86,11 @@ def band_crosstab(banded: DataFrame) -> DataFrame:
     )
 
 
-def status_transitions(banded: DataFrame) -> DataFrame:
+def status_transitions(banded: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """How often each risk status follows each other one from a student's row to the next."""
     statuses = banded.select("student_id", *HISTORY_ORDER, "risk_status")
-    moves = look_back(statuses, ["student_id"], HISTORY_ORDER, LookBack(lags={"risk_status": 1}))
+    previous = LookBack(lags={"risk_status": 1})
+    moves = look_back(statuses, ["student_id"], HISTORY_ORDER, previous, census)
     before, after = F.col(lag_name("risk_status", 1)), F.col("risk_status")
     results = []
     for origin, target in product(RISK_STATUSES, repeat=2):

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from termwise.operators.joins import lookup
 from termwise.sources.workspace import materialize
 
-# The session setting for the number of rows above which a group is split, and its default.
+# A group is split if it has more rows than this session setting says. Where it is unset, that is
+# an even share of the rows per shuffle partition, but at least ``MIN_LONG_GROUP_ROWS``.
 LONG_GROUP_SETTING = "spark.termwise.longGroupRows"
-LONG_GROUP_ROWS = 100_000
-# With more long groups than this, all rows are range-partitioned instead of listing the groups.
-MAX_LISTED_GROUPS = 1_000
+MIN_LONG_GROUP_ROWS = 50_000
+# With more large groups than this, all rows are range-partitioned instead of listing the groups.
+MAX_LISTED_GROUPS = 10_000
 
 POSITION = "_position"
 _RUN = "_run"
@@ -63,18 +64,28 @@ class LookBack:
 
 
 def look_back(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], wanted: LookBack
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    wanted: LookBack,
+    census: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``wanted.columns`` within the groups of equal ``keys``; null keys form a group too.
-
-    ``order`` must leave no ties within a group. Calling this runs a job to count the groups.
+    """Add ``wanted.columns`` within ordered groups. Calling this runs a job to count the groups.
+
+    Args:
+        rows: The rows.
+        keys: The columns whose values form a group; null is a value like any other.
+        order: The order within a group. It must leave no ties.
+        wanted: The lags and totals to add.
+        census: A table that is cheaper to compute than ``rows`` and has about as many rows per
+            key, to be counted in their place. It decides only which groups are split.
     """
     fingerprint = F.xxhash64(*keys)
-    long_groups = _long_groups(rows, fingerprint)
+    long_groups = _long_groups(rows if census is None else census, fingerprint)
+    if long_groups is None:
+        return _across_runs(rows, keys, order, wanted)
     if not long_groups:
         return _within_window(rows, keys, order, wanted)
-    if len(long_groups) > MAX_LISTED_GROUPS:
-        return _across_runs(rows, keys, order, wanted)
     is_long = fingerprint.isin(long_groups)
     short = _within_window(rows.where(~is_long), keys, order, wanted)
     return short.unionByName(_across_runs(rows.where(is_long), keys, order, wanted))
@@ -96,12 +107,31 @@ def rank_rows(
     return ranked.select(*rows.columns, F.col(POSITION).cast(rank_type).alias(name))
 
 
-def _long_groups(rows: DataFrame, fingerprint: Column) -> list[int]:
-    """Fingerprints of the long groups. A collision only sends a short group the longer way."""
-    limit = int(rows.sparkSession.conf.get(LONG_GROUP_SETTING, str(LONG_GROUP_ROWS)))
-    sizes = rows.groupBy(fingerprint.alias("fingerprint")).count()
-    found = sizes.where(F.col("count") > limit).take(MAX_LISTED_GROUPS + 1)
-    return [group.fingerprint for group in found]
+def _long_groups(rows: DataFrame, fingerprint: Column) -> list[int] | None:
+    """Fingerprints of the long groups, or None if there may be too many to list.
+
+    A collision of fingerprints only sends a short group the longer way.
+    """
+    fixed_limit = rows.sparkSession.conf.get(LONG_GROUP_SETTING, None)
+    least = MIN_LONG_GROUP_ROWS if fixed_limit is None else int(fixed_limit)
+    large_or_rest = F.when(F.col("count") > least, F.col("fingerprint"))
+    sizes = dict(
+        rows.groupBy(fingerprint.alias("fingerprint"))
+        .count()
+        .groupBy(large_or_rest)
+        .sum("count")
+        .take(MAX_LISTED_GROUPS + 1)
+    )
+    if len(sizes) > MAX_LISTED_GROUPS:
+        return None
+    limit = sum(sizes.values()) / _shuffle_partitions(rows) if fixed_limit is None else least
+    return [group for group, size in sizes.items() if group is not None and size > limit]
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    conf = rows.sparkSession.conf
+    before_coalescing = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(before_coalescing or conf.get("spark.sql.shuffle.partitions"))
 
 
 def _within_window(
@@ -120,7 +150,7 @@ def _within_window(
 def _across_runs(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], wanted: LookBack
 ) -> DataFrame:
-    n_runs = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_runs = _shuffle_partitions(rows)
     runs = (
         rows.repartitionByRange(n_runs, *keys, *order)
         .withColumn(_RUN, F.spark_partition_id())

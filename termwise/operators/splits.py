@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from termwise.columns import TEST, TRAIN, VALID
 from termwise.functions.draws import uniform
 from termwise.operators.cleaning import COMING_TERM
+from termwise.operators.shapes import stack
 
 SEED = 42
 HELD_OUT_SHARE = 0.2
@@ -32,9 +33,10 @@ def split_by_term(panel: DataFrame, calendar: Calendar = Calendar()) -> DataFram
 
     Unreadable terms sort first, so they are training rows.
     """
-    term = F.col("term_order")
-    set_type = F.when(term <= calendar.last_train_term, TRAIN).otherwise(VALID)
-    in_use = (term <= calendar.last_train_term) | (term == calendar.valid_term)
+    term, last_train = F.col("term_order"), calendar.last_train_term
+    # Spark moves this filter to the scan and parses the label anew for each mention of the term.
+    in_use = F.greatest(term, F.lit(last_train)).isin(last_train, calendar.valid_term)
+    set_type = F.when(term <= last_train, TRAIN).otherwise(VALID)
     return panel.where(in_use).withColumn("set_type", set_type)
 
 
@@ -46,19 +48,15 @@ def random_set_type(key: Sequence[str], share: float = HELD_OUT_SHARE, seed: int
     return F.when(uniform(seed, *key) < share, VALID).otherwise(TRAIN)
 
 
-def stack_sets(tagged_records: DataFrame, scoring_rows: DataFrame | None) -> DataFrame:
-    """One table of tagged records and TEST rows, so that later rows can see earlier history."""
-    stacked = as_set(tagged_records, "record_id", F.col("set_type"))
-    if scoring_rows is None:
-        return stacked
-    scoring = as_set(scoring_rows, "registration_id", F.lit(TEST))
-    return stacked.unionByName(scoring, allowMissingColumns=True)
+def stack_sets(tagged_records: DataFrame, scoring_rows: DataFrame) -> DataFrame:
+    """One table of tagged records and TEST rows, so that later rows can see earlier history.
 
-
-def as_set(rows: DataFrame, id_column: str, set_type: Column) -> DataFrame:
-    """Key rows by ``set_type`` and ``row_id``, the form that records and registrations share."""
-    others = [name for name in rows.columns if name not in ("set_type", id_column)]
-    return rows.select(set_type.alias("set_type"), F.col(id_column).alias("row_id"), *others)
+    ``row_id`` holds the id of the record or of the registration.
+    """
+    records = tagged_records.withColumnRenamed("record_id", "row_id")
+    scoring = scoring_rows.withColumnRenamed("registration_id", "row_id")
+    stacked = stack([records, scoring.withColumn("set_type", F.lit(TEST))])
+    return stacked.select("set_type", *records.drop("set_type").columns)
 
 
 def in_set(*set_types: str) -> Column:

@@ -63,13 +63,11 @@ def newer_standings(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     return arrived.join(known, "student_id", "left").where(is_newer).select(*arrived.columns)
 
 
-def transcripts(panel: DataFrame) -> DataFrame:
+def transcripts(panel: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """Every student's cleaned records, numbered from 1 in term order."""
     shown = ("term", *GRADES, *CREDITS)
-    known = panel.where(F.col("student_id").isNotNull())
-    numbered = look_back(
-        known.select("student_id", *HISTORY_ORDER, *shown), ["student_id"], HISTORY_ORDER, LookBack()
-    )
+    known = panel.select("student_id", *HISTORY_ORDER, *shown).where(F.isnotnull("student_id"))
+    numbered = look_back(known, ["student_id"], HISTORY_ORDER, LookBack(), census)
     return numbered.select(
         "student_id",
         F.col(POSITION).alias("term_number"),

@@ -1 +1 @@
-"""Whole batch jobs. Each takes a session and the folder of the raw tables and returns a DataFrame."""
+"""Whole batch jobs. Each takes a session and a data folder, and returns a DataFrame."""

@@ -9,9 +9,8 @@ from termwise.models.settings import ENSEMBLE, MEMBER_A
 from termwise.operators import evaluation, residuals
 from termwise.operators.quantiles import approx_percentiles
 from termwise.operators.shapes import freeze, named
-from termwise.plans.loading import load_history_features, load_raw
+from termwise.plans.loading import DataFolder
 from termwise.sources.reports import OutputFolder
-from termwise.sources.tables import PAST_FORECASTS
 from termwise.sources.workspace import materialize
 
 MAIN_MODEL = MEMBER_A.name
@@ -96,7 +95,9 @@ def blend_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return blended.withColumnsRenamed({model: f"credits_{model}" for model in BLEND_WEIGHTS})
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rank the past models and their blends on the same rows, and export the ranking."""
     board = evaluation.leaderboard(_errors_of_all(spark, data_dir), singles=list(BLEND_WEIGHTS))
     OutputFolder(spark, output_dir).write_reports({"leaderboard": board.orderBy("model_rank")})
@@ -113,17 +114,17 @@ def approx_error_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per term how well rules of thumb forecast credits: the mark a model must beat."""
-    return evaluation.backtest_baselines(load_history_features(spark, data_dir))
+    return evaluation.backtest_baselines(DataFolder(spark, data_dir).history_features())
 
 
 def _errors(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    forecasts = PAST_FORECASTS.read(spark, data_dir)
-    return evaluation.model_errors(forecasts, *load_raw(spark, data_dir), model)
+    data = DataFolder(spark, data_dir)
+    return evaluation.model_errors(data.past_forecasts, data.records, data.admissions, model)
 
 
 def _matched_by_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    forecasts = PAST_FORECASTS.read(spark, data_dir)
-    return evaluation.match_forecasts(forecasts, *load_raw(spark, data_dir), list(BLEND_WEIGHTS))
+    data, models = DataFolder(spark, data_dir), list(BLEND_WEIGHTS)
+    return evaluation.match_forecasts(data.past_forecasts, data.records, data.admissions, models)
 
 
 def _errors_of_all(spark: SparkSession, data_dir: str) -> DataFrame:

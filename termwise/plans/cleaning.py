@@ -11,7 +11,7 @@ from termwise.functions import terms
 from termwise.operators import cleaning, quality
 from termwise.operators.cohorts import with_study_time
 from termwise.operators.splits import HELD_OUT_SHARE, SEED, Calendar, random_set_type
-from termwise.plans.loading import load_panel, load_raw, load_scoring_rows, load_sets
+from termwise.plans.loading import DataFolder
 from termwise.sources.reports import OutputFolder
 from termwise.sources.tables import RECORDS
 
@@ -36,9 +36,12 @@ def term_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts.withColumn("term_label", terms.term_label(F.col("term_year"), F.col("term_no")))
 
 
-def quality_counts(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+def quality_counts(
+    spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()
+) -> DataFrame:
     """Count what cleaning and splitting will warn about, drop or double."""
-    return quality.quality_counts(*load_raw(spark, data_dir), calendar)
+    data = DataFolder(spark, data_dir)
+    return quality.quality_counts(data.records, data.admissions, calendar)
 
 
 def clean_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,10 +49,10 @@ def clean_records(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     An earlier table is replaced. Unreadable terms and dropped rows are counted in the log.
     """
-    records, admissions = load_raw(spark, data_dir)
-    panel = cleaning.clean_records(records, admissions)
+    data = DataFolder(spark, data_dir)
+    panel = data.panel()
     path = OutputFolder(spark, output_dir).path("clean_records")
-    count_losses = quality.cleaning_losses(records, admissions).first
+    count_losses = quality.cleaning_losses(data.records, data.admissions).first
     losses, _ = run_together(spark, [count_losses, lambda: panel.write.parquet(path, "overwrite")])
     level = logging.WARNING if any(losses) else logging.INFO
     logger.log(level, "%d records have an unreadable term; %d empty terms were dropped", *losses)
@@ -60,12 +63,12 @@ def clean_scoring_rows(
     spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()
 ) -> DataFrame:
     """Shape the coming term's registrations like cleaned records, with 0 for unknown outcomes."""
-    return load_scoring_rows(spark, data_dir, calendar)
+    return DataFolder(spark, data_dir, calendar).scoring_rows()
 
 
 def terms_since_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every cleaned record on its student's own calendar."""
-    return with_study_time(load_panel(spark, data_dir)).select(
+    return with_study_time(DataFolder(spark, data_dir).panel()).select(
         *RECORD_KEY,
         "student_id",
         "term",
@@ -75,11 +78,12 @@ def terms_since_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def temporal_split(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+def temporal_split(
+    spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()
+) -> DataFrame:
     """Tag past terms TRAIN, the validation term VALID and the registrations TEST, in one table."""
-    return load_sets(spark, data_dir, calendar).select(
-        "set_type", *ROW_KEY, "student_id", "term_order", *GRADES, *CREDITS, LABEL
-    )
+    sets = DataFolder(spark, data_dir, calendar).sets()
+    return sets.select("set_type", *ROW_KEY, "student_id", "term_order", *GRADES, *CREDITS, LABEL)
 
 
 def random_split(
@@ -87,4 +91,5 @@ def random_split(
 ) -> DataFrame:
     """Tag a repeatable random share of the cleaned records VALID and the rest TRAIN."""
     set_type = random_set_type(RECORD_KEY, share, seed).alias("set_type")
-    return load_panel(spark, data_dir).select(*RECORD_KEY, "student_id", "term_order", set_type)
+    panel = DataFolder(spark, data_dir).panel()
+    return panel.select(*RECORD_KEY, "student_id", "term_order", set_type)

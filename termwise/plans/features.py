@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwise.columns import CATEGORIES, CREDITS, GRADES, LABEL, RECORD_KEY, TEST, TRAIN, present
+from termwise.columns import (
+    CATEGORIES,
+    CREDITS,
+    GRADES,
+    LABEL,
+    RECORD_KEY,
+    ROW_KEY,
+    TEST,
+    TRAIN,
+    present,
+)
 from termwise.models.inputs import NUMERIC_INPUTS, build_matrix
 from termwise.operators.correlation import correlations_with
 from termwise.operators.encoding import CODES_SCHEMA, apply_codes, code_name, learn_codes
@@ -16,47 +26,44 @@ from termwise.operators.features import (
     stacked_order,
 )
 from termwise.operators.splits import Calendar, in_set
-from termwise.plans.loading import (
-    load_featured_sets,
-    load_history_features,
-    load_panel,
-    load_scoring_rows,
-    load_sets,
-)
+from termwise.plans.loading import DataFolder
 from termwise.sources.reports import OutputFolder
 
-_PLACE = (*RECORD_KEY, "student_id", "term_order")
-
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every cleaned record its 19 admission, history, trend and risk features."""
-    return add_features(load_panel(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return add_features(data.panel(), census=data.census())
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every cleaned record the student's previous results and the flags that follow."""
-    return load_history_features(spark, data_dir).select(*_PLACE, *LAG_FEATURES)
+    return _history_columns(spark, data_dir, *LAG_FEATURES)
 
 
 def gpa_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the direction and steadiness of a student's grades before every term."""
-    return load_history_features(spark, data_dir).select(*_PLACE, *TREND_FEATURES)
+    return _history_columns(spark, data_dir, *TREND_FEATURES)
 
 
 def credit_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accumulate a student's credit debt, pace and load before every term."""
-    return load_history_features(spark, data_dir).select(*_PLACE, "registered", *CREDIT_FEATURES)
+    return _history_columns(spark, data_dir, "registered", *CREDIT_FEATURES)
+
+
+def _history_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    featured = DataFolder(spark, data_dir).history_features()
+    return featured.select(*RECORD_KEY, "student_id", "term_order", *columns)
 
 
 def expected_credits_next_term(
     spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()
 ) -> DataFrame:
     """Forecast the coming term without a model, from the share of credits failed so far."""
-    rows = load_sets(spark, data_dir, calendar).select(
-        "set_type", "row_id", "admission_id", "student_id", "term_order", *GRADES, *CREDITS
-    )
+    data = DataFolder(spark, data_dir, calendar)
+    rows = data.sets().select("set_type", *ROW_KEY, "student_id", "term_order", *GRADES, *CREDITS)
     return (
-        add_history_features(rows, stacked_order())
+        add_history_features(rows, stacked_order(), data.sets_census())
         .where(in_set(TEST))
         .select(
             F.col("row_id").alias("registration_id"),
@@ -69,9 +76,12 @@ def expected_credits_next_term(
     )
 
 
-def category_codes(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+def category_codes(
+    spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()
+) -> DataFrame:
     """Learn an integer code for every category value that occurs in the training terms."""
-    training = _training_rows(spark, data_dir, calendar)
+    data = DataFolder(spark, data_dir, calendar, with_scoring=False)
+    training = data.sets().where(in_set(TRAIN))
     return learn_codes(training, present(training, CATEGORIES))
 
 
@@ -84,10 +94,12 @@ def encode_with_saved_codes(
     """Save the training dictionaries and encode the registrations from the saved copy alone."""
     path = OutputFolder(spark, output_dir).path("category_codes")
     category_codes(spark, data_dir, calendar).write.parquet(path, mode="overwrite")
-    scoring = load_scoring_rows(spark, data_dir, calendar)
+    scoring = DataFolder(spark, data_dir, calendar).scoring_rows()
     categories = present(scoring, CATEGORIES)
     encoded = apply_codes(scoring, spark.read.schema(CODES_SCHEMA).parquet(path), categories)
-    return encoded.select("registration_id", "admission_id", "student_id", *map(code_name, categories))
+    return encoded.select(
+        "registration_id", "admission_id", "student_id", *map(code_name, categories)
+    )
 
 
 def model_matrix(
@@ -97,7 +109,7 @@ def model_matrix(
     calendar: Calendar = Calendar(),
 ) -> DataFrame:
     """Prepare inputs and labels of all sets; the report ``model_inputs`` lists the inputs."""
-    matrix = build_matrix(load_featured_sets(spark, data_dir, calendar))
+    matrix = build_matrix(DataFolder(spark, data_dir, calendar).featured_sets())
     OutputFolder(spark, output_dir).write_reports({"model_inputs": matrix.inputs.listing()})
     return matrix.rows
 
@@ -106,9 +118,6 @@ def feature_label_correlation(
     spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()
 ) -> DataFrame:
     """Screen the numeric inputs by their correlation with the label in the training terms."""
-    featured = add_features(_training_rows(spark, data_dir, calendar), stacked_order())
+    data = DataFolder(spark, data_dir, calendar, with_scoring=False)
+    featured = add_features(data.sets().where(in_set(TRAIN)), stacked_order(), data.census())
     return correlations_with(featured, NUMERIC_INPUTS, LABEL)
-
-
-def _training_rows(spark: SparkSession, data_dir: str, calendar: Calendar) -> DataFrame:
-    return load_sets(spark, data_dir, calendar, with_scoring=False).where(in_set(TRAIN))

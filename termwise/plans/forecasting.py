@@ -8,19 +8,16 @@ from pyspark.sql import functions as F
 from termwise.columns import TEST, TRAIN, VALID
 from termwise.models.boosting import row_weight
 from termwise.models.forecaster import Forecaster
-from termwise.models.inputs import build_matrix
 from termwise.models.settings import ENSEMBLE, MEMBER_A, QUICK, WEIGHTED, Budget, Member
 from termwise.models.training import MODEL_FOLDER, RunOptions, TrainingRun, train
 from termwise.operators.risk import early_warnings
 from termwise.operators.splits import Calendar, in_set
 from termwise.operators.students import standings
-from termwise.plans.loading import load_featured_sets, load_matrix, load_raw
+from termwise.plans.loading import DataFolder
 from termwise.plans.staging import load_saved_matrix
 from termwise.sources.reports import OutputFolder, for_registrar
 from termwise.sources.workspace import materialize
 
-_REGISTRATION = ("registration_id", "admission_id", "student_id", "registered")
-
 
 def forecast_credits(
     spark: SparkSession,
@@ -80,7 +77,7 @@ def forecast_credits_weighted(
     """Run the main job with rows weighted by their credits and categories as unordered sets."""
     options = RunOptions([WEIGHTED], budget=budget)
     run, forecasts = _run(spark, data_dir, output_dir, options, calendar)
-    train_weight = run.matrix.subset(TRAIN).agg(F.sum(row_weight())).first()[0]
+    train_weight = run.matrix.of_training(F.sum(row_weight()))
     return forecasts.withColumn("train_weight", F.lit(train_weight).cast("long"))
 
 
@@ -91,7 +88,7 @@ def _run(
     options: RunOptions,
     calendar: Calendar,
 ) -> tuple[TrainingRun, DataFrame]:
-    run = train(load_matrix(spark, data_dir, calendar, options.members), options)
+    run = train(DataFolder(spark, data_dir, calendar).matrix(options.members), options)
     forecasts = run.forecast(VALID, TEST)
     run.publish(forecasts, OutputFolder(spark, output_dir))
     return run, forecasts
@@ -125,7 +122,7 @@ def score_registrations(
 ) -> DataFrame:
     """Forecast the coming term with the model saved in ``model_dir``, without training."""
     forecaster = Forecaster.load(spark, model_dir)
-    coming = load_featured_sets(spark, data_dir, calendar).where(in_set(TEST))
+    coming = DataFolder(spark, data_dir, calendar).featured_sets().where(in_set(TEST))
     return _score(forecaster, coming, OutputFolder(spark, output_dir))
 
 
@@ -141,10 +138,10 @@ def score_with_saved_model(
     ``pred_before_save`` is the trained model's own forecast, as proof that saving lost nothing.
     """
     output = OutputFolder(spark, output_dir).subfolder(options.name)
-    featured = materialize(load_featured_sets(spark, data_dir, calendar))
-    trained = train(build_matrix(featured, options.members), options).forecaster
+    matrix = DataFolder(spark, data_dir, calendar).matrix(options.members)
+    trained = train(matrix, options).forecaster
     trained.save(output.path(MODEL_FOLDER))
-    coming = featured.where(in_set(TEST))
+    coming = matrix.featured.where(in_set(TEST))
     before = trained.forecast(trained.inputs.encode(coming))
     before = before.select(*coming.columns, F.col("pred_completed").alias("pred_before_save"))
     loaded = Forecaster.load(spark, output.path(MODEL_FOLDER))
@@ -155,12 +152,16 @@ def _score(
     forecaster: Forecaster, coming: DataFrame, output: OutputFolder, keep: Sequence[str] = ()
 ) -> DataFrame:
     scored = forecaster.forecast(forecaster.inputs.encode(coming))
-    scored = scored.withColumnRenamed("row_id", "registration_id")
-    forecasts = materialize(scored.select(*_REGISTRATION, "pred_rate", "pred_completed", *keep))
+    forecasts = materialize(_as_registrations(scored, "pred_rate", "pred_completed", *keep))
     output.write_reports({"forecasts": for_registrar(forecasts)})
     return forecasts
 
 
+def _as_registrations(scored: DataFrame, *columns: str) -> DataFrame:
+    registration_id = F.col("row_id").alias("registration_id")
+    return scored.select(registration_id, "admission_id", "student_id", "registered", *columns)
+
+
 def early_warning_list(
     spark: SparkSession,
     data_dir: str,
@@ -172,11 +173,11 @@ def early_warning_list(
 
     The report ``early_warnings`` lists those at high and medium risk, lowest forecast first.
     """
-    run = train(load_matrix(spark, data_dir, calendar, options.members), options)
-    forecasts = run.forecaster.forecast(run.matrix.subset(TEST))
-    forecasts = forecasts.withColumnRenamed("row_id", "registration_id")
-    last_known = standings(*load_raw(spark, data_dir))
-    rated = materialize(early_warnings(forecasts.select(*_REGISTRATION, "pred_completed"), last_known))
+    data = DataFolder(spark, data_dir, calendar)
+    run = train(data.matrix(options.members), options)
+    scored = run.forecaster.forecast(run.matrix.subset(TEST))
+    forecasts = _as_registrations(scored, "pred_completed")
+    rated = materialize(early_warnings(forecasts, standings(data.records, data.admissions)))
     at_risk = rated.where(F.col("pred_status") != "stable")
     ordered = at_risk.orderBy("pred_pct", "registration_id", "admission_id")
     OutputFolder(spark, output_dir).write_reports({"early_warnings": ordered})

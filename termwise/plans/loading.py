@@ -1,6 +1,8 @@
-"""The first steps that many jobs share, from a data folder to cleaned rows and model inputs."""
+"""The first steps that the jobs share, from a data folder to cleaned rows and model inputs."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,58 +10,85 @@ from termwise.columns import CREDITS, GRADES, HISTORY_ORDER
 from termwise.models.inputs import ModelMatrix, build_matrix
 from termwise.models.settings import Member
 from termwise.operators.cleaning import clean_records, clean_registrations
-from termwise.operators.features import add_features, add_history_features, stacked_order
+from termwise.operators.features import (
+    add_features,
+    add_history_features,
+    stacked_order,
+    student_census,
+)
+from termwise.operators.shapes import small_table
 from termwise.operators.splits import Calendar, split_by_term, stack_sets
-from termwise.sources.tables import ADMISSIONS, RECORDS, REGISTRATIONS
+from termwise.sources.tables import ADMISSIONS, PAST_FORECASTS, RECORDS, REGISTRATIONS
 from termwise.sources.workspace import materialize
 
 
-def load_raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The raw term records and admissions."""
-    return RECORDS.read(spark, data_dir), ADMISSIONS.read(spark, data_dir)
-
-
-def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned records of all terms."""
-    return clean_records(*load_raw(spark, data_dir))
-
-
-def load_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys, grades, credits and history features of the cleaned records, without the rest."""
-    panel = load_panel(spark, data_dir)
-    return add_history_features(panel.select("student_id", *HISTORY_ORDER, *GRADES, *CREDITS))
-
-
-def load_scoring_rows(spark: SparkSession, data_dir: str, calendar: Calendar) -> DataFrame:
-    """The cleaned registrations for the coming term."""
-    registrations = REGISTRATIONS.read(spark, data_dir)
-    return clean_registrations(registrations, ADMISSIONS.read(spark, data_dir), calendar.coming_term)
-
-
-def load_sets(
-    spark: SparkSession, data_dir: str, calendar: Calendar, with_scoring: bool = True
-) -> DataFrame:
-    """TRAIN and VALID records, and TEST rows if they are wanted and the folder has registrations."""
-    records = split_by_term(load_panel(spark, data_dir), calendar)
-    if with_scoring and REGISTRATIONS.is_in(spark, data_dir):
-        return stack_sets(records, load_scoring_rows(spark, data_dir, calendar))
-    return stack_sets(records, None)
-
-
-def load_featured_sets(
-    spark: SparkSession, data_dir: str, calendar: Calendar, with_scoring: bool = True
-) -> DataFrame:
-    """The rows of :func:`load_sets` with features, derived over all sets together."""
-    return add_features(load_sets(spark, data_dir, calendar, with_scoring), stacked_order())
-
-
-def load_matrix(
-    spark: SparkSession,
-    data_dir: str,
-    calendar: Calendar,
-    members: Sequence[Member],
-    with_scoring: bool = True,
-) -> ModelMatrix:
-    """The matrix to fit ``members`` on. Its features are derived once, for all later passes."""
-    featured = load_featured_sets(spark, data_dir, calendar, with_scoring)
-    return build_matrix(materialize(featured.drop("term", *GRADES)), members)
+@dataclass(frozen=True)
+class DataFolder:
+    """The raw tables of a folder, and the tables that follow from them.
+
+    Attributes:
+        spark: The session.
+        path: The folder.
+        calendar: The terms to learn from, validate on and forecast.
+        with_scoring: False leaves the registrations out, for jobs that forecast nothing.
+    """
+
+    spark: SparkSession
+    path: str
+    calendar: Calendar = Calendar()
+    with_scoring: bool = True
+
+    @cached_property
+    def records(self) -> DataFrame:
+        """The raw term records."""
+        return RECORDS.read(self.spark, self.path)
+
+    @cached_property
+    def admissions(self) -> DataFrame:
+        """The raw admissions."""
+        return ADMISSIONS.read(self.spark, self.path)
+
+    @cached_property
+    def registrations(self) -> DataFrame:
+        """The raw registrations; no rows if they are left out or the folder has none."""
+        if self.with_scoring and REGISTRATIONS.is_in(self.spark, self.path):
+            return REGISTRATIONS.read(self.spark, self.path)
+        return small_table(self.spark, [], REGISTRATIONS.schema)
+
+    @cached_property
+    def past_forecasts(self) -> DataFrame:
+        """The rates that earlier models forecast."""
+        return PAST_FORECASTS.read(self.spark, self.path)
+
+    def census(self) -> DataFrame:
+        """A cheap stand-in for the panel when looking for long histories."""
+        return student_census(self.records, self.admissions)
+
+    def panel(self) -> DataFrame:
+        """The cleaned records of all terms."""
+        return clean_records(self.records, self.admissions)
+
+    def history_features(self) -> DataFrame:
+        """Keys, grades, credits and history features of the panel, without its other columns."""
+        narrow = self.panel().select("student_id", *HISTORY_ORDER, *GRADES, *CREDITS)
+        return add_history_features(narrow, census=self.census())
+
+    def scoring_rows(self) -> DataFrame:
+        """The cleaned registrations, placed in the coming term."""
+        return clean_registrations(self.registrations, self.admissions, self.calendar.coming_term)
+
+    def sets(self) -> DataFrame:
+        """The TRAIN and VALID records and the TEST rows in one table."""
+        return stack_sets(split_by_term(self.panel(), self.calendar), self.scoring_rows())
+
+    def sets_census(self) -> DataFrame:
+        """A cheap stand-in for :meth:`sets` when looking for long histories."""
+        return student_census(self.records, self.admissions, self.registrations)
+
+    def featured_sets(self) -> DataFrame:
+        """The rows of :meth:`sets` with features, derived over all sets together."""
+        return add_features(self.sets(), stacked_order(), self.sets_census())
+
+    def matrix(self, members: Sequence[Member]) -> ModelMatrix:
+        """The matrix to fit ``members`` on. Its features are derived once, for all later passes."""
+        return build_matrix(materialize(self.featured_sets().drop("term")), members)

@@ -13,7 +13,7 @@ from termwise.operators.correlation import Moments
 from termwise.operators.distributions import histograms, step_bin
 from termwise.operators.quality import missing_values, profile_columns
 from termwise.operators.quantiles import QUARTILES, summarize, tally
-from termwise.operators.shapes import freeze, melt, named, small_table
+from termwise.operators.shapes import freeze, melt, named, small_table, stack
 from termwise.sources.reports import OutputFolder
 from termwise.sources.tables import ADMISSIONS, RECORDS
 from termwise.sources.workspace import materialize
@@ -30,14 +30,23 @@ COARSE_BINS = 30
 def profile_raw_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """List type, size and missing cells of every raw column; ``missing_values`` reports the gaps."""
-    records, admitted = (
+    """List type, size and missing cells of every raw column, and export the incomplete ones."""
+    profile = freeze(_profile(spark, data_dir))
+    OutputFolder(spark, output_dir).write_reports({"missing_values": missing_values(profile)})
+    return profile
+
+
+def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the raw columns that have missing cells, worst first."""
+    return missing_values(_profile(spark, data_dir))
+
+
+def _profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the tables as they are stored, with any columns beyond the declared ones."""
+    return stack(
         profile_columns(spark.read.parquet(table.path(data_dir)), table.name)
         for table in (RECORDS, ADMISSIONS)
     )
-    profile = freeze(records.unionByName(admitted))
-    OutputFolder(spark, output_dir).write_reports({"missing_values": missing_values(profile)})
-    return profile
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +57,7 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     every_column = small_table(spark, without_values, "series string, n_values bigint")
     figures = ("n_values", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
     return (
-        summary.unionByName(every_column, allowMissingColumns=True)
+        stack([summary, every_column])
         .groupBy(F.col("series").alias("column_name"))
         .agg(*(F.max(name).alias(name) for name in figures))
     )
@@ -64,7 +73,7 @@ def completion_center(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean and exact median of the records' completion percentages."""
     counts = tally(_series(_record_numbers(spark, data_dir), ["completion_pct"]))
     skipped = counts.where(F.col("value").isNull()).select(F.col("n").alias("n_skipped"))
-    figures = summarize(counts, {"median": 0.5}).unionByName(skipped, allowMissingColumns=True)
+    figures = stack([summarize(counts, {"median": 0.5}), skipped])
     return figures.agg(
         *(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("n_values", "n_skipped")),
         F.max("mean_value").alias("mean_pct"),
@@ -112,9 +121,17 @@ def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give quartiles, whiskers and outlier counts of credits and entry scores."""
+    return quantiles.box_summary(_boxed_values(spark, data_dir))
+
+
+def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the credits and entry scores that lie beyond the whiskers, with their counts."""
+    return quantiles.box_outliers(_boxed_values(spark, data_dir))
+
+
+def _boxed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     credits = _series(_record_numbers(spark, data_dir), CREDITS)
-    scores = _series(_admission_numbers(spark, data_dir), ["entry_score"])
-    return quantiles.box_summary(tally(credits.unionByName(scores)))
+    return tally(credits.unionByName(_series(_admission_numbers(spark, data_dir), ["entry_score"])))
 
 
 def pair_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +171,7 @@ def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def principal_component_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project the complete rows onto the fewest components that explain over 90% of the variance."""
+    """Project the complete rows onto the fewest components with over 90% of the variance."""
     complete = materialize(_complete_rows(spark, data_dir))
     scores = correlation.component_scores(Moments.of(complete, JOINT_MEASURES))
     return complete.select(*RECORD_KEY, *named(scores))

@@ -11,7 +11,7 @@ from termwise.operators import admissions, cohorts, risk, students
 from termwise.operators.distributions import histograms
 from termwise.operators.quantiles import tally
 from termwise.operators.shapes import melt
-from termwise.plans.loading import load_history_features, load_panel, load_raw
+from termwise.plans.loading import DataFolder
 from termwise.sources.reports import OutputFolder
 from termwise.sources.tables import ADMISSIONS, RECORDS
 from termwise.sources.workspace import materialize
@@ -41,30 +41,38 @@ def overview_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The reports ``histograms`` and ``method_summary`` hold the distributions behind them.
     """
-    shown = load_panel(spark, data_dir).select("student_id", "admit_method", *GRADES, *CREDITS)
-    panel = materialize(shown)
-    counts = tally(melt(panel, list(OVERVIEW_BINS), "series", "value"))
+    shown = ("student_id", "admit_method", *GRADES, *CREDITS)
+    panel = materialize(DataFolder(spark, data_dir).panel().select(*shown))
     reports = {
-        "histograms": histograms(counts, OVERVIEW_BINS).orderBy("series", "bin"),
+        "histograms": _histograms(panel).orderBy("series", "bin"),
         "method_summary": cohorts.method_summary(panel).orderBy("admit_method"),
     }
     OutputFolder(spark, output_dir).write_reports(reports)
     return cohorts.overview(panel)
 
 
+def cleaned_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the cleaned credits in 30 and the cleaned grades in 40 bins of equal width."""
+    return _histograms(DataFolder(spark, data_dir).panel())
+
+
+def _histograms(panel: DataFrame) -> DataFrame:
+    return histograms(tally(melt(panel, list(OVERVIEW_BINS), "series", "value")), OVERVIEW_BINS)
+
+
 def approx_student_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct students overall, per term and per admission route."""
-    return cohorts.approx_student_counts(load_panel(spark, data_dir))
+    return cohorts.approx_student_counts(DataFolder(spark, data_dir).panel())
 
 
 def method_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare admission routes by volume, mean credits, mean grades and completion."""
-    return cohorts.method_summary(load_panel(spark, data_dir))
+    return cohorts.method_summary(DataFolder(spark, data_dir).panel())
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give mean credits and completion by admission route, intake year and grade band."""
-    return cohorts.segment_summary(load_panel(spark, data_dir))
+    return cohorts.segment_summary(DataFolder(spark, data_dir).panel())
 
 
 def term_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,17 +82,20 @@ def term_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each intake through its terms: how many still study, and how well."""
-    return cohorts.cohort_progress(load_panel(spark, data_dir), ADMISSIONS.read(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return cohorts.cohort_progress(data.panel(), data.admissions)
 
 
 def ordered_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first and last ten rows of the cleaned panel in student and term order."""
-    return students.preview(*load_raw(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return students.preview(data.records, data.admissions)
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each student's latest record, with its completion and risk status."""
-    return students.standings(*load_raw(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return students.standings(data.records, data.admissions)
 
 
 def student_history(
@@ -94,16 +105,17 @@ def student_history(
 
     A lookup is pushed down to the scans of both tables.
     """
-    panel = load_panel(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     if student_ids is None:
-        return students.transcripts(panel)
-    wanted = panel.where(F.col("student_id").isin(list(student_ids)))
-    return students.transcripts(wanted).orderBy("student_id", "term_number")
+        return students.transcripts(data.panel(), data.census())
+    wanted = F.col("student_id").isin(list(student_ids))
+    found = students.transcripts(data.panel().where(wanted), data.census().where(wanted))
+    return found.orderBy("student_id", "term_number")
 
 
 def completion_bands(spark: SparkSession, data_dir: str, include_zero: bool = False) -> DataFrame:
     """Label every cleaned record with its completion, grade bands and both risk scales."""
-    return risk.with_bands(load_panel(spark, data_dir), include_zero).select(
+    return _banded(spark, data_dir, include_zero).select(
         *RECORD_KEY,
         "student_id",
         "completion_pct",
@@ -117,12 +129,12 @@ def completion_bands(spark: SparkSession, data_dir: str, include_zero: bool = Fa
 
 def risk_distribution(spark: SparkSession, data_dir: str, include_zero: bool = False) -> DataFrame:
     """Count student terms per risk band, with each band's share."""
-    return risk.band_distribution(risk.with_bands(load_panel(spark, data_dir), include_zero))
+    return risk.band_distribution(_banded(spark, data_dir, include_zero))
 
 
 def risk_crosstab(spark: SparkSession, data_dir: str, include_zero: bool = False) -> DataFrame:
     """Show how the risk bands divide within each grade group and each admission route."""
-    return risk.band_crosstab(risk.with_bands(load_panel(spark, data_dir), include_zero))
+    return risk.band_crosstab(_banded(spark, data_dir, include_zero))
 
 
 def high_risk_report(
@@ -132,18 +144,23 @@ def high_risk_report(
 
     Terms in which nothing was completed have no band; ``include_zero`` lists them too.
     """
-    banded = risk.with_bands(load_panel(spark, data_dir), include_zero)
+    banded = _banded(spark, data_dir, include_zero)
     listed = materialize(risk.high_risk_terms(banded))
     ordered = listed.orderBy(completion_pct(), *RECORD_KEY)
     OutputFolder(spark, output_dir).write_reports({"high_risk_terms": ordered})
     return listed
 
 
+def _banded(spark: SparkSession, data_dir: str, include_zero: bool) -> DataFrame:
+    return risk.with_bands(DataFolder(spark, data_dir).panel(), include_zero)
+
+
 def risk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how students move between risk statuses from one recorded term to the next."""
-    return risk.status_transitions(risk.with_bands(load_panel(spark, data_dir)))
+    data = DataFolder(spark, data_dir)
+    return risk.status_transitions(risk.with_bands(data.panel()), data.census())
 
 
 def recovery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether failing, registering more after it and overloading lead to worse terms."""
-    return risk.recovery_outcomes(load_history_features(spark, data_dir))
+    return risk.recovery_outcomes(DataFolder(spark, data_dir).history_features())

@@ -11,4 +11,5 @@ from string import Template
 def statement(name: str) -> str:
     """The SQL of one file, with the files that it refers to filled in."""
     template = Template(files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
-    return template.substitute({part: f"({statement(part)})" for part in template.get_identifiers()})
+    parts = {part: f"({statement(part)})" for part in template.get_identifiers()}
+    return template.substitute(parts)

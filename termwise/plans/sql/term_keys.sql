@@ -14,5 +14,6 @@ SELECT record_id, term,
        ${term_order} AS term_order,
        if(is_standard, try_cast(year_text AS INTEGER), 0) AS term_year,
        if(is_standard, try_cast(number_text AS INTEGER), 0) AS term_no,
-       if(term_year = 0, NULL, format('HK{} {}-{}', term_no, term_year, term_year + 1)) AS term_label
+       if(term_year = 0, NULL, format('HK{} {}-{}', term_no, term_year, term_year + 1))
+           AS term_label
 FROM parts

@@ -7,21 +7,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwise.columns import LABEL, RECORD_KEY, ROW_KEY, TEST, TRAIN
+from termwise.columns import RECORD_KEY, ROW_KEY, TEST, TRAIN
 from termwise.concurrency import run_together
 from termwise.models.inputs import ModelMatrix, build_matrix
 from termwise.models.settings import Member
 from termwise.operators.cleaning import clean_records, clean_registrations
-from termwise.operators.features import add_features, stacked_order
+from termwise.operators.features import add_features, stacked_order, student_census
 from termwise.operators.incremental import changed_features, unseen_rows
-from termwise.operators.shapes import small_table
-from termwise.operators.splits import as_set, in_set, random_set_type
-from termwise.plans.loading import load_raw
+from termwise.operators.splits import in_set, random_set_type, stack_sets
+from termwise.plans.loading import DataFolder
 from termwise.sources.exports import EXPORTED_TABLES, read_exports, stack_exports
 from termwise.sources.keyed_table import KeyedTable
 from termwise.sources.reports import OutputFolder
 from termwise.sources.stages import Stage
-from termwise.sources.tables import REGISTRATIONS
 from termwise.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -61,19 +59,12 @@ def write_cleaned_stage(
 
     Registrations keep their own term label. A rerun replaces both tables.
     """
-    records, admissions = load_raw(spark, data_dir)
-    if REGISTRATIONS.is_in(spark, data_dir):
-        registrations = REGISTRATIONS.read(spark, data_dir)
-    else:
-        registrations = small_table(spark, [], REGISTRATIONS.schema)
-    training = clean_records(records, admissions, keep_empty_terms=True)
-    scoring = clean_registrations(registrations, admissions, term=None)
-    scoring = scoring.withColumn(LABEL, F.lit(None).cast("double"))
+    data = DataFolder(spark, data_dir)
+    training = clean_records(data.records, data.admissions, keep_empty_terms=True)
+    scoring = clean_registrations(data.registrations, data.admissions, term=None)
+    cleaned = stack_sets(training.withColumn("set_type", F.lit(TRAIN)), scoring)
     stage = Stage(spark, OutputFolder(spark, output_dir).path(CLEANED_STAGE))
-    stage.write(
-        as_set(training, "record_id", F.lit(TRAIN)).drop("admission_gap"),
-        as_set(scoring, "registration_id", F.lit(TEST)).drop("admission_gap"),
-    )
+    stage.write(cleaned.drop("admission_gap"))
     return stage.read()
 
 
@@ -88,9 +79,8 @@ def write_feature_stage(
     cleaned = Stage(spark, output.path(CLEANED_STAGE))
     if not cleaned.is_saved():
         write_cleaned_stage(spark, data_dir, output.path())
-    featured = materialize(add_features(cleaned.read(), stacked_order()))
     stage = Stage(spark, output.path(FEATURE_STAGE))
-    stage.write(featured.where(in_set(TRAIN)), featured.where(in_set(TEST)))
+    stage.write(add_features(cleaned.read(), stacked_order()))
     return stage.read()
 
 
@@ -114,7 +104,8 @@ def merge_delivery(spark: SparkSession, data_dir: str, output_dir: str | None =
     ``data_dir`` holds the delivered records and all admissions.
     """
     table = KeyedTable(spark, OutputFolder(spark, output_dir).path(FEATURE_TABLE), RECORD_KEY)
-    merge_records(*load_raw(spark, data_dir), table)
+    data = DataFolder(spark, data_dir)
+    merge_records(data.records, data.admissions, table)
     return table.read()
 
 
@@ -126,7 +117,7 @@ def merge_records(records: DataFrame, admissions: DataFrame, table: KeyedTable)
     """
     delivered = clean_records(records, admissions)
     if not table.exists():
-        table.replace(add_features(delivered))
+        table.replace(add_features(delivered, census=student_census(records, admissions)))
         return
     saved = table.read()
     new_rows = materialize(unseen_rows(delivered, saved))

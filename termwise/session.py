@@ -16,7 +16,9 @@ SETTINGS = {
 }
 
 
-def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session or a new one. Without ``master``, ``spark-submit`` decides where it runs."""
+def get_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """The running session or a new one. Without ``master``, ``spark-submit`` chooses it."""
     builder = SparkSession.builder.appName("termwise").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -47,7 +47,7 @@ def export_path(folder: str, table: RawTable) -> str:
 
 
 def write_export(rows: DataFrame, path: str) -> None:
-    """Write a raw table in the registrar's format."""
+    """Write a raw table in the registrar's format, to a path that does not exist yet."""
     write_csv(rows.withColumnsRenamed(SOURCE_HEADERS), path)
 
 

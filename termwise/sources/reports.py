@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from termwise.concurrency import run_together
 from termwise.sources.workspace import new_folder
@@ -17,14 +16,14 @@ logger = logging.getLogger(__name__)
 FORECAST_HEADERS = {"student_id": "MA_SO_SV", "pred_completed": "PRED_TC_HOANTHANH"}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of UTF-8 CSV files with headers, replacing an earlier one.
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a folder of UTF-8 CSV files with headers.
 
     Text is kept exactly. Sorted rows stay in order across the files, taken by name.
     """
     rows.write.csv(
         path,
-        mode="overwrite",
+        mode=mode,
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,
@@ -34,7 +33,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def for_registrar(forecasts: DataFrame) -> DataFrame:
     """Student numbers and forecast credits under the registrar's headers."""
-    return forecasts.select(*(F.col(name).alias(header) for name, header in FORECAST_HEADERS.items()))
+    return forecasts.select(*FORECAST_HEADERS).withColumnsRenamed(FORECAST_HEADERS)
 
 
 class OutputFolder:
@@ -54,6 +53,8 @@ class OutputFolder:
 
     def write_reports(self, reports: Mapping[str, DataFrame]) -> None:
         """Write each table as CSV under its name, replacing an earlier report of that name."""
-        writes = [partial(write_csv, rows, self.path(name)) for name, rows in reports.items()]
+        writes = [
+            partial(write_csv, rows, self.path(name), "overwrite") for name, rows in reports.items()
+        ]
         run_together(self._spark, writes)
         logger.info("Wrote %s to %s", ", ".join(reports), self._root)

@@ -59,15 +59,11 @@ class RunLog:
 
     def long(self) -> DataFrame:
         """One row per entry and field that has a value; an entry without any gives one row."""
-        no_metric, no_param = F.lit(None).cast("double"), F.lit(None).cast("string")
         metrics = F.map_filter("metrics", lambda _, value: value.isNotNull() & ~F.isnan(value))
         params = F.map_filter("params", lambda _, value: value.isNotNull())
         fields = F.concat(
-            F.transform(F.map_entries(metrics), lambda item: _field(item.key, item.value, no_param)),
-            F.transform(
-                F.map_entries(params),
-                lambda item: _field(F.concat(F.lit(PARAM_PREFIX), item.key), no_metric, item.value),
-            ),
+            F.transform(F.map_entries(metrics), _metric_field),
+            F.transform(F.map_entries(params), _param_field),
         )
         return self._entries(self.spark).select("experiment", "logged_at", F.inline_outer(fields))
 
@@ -111,6 +107,15 @@ def _last_by_name(items: Column) -> Column:
     return F.map_from_entries(F.filter(items, is_last))
 
 
+def _metric_field(item: Column) -> Column:
+    return _field(item["key"], item["value"], F.lit(None).cast("string"))
+
+
+def _param_field(item: Column) -> Column:
+    name = F.concat(F.lit(PARAM_PREFIX), item["key"])
+    return _field(name, F.lit(None).cast("double"), item["value"])
+
+
 def _field(name: Column, metric: Column, param: Column) -> Column:
     return F.struct(name.alias("field"), metric.alias("metric_value"), param.alias("param_value"))
 

@@ -2,39 +2,40 @@
 
 import posixpath
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from termwise.concurrency import run_together
-from termwise.sources.workspace import is_complete
-
-_TABLES = ("training", "scoring")
+from termwise.columns import TEST
+from termwise.sources.workspace import exists, is_complete
 
 
 @dataclass(frozen=True)
 class Stage:
-    """A folder with two Parquet tables of the same columns: training rows and scoring rows."""
+    """A folder with two Parquet tables of the same columns: ``table=training``, ``table=scoring``.
+
+    Each can be read on its own. One job writes both, so their rows are computed once and an
+    interrupted run cannot leave a new table beside an old one.
+    """
 
     spark: SparkSession
     folder: str
 
-    @property
-    def _paths(self) -> list[str]:
-        return [posixpath.join(self.folder, name) for name in _TABLES]
-
     def is_saved(self) -> bool:
         """Whether both tables have been written to the end."""
-        return all(is_complete(self.spark, path) for path in self._paths)
-
-    def write(self, training: DataFrame, scoring: DataFrame) -> None:
-        """Replace both tables."""
-        writes = [
-            partial(rows.write.parquet, path, mode="overwrite")
-            for rows, path in zip((training, scoring), self._paths)
-        ]
-        run_together(self.spark, writes)
+        return is_complete(self.spark, self.folder)
+
+    def write(self, rows: DataFrame) -> None:
+        """Replace both tables: TEST rows go to the scoring table, all others to training."""
+        table = F.when(F.col("set_type") == TEST, "scoring").otherwise("training")
+        writer = rows.withColumn("table", table).write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.folder, mode="overwrite", partitionBy="table")
+        # A partition without rows gets no folder, but an empty table should still have its schema.
+        for name in ("training", "scoring"):
+            path = posixpath.join(self.folder, f"table={name}")
+            if not exists(self.spark, path):
+                rows.where(F.lit(False)).write.parquet(path)
 
     def read(self) -> DataFrame:
         """The rows of both tables; ``set_type`` tells them apart."""
-        return self.spark.read.parquet(*self._paths)
+        return self.spark.read.parquet(self.folder).drop("table")

@@ -47,7 +47,7 @@ class StreamTarget:
     def for_each_batch(
         self, rows: DataFrame, apply: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Hand new or changed rows to ``apply``, which may see the last batch again on a restart."""
+        """Hand new or changed rows to ``apply``. A restart may hand it the last batch again."""
         return self._start(rows.writeStream.outputMode("update").foreachBatch(apply))
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:

@@ -51,7 +51,9 @@ def start_standings(
     replayed batches change nothing.
     """
     table = _standings_table(records.sparkSession, target)
-    return target.for_each_batch(records, lambda batch, _: upsert_standings(batch, admissions, table))
+    return target.for_each_batch(
+        records, lambda batch, _: upsert_standings(batch, admissions, table)
+    )
 
 
 def upsert_standings(records: DataFrame, admissions: DataFrame, table: KeyedTable) -> None:

@@ -1,20 +1,17 @@
 """Forecasting registrations as they arrive, from a saved model and saved histories."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from termwise.columns import ROW_KEY
 from termwise.concurrency import run_together
 from termwise.models.forecaster import Forecaster
-from termwise.models.inputs import build_matrix
 from termwise.models.training import MODEL_FOLDER, RunOptions, train
 from termwise.operators.cleaning import clean_registrations
 from termwise.operators.features import add_next_term_features, summarize_histories
 from termwise.operators.splits import Calendar
-from termwise.plans.loading import load_featured_sets
+from termwise.plans.loading import DataFolder
 from termwise.sources.reports import OutputFolder
-from termwise.sources.workspace import materialize
 from termwise.streaming.arrivals import StreamTarget
 
 HISTORIES = "histories"
@@ -29,14 +26,15 @@ def prepare_scoring(
 ) -> None:
     """Save what the stream needs: a trained model, and one row of history per student."""
     folder = OutputFolder(spark, scoring_dir)
-    featured = materialize(load_featured_sets(spark, data_dir, calendar, with_scoring=False))
+    matrix = DataFolder(spark, data_dir, calendar, with_scoring=False).matrix(options.members)
 
     def save_model() -> None:
-        run = train(build_matrix(featured, options.members), options)
-        run.forecaster.save(folder.path(MODEL_FOLDER))
+        train(matrix, options).forecaster.save(folder.path(MODEL_FOLDER))
+
+    def save_histories() -> None:
+        histories = summarize_histories(matrix.featured, order=("term_order", *ROW_KEY))
+        histories.write.parquet(folder.path(HISTORIES), mode="overwrite")
 
-    histories = summarize_histories(featured.withColumnRenamed("row_id", "record_id"))
-    save_histories = partial(histories.write.parquet, folder.path(HISTORIES), mode="overwrite")
     run_together(spark, [save_model, save_histories])
 
 

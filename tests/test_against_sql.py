@@ -26,6 +26,7 @@ STATEMENTS = {
     "model_matrix": features.model_matrix,
     "feature_label_correlation": features.feature_label_correlation,
     "raw_table_profile": profiling.profile_raw_tables,
+    "missing_value_report": profiling.missing_value_report,
     "describe_numeric": profiling.describe_numeric,
     "completion_center": profiling.completion_center,
     "numeric_histograms": profiling.numeric_histograms,
@@ -33,6 +34,7 @@ STATEMENTS = {
     "grade_histogram": profiling.grade_histogram,
     "density_curves": profiling.density_curves,
     "box_summary": profiling.box_summary,
+    "box_outliers": profiling.box_outliers,
     "pair_density": profiling.pair_density,
     "correlation_matrix": profiling.correlation_matrix,
     "covariance_matrix": profiling.covariance_matrix,
@@ -41,6 +43,7 @@ STATEMENTS = {
     "cohort_mix": reports.cohort_mix,
     "subject_group_ranking": reports.subject_group_ranking,
     "overview": reports.overview_report,
+    "cleaned_histograms": reports.cleaned_histograms,
     "method_summary": reports.method_summary,
     "segment_summary": reports.segment_summary,
     "term_trend": reports.term_trend,

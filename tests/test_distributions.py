@@ -52,7 +52,9 @@ def test_histograms_equal_numpy(counts):
         expected, edges = np.histogram(values, bins=4)
         assert binned[name]["n_values"].tolist() == expected.tolist()
         np.testing.assert_allclose(binned[name]["bin_start"], edges[:-1])
-        np.testing.assert_allclose(binned[name]["density"], np.histogram(values, 4, density=True)[0])
+        np.testing.assert_allclose(
+            binned[name]["density"], np.histogram(values, 4, density=True)[0]
+        )
 
 
 def test_density_curves_equal_the_sum_over_all_values(counts):
@@ -68,7 +70,9 @@ def test_density_curves_equal_the_sum_over_all_values(counts):
 
 @pytest.mark.parametrize("n_rows", [1, 2, 5, 30_000])
 def test_exemplars_when_most_errors_are_tied(spark, as_if_large, n_rows):
-    errors = spark.range(n_rows).withColumn("abs_error", F.least(F.pmod("id", F.lit(5)), F.lit(2)) / 2)
+    errors = spark.range(n_rows).withColumn(
+        "abs_error", F.least(F.pmod("id", F.lit(5)), F.lit(2)) / 2
+    )
     ordered = sorted(errors.collect(), key=lambda row: (row.abs_error, row.id))
     worst = max(ordered, key=lambda row: row.abs_error)
     found = {row.case_name: row.id for row in exemplars(errors, ["id"]).collect()}

@@ -12,9 +12,9 @@ from termwise.operators import cohorts
 from termwise.operators.correlation import Moments, principal_components
 from termwise.operators.splits import random_set_type
 from termwise.plans import backtests, cleaning, profiling, reports
-from termwise.plans.loading import load_panel
+from termwise.plans.loading import DataFolder
 from termwise.plans.sql import statement
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import rows_of, run_sql
 
 
 def assert_rank_within_bound(estimate, pct, values):
@@ -41,7 +41,7 @@ def test_random_split_follows_the_seed_and_not_the_partitioning(spark, awkward_d
     def split(rows, seed):
         return set(rows.select(*RECORD_KEY, random_set_type(RECORD_KEY, seed=seed)).collect())
 
-    panel = load_panel(spark, awkward_dir)
+    panel = DataFolder(spark, awkward_dir).panel()
     assert split(panel, 42) == split(panel.repartition(7), 42) != split(panel, 43)
 
 

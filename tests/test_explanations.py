@@ -34,7 +34,8 @@ def worth(tree, node, row, known):
         return node.value
     left, right = (tree[child] for child in node.children)
     if node.slot not in known:
-        return sum(worth(tree, side, row, known) * side.n_rows for side in (left, right)) / node.n_rows
+        total = sum(worth(tree, side, row, known) * side.n_rows for side in (left, right))
+        return total / (left.n_rows + right.n_rows)
     value = row[node.slot]
     goes_left = value in node.left_values if node.is_category else value <= node.left_values[0]
     return worth(tree, left if goes_left else right, row, known)
@@ -48,8 +49,8 @@ def shapley_by_enumeration(trees, row):
             for size in range(len(used)):
                 weight = 1 / (len(used) * math.comb(len(used) - 1, size))
                 for others in combinations(used - {slot}, size):
-                    gain = worth(tree, tree[0], row, {slot, *others}) - worth(tree, tree[0], row, others)
-                    values[slot] += weight * gain
+                    with_slot = worth(tree, tree[0], row, {slot, *others})
+                    values[slot] += weight * (with_slot - worth(tree, tree[0], row, others))
     return values
 
 
@@ -80,7 +81,8 @@ def test_the_summary_shows_which_way_inputs_push(matrix, model):
     explained = contributions(matrix.subset(VALID), model, matrix.inputs, ROW_KEY)
     summary = {row.feature: row for row in summarize_contributions(explained).collect()}
     assert (summary["prev_gpa"].feature_rank, summary["load_factor"].feature_rank) == (1, 2)
-    assert summary["prev_gpa"].value_correlation > 0.9 > -0.9 > summary["load_factor"].value_correlation
+    assert summary["prev_gpa"].value_correlation > 0.9
+    assert summary["load_factor"].value_correlation < -0.9
     constant = summary["registered"]
     assert (constant.mean_abs_contribution, constant.value_correlation) == (0, None)
 

@@ -39,7 +39,9 @@ def test_tables_come_back_from_their_exports(spark, awkward_dir, tmp_path):
 def test_any_text_survives_an_export(spark, tmp_path):
     texts = ['"', '""', '"a"', ' "a" ', "\\", '\\"', ",", "\r", "\n", "a\r\nb\r", " ", "\t", "#x"]
     texts += ["null", "\x00", "\ufeffx", "\u2028", "\x85", "MA_SO_SV", "x" * 100_000, "", None]
-    table = small_table(spark, [(n, *[text] * 3) for n, text in enumerate(texts)], REGISTRATIONS.schema)
+    table = small_table(
+        spark, [(n, *[text] * 3) for n, text in enumerate(texts)], REGISTRATIONS.schema
+    )
     write_export(table.repartition(3), str(tmp_path / "out"))
     loaded = read_export(spark, str(tmp_path / "out"), REGISTRATIONS)
     assert_same_rows(rows_of(loaded), without_empty_text(table))
@@ -54,8 +56,8 @@ def test_plain_exports_are_enough_for_the_jobs(spark, tmp_path):
 
     assert sorted(row.source_table for row in lines.collect()) == ["academic_records", "admissions"]
     assert ADMISSIONS.read(spark, data_dir).first()[1:] == ("007", 2023, "01", "A00", "25.5", "24")
-    standing = latest_snapshot(spark, data_dir).first()
-    assert (standing.student_id, standing.entry_score, standing.risk_status) == ("007", 25.5, "high")
+    standing = latest_snapshot(spark, data_dir).select("student_id", "entry_score", "risk_status")
+    assert standing.collect() == [("007", 25.5, "high")]
 
 
 @pytest.mark.parametrize("multi_line", [True, False])

@@ -14,9 +14,9 @@ from termwise.operators.features import (
     summarize_histories,
 )
 from termwise.operators.shapes import small_table
-from termwise.operators.splits import Calendar, in_set, split_by_term
+from termwise.operators.splits import in_set, split_by_term
 from termwise.plans.features import model_matrix
-from termwise.plans.loading import load_featured_sets, load_panel
+from termwise.plans.loading import DataFolder
 from termwise.sources.tables import ADMISSIONS, RECORDS, REGISTRATIONS
 from tests.support import assert_same_rows, read_report, rows_of
 
@@ -88,23 +88,27 @@ def test_outcomes_affect_only_later_rows(student):
 
 
 def test_features_do_not_depend_on_the_order_of_rows(spark, awkward_dir):
-    panel = load_panel(spark, awkward_dir)
+    panel = DataFolder(spark, awkward_dir).panel()
     shuffled = panel.repartition(5, F.hash(*RECORD_KEY)).sortWithinPartitions(F.desc("gpa"))
     assert_same_rows(rows_of(add_features(shuffled)), rows_of(add_features(panel)), tolerance=0)
 
 
 def test_saved_histories_give_the_features_of_a_first_registration(spark, awkward_dir, as_if_large):
     shown = ["row_id", "admission_id", *FEATURES]
-    in_matrix = load_featured_sets(spark, awkward_dir, Calendar()).where(in_set(TEST))
-    firsts = in_matrix.groupBy("student_id").agg(F.min_by(F.struct(*shown), "term_number").alias("row"))
+    in_matrix = DataFolder(spark, awkward_dir).featured_sets().where(in_set(TEST))
+    firsts = in_matrix.groupBy("student_id").agg(
+        F.min_by(F.struct(*shown), "term_number").alias("row")
+    )
     expected = rows_of(firsts.select("row.*"))
 
-    histories = summarize_histories(split_by_term(load_panel(spark, awkward_dir)))
+    histories = summarize_histories(split_by_term(DataFolder(spark, awkward_dir).panel()))
     registrations, admissions = (t.read(spark, awkward_dir) for t in (REGISTRATIONS, ADMISSIONS))
     featured = add_next_term_features(clean_registrations(registrations, admissions), histories)
     found = rows_of(featured.withColumnRenamed("registration_id", "row_id").select(*shown))
     keys = {(row["row_id"], row["admission_id"]) for row in expected}
-    assert_same_rows([row for row in found if (row["row_id"], row["admission_id"]) in keys], expected)
+    assert_same_rows(
+        [row for row in found if (row["row_id"], row["admission_id"]) in keys], expected
+    )
 
 
 def test_matrix_without_registrations_or_optional_categories(spark, awkward_dir, tmp_path):

@@ -1,4 +1,4 @@
-"""The model jobs from end to end: accuracy on held-out rows, bounds on odd rows, and their files."""
+"""The model jobs from end to end: held-out accuracy, bounds on odd rows, and their files."""
 
 import math
 from dataclasses import replace
@@ -69,7 +69,9 @@ def test_the_main_job_writes_up_its_run(spark, awkward_dir, tmp_path):
     error = rmse(of_set(rows, "VALID"), lambda row: row["pred_completed"])
     assert float(read_report(folder / "metrics")[0]["rmse"]) == pytest.approx(error)
     assert len(read_report(folder / "importances")) == 27
-    sent = [(r["MA_SO_SV"], float(r["PRED_TC_HOANTHANH"])) for r in read_report(folder / "forecasts")]
+    sent = [
+        (r["MA_SO_SV"], float(r["PRED_TC_HOANTHANH"])) for r in read_report(folder / "forecasts")
+    ]
     assert sorted(sent) == sorted((r["student_id"] or "", r["pred_completed"]) for r in coming)
 
     [logged] = RunLog(spark, str(tmp_path / "run_log")).wide().collect()
@@ -102,11 +104,14 @@ def test_the_ensemble_blends_bounded_rates_by_scaled_weights(spark, awkward_dir)
 
 
 def test_the_tuned_job_refits_its_best_trial(spark, awkward_dir, tmp_path):
-    rows = rows_of(forecasting.forecast_credits_tuned(spark, awkward_dir, str(tmp_path), budget=TINY))
+    rows = rows_of(
+        forecasting.forecast_credits_tuned(spark, awkward_dir, str(tmp_path), budget=TINY)
+    )
     trials = read_report(tmp_path / "member_a_tuned" / "trials")
     best = min(trials, key=lambda trial: float(trial["rmse"]))
     assert read_report(tmp_path / "member_a_tuned" / "best_parameters") == [best]
-    assert {(r["best_trial"], r["best_rmse"]) for r in rows} == {(int(best["trial"]), float(best["rmse"]))}
+    winners = {(row["best_trial"], row["best_rmse"]) for row in rows}
+    assert winners == {(int(best["trial"]), float(best["rmse"]))}
     refitted = rmse(of_set(rows, "VALID"), lambda row: row["pred_completed"])
     assert refitted == pytest.approx(float(best["rmse"]))
 
@@ -145,7 +150,9 @@ def test_a_reloaded_model_scores_like_the_trained_one(spark, awkward_dir, tmp_pa
 def test_early_warnings_set_the_forecast_beside_the_last_status(spark, small_dir, tmp_path):
     options = RunOptions(budget=TINY)
     rows = forecasting.early_warning_list(spark, small_dir, str(tmp_path), options).collect()
-    last = {r["student_id"]: r["risk_status"] for r in run_sql(statement("latest_snapshot"), small_dir)}
+    last = {
+        r["student_id"]: r["risk_status"] for r in run_sql(statement("latest_snapshot"), small_dir)
+    }
     scoring = run_sql(statement("clean_scoring_rows"), small_dir)
     assert len(rows) == sum(row["registered"] > 0 for row in scoring)
     for row in rows:
@@ -169,7 +176,8 @@ def test_the_learning_curve_ends_at_the_stop_and_the_saved_model_at_the_best_rou
 
 
 def test_the_trial_history_tracks_the_best_so_far(spark, awkward_dir):
-    trials = selection.tuning_trials(spark, awkward_dir, budget=replace(TINY, n_trials=4)).toPandas()
+    budget = replace(TINY, n_trials=4)
+    trials = selection.tuning_trials(spark, awkward_dir, budget=budget).toPandas()
     assert trials["trial"].tolist() == [0, 1, 2, 3] and trials["rmse"].is_unique
     assert trials["best_so_far"].tolist() == trials["rmse"].cummin().tolist()
     assert trials.index[trials["is_best"]].tolist() == [trials["rmse"].idxmin()]
@@ -177,8 +185,12 @@ def test_the_trial_history_tracks_the_best_so_far(spark, awkward_dir):
 
 def test_the_evaluation_report_agrees_with_its_written_rows(spark, awkward_dir, tmp_path):
     options = RunOptions(budget=TINY)
-    [report] = selection.model_evaluation_report(spark, awkward_dir, str(tmp_path), options).collect()
-    errors = np.array([float(r["error"]) for r in read_report(tmp_path / "member_a/validation_errors")])
+    [report] = selection.model_evaluation_report(
+        spark, awkward_dir, str(tmp_path), options
+    ).collect()
+    errors = np.array(
+        [float(r["error"]) for r in read_report(tmp_path / "member_a/validation_errors")]
+    )
     assert report.n_rows == len(errors)
     assert (report.mean_error, report.mae) == pytest.approx((errors.mean(), np.abs(errors).mean()))
     assert report.r2 == pytest.approx(1 - np.mean(errors**2) / report.var_completed)
@@ -216,7 +228,9 @@ def test_model_selection_keeps_the_best_single_member(spark, awkward_dir, tmp_pa
 
 
 def test_history_matters_most_to_the_model(spark, medium_dir, tmp_path):
-    ranking = explanations.feature_importance(spark, medium_dir, str(tmp_path), budget=TINY).collect()
+    ranking = explanations.feature_importance(
+        spark, medium_dir, str(tmp_path), budget=TINY
+    ).collect()
     exported = read_report(tmp_path / "feature_importance")
     assert [row["feature"] for row in exported] == [row.feature for row in ranking]
     assert len(ranking) == 27 and ranking[0].feature in HISTORY_FEATURES

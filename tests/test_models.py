@@ -11,9 +11,10 @@ from termwise.models import inputs
 from termwise.models.boosting import fit_early_stop, fit_trees, stalled_round, training_data
 from termwise.models.forecaster import Forecaster
 from termwise.models.inputs import ModelMatrix, build_matrix
-from termwise.models.settings import ENSEMBLE, FULL, QUICK, Budget, Member, TreeSettings
+from termwise.models.settings import ENSEMBLE, FULL, QUICK, WEIGHTED, Budget, Member, TreeSettings
 from termwise.models.training import RunOptions, train
 from termwise.models.tuning import propose, search
+from termwise.operators.splits import in_set
 from tests.known_rule import featured_rows, known_matrix
 
 SMALL = TreeSettings(n_trees=3, learning_rate=0.5, max_depth=3)
@@ -43,7 +44,7 @@ def rates(featured, settings):
 
 
 def test_a_fit_does_not_depend_on_how_the_rows_are_partitioned(matrix, data):
-    with training_data(ModelMatrix(matrix.rows.repartition(5), matrix.inputs)) as shuffled:
+    with training_data(ModelMatrix(matrix.featured.repartition(5), matrix.inputs)) as shuffled:
         again = valid_rmse(fit_trees(shuffled, SMALL), data)
     assert again == pytest.approx(valid_rmse(fit_trees(data, SMALL), data), abs=1e-12)
 
@@ -95,11 +96,18 @@ def test_rare_unordered_categories_share_a_code(spark, monkeypatch):
     monkeypatch.setattr(inputs, "MAX_UNORDERED_CODES", 3)
     method = F.when(F.col("row_id") < 500, "common").otherwise(F.col("row_id").cast("string"))
     featured = featured_rows(spark, F.lit(1.0)).withColumn("admit_method", method)
-    codes = build_matrix(featured, [Member("m", TreeSettings(unordered_categories=True))]).inputs.codes
+    codes = build_matrix(featured, [WEIGHTED]).inputs.codes
     by_value = dict(codes.where("column_name = 'admit_method'").drop("column_name").collect())
     assert by_value["common"] == 0 and set(by_value.values()) == {0, 1, 2} and len(by_value) > 1_000
 
 
+def test_columns_named_like_features_become_inputs(spark):
+    featured = featured_rows(spark, (F.col("prev_gpa") > 0.5).cast("double"))
+    extended = featured.withColumns({"is_promising": F.col(LABEL), "gpa": F.col(LABEL)})
+    assert build_matrix(extended).inputs.numeric == [*inputs.NUMERIC_INPUTS, "is_promising"]
+    assert rates(extended, STUMP) == {0, 1}
+
+
 def test_a_saved_blend_forecasts_the_same(spark, matrix, data, tmp_path):
     members = [
         Member("plain", SMALL, weight=3),
@@ -121,7 +129,7 @@ def test_members_need_their_own_names(data):
 
 def test_fitting_needs_training_rows(matrix):
     with pytest.raises(ValueError, match="no training rows"):
-        train(ModelMatrix(matrix.subset(VALID), matrix.inputs))
+        train(ModelMatrix(matrix.featured.where(in_set(VALID)), matrix.inputs))
 
 
 def test_budgets_limit_members_without_making_them_stop_early():

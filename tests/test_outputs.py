@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from termwise.columns import RECORD_KEY
 from termwise.operators.evaluation import model_errors
 from termwise.plans import backtests, cleaning, profiling, reports, staging
-from termwise.plans.loading import load_raw
+from termwise.plans.loading import DataFolder
 from termwise.plans.sql import statement
 from termwise.sources.keyed_table import KeyedTable
-from termwise.sources.tables import PAST_FORECASTS, MissingColumnsError
+from termwise.sources.tables import MissingColumnsError
 from tests.awkward_tables import STUDENTS, VISITORS, awkward_tables
 from tests.support import assert_same_rows, read_report, rows_of, run_sql, write_tables
 
@@ -33,6 +33,8 @@ def test_the_feature_stage_resumes_without_the_raw_tables(spark, small_dir, awkw
     staging.write_cleaned_stage(spark, awkward_dir, str(tmp_path))
     resumed = staging.write_feature_stage(spark, str(tmp_path / "nowhere"), str(tmp_path))
     assert_same_rows(rows_of(resumed), run_sql(statement("feature_stage"), awkward_dir))
+    scoring = spark.read.parquet(str(tmp_path / "feature_stage" / "table=scoring"))
+    assert_same_rows(rows_of(scoring), rows_of(resumed.where("set_type = 'TEST'")))
 
 
 def test_stages_work_without_registrations(spark, tmp_path):
@@ -46,7 +48,8 @@ def test_the_risk_list_is_exported_lowest_completion_first(spark, awkward_dir, t
     with_zero = reports.high_risk_report(spark, awkward_dir, str(tmp_path), include_zero=True)
     listed = reports.high_risk_report(spark, awkward_dir, str(tmp_path)).collect()
     exported = read_report(tmp_path / "high_risk_terms")
-    assert [float(row["completion_pct"]) for row in exported] == sorted(r.completion_pct for r in listed)
+    percentages = [float(row["completion_pct"]) for row in exported]
+    assert percentages == sorted(row.completion_pct for row in listed)
     assert sorted(int(row["record_id"]) for row in exported) == sorted(r.record_id for r in listed)
     assert {row.completed for row in set(with_zero.collect()) - set(listed)} == {0}
 
@@ -63,7 +66,9 @@ def test_the_overview_delivers_its_distributions(spark, awkward_dir, tmp_path):
 
 def test_the_missing_value_report_lists_only_incomplete_columns(spark, awkward_dir, tmp_path):
     profile = profiling.profile_raw_tables(spark, awkward_dir, str(tmp_path)).collect()
-    reported = {(r["table_name"], r["column_name"]) for r in read_report(tmp_path / "missing_values")}
+    reported = {
+        (r["table_name"], r["column_name"]) for r in read_report(tmp_path / "missing_values")
+    }
     assert reported == {(row.table_name, row.column_name) for row in profile if row.n_missing}
     assert 0 < len(reported) < len(profile)
 
@@ -77,7 +82,8 @@ def test_students_are_looked_up_in_term_order(spark, awkward_dir):
 
 def test_backtests_export_their_tables(spark, awkward_dir, tmp_path):
     arguments = (spark, awkward_dir, str(tmp_path))
-    assert backtests.forecast_errors(*arguments).count() == len(read_report(tmp_path / "forecast_errors"))
+    errors = backtests.forecast_errors(*arguments)
+    assert len(read_report(tmp_path / "forecast_errors")) == errors.count()
 
     rmse = backtests.forecast_metrics(*arguments).first().rmse
     assert [float(row["rmse"]) for row in read_report(tmp_path / "forecast_metrics")] == [rmse]
@@ -92,18 +98,18 @@ def test_backtests_export_their_tables(spark, awkward_dir, tmp_path):
 
 
 def test_forecasts_must_have_the_models_rate(spark, awkward_dir):
-    forecasts = PAST_FORECASTS.read(spark, awkward_dir)
+    data = DataFolder(spark, awkward_dir)
     with pytest.raises(MissingColumnsError, match="rate_z"):
-        model_errors(forecasts, *load_raw(spark, awkward_dir), "z")
+        model_errors(data.past_forecasts, data.records, data.admissions, "z")
 
 
 def test_merged_deliveries_equal_one_derivation(spark, awkward_dir, tmp_path, as_if_large):
-    records, admissions = load_raw(spark, awkward_dir)
+    data = DataFolder(spark, awkward_dir)
     table = KeyedTable(spark, str(tmp_path), RECORD_KEY)
     record_id = F.col("record_id")
     overlapping = [record_id > 3_000, record_id < 1_000, record_id.between(500, 3_500)]
     for delivery in overlapping:
-        staging.merge_records(records.where(delivery), admissions, table)
+        staging.merge_records(data.records.where(delivery), data.admissions, table)
     assert_same_rows(rows_of(table.read()), run_sql(statement("feature_table"), awkward_dir))
 
 
@@ -118,7 +124,8 @@ def test_a_merge_writes_only_changed_rows_and_can_be_repeated(spark, tmp_path):
 
     deliver("first", [(1, "x", "20221"), (2, "x", "20222"), (3, "x", "20231"), (4, "y", "20231")])
     merged = deliver("correction", [(5, "x", "20222")])
-    assert {row["record_id"]: row["term_number"] for row in merged} == {1: 1, 2: 2, 5: 3, 3: 4, 4: 1}
+    positions = {row["record_id"]: row["term_number"] for row in merged}
+    assert positions == {1: 1, 2: 2, 5: 3, 3: 4, 4: 1}
     assert {row.record_id for row in spark.read.parquet(str(revisions()[-1])).collect()} == {3, 5}
 
     (revisions()[-1] / "_SUCCESS").unlink()

@@ -32,7 +32,8 @@ def ledger():
 
 def one_row_at_a_time(rows):
     expected = []
-    for _, group in groupby(sorted(rows, key=lambda row: (repr(row[0]), row[1])), lambda row: row[0]):
+    in_order = sorted(rows, key=lambda row: (repr(row[0]), row[1]))
+    for _, group in groupby(in_order, key=lambda row: row[0]):
         earlier = []
         for owner, step, amount in group:
             newest_first = earlier[::-1] + [None] * DEPTH

@@ -85,7 +85,8 @@ def test_a_running_stream_publishes_after_each_batch(spark, tmp_path):
             write_file(tmp_path / "arriving", RECORDS, [line])
             (tmp_path / "arriving").rename(inbox / f"{number}.parquet")
             query.processAllAvailable()
-            assert [row.mean_gpa for row in records.read_term_trend(spark, target).collect()] == [mean]
+            [published] = records.read_term_trend(spark, target).collect()
+            assert published.mean_gpa == mean
     finally:
         query.stop()
 
