@@ -15,6 +15,7 @@ from termwise.columns import (
     present,
 )
 from termwise.models.inputs import NUMERIC_INPUTS, build_matrix
+from termwise.operators.cleaning import attach_admissions, repair_records
 from termwise.operators.correlation import correlations_with
 from termwise.operators.encoding import CODES_SCHEMA, apply_codes, code_name, learn_codes
 from termwise.operators.features import (
@@ -25,7 +26,7 @@ from termwise.operators.features import (
     add_history_features,
     stacked_order,
 )
-from termwise.operators.splits import Calendar, in_set
+from termwise.operators.splits import Calendar, in_set, split_by_term
 from termwise.plans.loading import DataFolder
 from termwise.sources.reports import OutputFolder
 
@@ -80,9 +81,11 @@ def category_codes(
     spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()
 ) -> DataFrame:
     """Learn an integer code for every category value that occurs in the training terms."""
-    data = DataFolder(spark, data_dir, calendar, with_scoring=False)
-    training = data.sets().where(in_set(TRAIN))
-    return learn_codes(training, present(training, CATEGORIES))
+    data = DataFolder(spark, data_dir)
+    training = split_by_term(repair_records(data.records), calendar).where(in_set(TRAIN))
+    # Categories belong to admissions, so one row per student is enough to find them all.
+    students = attach_admissions(training.select("student_id").distinct(), data.admissions)
+    return learn_codes(students, present(students, CATEGORIES))
 
 
 def encode_with_saved_codes(

@@ -98,13 +98,16 @@ class RunLog:
 
 
 def _last_by_name(items: Column) -> Column:
-    """A list of names and values as a map, in which the last value of a name wins."""
+    """A list of names and values as a map, in which the last value of a name wins.
+
+    Null elements and names are dropped, and a null list gives an empty map.
+    """
 
     def is_last(item: Column, index: Column) -> Column:
         later_names = F.slice(items["name"], index + 2, F.size(items))
         return F.array_position(later_names, item["name"]) == 0
 
-    return F.map_from_entries(F.filter(items, is_last))
+    return F.coalesce(F.map_from_entries(F.filter(items, is_last)), F.create_map())
 
 
 def _metric_field(item: Column) -> Column:

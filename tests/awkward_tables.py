@@ -123,5 +123,7 @@ def experiment_runs():
             [("RMSE", 1.0), ("rmse", 2.0), (None, 5.0), ("RMSE", 4.0), ("val.m\u00e6 `x`", 0.5)],
             [("note", 'two\nlines, "quoted"'), ("depth", "3"), ("depth", None), ("", "")],
         ),
-        ("clashes", datetime(2025, 4, 1), [("param_depth", 1.0), ("experiment", 2.0)], []),
+        ("clashes", datetime(2025, 4, 1), [("param_depth", 1.0), ("experiment", 2.0)], None),
+        ("no metrics", datetime(2025, 5, 1), None, [("depth", "4")]),
+        ("empty lists", datetime(2025, 6, 1), [], []),
     ]

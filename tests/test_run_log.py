@@ -31,6 +31,8 @@ def test_long_form_keeps_repeats_and_the_last_value_of_a_name(spark, log):
         (*odd, "param_", None, ""),
         ("clashes", "2025-04-01 00:00:00", "param_depth", 1.0, None),
         ("clashes", "2025-04-01 00:00:00", "experiment", 2.0, None),
+        ("no metrics", "2025-05-01 00:00:00", "param_depth", None, "4"),
+        ("empty lists", "2025-06-01 00:00:00", None, None, None),
     ]
     assert sorted(map(tuple, rows), key=repr) == sorted(expected, key=repr)
 
@@ -38,7 +40,7 @@ def test_long_form_keeps_repeats_and_the_last_value_of_a_name(spark, log):
 def test_wide_form_has_a_column_for_every_field(log):
     wide = log.wide()
     rows = {row.experiment: row for row in wide.collect()}
-    assert wide.count() == 6 and len(set(wide.columns)) == len(wide.columns)
+    assert wide.count() == 8 and len(set(wide.columns)) == len(wide.columns)
     assert wide.where("rmse = 2").select("RMSE").collect() == [(4.0,)]
     assert (rows["plain"]["param_depth"], rows["plain"]["rmse"]) == ("6", None)
     assert (rows["clashes"]["metric_param_depth"], rows["clashes"]["metric_experiment"]) == (1, 2)
