@@ -5,7 +5,7 @@ regression per row then shows which inputs move the output near that row.
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from termwise.functions.draws import normal, uniform
 from termwise.models.inputs import ModelInputs
@@ -22,10 +23,12 @@ from termwise.operators.splits import SEED
 # Tasks receive this module's functions themselves, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Categories are redrawn from this many evenly spaced quantiles of their training codes.
-CATEGORY_QUANTILES = 200
+# Inputs are described by this many evenly spaced quantiles of their training values.
+N_QUANTILES = 200
+# The interquartile range of a normal distribution, in standard deviations.
+_NORMAL_IQR = 1.349
 
-_FIT_SCHEMA = "feature_rank int, feature string, weight double, intercept double, fit_r2 double"
+_FIT_SCHEMA = "feature_rank int, slot int, weight double, intercept double, fit_r2 double"
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,33 @@ class SurrogateSettings:
     seed: int = SEED
 
 
+@dataclass(frozen=True)
+class _Neighbourhood:
+    """The typical step of each numeric input, and codes of each category in their frequency."""
+
+    steps: Mapping[str, float]
+    codes: Mapping[str, np.ndarray]
+
+    @classmethod
+    def of(cls, training: DataFrame, inputs: ModelInputs) -> "_Neighbourhood":
+        shares = [(k + 0.5) / N_QUANTILES for k in range(N_QUANTILES)]
+        found = training.approxQuantile(inputs.names, shares, relativeError=0.1 / N_QUANTILES)
+        quantiles = dict(zip(inputs.names, found))
+        return cls(
+            {name: _typical_step(quantiles[name] or [0.0]) for name in inputs.numeric},
+            {name: np.array(quantiles[name], dtype=np.int32) for name in inputs.coded},
+        )
+
+
+def _typical_step(values: Sequence[float]) -> float:
+    """The standard deviation, or what the quartiles imply where outliers inflate it.
+
+    One shared student number gives running totals a spread that no real student comes near.
+    """
+    low, high = np.quantile(values, [0.25, 0.75])
+    return float(min(np.std(values), (high - low) / _NORMAL_IQR or np.inf))
+
+
 def local_surrogates(
     rows: DataFrame,
     key: Sequence[str],
@@ -49,7 +79,7 @@ def local_surrogates(
 ) -> DataFrame:
     """The largest weights of a proximity-weighted linear fit around each of any number of rows.
 
-    A numeric input's ``weight`` is the change of the rate per standard deviation of that input.
+    A numeric input's ``weight`` is the change of the rate when the input rises by ``step``.
     A category's is the effect of having the row's own value instead of another. ``fit_r2`` says
     how much of the model's behaviour near the row the listed weights explain.
 
@@ -61,69 +91,75 @@ def local_surrogates(
         training: Encoded rows that give the inputs' spreads and category frequencies.
         settings: The size and width of the neighbourhood.
     """
-    # A key column may also be an input, so the copies carry the key under other names.
-    names, tags = inputs.names, {f"_key_{name}": name for name in key}
-    tagged = rows.withColumns({tag: F.col(name) for tag, name in tags.items()})
-    copies = inputs.assemble(_perturbed_copies(tagged, list(tags), inputs, training, settings))
-    scored = model.transform(copies).select(*tags, "design", "distance", "prediction")
-
-    def fit(group: pa.Table) -> pa.Table:
-        design = group["design"].combine_chunks().flatten().to_numpy().reshape(-1, len(names))
-        closeness = np.exp(-((group["distance"].to_numpy() / settings.kernel_width) ** 2) / 2)
-        outputs = group["prediction"].to_numpy()
-        all_weights, _, _ = _ridge(design, outputs, closeness, settings.ridge)
-        chosen = np.argsort(-np.abs(all_weights), kind="stable")[: settings.n_features]
-        weights, intercept, r2 = _ridge(design[:, chosen], outputs, closeness, settings.ridge)
-        order = np.argsort(-np.abs(weights), kind="stable")
-        columns = {name: pa.repeat(group[tag][0], len(order)) for tag, name in tags.items()}
-        columns["feature_rank"] = np.arange(1, len(order) + 1, dtype=np.int32)
-        columns["feature"] = [names[slot] for slot in chosen[order]]
-        columns["weight"] = weights[order]
-        columns["intercept"] = np.full(len(order), intercept)
-        columns["fit_r2"] = np.full(len(order), r2)
-        return pa.table(columns)
-
-    key_schema = ", ".join(f"{name} {data_type}" for name, data_type in rows.select(*key).dtypes)
+    around = _Neighbourhood.of(training, inputs)
+    own_values = F.array(*inputs.names).cast("array<double>").alias("_values")
+    originals = rows.select(F.struct(*key, own_values).alias("original"), *inputs.names)
+    copies = inputs.assemble(_perturbed_copies(originals, around, settings))
+    scored = model.transform(copies).select("original", "design", "distance", "prediction")
+
+    schema = StructType([scored.schema["original"], *StructType.fromDDL(_FIT_SCHEMA)])
     # A group is one row's copies, so it never has more than ``n_samples`` rows.
-    return scored.groupBy(*tags).applyInArrow(fit, f"{key_schema}, {_FIT_SCHEMA}")
+    groups = scored.groupBy("original")
+    fits = groups.applyInArrow(lambda group: _fit_one_row(group, settings), schema)
+    return fits.select(
+        *(f"original.{name}" for name in key),
+        "feature_rank",
+        F.get(F.lit(inputs.names), "slot").alias("feature"),
+        F.get("original._values", "slot").alias("feature_value"),
+        F.get(F.lit(list(around.steps.values())), "slot").alias("step"),
+        "weight",
+        "intercept",
+        "fit_r2",
+    )
 
 
 def _perturbed_copies(
-    rows: DataFrame,
-    key: Sequence[str],
-    inputs: ModelInputs,
-    training: DataFrame,
-    settings: SurrogateSettings,
+    originals: DataFrame, around: _Neighbourhood, settings: SurrogateSettings
 ) -> DataFrame:
     """Copies with changed inputs, their coordinates in ``design`` and their ``distance``.
 
-    Numbers move by a normal step of their training spread, and missing ones stay missing.
-    Categories are redrawn as often as they occur in training.
+    Numbers move by a normal multiple of their step, and missing ones stay missing. Categories
+    are redrawn as often as they occur in training.
     """
-    shares = F.lit([(k + 0.5) / CATEGORY_QUANTILES for k in range(CATEGORY_QUANTILES)])
-    known = training.agg(
-        *(F.stddev_pop(name).alias(name) for name in inputs.numeric),
-        *(F.percentile_approx(name, shares).alias(name) for name in inputs.coded),
-    ).first()
-
-    changed, design, offsets = {}, [], []
-    for name in inputs.numeric:
-        can_move = F.col(name).isNotNull() & F.lit(bool(known[name]))
-        step = F.when(can_move, normal(settings.seed, F.lit(name), "_copy")).otherwise(0.0)
-        changed[name] = F.col(name) + step * (known[name] or 0.0)
-        design.append(step)
-        offsets.append(step)
-    for name in inputs.coded:
-        draw = (uniform(settings.seed, F.lit(name), "_copy") * CATEGORY_QUANTILES).cast("int")
-        changed[name] = F.get(F.lit(np.array(known[name], dtype=np.int32)), draw)
-        is_own = (changed[name] == F.col(name)).cast("double")
-        design.append(is_own)
-        offsets.append(1 - is_own)
-
     numbers = F.explode(F.sequence(F.lit(1), F.lit(settings.n_samples)))
-    copies = rows.withColumn("_copy", numbers).withColumn("_copy", F.xxhash64(*key, "_copy"))
-    distance = F.sqrt(sum(F.pow(offset, 2) for offset in offsets))
-    return copies.withColumns({**changed, "design": F.array(*design), "distance": distance})
+    copies = originals.withColumn("_copy", numbers)
+    copies = copies.withColumn("_copy", F.xxhash64("original", "_copy"))
+
+    changed, design = {}, []
+    for name, step in around.steps.items():
+        can_move = F.col(name).isNotNull() & F.lit(step > 0)
+        move = F.when(can_move, normal(settings.seed, F.lit(name), "_copy")).otherwise(0.0)
+        changed[name] = F.col(name) + move * step
+        design.append(move)
+    for name, codes in around.codes.items():
+        draw = (uniform(settings.seed, F.lit(name), "_copy") * len(codes)).cast("int")
+        changed[name] = F.get(F.lit(codes), draw)
+        design.append(F.when(changed[name] == F.col(name), 0.0).otherwise(-1.0))
+
+    squares = F.aggregate("design", F.lit(0.0), lambda total, move: total + move * move)
+    moved = copies.withColumns({**changed, "design": F.array(*design)})
+    return moved.withColumn("distance", F.sqrt(squares))
+
+
+def _fit_one_row(copies: pa.Table, settings: SurrogateSettings) -> pa.Table:
+    """Fit all inputs, then fit again with those of the largest weights alone."""
+    design = copies["design"].combine_chunks().flatten().to_numpy().reshape(len(copies), -1)
+    closeness = np.exp(-((copies["distance"].to_numpy() / settings.kernel_width) ** 2) / 2)
+    outputs = copies["prediction"].to_numpy()
+    all_weights, _, _ = _ridge(design, outputs, closeness, settings.ridge)
+    chosen = np.argsort(-np.abs(all_weights), kind="stable")[: settings.n_features]
+    weights, intercept, r2 = _ridge(design[:, chosen], outputs, closeness, settings.ridge)
+    order = np.argsort(-np.abs(weights), kind="stable")
+    return pa.table(
+        {
+            "original": copies["original"].take(np.zeros_like(order)),
+            "feature_rank": np.arange(1, len(order) + 1, dtype=np.int32),
+            "slot": chosen[order].astype(np.int32),
+            "weight": weights[order],
+            "intercept": np.full(len(order), intercept),
+            "fit_r2": np.full(len(order), r2),
+        }
+    )
 
 
 def _ridge(

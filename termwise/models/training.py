@@ -120,15 +120,13 @@ class TrainingRun:
 
 def train(matrix: ModelMatrix, options: RunOptions = RunOptions()) -> TrainingRun:
     """Fit the members on the TRAIN rows; searches and early stopping consult the VALID rows."""
-    budget, members = options.budget, options.members
-    members = [replace(member, settings=budget.apply(member.settings)) for member in members]
+    members, budget = options.members, options.budget
+    settings = {member.name: budget.apply(member.settings) for member in members}
     searches: dict[str, Search] = {}
     with training_data(matrix) as data:
         if options.tune:
-            steps = [partial(search, data, member.settings, budget) for member in members]
-            found = run_together(matrix.rows.sparkSession, steps)
-            searches = {member.name: result for member, result in zip(members, found)}
-            members = [
-                replace(member, settings=searches[member.name].best.settings) for member in members
-            ]
-        return TrainingRun(options, matrix, searches, members, Forecaster.fit(data, members))
+            steps = [partial(search, data, member, budget) for member in members]
+            searches = dict(zip(settings, run_together(matrix.featured.sparkSession, steps)))
+            settings = {name: found.best.settings for name, found in searches.items()}
+        fitted = [replace(member, settings=settings[member.name]) for member in members]
+        return TrainingRun(options, matrix, searches, fitted, Forecaster.fit(data, fitted))

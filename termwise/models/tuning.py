@@ -14,7 +14,7 @@ from termwise.concurrency import run_together
 from termwise.functions.accuracy import accuracy
 from termwise.functions.credits import rate_to_credits
 from termwise.models.boosting import TrainingData, fit_trees
-from termwise.models.settings import Budget, TreeSettings
+from termwise.models.settings import Budget, Member, TreeSettings
 from termwise.operators.evaluation import with_errors
 from termwise.operators.shapes import small_table
 
@@ -71,9 +71,13 @@ class Search:
         return small_table(spark, rows, f"trial int, {settings}, {scores}")
 
 
-def propose(base: TreeSettings, budget: Budget) -> list[TreeSettings]:
-    """A seeded Latin hypercube of settings, so that even a few trials cover every range."""
-    draws, n = random.Random(base.seed), budget.n_trials
+def propose(member: Member, budget: Budget) -> list[TreeSettings]:
+    """A seeded Latin hypercube of settings, so that even a few trials cover every range.
+
+    Each member gets its own, since members tuned on the same proposals would all end up alike.
+    """
+    base, n = budget.apply(member.settings), budget.n_trials
+    draws = random.Random(f"{base.seed} {member.name}")
 
     def spread(low: float, high: float) -> list[float]:
         return [low + (high - low) * (k + draws.random()) / n for k in draws.sample(range(n), n)]
@@ -85,8 +89,8 @@ def propose(base: TreeSettings, budget: Budget) -> list[TreeSettings]:
     return [replace(base, **dict(zip(values, choice))) for choice in zip(*values.values())]
 
 
-def search(data: TrainingData, base: TreeSettings, budget: Budget) -> Search:
-    """Fit and score proposals around ``base``, several at a time, on the same cached rows.
+def search(data: TrainingData, member: Member, budget: Budget) -> Search:
+    """Fit and score a member's proposals, several at a time, on the same cached rows.
 
     After the budget's time no trial is started, except the first, without which there would be
     no result.
@@ -94,7 +98,7 @@ def search(data: TrainingData, base: TreeSettings, budget: Budget) -> Search:
     if not data.n_valid or budget.n_trials < 1:
         raise ValueError("A search needs validation rows and at least one trial")
     deadline = time.monotonic() + budget.search_seconds
-    proposals = propose(base, budget)
+    proposals = propose(member, budget)
 
     def attempt(settings: TreeSettings) -> float | None:
         in_time = settings is proposals[0] or time.monotonic() < deadline

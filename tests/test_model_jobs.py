@@ -215,6 +215,7 @@ def test_model_selection_keeps_the_best_single_member(spark, awkward_dir, tmp_pa
     singles = [row for row in board if row.model != "mean_blend"]
     [blend] = set(board) - set(singles)
     assert [row.model_rank for row in board] == [1, 2, 3, 4]
+    assert len({row.rmse for row in board}) == 4
     assert [row for row in board if row.kept] == singles[:1]
     assert blend.rmse <= np.mean([row.rmse for row in singles])
 

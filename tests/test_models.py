@@ -138,9 +138,10 @@ def test_budgets_limit_members_without_making_them_stop_early():
 
 
 def test_proposals_cover_their_ranges_and_keep_the_fixed_settings():
-    base = TreeSettings(patience=7)
-    proposals = propose(base, FULL)
-    assert proposals == propose(base, FULL) and len(set(proposals)) == 50
+    member = Member("m", TreeSettings(patience=7))
+    proposals = propose(member, FULL)
+    assert proposals == propose(member, FULL) and len(set(proposals)) == 50
+    assert set(proposals).isdisjoint(propose(replace(member, name="other"), FULL))
     assert {settings.max_depth for settings in proposals} == set(range(3, 11))
     assert {settings.min_leaf for settings in proposals} == set(range(1, 11))
     for settings in proposals:
@@ -151,5 +152,5 @@ def test_proposals_cover_their_ranges_and_keep_the_fixed_settings():
 
 
 def test_a_search_starts_no_further_trial_after_its_time(data):
-    found = search(data, replace(SMALL, n_trees=1), Budget(n_trials=20, search_seconds=0))
+    found = search(data, Member("m", STUMP), Budget(n_trials=20, search_seconds=0))
     assert [trial.number for trial in found.trials] == [0]
