@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -23,8 +23,11 @@ from termwise.plans import (
     staging,
 )
 from termwise.session import get_session
+from termwise.streaming import jobs as streams
+from termwise.streaming.arrivals import Inbox
 
 Job = Callable[..., DataFrame]
+Parameters = Mapping[str, inspect.Parameter]
 
 JOB_MODULES = (
     staging,
@@ -36,20 +39,19 @@ JOB_MODULES = (
     forecasting,
     selection,
     explanations,
+    streams,
 )
 MEMBERS = {member.name: member for member in (*ENSEMBLE, WEIGHTED)}
 BUDGETS = {"quick": QUICK, "full": FULL}
 
 
 def jobs() -> dict[str, Job]:
-    """The public functions of ``JOB_MODULES`` that turn a data folder into a table, by name."""
+    """The public functions of ``JOB_MODULES`` that return a table, by name."""
     found = {}
     for module in JOB_MODULES:
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            signature = inspect.signature(function)
             is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            gives_table = signature.return_annotation is DataFrame
-            if is_own and gives_table and "data_dir" in signature.parameters:
+            if is_own and inspect.signature(function).return_annotation is DataFrame:
                 found[name] = function
     return found
 
@@ -63,24 +65,36 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
-        _add_options(command, set(inspect.signature(job).parameters))
+        parameters = inspect.signature(job).parameters
+        _add_places(command, parameters)
+        _add_choices(command, parameters)
+        _add_training(command, parameters)
     return parser
 
 
-def _add_options(command: argparse.ArgumentParser, parameters: set[str]) -> None:
-    add = command.add_argument
-    add("--data-dir", required=True, help="the folder of the input tables")
-    add("--master", help="where Spark runs, unless spark-submit decides")
-    add("--save-as", metavar="FOLDER", help="write the result to a new Parquet table")
-    add("--show", type=int, default=20, metavar="ROWS", help="otherwise, how many rows to print")
-    if "output_dir" in parameters:
-        add("--output-dir", help="the folder for reports, stages and models")
-    if "model_dir" in parameters:
-        add("--model-dir", required=True, help="the folder of a saved model")
+def _add_places(command: argparse.ArgumentParser, parameters: Parameters) -> None:
+    add = command.add_argument_group("input and output").add_argument
+    if "data_dir" in parameters:
+        add("--data-dir", required=True, help="the folder of the input tables")
     if "paths" in parameters:
-        add("--path", nargs=2, action="append", default=[], metavar=("TABLE", "CSV"))
-    if "multi_line" in parameters:
+        add("--path", nargs=2, action="append", metavar=("TABLE", "CSV"), help="a table's export")
         add("--single-line", dest="multi_line", action="store_false", help="no cell spans lines")
+    if "inbox" in parameters:
+        add("--inbox", required=True, help="the folder in which files arrive")
+        add("--files-per-batch", type=int, help="the most files that one batch takes")
+        add("--every", help="keep running and look for files this often, such as '5 minutes'")
+    if "model_dir" in parameters:
+        add("--model-dir", required=True, help="the folder of a saved model")
+    if "output_dir" in parameters:
+        required = parameters["output_dir"].default is not None
+        add("--output-dir", required=required, help="the folder for reports, tables and models")
+    add("--save-as", metavar="FOLDER", help="write the result to a new Parquet table")
+    add("--show", type=int, default=20, metavar="ROWS", help="otherwise, how many rows to print")
+
+
+def _add_choices(command: argparse.ArgumentParser, parameters: Parameters) -> None:
+    add = command.add_argument
+    add("--master", help="where Spark runs, unless spark-submit decides")
     if "student_ids" in parameters:
         add("--student", dest="student_ids", action="append", help="look up this student only")
     if "include_zero" in parameters:
@@ -88,22 +102,27 @@ def _add_options(command: argparse.ArgumentParser, parameters: set[str]) -> None
     if "model" in parameters:
         add("--model", help="whose past forecasts to evaluate: a, b or c")
     if "calendar" in parameters:
-        add("--last-train-term", type=int, default=Calendar.last_train_term)
-        add("--valid-term", type=int, default=Calendar.valid_term)
-        add("--coming-term", default=Calendar.coming_term)
+        usually = "default: %(default)s"
+        add("--last-train-term", type=int, default=Calendar.last_train_term, help=usually)
+        add("--valid-term", type=int, default=Calendar.valid_term, help=usually)
+        add("--coming-term", default=Calendar.coming_term, help=usually)
+
+
+def _add_training(command: argparse.ArgumentParser, parameters: Parameters) -> None:
+    add = command.add_argument_group("training").add_argument
     if "member" in parameters:
         add("--member", type=_member, help=f"one of {', '.join(MEMBERS)}")
-    if parameters & {"members", "options"}:
+    if parameters.keys() & {"members", "options"}:
         add("--members", type=_member, nargs="+", metavar="NAME[=WEIGHT]", help="models to blend")
     if "options" in parameters:
         add("--tune", action="store_true", help="search the tree settings first")
         add("--no-save", dest="save_model", action="store_false", help="do not save the model")
-    if parameters & {"budget", "options"}:
+    if parameters.keys() & {"budget", "options"}:
         add("--budget", choices=BUDGETS, default="quick", help="10 trees, or the full 2,000")
-        add("--n-trees", type=int)
-        add("--learning-rate", type=float)
-        add("--n-trials", type=int)
-        add("--search-seconds", type=float)
+        add("--n-trees", type=int, help="another number of trees")
+        add("--learning-rate", type=float, help="another learning rate")
+        add("--n-trials", type=int, help="the most trials of a search")
+        add("--search-seconds", type=float, help="the time after which a search starts no trial")
 
 
 def _member(text: str) -> Member:
@@ -118,6 +137,8 @@ def job_arguments(args: argparse.Namespace) -> dict[str, object]:
     given = {name: value for name, value in vars(args).items() if value is not None}
     if "path" in given:
         given["paths"] = dict(args.path)
+    if "inbox" in given:
+        given["inbox"] = Inbox(args.inbox, args.files_per_batch, args.every)
     if "valid_term" in given:
         given["calendar"] = Calendar(**_accepted_by(Calendar, given))
     if "budget" in given:

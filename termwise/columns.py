@@ -1,4 +1,4 @@
-"""Column names and tags that several modules share."""
+"""Column names and tags that several modules share, and checks for their presence."""
 
 from collections.abc import Iterable
 
@@ -30,3 +30,15 @@ def present(rows: DataFrame, names: Iterable[str]) -> list[str]:
     """Those of ``names`` that are columns of ``rows``, in the order given."""
     columns = set(rows.columns)
     return [name for name in names if name in columns]
+
+
+class MissingColumnsError(ValueError):
+    """An input lacks columns that a job cannot do without."""
+
+
+def require_columns(found: Iterable[str], required: Iterable[str], source: str) -> None:
+    """Raise an error that names every required column which ``source`` lacks."""
+    found = list(found)
+    missing = [name for name in required if name not in found]
+    if missing:
+        raise MissingColumnsError(f"{source} lacks the required columns {missing}; it has {found}")

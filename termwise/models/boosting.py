@@ -13,13 +13,13 @@ from termwise.columns import CREDITS, LABEL, ROW_KEY, TRAIN, VALID
 from termwise.models.inputs import VECTOR, ModelInputs, ModelMatrix
 from termwise.models.settings import TreeSettings
 from termwise.operators.splits import in_set
-from termwise.sources.workspace import shared_folder
+from termwise.workspace import shared_folder
 
 HISTOGRAM_BINS = 32
-# Training rows go into a few small partitions, or into as many large ones as they fill.
-SMALL_PARTITION_ROWS = 20_000
-MAX_SMALL_PARTITIONS = 8
-LARGE_PARTITION_ROWS = 500_000
+# Training rows go into a few small partitions, or into as many large ones as they fill. Every
+# split gathers a histogram from each partition, so beyond a limit the partitions grow instead.
+SMALL_PARTITION_ROWS, MAX_SMALL_PARTITIONS = 20_000, 8
+LARGE_PARTITION_ROWS, MAX_LARGE_PARTITIONS = 500_000, 32_000
 
 _WEIGHT = "_weight"
 # Early stopping first tries this many times its patience in rounds.
@@ -68,7 +68,8 @@ def training_data(matrix: ModelMatrix) -> Iterator[TrainingData]:
 
 def _partitions(n_rows: int) -> int:
     small = min(math.ceil(n_rows / SMALL_PARTITION_ROWS), MAX_SMALL_PARTITIONS)
-    return max(small, math.ceil(n_rows / LARGE_PARTITION_ROWS))
+    large = min(math.ceil(n_rows / LARGE_PARTITION_ROWS), MAX_LARGE_PARTITIONS)
+    return max(small, large)
 
 
 def fit_trees(data: TrainingData, settings: TreeSettings) -> GBTRegressionModel:

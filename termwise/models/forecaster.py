@@ -18,6 +18,7 @@ from termwise.models.settings import Member
 from termwise.operators.encoding import CODES_SCHEMA
 from termwise.operators.evaluation import rate_name
 from termwise.operators.shapes import small_table
+from termwise.workspace import is_complete
 
 TOP_INPUTS = 20
 
@@ -95,11 +96,14 @@ class Forecaster:
             partial(model.write().overwrite().save, posixpath.join(folder, "members", name))
             for name, model in self.models.items()
         ]
-        writes += [
-            partial(inputs.codes.write.parquet, posixpath.join(folder, "codes"), "overwrite"),
-            partial(manifest.write.json, posixpath.join(folder, "manifest"), "overwrite"),
-        ]
-        run_together(spark, writes)
+        codes_path = posixpath.join(folder, "codes")
+        run_together(spark, [*writes, partial(inputs.codes.write.parquet, codes_path, "overwrite")])
+        manifest.write.json(posixpath.join(folder, "manifest"), mode="overwrite")
+
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        """Whether a save to this folder has reached the manifest, which is written last."""
+        return is_complete(spark, posixpath.join(folder, "manifest"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Forecaster":

@@ -14,7 +14,7 @@ from termwise.operators.encoding import apply_codes, code_name, learn_codes, lea
 from termwise.operators.features import FEATURES
 from termwise.operators.shapes import small_table
 from termwise.operators.splits import in_set
-from termwise.sources.workspace import materialize
+from termwise.workspace import materialize
 
 NUMERIC_INPUTS = ("registered", *SCORES, *FEATURES)
 # A column that a user adds to the feature table becomes an input if its name starts like this.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from termwise.functions.statistics import pearson
 from termwise.models.inputs import ModelInputs
 from termwise.operators.sequences import rank_rows
-from termwise.sources.workspace import new_scratch_folder
+from termwise.workspace import new_scratch_folder
 
 # Tasks receive this module's functions themselves, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

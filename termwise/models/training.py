@@ -20,11 +20,10 @@ from termwise.operators.evaluation import forecast_profile, with_errors
 from termwise.operators.shapes import freeze, stack
 from termwise.operators.splits import in_set
 from termwise.sources.reports import OutputFolder, for_registrar
-from termwise.sources.run_log import RunLog
-from termwise.sources.workspace import materialize
+from termwise.sources.run_log import RUN_LOG, RunLog
+from termwise.workspace import materialize
 
 MODEL_FOLDER = "model"
-RUN_LOG = "run_log"
 
 
 @dataclass(frozen=True)
@@ -69,7 +68,7 @@ class TrainingRun:
 
     def trial_history(self) -> DataFrame:
         """The trials of all searches, with each member's name in ``model``."""
-        spark = self.matrix.rows.sparkSession
+        spark = self.matrix.featured.sparkSession
         histories = [
             found.history(spark).select(F.lit(name).alias("model"), "*")
             for name, found in self.searches.items()

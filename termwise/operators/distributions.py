@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from termwise.operators.joins import broadcast_if_small, lookup
 from termwise.operators.quantiles import summarize
 from termwise.operators.shapes import small_table
-from termwise.sources.workspace import materialize
+from termwise.workspace import materialize
 
 CURVE_POINTS = 500
 # Beyond this many bandwidths the Gaussian kernel is exactly 0 in double precision.

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termwise.columns import require_columns
 from termwise.functions.accuracy import accuracy
 from termwise.functions.bands import category_text
 from termwise.functions.credits import bound_output, mean_blend, rate_to_credits, weighted_rate
@@ -13,7 +14,6 @@ from termwise.functions.terms import UNREADABLE_TERM
 from termwise.operators.cleaning import attach_admissions, repair_records, with_term_order
 from termwise.operators.sequences import rank_rows
 from termwise.operators.shapes import melt, small_table
-from termwise.sources.tables import require_columns
 
 WEIGHTED_BLEND = "weighted_blend"
 MEAN_BLEND = "mean_blend"

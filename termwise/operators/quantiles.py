@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from termwise.operators.joins import broadcast_if_small, lookup
 from termwise.operators.sequences import LookBack, look_back, total_name
-from termwise.sources.workspace import materialize
+from termwise.operators.shapes import for_sketching
+from termwise.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_IQRS = 1.5
@@ -100,10 +101,9 @@ def _against_fences(counts: DataFrame) -> DataFrame:
 def approx_percentiles(values: DataFrame, percents: Sequence[int]) -> DataFrame:
     """One ``estimate`` per series and ``pct``, from mergeable sketches in a single pass."""
     shares = [pct / 100 for pct in percents]
-    sketches = values.groupBy("series").agg(
-        F.count("value").alias("n_values"),
-        F.percentile_approx("value", shares, RANK_ACCURACY).alias("estimates"),
-    )
+    sketch = F.percentile_approx("value", shares, RANK_ACCURACY).alias("estimates")
+    groups = for_sketching(values).groupBy("series")
+    sketches = groups.agg(F.count("value").alias("n_values"), sketch)
     estimates = sketches.select("*", F.posexplode("estimates").alias("index", "estimate"))
     pct = F.get(F.lit(list(percents)), "index").alias("pct")
     return estimates.select("series", pct, "n_values", "estimate")

@@ -9,8 +9,8 @@ from termwise.functions.bands import category_text
 from termwise.operators.distributions import histograms, step_bin
 from termwise.operators.quantiles import RANK_ACCURACY, box_summary, summarize, tally
 from termwise.operators.sequences import rank_rows
-from termwise.operators.shapes import melt, stack
-from termwise.sources.workspace import materialize
+from termwise.operators.shapes import for_sketching, melt, stack
+from termwise.workspace import materialize
 
 ERROR_PERCENTILES = (10, 25, 50, 75, 90, 95, 99)
 ERROR_BINS = 50
@@ -81,7 +81,7 @@ def _middle_row(errors: DataFrame, key: Sequence[str]) -> DataFrame:
     """The exact middle row. A sketch brackets it, so only the rows inside need sorting."""
     size = F.col("abs_error")
     bracket = F.percentile_approx(size, _AROUND_MEDIAN, RANK_ACCURACY)
-    n_rows, edges = errors.agg(F.count("*"), bracket).first()
+    n_rows, edges = for_sketching(errors).agg(F.count("*"), bracket).first()
     if n_rows == 0:
         return errors
     n_below = errors.where(size < edges[0]).count()

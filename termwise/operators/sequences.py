@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwise.operators.joins import lookup
-from termwise.sources.workspace import materialize
+from termwise.workspace import materialize
 
 # A group is split if it has more rows than this session setting says. Where it is unset, that is
 # an even share of the rows per shuffle partition, but at least ``MIN_LONG_GROUP_ROWS``.

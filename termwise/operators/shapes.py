@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_PARTIAL_SKETCHES = 8_192
+
 
 def melt(
     rows: DataFrame,
@@ -38,6 +40,14 @@ def aggregate_to_rows(rows: DataFrame, results: Iterable[Mapping[str, Column]])
     return rows.agg(F.array(*structs).alias("results")).select(F.inline("results"))
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Merge partitions, without a shuffle, if there are very many.
+
+    One task unites a group's sketches from all partitions, and a sketch is far larger than a sum.
+    """
+    return rows.coalesce(MAX_PARTIAL_SKETCHES)
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns of a mapping, each aliased to its key."""
     return [value.alias(name) for name, value in columns.items()]

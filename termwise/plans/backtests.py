@@ -11,7 +11,7 @@ from termwise.operators.quantiles import approx_percentiles
 from termwise.operators.shapes import freeze, named
 from termwise.plans.loading import DataFolder
 from termwise.sources.reports import OutputFolder
-from termwise.sources.workspace import materialize
+from termwise.workspace import materialize
 
 MAIN_MODEL = MEMBER_A.name
 BLEND_WEIGHTS = {member.name: member.weight for member in ENSEMBLE}

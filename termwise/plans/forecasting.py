@@ -16,7 +16,7 @@ from termwise.operators.students import standings
 from termwise.plans.loading import DataFolder
 from termwise.plans.staging import load_saved_matrix
 from termwise.sources.reports import OutputFolder, for_registrar
-from termwise.sources.workspace import materialize
+from termwise.workspace import materialize
 
 
 def forecast_credits(

@@ -19,7 +19,7 @@ from termwise.operators.features import (
 from termwise.operators.shapes import small_table
 from termwise.operators.splits import Calendar, split_by_term, stack_sets
 from termwise.sources.tables import ADMISSIONS, PAST_FORECASTS, RECORDS, REGISTRATIONS
-from termwise.sources.workspace import materialize
+from termwise.workspace import materialize
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from termwise.operators.quantiles import QUARTILES, summarize, tally
 from termwise.operators.shapes import freeze, melt, named, small_table, stack
 from termwise.sources.reports import OutputFolder
 from termwise.sources.tables import ADMISSIONS, RECORDS
-from termwise.sources.workspace import materialize
+from termwise.workspace import materialize
 
 RECORD_MEASURES = (*GRADES, *CREDITS)
 ADMISSION_MEASURES = ("admit_year", *SCORES)

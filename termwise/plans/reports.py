@@ -14,7 +14,7 @@ from termwise.operators.shapes import melt
 from termwise.plans.loading import DataFolder
 from termwise.sources.reports import OutputFolder
 from termwise.sources.tables import ADMISSIONS, RECORDS
-from termwise.sources.workspace import materialize
+from termwise.workspace import materialize
 
 OVERVIEW_BINS = {"registered": 30, "completed": 30, "gpa": 40, "cpa": 40}
 

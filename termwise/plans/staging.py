@@ -19,8 +19,10 @@ from termwise.plans.loading import DataFolder
 from termwise.sources.exports import EXPORTED_TABLES, read_exports, stack_exports
 from termwise.sources.keyed_table import KeyedTable
 from termwise.sources.reports import OutputFolder
+from termwise.sources.run_log import RUN_LOG, RunLog
 from termwise.sources.stages import Stage
-from termwise.sources.workspace import materialize
+from termwise.sources.tables import EXPERIMENT_RUNS
+from termwise.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -49,7 +51,19 @@ def ingest_exports(
         for table in tables
     ]
     run_together(spark, writes)
-    return stack_exports({table.name: table.read(spark, target) for table in tables})
+    return stack_exports(spark, {table.name: table.read(spark, target) for table in tables})
+
+
+def import_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append the folder's table of past training runs to the run log, and give the whole log.
+
+    The report ``run_log_wide`` shows the log with a column for every field.
+    """
+    output = OutputFolder(spark, output_dir)
+    log = RunLog(spark, output.path(RUN_LOG))
+    log.append(EXPERIMENT_RUNS.read(spark, data_dir))
+    output.write_reports({"run_log_wide": log.wide()})
+    return log.long()
 
 
 def write_cleaned_stage(

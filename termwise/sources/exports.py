@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from termwise.operators.shapes import stack
+from termwise.columns import require_columns
+from termwise.operators.shapes import small_table, stack
 from termwise.sources.reports import write_csv
-from termwise.sources.tables import ADMISSIONS, RECORDS, REGISTRATIONS, RawTable, require_columns
-from termwise.sources.workspace import exists
+from termwise.sources.tables import ADMISSIONS, RECORDS, REGISTRATIONS, RawTable
+from termwise.workspace import exists
 
 EXPORTED_TABLES = (RECORDS, ADMISSIONS, REGISTRATIONS)
 
@@ -129,14 +130,12 @@ def read_exports(
     return tables
 
 
-def stack_exports(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """All loaded lines in one table, keyed by ``source_table`` and ``row_id``."""
-    tagged = [
-        rows.select(
-            F.lit(name).alias("source_table"),
-            F.col(rows.columns[0]).alias("row_id"),
-            *rows.columns[1:],
-        )
-        for name, rows in tables.items()
-    ]
-    return stack(tagged)
+def stack_exports(spark: SparkSession, loaded: Mapping[str, DataFrame]) -> DataFrame:
+    """All loaded lines under all declared columns, keyed by ``source_table`` and ``row_id``."""
+    parts = []
+    for table in EXPORTED_TABLES:
+        declared = small_table(spark, [], table.schema)
+        lines = stack([declared, loaded.get(table.name, declared)])
+        tagged = lines.select(F.lit(table.name).alias("source_table"), "*")
+        parts.append(tagged.withColumnRenamed(table.id_column, "row_id"))
+    return stack(parts)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termwise.operators.joins import lookup
-from termwise.sources.workspace import is_complete, list_names
+from termwise.workspace import is_complete, list_names
 
 MAX_PENDING_CHANGES = 16
 

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from termwise.concurrency import run_together
-from termwise.sources.workspace import new_folder
+from termwise.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from termwise.operators.shapes import small_table
 from termwise.sources.tables import EXPERIMENT_RUNS
-from termwise.sources.workspace import exists
+from termwise.workspace import exists
 
+RUN_LOG = "run_log"
 PARAM_PREFIX = "param_"
 METRIC_PREFIX = "metric_"
 MAX_WIDE_FIELDS = 10_000
@@ -37,11 +38,11 @@ class RunLog:
 
     def append(self, runs: DataFrame) -> None:
         """Add one entry per row of a table shaped like ``EXPERIMENT_RUNS``."""
-        entries = runs.select(
-            "experiment",
-            "logged_at",
-            _last_by_name(F.col("metrics")).alias("metrics"),
-            _last_by_name(F.col("params")).alias("params"),
+        lists = ("metrics", "params")
+        entries = (
+            runs.select("experiment", "logged_at", *lists)
+            .withColumns({name: _by_name(F.col(name)) for name in lists})
+            .withColumns({name: _last_of_each_name(F.col(name)) for name in lists})
         )
         entries.write.parquet(self.folder, mode="append")
 
@@ -97,17 +98,19 @@ class RunLog:
         return entries.withColumn("logged_at", to_the_second)
 
 
-def _last_by_name(items: Column) -> Column:
-    """A list of names and values as a map, in which the last value of a name wins.
+def _by_name(items: Column) -> Column:
+    """The named elements of a list, sorted by name and then by their place in it."""
 
-    Null elements and names are dropped, and a null list gives an empty map.
-    """
+    def placed(item: Column, place: Column) -> Column:
+        return F.struct(item["name"].alias("name"), place, item["value"].alias("value"))
+
+    return F.sort_array(F.filter(F.transform(items, placed), lambda item: item["name"].isNotNull()))
 
-    def is_last(item: Column, index: Column) -> Column:
-        later_names = F.slice(items["name"], index + 2, F.size(items))
-        return F.array_position(later_names, item["name"]) == 0
 
-    return F.coalesce(F.map_from_entries(F.filter(items, is_last)), F.create_map())
+def _last_of_each_name(items: Column) -> Column:
+    """A sorted list as a map in which the last value of a name wins; empty for a null list."""
+    lasts = F.filter(items, lambda item, k: ~item["name"].eqNullSafe(F.get(items, k + 1)["name"]))
+    return F.coalesce(F.map_from_arrays(lasts["name"], lasts["value"]), F.create_map())
 
 
 def _metric_field(item: Column) -> Column:

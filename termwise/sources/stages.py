@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.columns import TEST
-from termwise.sources.workspace import exists, is_complete
+from termwise.workspace import exists, is_complete
 
 
 @dataclass(frozen=True)

@@ -1,32 +1,20 @@
 """The raw tables: what they hold and how they are read from Parquet."""
 
 import posixpath
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwise.columns import OPTIONAL_CATEGORIES
+from termwise.columns import OPTIONAL_CATEGORIES, require_columns
 from termwise.functions.numbers import parse_number
-from termwise.sources.workspace import exists
-
-
-class MissingColumnsError(ValueError):
-    """An input lacks columns that a job cannot do without."""
-
-
-def require_columns(found: Iterable[str], required: Iterable[str], source: str) -> None:
-    """Raise an error that names every required column which ``source`` lacks."""
-    found = list(found)
-    missing = [name for name in required if name not in found]
-    if missing:
-        raise MissingColumnsError(f"{source} lacks the required columns {missing}; it has {found}")
+from termwise.workspace import exists
 
 
 @dataclass(frozen=True)
 class RawTable:
-    """The declared form of an input table. Its first column identifies a line of the export."""
+    """The declared form of an input table."""
 
     name: str
     types: Mapping[str, str]
@@ -34,14 +22,17 @@ class RawTable:
 
     @property
     def id_column(self) -> str:
+        """The column that holds a line's place in its export."""
         return next(iter(self.types))
 
     @property
     def required(self) -> list[str]:
+        """The columns that every copy of the table must have."""
         return [name for name in self.types if name not in self.optional]
 
     @property
     def schema(self) -> str:
+        """All columns and their types, as DDL."""
         return ", ".join(f"{name} {data_type}" for name, data_type in self.types.items())
 
     def path(self, data_dir: str) -> str:
@@ -70,9 +61,11 @@ class RawTable:
 
 
 def _convert(name: str, data_type: str) -> Column:
-    # A spreadsheet writes the year 2021 as '2021.0', which does not cast to an integer directly.
-    value = parse_number(F.col(name).cast("string")) if data_type == "int" else F.col(name)
-    return value.try_cast(data_type).alias(name)
+    value = F.col(name).try_cast(data_type)
+    if data_type == "int":
+        # A spreadsheet writes the year 2021 as '2021.0', which does not cast to an integer.
+        value = F.coalesce(value, parse_number(F.col(name).cast("string")).cast("int"))
+    return value.alias(name)
 
 
 # Grades, scores and credits arrive as text, exactly as the registrar exported them.

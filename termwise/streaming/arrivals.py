@@ -10,14 +10,27 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from termwise.sources.tables import RawTable
 
 
-def read_arrivals(
-    spark: SparkSession, table: RawTable, inbox: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream of the Parquet files that appear in ``inbox``, in a table's declared schema."""
-    reader = spark.readStream.schema(table.schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+@dataclass(frozen=True)
+class Inbox:
+    """A folder in which Parquet files arrive, and how it is watched.
+
+    Attributes:
+        folder: The folder.
+        files_per_batch: The most files that one batch takes; None takes all that wait.
+        every: How often to look for new files, such as ``'5 minutes'``. With None a job works
+            through what has arrived and ends.
+    """
+
+    folder: str
+    files_per_batch: int | None = None
+    every: str | None = None
+
+    def read(self, spark: SparkSession, table: RawTable) -> DataFrame:
+        """A stream of the arriving rows, in a table's declared schema."""
+        reader = spark.readStream.schema(table.schema)
+        if self.files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(self.folder)
 
 
 @dataclass(frozen=True)
@@ -28,8 +41,7 @@ class StreamTarget:
 
     Attributes:
         folder: A folder on shared storage that belongs to this one stream.
-        every: How often to look for new files, such as ``'5 minutes'``. With None the stream
-            works through what has arrived and ends.
+        every: The time between batches. With None the stream ends when it has caught up.
     """
 
     folder: str

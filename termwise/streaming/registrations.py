@@ -1,64 +1,71 @@
-"""Forecasting registrations as they arrive, from a saved model and saved histories."""
+"""Forecasting registrations one by one, from a saved model and saved histories."""
+
+import posixpath
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from termwise.columns import ROW_KEY
 from termwise.concurrency import run_together
 from termwise.models.forecaster import Forecaster
+from termwise.models.inputs import ModelMatrix
 from termwise.models.training import MODEL_FOLDER, RunOptions, train
 from termwise.operators.cleaning import clean_registrations
 from termwise.operators.features import add_next_term_features, summarize_histories
-from termwise.operators.splits import Calendar
-from termwise.plans.loading import DataFolder
-from termwise.sources.reports import OutputFolder
-from termwise.streaming.arrivals import StreamTarget
+from termwise.workspace import is_complete
 
-HISTORIES = "histories"
 
+@dataclass(frozen=True)
+class SavedScoring:
+    """A folder with all that scoring needs: a trained model, and a row of history per student."""
 
-def prepare_scoring(
-    spark: SparkSession,
-    data_dir: str,
-    scoring_dir: str,
-    options: RunOptions = RunOptions(),
-    calendar: Calendar = Calendar(),
-) -> None:
-    """Save what the stream needs: a trained model, and one row of history per student."""
-    folder = OutputFolder(spark, scoring_dir)
-    matrix = DataFolder(spark, data_dir, calendar, with_scoring=False).matrix(options.members)
+    spark: SparkSession
+    folder: str
 
-    def save_model() -> None:
-        train(matrix, options).forecaster.save(folder.path(MODEL_FOLDER))
+    @property
+    def model_dir(self) -> str:
+        """Where the model lies."""
+        return posixpath.join(self.folder, MODEL_FOLDER)
 
-    def save_histories() -> None:
-        histories = summarize_histories(matrix.featured, order=("term_order", *ROW_KEY))
-        histories.write.parquet(folder.path(HISTORIES), mode="overwrite")
+    @property
+    def histories_dir(self) -> str:
+        """Where the table of histories lies."""
+        return posixpath.join(self.folder, "histories")
+
+    def exists(self) -> bool:
+        """Whether both have been saved to the end."""
+        has_model = Forecaster.is_saved(self.spark, self.model_dir)
+        return has_model and is_complete(self.spark, self.histories_dir)
 
-    run_together(spark, [save_model, save_histories])
+    def prepare(self, matrix: ModelMatrix, options: RunOptions) -> None:
+        """Train on a matrix without TEST rows, and save the model and the matrix's histories."""
+        steps = [partial(self._save_model, matrix, options), partial(self._save_histories, matrix)]
+        run_together(self.spark, steps)
 
+    def forecast(self, registrations: DataFrame, admissions: DataFrame) -> DataFrame:
+        """Forecast raw registrations, which may be a stream.
 
-def start_scoring(
-    registrations: DataFrame, admissions: DataFrame, scoring_dir: str, target: StreamTarget
-) -> StreamingQuery:
-    """Append a forecast for each arriving registration to the target's table.
+        A registration sees its student's saved history but no other registration, so its
+        forecast does not depend on the batch in which it comes.
+        """
+        forecaster = Forecaster.load(self.spark, self.model_dir)
+        histories = self.spark.read.parquet(self.histories_dir)
+        featured = add_next_term_features(clean_registrations(registrations, admissions), histories)
+        return forecaster.forecast(forecaster.inputs.encode(featured)).select(
+            "registration_id",
+            "admission_id",
+            "student_id",
+            "registered",
+            "term_number",
+            "expected_credits",
+            "pred_rate",
+            "pred_completed",
+        )
 
-    A registration sees its student's saved history but no other registration, so its forecast
-    does not depend on the batch in which it comes.
-    """
-    spark = registrations.sparkSession
-    folder = OutputFolder(spark, scoring_dir)
-    forecaster = Forecaster.load(spark, folder.path(MODEL_FOLDER))
-    histories = spark.read.parquet(folder.path(HISTORIES))
-    featured = add_next_term_features(clean_registrations(registrations, admissions), histories)
-    forecasts = forecaster.forecast(forecaster.inputs.encode(featured)).select(
-        "registration_id",
-        "admission_id",
-        "student_id",
-        "registered",
-        "term_number",
-        "expected_credits",
-        "pred_rate",
-        "pred_completed",
-    )
-    return target.append(forecasts)
+    def _save_model(self, matrix: ModelMatrix, options: RunOptions) -> None:
+        train(matrix, options).forecaster.save(self.model_dir)
+
+    def _save_histories(self, matrix: ModelMatrix) -> None:
+        histories = summarize_histories(matrix.featured, order=("term_order", *ROW_KEY))
+        histories.write.parquet(self.histories_dir, mode="overwrite")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from termwise.columns import LABEL, TRAIN, VALID
 from termwise.functions.draws import normal, uniform
 from termwise.models.inputs import NUMERIC_INPUTS, build_matrix
-from termwise.sources.workspace import materialize
+from termwise.workspace import materialize
 
 
 def featured_rows(spark, label):

@@ -7,6 +7,7 @@ from termwise import cli
 from termwise.models.settings import FULL, MEMBER_A, MEMBER_C
 from termwise.models.training import RunOptions
 from termwise.operators.splits import Calendar
+from termwise.streaming.arrivals import Inbox
 
 
 def arguments(line):
@@ -20,8 +21,9 @@ def test_without_options_every_job_keeps_its_own_defaults():
         required = [p for p in parameters if parameters[p].default is inspect.Parameter.empty]
         line = [name, *(f"--{folder.replace('_', '-')}=folder" for folder in required[1:])]
         for parameter, value in cli.job_arguments(parser.parse_args(line)).items():
-            expected = "folder" if parameter in required else parameters[parameter].default
-            assert (value or None) == (expected or None), f"{name}: {parameter}"
+            given = Inbox("folder") if parameter == "inbox" else "folder"
+            expected = given if parameter in required else parameters[parameter].default
+            assert value == expected, f"{name}: {parameter}"
         assert name in parser.format_help()
 
 

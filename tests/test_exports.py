@@ -2,6 +2,7 @@
 
 import pytest
 
+from termwise.columns import MissingColumnsError
 from termwise.operators.shapes import small_table
 from termwise.plans.reports import latest_snapshot
 from termwise.plans.staging import ingest_exports
@@ -12,7 +13,7 @@ from termwise.sources.exports import (
     read_exports,
     write_export,
 )
-from termwise.sources.tables import ADMISSIONS, RECORDS, REGISTRATIONS, MissingColumnsError
+from termwise.sources.tables import ADMISSIONS, RECORDS, REGISTRATIONS
 from tests.support import assert_same_rows, rows_of
 
 RECORDS_CSV = "GPA,TC_HOANTHANH,MA_SO_SV,CPA,HOC_KY,TC_DANGKY\n3.5,8,007,3.1,HK1 2023-2024,18\n"
@@ -55,6 +56,7 @@ def test_plain_exports_are_enough_for_the_jobs(spark, tmp_path):
     lines = ingest_exports(spark, str(tmp_path), data_dir, paths)
 
     assert sorted(row.source_table for row in lines.collect()) == ["academic_records", "admissions"]
+    assert {row.faculty for row in lines.collect()} == {None}
     assert ADMISSIONS.read(spark, data_dir).first()[1:] == ("007", 2023, "01", "A00", "25.5", "24")
     standing = latest_snapshot(spark, data_dir).select("student_id", "entry_score", "risk_status")
     assert standing.collect() == [("007", 25.5, "high")]

@@ -6,13 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from termwise.columns import RECORD_KEY
+from termwise.columns import RECORD_KEY, MissingColumnsError
 from termwise.operators.evaluation import model_errors
 from termwise.plans import backtests, cleaning, profiling, reports, staging
 from termwise.plans.loading import DataFolder
 from termwise.plans.sql import statement
 from termwise.sources.keyed_table import KeyedTable
-from termwise.sources.tables import MissingColumnsError
 from tests.awkward_tables import STUDENTS, VISITORS, awkward_tables
 from tests.support import assert_same_rows, read_report, rows_of, run_sql, write_tables
 

@@ -2,10 +2,11 @@ from datetime import datetime
 
 import pytest
 
+from termwise.plans.staging import import_runs
 from termwise.sources import run_log
 from termwise.sources.run_log import RunLog, TooManyFieldsError
 from termwise.sources.tables import EXPERIMENT_RUNS
-from tests.support import session_settings
+from tests.support import read_report, session_settings
 
 
 @pytest.fixture
@@ -65,3 +66,10 @@ def test_too_many_fields_for_the_wide_form(log, monkeypatch):
     monkeypatch.setattr(run_log, "MAX_WIDE_FIELDS", 2)
     with pytest.raises(TooManyFieldsError, match="long form"):
         log.wide()
+
+
+def test_imported_runs_join_the_log_and_are_exported_wide(spark, awkward_dir, tmp_path):
+    once = import_runs(spark, awkward_dir, str(tmp_path)).count()
+    assert import_runs(spark, awkward_dir, str(tmp_path)).count() == 2 * once
+    odd = [row for row in read_report(tmp_path / "run_log_wide") if row["rmse"]]
+    assert {(row["RMSE"], row["param_note"]) for row in odd} == {("4.0", 'two\nlines, "quoted"')}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from termwise.operators.shapes import small_table
 from termwise.sources import keyed_table
 from termwise.sources.keyed_table import KeyedTable
-from termwise.sources.workspace import materialize, shared_folder
+from termwise.workspace import materialize, shared_folder
 
 
 def stand_in_session(master, settings):

@@ -1,84 +1,66 @@
 """Streams end with the batch result, whatever the order of arrival, batch size or restarts."""
 
 import random
-from pathlib import Path
-
-import pytest
+from functools import partial
 
 from termwise.models.settings import Budget
 from termwise.models.training import RunOptions
 from termwise.plans.forecasting import score_registrations
 from termwise.plans.sql import statement
-from termwise.sources.tables import ADMISSIONS, PAST_FORECASTS, RECORDS, REGISTRATIONS
-from termwise.streaming import records, registrations
-from termwise.streaming.arrivals import StreamTarget, read_arrivals
+from termwise.sources.tables import RECORDS, REGISTRATIONS
+from termwise.streaming import jobs, records
+from termwise.streaming.arrivals import Inbox, StreamTarget
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_rows, rows_of, run_sql, write_file
 
 
-def feed(spark, folder, table, start):
+def feed(folder, table, job):
     """Deliver a shuffled table in three files. After the second, crash and start again."""
     rows = awkward_tables()[table.name]
     random.Random(1).shuffle(rows)
-    inbox, target = folder / "inbox", StreamTarget(str(folder / "stream"))
-    inbox.mkdir()
+    (folder / "inbox").mkdir()
 
     def deliver_and_run(*numbers):
         for number in numbers:
-            write_file(inbox / f"{number}.parquet", table, rows[number::3])
-        start(read_arrivals(spark, table, str(inbox), files_per_batch=1), target).awaitTermination()
+            write_file(folder / "inbox" / f"{number}.parquet", table, rows[number::3])
+        return job(Inbox(str(folder / "inbox"), files_per_batch=1), str(folder))
 
     deliver_and_run(0, 1)
-    forget_commit(target, batch_id=1)
-    deliver_and_run(2)
-    return target
+    forget_commit(folder, batch_id=1)
+    return rows_of(deliver_and_run(2))
 
 
-def forget_commit(target, batch_id):
+def forget_commit(folder, batch_id):
     """Leave the checkpoint as if the stream had died right after writing a batch's output."""
+    [commits] = folder.glob("*/checkpoint/commits")
     for name in (f"{batch_id}", f".{batch_id}.crc"):
-        Path(target.folder, "checkpoint", "commits", name).unlink()
-
-
-@pytest.fixture
-def admissions(spark, awkward_dir):
-    return ADMISSIONS.read(spark, awkward_dir)
+        (commits / name).unlink()
 
 
-def test_cleaning(spark, awkward_dir, admissions, tmp_path):
-    def start(rows, target):
-        return records.start_cleaning(rows, admissions, target)
-
-    table = spark.read.parquet(feed(spark, tmp_path, RECORDS, start).table)
-    assert_same_rows(rows_of(table), run_sql(statement("clean_records"), awkward_dir))
+def test_cleaning(spark, awkward_dir, tmp_path):
+    rows = feed(tmp_path, RECORDS, partial(jobs.stream_clean_records, spark, awkward_dir))
+    assert_same_rows(rows, run_sql(statement("clean_records"), awkward_dir))
 
 
 def test_term_trend(spark, awkward_dir, tmp_path):
-    trend = records.read_term_trend(spark, feed(spark, tmp_path, RECORDS, records.start_term_trend))
-    assert_same_rows(rows_of(trend), run_sql(statement("term_trend"), awkward_dir))
-
+    rows = feed(tmp_path, RECORDS, partial(jobs.stream_term_trend, spark))
+    assert_same_rows(rows, run_sql(statement("term_trend"), awkward_dir))
 
-def test_standings(spark, awkward_dir, admissions, tmp_path):
-    def start(rows, target):
-        return records.start_standings(rows, admissions, target)
 
-    standings = records.read_standings(spark, feed(spark, tmp_path, RECORDS, start))
-    assert_same_rows(rows_of(standings), run_sql(statement("latest_snapshot"), awkward_dir))
+def test_standings(spark, awkward_dir, tmp_path):
+    rows = feed(tmp_path, RECORDS, partial(jobs.stream_latest_snapshot, spark, awkward_dir))
+    assert_same_rows(rows, run_sql(statement("latest_snapshot"), awkward_dir))
 
 
-def test_forecast_metrics(spark, awkward_dir, admissions, tmp_path):
-    def start(rows, target):
-        forecasts = PAST_FORECASTS.read(spark, awkward_dir)
-        return records.start_forecast_metrics(rows, admissions, forecasts, target)
-
-    metrics = records.read_forecast_metrics(spark, feed(spark, tmp_path, RECORDS, start))
-    assert_same_rows(rows_of(metrics), run_sql(statement("forecast_metrics_by_term"), awkward_dir))
+def test_forecast_metrics(spark, awkward_dir, tmp_path):
+    rows = feed(tmp_path, RECORDS, partial(jobs.stream_forecast_metrics, spark, awkward_dir))
+    assert_same_rows(rows, run_sql(statement("forecast_metrics_by_term"), awkward_dir))
 
 
 def test_a_running_stream_publishes_after_each_batch(spark, tmp_path):
     inbox, target = tmp_path / "inbox", StreamTarget(str(tmp_path / "stream"), "100 milliseconds")
     inbox.mkdir()
-    query = records.start_term_trend(read_arrivals(spark, RECORDS, str(inbox)), target)
+    query = records.start_term_trend(Inbox(str(inbox)).read(spark, RECORDS), target)
     try:
         for number, (gpa, mean) in enumerate([("2", 2.0), ("4", 3.0)]):
             line = (number, "s", "HK1 2023-2024", gpa, gpa, "10", "10")
@@ -91,19 +73,15 @@ def test_a_running_stream_publishes_after_each_batch(spark, tmp_path):
         query.stop()
 
 
-def test_scoring_equals_the_batch_job_for_first_registrations(
-    spark, awkward_dir, admissions, tmp_path
-):
-    def start(rows, target):
-        return registrations.start_scoring(rows, admissions, str(tmp_path), target)
-
+def test_scoring_equals_the_batch_job_for_first_registrations(spark, awkward_dir, tmp_path):
     def key(row):
         return row["registration_id"], row["admission_id"] or 0
 
     options = RunOptions(budget=Budget(n_trees=2, learning_rate=0.5))
-    registrations.prepare_scoring(spark, awkward_dir, str(tmp_path), options)
-    streamed = rows_of(spark.read.parquet(feed(spark, tmp_path, REGISTRATIONS, start).table))
-    in_batch = rows_of(score_registrations(spark, awkward_dir, str(tmp_path / "model")))
+    job = partial(jobs.stream_score_registrations, spark, awkward_dir, options=options)
+    streamed = feed(tmp_path, REGISTRATIONS, job)
+    model_dir = str(tmp_path / "scoring_stream" / "model")
+    in_batch = rows_of(score_registrations(spark, awkward_dir, model_dir))
     assert sorted(map(key, streamed)) == sorted(map(key, in_batch))
 
     forecasts = {key(row): row["pred_completed"] for row in streamed}
