@@ -99,6 +99,8 @@ def _add_choices(command: argparse.ArgumentParser, parameters: Parameters) -> No
         add("--student", dest="student_ids", action="append", help="look up this student only")
     if "include_zero" in parameters:
         add("--include-zero", action="store_true", help="count 0 into the lowest band")
+    if "explain" in parameters:
+        add("--explain", action="store_true", help="add Shapley values and local surrogates")
     if "model" in parameters:
         add("--model", help="whose past forecasts to evaluate: a, b or c")
     if "calendar" in parameters:

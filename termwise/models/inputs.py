@@ -90,11 +90,13 @@ class ModelMatrix:
         return self.featured.where(in_set(TRAIN)).agg(aggregate).first()[0]
 
 
-def numeric_inputs(featured: DataFrame) -> list[str]:
-    """The standard numeric inputs that a table has, then columns named like further features."""
-    standard = present(featured, NUMERIC_INPUTS)
-    others = featured.drop(*standard).columns
-    return standard + [name for name in others if name.startswith(FEATURE_PREFIXES)]
+def choose_inputs(featured: DataFrame) -> tuple[list[str], list[str]]:
+    """A table's numeric inputs and its categories: the standard ones, then added features."""
+    numeric, categories = present(featured, NUMERIC_INPUTS), present(featured, CATEGORIES)
+    for name, data_type in featured.drop(*numeric).dtypes:
+        if name.startswith(FEATURE_PREFIXES):
+            (categories if data_type == "string" else numeric).append(name)
+    return numeric, categories
 
 
 def build_matrix(featured: DataFrame, members: Sequence[Member] = ()) -> ModelMatrix:
@@ -103,11 +105,10 @@ def build_matrix(featured: DataFrame, members: Sequence[Member] = ()) -> ModelMa
     Optional categories that the table lacks are left out. If one of the ``members`` to be fitted
     splits categories as sets, the codes go by frequency.
     """
-    categories = present(featured, CATEGORIES)
+    numeric, categories = choose_inputs(featured)
     training = featured.where(in_set(TRAIN))
     if any(member.settings.unordered_categories for member in members):
         codes = learn_pooled_codes(training, categories, MAX_UNORDERED_CODES)
     else:
         codes = learn_codes(training, categories)
-    inputs = ModelInputs(numeric_inputs(featured), categories, materialize(codes))
-    return ModelMatrix(featured, inputs)
+    return ModelMatrix(featured, ModelInputs(numeric, categories, materialize(codes)))

@@ -60,13 +60,12 @@ def contributions(
     encoded: DataFrame, model: GBTRegressionModel, inputs: ModelInputs, key: Sequence[str]
 ) -> DataFrame:
     """One row per row and input. ``base_value`` plus a row's contributions is ``raw_output``."""
-    spark = encoded.sparkSession
-    trees = read_trees(spark, model)
+    trees = read_trees(encoded.sparkSession, model)
     explained = model.transform(inputs.assemble(encoded.repartition(*key))).select(
         *key,
         F.lit(inputs.names).alias("feature"),
         F.array(*inputs.names).cast("array<double>").alias("feature_value"),
-        _shapley_values(spark, trees, inputs.values()).alias("contribution"),
+        _shapley_values(trees, inputs.values()).alias("contribution"),
         F.col("prediction").alias("raw_output"),
     )
     base_value = F.lit(sum(map(_expected_value, trees))).alias("base_value")
@@ -93,16 +92,15 @@ def _expected_value(tree: Tree) -> float:
     return sum(leaf.value * leaf.n_rows for leaf in leaves) / tree[0].n_rows
 
 
-def _shapley_values(spark: SparkSession, trees: Sequence[Tree], values: Sequence[Column]) -> Column:
-    # The size of the trees follows from their number and depth, not from the data.
-    shared_trees = spark.sparkContext.broadcast(trees)
+def _shapley_values(trees: Sequence[Tree], values: Sequence[Column]) -> Column:
+    """A row's values as an array. Tasks get the trees, whose size does not grow with the data."""
     width = len(values)
 
     @F.arrow_udf("array<double>")
     def explain(batch: pa.Array) -> pa.Array:
         by_slot = np.ascontiguousarray(batch.flatten().to_numpy().reshape(-1, width).T)
         result = np.zeros_like(by_slot)
-        for tree in shared_trees.value:
+        for tree in trees:
             for value, shares, missed in _leaves(tree, by_slot):
                 result[list(shares)] += _leaf_values(value, list(shares.values()), missed)
         offsets = np.arange(0, result.size + 1, width, dtype=np.int32)

@@ -8,15 +8,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termwise.columns import CREDITS, ROW_KEY, TEST, VALID
+from termwise.columns import CREDITS, ROW_KEY, TEST, TRAIN, VALID
 from termwise.concurrency import run_together
 from termwise.functions.accuracy import accuracy
 from termwise.models.boosting import training_data
 from termwise.models.forecaster import Forecaster
 from termwise.models.inputs import ModelMatrix
 from termwise.models.settings import MEMBER_A, QUICK, Budget, Member
+from termwise.models.shapley import contributions
+from termwise.models.surrogate import local_surrogates
 from termwise.models.tuning import Search, search
 from termwise.operators.evaluation import forecast_profile, with_errors
+from termwise.operators.residuals import exemplars
 from termwise.operators.shapes import freeze, stack
 from termwise.operators.splits import in_set
 from termwise.sources.reports import OutputFolder, for_registrar
@@ -66,6 +69,19 @@ class TrainingRun:
         added = scored.drop(*rows.columns).columns
         return materialize(scored.select("set_type", *ROW_KEY, "student_id", *CREDITS, *added))
 
+    def contributions(self, name: str) -> DataFrame:
+        """The Shapley value of every input in one member's output for every VALID row."""
+        model = self.forecaster.models[name]
+        return contributions(self.matrix.subset(VALID), model, self.matrix.inputs, ROW_KEY)
+
+    def surrogates(self, name: str) -> DataFrame:
+        """Local linear explanations of one member's best, middle and worst VALID forecast."""
+        matrix, model = self.matrix, self.forecaster.models[name]
+        scored = self.forecaster.only(name).forecast(matrix.subset(VALID))
+        cases = exemplars(with_errors(scored, F.col("pred_completed")), ROW_KEY)
+        shown = ("case_name", *ROW_KEY, "student_id", *CREDITS, "pred_completed")
+        return local_surrogates(cases, shown, model, matrix.inputs, matrix.subset(TRAIN))
+
     def trial_history(self) -> DataFrame:
         """The trials of all searches, with each member's name in ``model``."""
         spark = self.matrix.featured.sparkSession

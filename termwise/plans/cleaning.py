@@ -1,6 +1,7 @@
 """Jobs that type, check, clean and split the raw tables."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from termwise.concurrency import run_together
 from termwise.functions import terms
 from termwise.operators import cleaning, quality
 from termwise.operators.cohorts import with_study_time
+from termwise.operators.shapes import freeze
 from termwise.operators.splits import HELD_OUT_SHARE, SEED, Calendar, random_set_type
 from termwise.plans.loading import DataFolder
 from termwise.sources.reports import OutputFolder
@@ -47,18 +49,24 @@ def quality_counts(
 def clean_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the term records, attach admissions and save the panel as ``clean_records``.
 
-    An earlier table is replaced. Unreadable terms and dropped rows are counted in the log.
+    An earlier table is replaced. The report ``cleaning_losses`` and the log say how many terms
+    were unreadable and how many rows were dropped.
     """
-    data = DataFolder(spark, data_dir)
-    panel = data.panel()
-    path = OutputFolder(spark, output_dir).path("clean_records")
-    count_losses = quality.cleaning_losses(data.records, data.admissions).first
-    losses, _ = run_together(spark, [count_losses, lambda: panel.write.parquet(path, "overwrite")])
-    level = logging.WARNING if any(losses) else logging.INFO
-    logger.log(level, "%d records have an unreadable term; %d empty terms were dropped", *losses)
+    data, output = DataFolder(spark, data_dir), OutputFolder(spark, output_dir)
+    panel, path = data.panel(), output.path("clean_records")
+    write_panel = partial(panel.write.parquet, path, mode="overwrite")
+    run_together(spark, [write_panel, partial(_report_losses, data, output)])
     return spark.read.schema(panel.schema).parquet(path)
 
 
+def _report_losses(data: DataFolder, output: OutputFolder) -> None:
+    losses = freeze(quality.cleaning_losses(data.records, data.admissions))
+    output.write_reports({"cleaning_losses": losses})
+    counts = losses.first()
+    level = logging.WARNING if any(counts) else logging.INFO
+    logger.log(level, "%d records have an unreadable term; %d empty terms were dropped", *counts)
+
+
 def clean_scoring_rows(
     spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()
 ) -> DataFrame:

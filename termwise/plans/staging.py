@@ -62,7 +62,7 @@ def import_runs(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     output = OutputFolder(spark, output_dir)
     log = RunLog(spark, output.path(RUN_LOG))
     log.append(EXPERIMENT_RUNS.read(spark, data_dir))
-    output.write_reports({"run_log_wide": log.wide()})
+    log.export_wide(output)
     return log.long()
 
 

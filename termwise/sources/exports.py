@@ -11,10 +11,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from termwise.columns import require_columns
-from termwise.operators.shapes import small_table, stack
+from termwise.operators.shapes import named, small_table, stack
 from termwise.sources.reports import write_csv
 from termwise.sources.tables import ADMISSIONS, RECORDS, REGISTRATIONS, RawTable
 from termwise.workspace import exists
@@ -68,20 +67,17 @@ def read_export(
             read by one task, so a large export should come in many files or without line breaks.
     """
     layouts = _files_by_header(spark, path)
-    headers = {name: SOURCE_HEADERS.get(name, name) for name in table.types}
+    names = {SOURCE_HEADERS.get(name, name): name for name in table.types}
     has_ids = any(table.id_column in layout for layout in layouts)
-    required = [headers[name] for name in table.required if has_ids or name != table.id_column]
+    needed = set(table.required) if has_ids else set(table.required) - {table.id_column}
     parts = []
     for layout, files in layouts.items():
-        require_columns(layout, required, files[0])
-        as_text = StructType([StructField(f"_{k}", StringType()) for k in range(len(layout))])
+        require_columns(layout, [header for header in names if names[header] in needed], files[0])
+        fields = [header if header in names else f"_unused_{k}" for k, header in enumerate(layout)]
+        as_text = ", ".join(f"{field} string" for field in fields)
         cells = spark.read.csv(files, as_text, header=True, escape='"', multiLine=multi_line)
-        found = [
-            F.nullif(f"_{layout.index(header)}", F.lit("")).alias(name)
-            for name, header in headers.items()
-            if header in layout
-        ]
-        parts.append(cells.select(*found))
+        found = {names[field]: F.nullif(field, F.lit("")) for field in fields if field in names}
+        parts.append(cells.select(*named(found)))
     lines = stack(parts)
     if not has_ids:
         lines = lines.withColumn(table.id_column, F.monotonically_increasing_id())

@@ -1,5 +1,8 @@
 """A lasting log of training runs, whose fields widen as new metrics and parameters appear."""
 
+import logging
+import posixpath
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -8,13 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.operators.shapes import small_table
+from termwise.sources.reports import OutputFolder
 from termwise.sources.tables import EXPERIMENT_RUNS
 from termwise.workspace import exists
 
+logger = logging.getLogger(__name__)
+
 RUN_LOG = "run_log"
 PARAM_PREFIX = "param_"
 METRIC_PREFIX = "metric_"
-MAX_WIDE_FIELDS = 10_000
+MAX_WIDE_FIELDS = 2_000
 
 _ENTRY_SCHEMA = (
     "experiment string, logged_at timestamp_ntz, "
@@ -31,6 +37,7 @@ class RunLog:
     """A folder of log entries.
 
     An entry keeps its fields in maps, so an append only adds files, whatever names it brings.
+    Each append has a subfolder of its own, so runs can log at the same time.
     """
 
     spark: SparkSession
@@ -44,7 +51,7 @@ class RunLog:
             .withColumns({name: _by_name(F.col(name)) for name in lists})
             .withColumns({name: _last_of_each_name(F.col(name)) for name in lists})
         )
-        entries.write.parquet(self.folder, mode="append")
+        entries.write.parquet(posixpath.join(self.folder, uuid.uuid4().hex))
 
     def record(
         self,
@@ -88,9 +95,19 @@ class RunLog:
         columns = fixed | metrics | params
         return entries.select(*(value.alias(name) for name, value in columns.items()))
 
+    def export_wide(self, output: OutputFolder) -> None:
+        """Write the report ``run_log_wide``, or ``run_log_long`` if there are too many fields."""
+        try:
+            report = {"run_log_wide": self.wide()}
+        except TooManyFieldsError as error:
+            logger.warning("%s", error)
+            report = {"run_log_long": self.long()}
+        output.write_reports(report)
+
     def _entries(self, session: SparkSession) -> DataFrame:
         if exists(session, self.folder):
-            entries = session.read.schema(_ENTRY_SCHEMA).parquet(self.folder)
+            reader = session.read.schema(_ENTRY_SCHEMA)
+            entries = reader.parquet(self.folder, recursiveFileLookup=True)
         else:
             entries = small_table(session, [], _ENTRY_SCHEMA)
         # Formatting would pass through the session's time zone and shift times in its gaps.

@@ -120,7 +120,7 @@ def experiment_runs():
         (
             "odd names",
             datetime(2025, 3, 1, 14, 5, 9),
-            [("RMSE", 1.0), ("rmse", 2.0), (None, 5.0), ("RMSE", 4.0), ("val.m\u00e6 `x`", 0.5)],
+            [("RMSE", 1), ("rmse", 2), (None, 5), ("RMSE", 4), ("", 6), ("val.m\u00e6 `x`", 0.5)],
             [("note", 'two\nlines, "quoted"'), ("depth", "3"), ("depth", None), ("", "")],
         ),
         ("clashes", datetime(2025, 4, 1), [("param_depth", 1.0), ("experiment", 2.0)], None),

@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from termwise.operators.sequences import LONG_GROUP_SETTING
 from termwise.session import get_session
 from tests.awkward_tables import awkward_tables
-from tests.support import session_settings, write_tables
+from tests.support import AS_IF_LARGE, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +14,7 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "2g",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -49,7 +48,6 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths meant for large data: split groups of a few rows and join by shuffle."""
-    settings = {LONG_GROUP_SETTING: "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+    """Take the paths meant for large data."""
+    with session_settings(spark, AS_IF_LARGE):
         yield

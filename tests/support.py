@@ -2,6 +2,7 @@
 
 import csv
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from termwise.operators.sequences import LONG_GROUP_SETTING
 from termwise.sources.tables import (
     ADMISSIONS,
     EXPERIMENT_RUNS,
@@ -17,6 +19,9 @@ from termwise.sources.tables import (
     REGISTRATIONS,
 )
 
+# Settings under which groups of a few rows are split and joins go by shuffle.
+AS_IF_LARGE = {LONG_GROUP_SETTING: "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 TABLES = {
     table.name: table
     for table in (RECORDS, ADMISSIONS, REGISTRATIONS, PAST_FORECASTS, EXPERIMENT_RUNS)
@@ -65,6 +70,12 @@ def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
+def run_jobs(spark, jobs, data_dir):
+    """Run jobs side by side, to save time. Gives a finished future of each job's rows."""
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(lambda run: rows_of(run(spark, data_dir)), job) for job in jobs}
+
+
 def read_report(folder):
     """The rows of a CSV report, in the order of its files."""
     rows = []

@@ -4,7 +4,7 @@ import pytest
 
 from termwise.plans import backtests, cleaning, features, profiling, reports, staging
 from termwise.plans.sql import statement
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, run_jobs, run_sql, session_settings
 
 STATEMENTS = {
     "typed_records": cleaning.typed_records,
@@ -71,23 +71,16 @@ STATEMENTS = {
     "baseline_backtest": backtests.baseline_backtest,
 }
 
-each_statement = pytest.mark.parametrize("name", STATEMENTS)
 
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
+def outcome(request, spark):
+    """A data folder and all jobs' results on it. The awkward one takes the paths for large data."""
+    data_dir = request.getfixturevalue(request.param)
+    with session_settings(spark, AS_IF_LARGE if request.param == "awkward_dir" else {}):
+        return data_dir, run_jobs(spark, STATEMENTS.values(), data_dir)
 
-def check(spark, name, data_dir):
-    assert_same_rows(rows_of(STATEMENTS[name](spark, data_dir)), run_sql(statement(name), data_dir))
 
-
-@each_statement
-def test_on_ordinary_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
-
-
-@each_statement
-def test_on_awkward_tables_by_the_paths_for_large_data(spark, awkward_dir, as_if_large, name):
-    check(spark, name, awkward_dir)
-
-
-@each_statement
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_equals_its_statement(outcome, name):
+    data_dir, results = outcome
+    assert_same_rows(results[STATEMENTS[name]].result(), run_sql(statement(name), data_dir))

@@ -14,9 +14,15 @@ from termwise.plans import explanations, forecasting, selection, staging
 from termwise.plans.sql import statement
 from termwise.sources.run_log import RunLog
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, read_report, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, read_report, rows_of, run_jobs, run_sql, write_tables
 
 TINY = replace(QUICK, n_trees=3, patience=2)
+MAIN_JOBS = (
+    forecasting.forecast_credits,
+    forecasting.forecast_credits_ensemble,
+    forecasting.forecast_credits_tuned,
+    forecasting.forecast_credits_weighted,
+)
 SHOWN = ("set_type", "row_id", "admission_id", "student_id", "registered", "completed")
 
 
@@ -44,17 +50,14 @@ def assert_beats_baseline(held_out, fitted):
     assert rmse(held_out, lambda row: row["pred_completed"]) <= 0.95 * baseline
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        forecasting.forecast_credits,
-        forecasting.forecast_credits_ensemble,
-        forecasting.forecast_credits_tuned,
-        forecasting.forecast_credits_weighted,
-    ],
-)
-def test_forecasts_beat_the_mean_rate_on_the_validation_term(spark, medium_dir, job):
-    rows, matrix = rows_of(job(spark, medium_dir)), run_sql(statement("model_matrix"), medium_dir)
+@pytest.fixture(scope="module")
+def forecasts(spark, medium_dir):
+    return run_jobs(spark, MAIN_JOBS, medium_dir)
+
+
+@pytest.mark.parametrize("job", MAIN_JOBS)
+def test_forecasts_beat_the_mean_rate_on_the_validation_term(forecasts, medium_dir, job):
+    rows, matrix = forecasts[job].result(), run_sql(statement("model_matrix"), medium_dir)
     assert_same_rows(shown(rows), shown(of_set(matrix, "VALID") + of_set(matrix, "TEST")))
     assert_bounded(rows)
     assert_beats_baseline(of_set(rows, "VALID"), of_set(matrix, "TRAIN"))
@@ -186,7 +189,7 @@ def test_the_trial_history_tracks_the_best_so_far(spark, awkward_dir):
 def test_the_evaluation_report_agrees_with_its_written_rows(spark, awkward_dir, tmp_path):
     options = RunOptions(budget=TINY)
     [report] = selection.model_evaluation_report(
-        spark, awkward_dir, str(tmp_path), options
+        spark, awkward_dir, str(tmp_path), options, explain=True
     ).collect()
     errors = np.array(
         [float(r["error"]) for r in read_report(tmp_path / "member_a/validation_errors")]
@@ -200,6 +203,8 @@ def test_the_evaluation_report_agrees_with_its_written_rows(spark, awkward_dir,
     assert report.baseline_rmse == pytest.approx(baseline)
     bins = [int(row["n_values"]) for row in read_report(tmp_path / "member_a/error_histogram")]
     assert (len(bins), sum(bins)) == (50, len(errors))
+    assert len(read_report(tmp_path / "member_a/contributions_a")) == 27
+    assert len(read_report(tmp_path / "member_a/surrogates_a")) == 3 * 10
 
 
 def test_the_evaluation_report_without_a_validation_term(spark, tmp_path):

@@ -103,8 +103,11 @@ def test_rare_unordered_categories_share_a_code(spark, monkeypatch):
 
 def test_columns_named_like_features_become_inputs(spark):
     featured = featured_rows(spark, (F.col("prev_gpa") > 0.5).cast("double"))
-    extended = featured.withColumns({"is_promising": F.col(LABEL), "gpa": F.col(LABEL)})
-    assert build_matrix(extended).inputs.numeric == [*inputs.NUMERIC_INPUTS, "is_promising"]
+    added = {"is_promising": F.col(LABEL), "prev_campus": F.lit("north"), "gpa": F.col(LABEL)}
+    extended = featured.withColumns(added)
+    numeric, categories = inputs.choose_inputs(extended)
+    assert numeric == [*inputs.NUMERIC_INPUTS, "is_promising"]
+    assert categories == ["admit_method", "subject_group", "prev_campus"]
     assert rates(extended, STUMP) == {0, 1}
 
 

@@ -25,6 +25,8 @@ def test_cleaning_replaces_its_table_and_reports_its_losses(
     [counts] = run_sql(statement("quality_counts"), awkward_dir)
     assert spark.read.parquet(str(tmp_path / "clean_records")).count() == counts["n_clean"]
     assert (counts["n_unreadable_term"], counts["n_dropped"]) in [r.args for r in caplog.records]
+    [losses] = read_report(tmp_path / "cleaning_losses")
+    assert losses == {name: str(counts[name]) for name in ("n_unreadable_term", "n_dropped")}
 
 
 def test_the_feature_stage_resumes_without_the_raw_tables(spark, small_dir, awkward_dir, tmp_path):

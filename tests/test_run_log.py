@@ -4,6 +4,7 @@ import pytest
 
 from termwise.plans.staging import import_runs
 from termwise.sources import run_log
+from termwise.sources.reports import OutputFolder
 from termwise.sources.run_log import RunLog, TooManyFieldsError
 from termwise.sources.tables import EXPERIMENT_RUNS
 from tests.support import read_report, session_settings
@@ -27,6 +28,7 @@ def test_long_form_keeps_repeats_and_the_last_value_of_a_name(spark, log):
         ("no values", "2025-01-01 00:00:00", None, None, None),
         (*odd, "RMSE", 4.0, None),
         (*odd, "rmse", 2.0, None),
+        (*odd, "", 6.0, None),
         (*odd, "val.m\u00e6 `x`", 0.5, None),
         (*odd, "param_note", None, 'two\nlines, "quoted"'),
         (*odd, "param_", None, ""),
@@ -48,12 +50,12 @@ def test_wide_form_has_a_column_for_every_field(log):
 
 
 def test_an_append_widens_the_log_without_touching_earlier_files(log, tmp_path):
-    before = {path: path.read_bytes() for path in (tmp_path / "log").glob("*.parquet")}
+    before = {path: path.read_bytes() for path in (tmp_path / "log").rglob("*.parquet")}
     log.record("later", datetime(2026, 1, 2, 3, 4, 5), {"R2": 0.5}, {"seed": 42, "limit": None})
     later = log.wide().where("experiment = 'later'").first()
     assert (later.logged_at, later.R2, later.param_seed) == ("2026-01-02 03:04:05", 0.5, "42")
     assert later.param_limit is None and later.RMSE is None
-    assert {path: path.read_bytes() for path in before} == before
+    assert before and {path: path.read_bytes() for path in before} == before
 
 
 @pytest.mark.parametrize("name", ["absent", "."])
@@ -62,10 +64,12 @@ def test_an_absent_or_empty_log_has_no_entries(spark, tmp_path, name):
     assert empty.long().isEmpty() and empty.wide().isEmpty()
 
 
-def test_too_many_fields_for_the_wide_form(log, monkeypatch):
+def test_too_many_fields_are_exported_in_the_long_form(spark, log, tmp_path, monkeypatch):
     monkeypatch.setattr(run_log, "MAX_WIDE_FIELDS", 2)
     with pytest.raises(TooManyFieldsError, match="long form"):
         log.wide()
+    log.export_wide(OutputFolder(spark, str(tmp_path)))
+    assert len(read_report(tmp_path / "run_log_long")) == log.long().count()
 
 
 def test_imported_runs_join_the_log_and_are_exported_wide(spark, awkward_dir, tmp_path):
