@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from termwise.columns import CREDITS, LABEL, ROW_KEY, TRAIN, VALID
 from termwise.models.inputs import VECTOR, ModelInputs, ModelMatrix
 from termwise.models.settings import TreeSettings
+from termwise.models.trees import GRADIENT_SCALE
 from termwise.operators.splits import in_set
 from termwise.workspace import shared_folder
 
@@ -85,8 +86,7 @@ def _fit_all_rounds(data: TrainingData, settings: TreeSettings) -> GBTRegression
         labelCol=LABEL,
         lossType="squared",
         maxIter=settings.n_trees,
-        # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
-        stepSize=settings.learning_rate / 2,
+        stepSize=settings.learning_rate / GRADIENT_SCALE,
         maxDepth=settings.max_depth,
         maxBins=HISTOGRAM_BINS,
         subsamplingRate=settings.row_share,

@@ -15,6 +15,7 @@ from termwise.functions.numbers import round_half_even
 from termwise.models.boosting import TrainingData, fit_trees
 from termwise.models.inputs import VECTOR, ModelInputs
 from termwise.models.settings import Member
+from termwise.models.trees import error_shares, read_trees
 from termwise.operators.encoding import CODES_SCHEMA
 from termwise.operators.evaluation import rate_name
 from termwise.operators.shapes import small_table
@@ -77,14 +78,16 @@ class Forecaster:
 
     def importances(self, top: int | None = None) -> DataFrame:
         """Each member's inputs, ranked by their share of the error reduction from all splits."""
+        spark, features = self.inputs.codes.sparkSession, self.inputs.names
+        reads = [partial(read_trees, spark, model) for model in self.models.values()]
         rows = []
-        for name, model in self.models.items():
-            shares = zip(self.inputs.names, model.featureImportances.toArray().tolist())
+        for name, trees in zip(self.models, run_together(spark, reads)):
+            shares = zip(features, error_shares(trees, len(features)))
             ranked = sorted(shares, key=lambda share: (-share[1], share[0]))
             rows += [(name, *share, rank) for rank, share in enumerate(ranked[:top], start=1)]
         schema = "model string, feature string, importance double, feature_rank int"
         pct = round_half_even(F.col("importance") * 100, 2).alias("importance_pct")
-        table = small_table(self.inputs.codes.sparkSession, rows, schema)
+        table = small_table(spark, rows, schema).orderBy("model", "feature_rank")
         return table.select("model", "feature", "importance", pct, "feature_rank")
 
     def save(self, folder: str) -> None:

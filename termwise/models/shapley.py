@@ -5,57 +5,24 @@ weighted by their training rows. Rows are explained independently, an Arrow batc
 """
 
 import sys
-from collections.abc import Iterator, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise.functions.statistics import pearson
 from termwise.models.inputs import ModelInputs
+from termwise.models.trees import Tree, read_trees
 from termwise.operators.sequences import rank_rows
-from termwise.workspace import new_scratch_folder
 
 # Tasks receive this module's functions themselves, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-class Node(NamedTuple):
-    """A node of a tree. A leaf has no children, and its value includes the tree's weight."""
-
-    value: float
-    n_rows: float
-    children: tuple[int, ...]
-    slot: int
-    is_category: bool
-    left_values: Sequence[float]
-
-
-Tree = Mapping[int, Node]
-
-
-def read_trees(spark: SparkSession, model: GBTRegressionModel) -> list[Tree]:
-    """The nodes of each tree by id, 0 being the root. PySpark shows them only in a saved model."""
-    with new_scratch_folder(spark) as folder:
-        model.write().save(folder)
-    weights = model.treeWeights
-    trees: list[dict[int, Node]] = [{} for _ in weights]
-    for node in spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect():
-        trees[node.treeID][node.id] = Node(
-            value=node.prediction * weights[node.treeID],
-            n_rows=node.impurityStats[0],
-            children=(node.leftChild, node.rightChild) if node.leftChild >= 0 else (),
-            slot=node.split.featureIndex,
-            is_category=node.split.numCategories >= 0,
-            left_values=node.split.leftCategoriesOrThreshold,
-        )
-    return trees
-
-
 def contributions(
     encoded: DataFrame, model: GBTRegressionModel, inputs: ModelInputs, key: Sequence[str]
 ) -> DataFrame:

@@ -9,6 +9,7 @@ exactly that of one window over the whole group.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ LONG_GROUP_SETTING = "spark.termwise.longGroupRows"
 MIN_LONG_GROUP_ROWS = 50_000
 # With more large groups than this, all rows are range-partitioned instead of listing the groups.
 MAX_LISTED_GROUPS = 10_000
+# A group that is just long gets this many runs; longer ones get more, up to one per partition.
+_RUNS_PER_LONG_GROUP = 4
 
 POSITION = "_position"
 _RUN = "_run"
@@ -80,15 +83,11 @@ def look_back(
         census: A table that is cheaper to compute than ``rows`` and has about as many rows per
             key, to be counted in their place. It decides only which groups are split.
     """
-    fingerprint = F.xxhash64(*keys)
-    long_groups = _long_groups(rows if census is None else census, fingerprint)
-    if long_groups is None:
-        return _across_runs(rows, keys, order, wanted)
-    if not long_groups:
+    long = _long_groups(rows if census is None else census, keys)
+    if long is None:
         return _within_window(rows, keys, order, wanted)
-    is_long = fingerprint.isin(long_groups)
-    short = _within_window(rows.where(~is_long), keys, order, wanted)
-    return short.unionByName(_across_runs(rows.where(is_long), keys, order, wanted))
+    whole = _within_window(rows.where(~long.rows), keys, order, wanted)
+    return whole.unionByName(_across_runs(rows.where(long.rows), keys, order, wanted, long.n_runs))
 
 
 def rank_rows(
@@ -107,25 +106,37 @@ def rank_rows(
     return ranked.select(*rows.columns, F.col(POSITION).cast(rank_type).alias(name))
 
 
-def _long_groups(rows: DataFrame, fingerprint: Column) -> list[int] | None:
-    """Fingerprints of the long groups, or None if there may be too many to list.
+class _LongGroups(NamedTuple):
+    """Which rows belong to the long groups, and into how many runs to cut them."""
 
-    A collision of fingerprints only sends a short group the longer way.
+    rows: Column
+    n_runs: int
+
+
+def _long_groups(rows: DataFrame, keys: Sequence[str]) -> _LongGroups | None:
+    """Count the groups by a hash of their keys; None if there is no long one.
+
+    A collision of hashes only sends a short group the longer way.
     """
     fixed_limit = rows.sparkSession.conf.get(LONG_GROUP_SETTING, None)
     least = MIN_LONG_GROUP_ROWS if fixed_limit is None else int(fixed_limit)
-    large_or_rest = F.when(F.col("count") > least, F.col("fingerprint"))
+    group, n_partitions = F.xxhash64(*keys), _shuffle_partitions(rows)
     sizes = dict(
-        rows.groupBy(fingerprint.alias("fingerprint"))
+        rows.groupBy(group.alias("group"))
         .count()
-        .groupBy(large_or_rest)
+        .groupBy(F.when(F.col("count") > least, F.col("group")))
         .sum("count")
         .take(MAX_LISTED_GROUPS + 1)
     )
     if len(sizes) > MAX_LISTED_GROUPS:
+        return _LongGroups(F.lit(True), n_partitions)
+    limit = sum(sizes.values()) / n_partitions if fixed_limit is None else least
+    # All small groups together are counted under None.
+    long = {key: size for key, size in sizes.items() if key is not None and size > limit}
+    if not long:
         return None
-    limit = sum(sizes.values()) / _shuffle_partitions(rows) if fixed_limit is None else least
-    return [group for group, size in sizes.items() if group is not None and size > limit]
+    worthwhile_runs = _RUNS_PER_LONG_GROUP * sum(long.values()) // max(least, 1)
+    return _LongGroups(group.isin(*long), min(worthwhile_runs, n_partitions))
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
@@ -148,9 +159,12 @@ def _within_window(
 
 
 def _across_runs(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], wanted: LookBack
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    wanted: LookBack,
+    n_runs: int,
 ) -> DataFrame:
-    n_runs = _shuffle_partitions(rows)
     runs = (
         rows.repartitionByRange(n_runs, *keys, *order)
         .withColumn(_RUN, F.spark_partition_id())

@@ -1,7 +1,8 @@
 """Reading files as they arrive, and running a stream so that it can be stopped and resumed."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,3 +67,19 @@ class StreamTarget:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         progress = posixpath.join(self.folder, "checkpoint")
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+
+
+@contextmanager
+def a_state_store_per_core(spark: SparkSession) -> Iterator[None]:
+    """Limit the state stores of the streams started in the block to the number of cores.
+
+    A stream keeps a store for each shuffle partition that the session had at its start, and
+    commits all of them in every batch. A number chosen for batch jobs is far too many.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    for_batch_jobs = int(spark.conf.get(setting))
+    spark.conf.set(setting, min(for_batch_jobs, spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, for_batch_jobs)

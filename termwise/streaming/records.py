@@ -15,7 +15,7 @@ from termwise.operators.cohorts import term_trend
 from termwise.operators.evaluation import model_errors
 from termwise.operators.students import newer_standings, standings
 from termwise.sources.keyed_table import KeyedTable
-from termwise.streaming.arrivals import StreamTarget
+from termwise.streaming.arrivals import StreamTarget, a_state_store_per_core
 
 _ERROR_SUMS = ("n_rows", "sum_error", "sum_abs_error", "sum_squared_error", "n_within_1")
 
@@ -30,7 +30,8 @@ def start_cleaning(
 def start_term_trend(records: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep the means per term current. Spark holds one row of running sums per term label."""
     table = _trend_table(records.sparkSession, target)
-    return target.for_each_batch(term_trend(records), lambda changed, _: table.upsert(changed))
+    with a_state_store_per_core(records.sparkSession):
+        return target.for_each_batch(term_trend(records), lambda changed, _: table.upsert(changed))
 
 
 def read_term_trend(spark: SparkSession, target: StreamTarget) -> DataFrame:

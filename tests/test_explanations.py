@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from termwise.columns import ROW_KEY, TRAIN, VALID
 from termwise.models.boosting import fit_trees, training_data
 from termwise.models.settings import TreeSettings
-from termwise.models.shapley import contributions, read_trees, summarize_contributions
+from termwise.models.shapley import contributions, summarize_contributions
 from termwise.models.surrogate import SurrogateSettings, local_surrogates
+from termwise.models.trees import read_trees
 from tests.known_rule import known_matrix
 from tests.support import session_settings
 

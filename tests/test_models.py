@@ -13,6 +13,7 @@ from termwise.models.forecaster import Forecaster
 from termwise.models.inputs import ModelMatrix, build_matrix
 from termwise.models.settings import ENSEMBLE, FULL, QUICK, WEIGHTED, Budget, Member, TreeSettings
 from termwise.models.training import RunOptions, train
+from termwise.models.trees import read_trees
 from termwise.models.tuning import propose, search
 from termwise.operators.splits import in_set
 from tests.known_rule import featured_rows, known_matrix
@@ -56,6 +57,14 @@ def test_importances_find_the_inputs_of_the_rule(data):
     assert sum(row.importance for row in ranking) == pytest.approx(1)
 
 
+def test_the_splits_account_for_the_whole_fall_in_training_error(spark, data):
+    model = fit_trees(data, replace(SMALL, row_share=1.0))
+    squared_error = F.sum(F.pow(F.col("prediction") - F.col(LABEL), 2))
+    fall = model.transform(data.train).agg(F.var_pop(LABEL) * F.count("*") - squared_error)
+    splits = [node.error_reduction for tree in read_trees(spark, model) for node in tree.values()]
+    assert sum(splits) == pytest.approx(fall.first()[0])
+
+
 @pytest.mark.parametrize(
     ("curve", "stop"),
     [([3, 2, 1], None), ([3, 2, 2, 2, 1], 4), ([1, 2, 0.5, 2], None), ([1, 2, 3, 0], 3)],

@@ -74,13 +74,14 @@ def test_more_long_groups_than_can_be_listed(spark, monkeypatch):
     check_ledger(spark, long_group_rows=2, n_runs=6)
 
 
-def test_a_long_group_is_spread_over_many_tasks(spark):
-    rows = spark.range(40_000).select(F.lit("shared").alias("owner"), "id")
-    with session_settings(spark, {LONG_GROUP_SETTING: 1_000}):
-        numbered = look_back(rows, ["owner"], ["id"], LookBack())
-    per_task = numbered.groupBy(F.spark_partition_id()).count()
-    assert per_task.agg(F.max("count")).first()[0] < 10_000
-    assert numbered.where(F.col(POSITION) != F.col("id") + 1).isEmpty()
+def test_a_group_with_a_third_of_the_rows_is_spread_over_tasks_by_default(spark):
+    is_shared = F.col("id") < 80_000
+    rows = spark.range(240_000).withColumn("owner", F.when(~is_shared, F.col("id")))
+    numbered = look_back(rows, ["owner"], ["id"], LookBack())
+    per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col(POSITION) > 1))
+    assert max(n_shared for _, n_shared in per_task.collect()) < 25_000
+    expected = F.when(is_shared, F.col("id") + 1).otherwise(1)
+    assert numbered.where(F.col(POSITION) != expected).isEmpty()
 
 
 def test_ranks_follow_a_falling_order_across_runs(spark, as_if_large):

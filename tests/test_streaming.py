@@ -11,7 +11,7 @@ from termwise.sources.tables import RECORDS, REGISTRATIONS
 from termwise.streaming import jobs, records
 from termwise.streaming.arrivals import Inbox, StreamTarget
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, rows_of, run_sql, write_file
+from tests.support import assert_same_rows, rows_of, run_sql, session_settings, write_file
 
 
 def feed(folder, table, job):
@@ -43,7 +43,11 @@ def test_cleaning(spark, awkward_dir, tmp_path):
 
 
 def test_term_trend(spark, awkward_dir, tmp_path):
-    rows = feed(tmp_path, RECORDS, partial(jobs.stream_term_trend, spark))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        rows = feed(tmp_path, RECORDS, partial(jobs.stream_term_trend, spark))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    stores = list(tmp_path.glob("*/checkpoint/state/0/[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
     assert_same_rows(rows, run_sql(statement("term_trend"), awkward_dir))
 
 
