@@ -15,7 +15,14 @@ from termwise.functions.statistics import slope, spread
 from termwise.functions.terms import AS_OF_YEAR, years_since_admission
 from termwise.operators.cleaning import admission_gap
 from termwise.operators.joins import lookup
-from termwise.operators.sequences import POSITION, LookBack, lag_name, look_back, total_name
+from termwise.operators.sequences import (
+    POSITION,
+    LongGroups,
+    LookBack,
+    lag_name,
+    look_back,
+    total_name,
+)
 from termwise.operators.shapes import stack
 from termwise.operators.splits import in_set
 
@@ -59,7 +66,7 @@ _PAST = LookBack(
 def add_features(
     panel: DataFrame,
     order: Sequence[Column | str] = HISTORY_ORDER,
-    census: DataFrame | None = None,
+    long: LongGroups | None = None,
     as_of_year: int = AS_OF_YEAR,
     first_term_capacity: float = 0.0,
 ) -> DataFrame:
@@ -68,14 +75,14 @@ def add_features(
     Args:
         panel: Cleaned records, or cleaned records and scoring rows in one table.
         order: The order of a history. Use :func:`stacked_order` for a table with scoring rows.
-        census: The :func:`student_census` of the tables that ``panel`` comes from. It spares
-            computing ``panel`` once more to find the long histories.
+        long: The :func:`long_histories` of the tables that ``panel`` comes from. Without it,
+            ``panel`` is computed once more to find them.
         as_of_year: The year up to which ``years_since_admission`` counts.
         first_term_capacity: The credits that a student without history is taken to manage.
             With 0, a first term's ``load_factor`` is a billion times its registered credits.
     """
     described = add_admission_features(panel, as_of_year)
-    return add_history_features(described, order, census, first_term_capacity)
+    return add_history_features(described, order, long, first_term_capacity)
 
 
 def add_admission_features(rows: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
@@ -89,7 +96,7 @@ def add_admission_features(rows: DataFrame, as_of_year: int = AS_OF_YEAR) -> Dat
 def add_history_features(
     rows: DataFrame,
     order: Sequence[Column | str] = HISTORY_ORDER,
-    census: DataFrame | None = None,
+    long: LongGroups | None = None,
     first_term_capacity: float = 0.0,
 ) -> DataFrame:
     """Add ``HISTORY_FEATURES`` to rows that have grades and credits.
@@ -97,12 +104,12 @@ def add_history_features(
     A history is all rows of one ``student_id``, however many; null ids form one history.
     "Previous" means the row before, even if terms were skipped or repeated.
     """
-    return _from_past(look_back(rows, ["student_id"], order, _PAST, census), first_term_capacity)
+    return _from_past(look_back(rows, ["student_id"], order, _PAST, long), first_term_capacity)
 
 
-def student_census(*tables: DataFrame) -> DataFrame:
-    """The student number of every line of the given tables, read without cleaning or joining."""
-    return stack(table.select("student_id") for table in tables)
+def long_histories(*tables: DataFrame) -> LongGroups:
+    """The student numbers with very many lines in the given tables. Only that column is read."""
+    return LongGroups.find(stack(table.select("student_id") for table in tables), ["student_id"])
 
 
 def stacked_order() -> list[Column | str]:
@@ -118,7 +125,7 @@ def summarize_histories(panel: DataFrame, order: Sequence[str] = HISTORY_ORDER)
     records = panel.select("student_id", *order, *_PAST.lags, F.lit(False).alias("_is_next"))
     next_terms = panel.select("student_id", F.lit(True).alias("_is_next")).distinct()
     extended = stack([records, next_terms])
-    past = look_back(extended, ["student_id"], ["_is_next", *order], _PAST, panel)
+    past = look_back(extended, ["student_id"], ["_is_next", *order], _PAST, long_histories(panel))
     return past.where("_is_next").select("student_id", *_PAST.columns)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwise.columns import HISTORY_ORDER, RECORD_KEY
-from termwise.operators.features import add_features
+from termwise.operators.features import add_features, long_histories
 from termwise.operators.joins import lookup
 
 
@@ -22,5 +22,6 @@ def changed_features(new_rows: DataFrame, saved: DataFrame) -> DataFrame:
     place = F.struct(*HISTORY_ORDER)
     affected = new_rows.groupBy("student_id").agg(F.min(place).alias("_first_new"))
     all_rows = saved.select(*new_rows.columns).unionByName(new_rows)
-    histories = add_features(lookup(all_rows, affected, ["student_id"], "inner"), census=all_rows)
-    return histories.where(place >= F.col("_first_new")).select(*saved.columns)
+    histories = lookup(all_rows, affected, ["student_id"], "inner")
+    featured = add_features(histories, long=long_histories(all_rows))
+    return featured.where(place >= F.col("_first_new")).select(*saved.columns)

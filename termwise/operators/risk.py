@@ -23,7 +23,7 @@ from termwise.functions.credits import (
 from termwise.functions.numbers import percent, round_half_even
 from termwise.functions.statistics import distinct_students
 from termwise.operators.joins import lookup
-from termwise.operators.sequences import LookBack, lag_name, look_back
+from termwise.operators.sequences import LongGroups, LookBack, lag_name, look_back
 from termwise.operators.shapes import aggregate_to_rows, melt
 
 NO_BAND = "none"
@@ -86,11 +86,11 @@ def band_crosstab(banded: DataFrame) -> DataFrame:
     )
 
 
-def status_transitions(banded: DataFrame, census: DataFrame | None = None) -> DataFrame:
+def status_transitions(banded: DataFrame, long: LongGroups | None = None) -> DataFrame:
     """How often each risk status follows each other one from a student's row to the next."""
     statuses = banded.select("student_id", *HISTORY_ORDER, "risk_status")
     previous = LookBack(lags={"risk_status": 1})
-    moves = look_back(statuses, ["student_id"], HISTORY_ORDER, previous, census)
+    moves = look_back(statuses, ["student_id"], HISTORY_ORDER, previous, long)
     before, after = F.col(lag_name("risk_status", 1)), F.col("risk_status")
     results = []
     for origin, target in product(RISK_STATUSES, repeat=2):

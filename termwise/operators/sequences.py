@@ -9,7 +9,6 @@ exactly that of one window over the whole group.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,25 +65,62 @@ class LookBack:
         return [POSITION, *lags, *map(total_name, self.totals)]
 
 
+@dataclass(frozen=True)
+class LongGroups:
+    """Which rows belong to groups that are too long for one task, and how many runs they get."""
+
+    rows: Column
+    n_runs: int
+
+    @property
+    def exist(self) -> bool:
+        """Whether any group is long."""
+        return self.n_runs > 0
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "LongGroups":
+        """Run a job that counts the groups by a hash of their keys.
+
+        A collision of hashes only sends a short group the longer way.
+        """
+        fixed_limit = rows.sparkSession.conf.get(LONG_GROUP_SETTING, None)
+        least = MIN_LONG_GROUP_ROWS if fixed_limit is None else int(fixed_limit)
+        group, n_partitions = F.xxhash64(*keys), _shuffle_partitions(rows)
+        sizes = dict(
+            rows.groupBy(group.alias("group"))
+            .count()
+            .groupBy(F.when(F.col("count") > least, F.col("group")))
+            .sum("count")
+            .take(MAX_LISTED_GROUPS + 1)
+        )
+        if len(sizes) > MAX_LISTED_GROUPS:
+            return cls(F.lit(True), n_partitions)
+        limit = sum(sizes.values()) / n_partitions if fixed_limit is None else least
+        # All small groups together are counted under None.
+        long = {key: size for key, size in sizes.items() if key is not None and size > limit}
+        worthwhile_runs = _RUNS_PER_LONG_GROUP * sum(long.values()) // max(least, 1)
+        return cls(group.isin(list(long)), min(worthwhile_runs, n_partitions))
+
+
 def look_back(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
     wanted: LookBack,
-    census: DataFrame | None = None,
+    long: LongGroups | None = None,
 ) -> DataFrame:
-    """Add ``wanted.columns`` within ordered groups. Calling this runs a job to count the groups.
+    """Add ``wanted.columns`` within ordered groups.
 
     Args:
         rows: The rows.
         keys: The columns whose values form a group; null is a value like any other.
         order: The order within a group. It must leave no ties.
         wanted: The lags and totals to add.
-        census: A table that is cheaper to compute than ``rows`` and has about as many rows per
-            key, to be counted in their place. It decides only which groups are split.
+        long: The groups to split, if they were found in a table that is cheaper to compute than
+            ``rows``. The choice affects the balance of the tasks, never the result.
     """
-    long = _long_groups(rows if census is None else census, keys)
-    if long is None:
+    long = long or LongGroups.find(rows, keys)
+    if not long.exist:
         return _within_window(rows, keys, order, wanted)
     whole = _within_window(rows.where(~long.rows), keys, order, wanted)
     return whole.unionByName(_across_runs(rows.where(long.rows), keys, order, wanted, long.n_runs))
@@ -106,39 +142,6 @@ def rank_rows(
     return ranked.select(*rows.columns, F.col(POSITION).cast(rank_type).alias(name))
 
 
-class _LongGroups(NamedTuple):
-    """Which rows belong to the long groups, and into how many runs to cut them."""
-
-    rows: Column
-    n_runs: int
-
-
-def _long_groups(rows: DataFrame, keys: Sequence[str]) -> _LongGroups | None:
-    """Count the groups by a hash of their keys; None if there is no long one.
-
-    A collision of hashes only sends a short group the longer way.
-    """
-    fixed_limit = rows.sparkSession.conf.get(LONG_GROUP_SETTING, None)
-    least = MIN_LONG_GROUP_ROWS if fixed_limit is None else int(fixed_limit)
-    group, n_partitions = F.xxhash64(*keys), _shuffle_partitions(rows)
-    sizes = dict(
-        rows.groupBy(group.alias("group"))
-        .count()
-        .groupBy(F.when(F.col("count") > least, F.col("group")))
-        .sum("count")
-        .take(MAX_LISTED_GROUPS + 1)
-    )
-    if len(sizes) > MAX_LISTED_GROUPS:
-        return _LongGroups(F.lit(True), n_partitions)
-    limit = sum(sizes.values()) / n_partitions if fixed_limit is None else least
-    # All small groups together are counted under None.
-    long = {key: size for key, size in sizes.items() if key is not None and size > limit}
-    if not long:
-        return None
-    worthwhile_runs = _RUNS_PER_LONG_GROUP * sum(long.values()) // max(least, 1)
-    return _LongGroups(group.isin(*long), min(worthwhile_runs, n_partitions))
-
-
 def _shuffle_partitions(rows: DataFrame) -> int:
     conf = rows.sparkSession.conf
     before_coalescing = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -10,7 +10,7 @@ from termwise.functions.bands import risk_status
 from termwise.functions.credits import completion_pct
 from termwise.functions.numbers import round_half_even
 from termwise.operators.cleaning import attach_admissions, repair_records
-from termwise.operators.sequences import POSITION, LookBack, look_back
+from termwise.operators.sequences import POSITION, LongGroups, LookBack, look_back
 
 PREVIEW_ROWS = 10
 
@@ -63,11 +63,11 @@ def newer_standings(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     return arrived.join(known, "student_id", "left").where(is_newer).select(*arrived.columns)
 
 
-def transcripts(panel: DataFrame, census: DataFrame | None = None) -> DataFrame:
+def transcripts(panel: DataFrame, long: LongGroups | None = None) -> DataFrame:
     """Every student's cleaned records, numbered from 1 in term order."""
     shown = ("term", *GRADES, *CREDITS)
     known = panel.select("student_id", *HISTORY_ORDER, *shown).where(F.isnotnull("student_id"))
-    numbered = look_back(known, ["student_id"], HISTORY_ORDER, LookBack(), census)
+    numbered = look_back(known, ["student_id"], HISTORY_ORDER, LookBack(), long)
     return numbered.select(
         "student_id",
         F.col(POSITION).alias("term_number"),

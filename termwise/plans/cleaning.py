@@ -71,7 +71,7 @@ def clean_scoring_rows(
     spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()
 ) -> DataFrame:
     """Shape the coming term's registrations like cleaned records, with 0 for unknown outcomes."""
-    return DataFolder(spark, data_dir, calendar).scoring_rows()
+    return DataFolder(spark, data_dir, calendar, with_scoring=True).scoring_rows()
 
 
 def terms_since_admission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def temporal_split(
     spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()
 ) -> DataFrame:
     """Tag past terms TRAIN, the validation term VALID and the registrations TEST, in one table."""
-    sets = DataFolder(spark, data_dir, calendar).sets()
+    sets = DataFolder(spark, data_dir, calendar, with_scoring=True).sets()
     return sets.select("set_type", *ROW_KEY, "student_id", "term_order", *GRADES, *CREDITS, LABEL)
 
 

@@ -33,8 +33,7 @@ from termwise.sources.reports import OutputFolder
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every cleaned record its 19 admission, history, trend and risk features."""
-    data = DataFolder(spark, data_dir)
-    return add_features(data.panel(), census=data.census())
+    return DataFolder(spark, data_dir).feature_table()
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +60,11 @@ def expected_credits_next_term(
     spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()
 ) -> DataFrame:
     """Forecast the coming term without a model, from the share of credits failed so far."""
-    data = DataFolder(spark, data_dir, calendar)
-    rows = data.sets().select("set_type", *ROW_KEY, "student_id", "term_order", *GRADES, *CREDITS)
+    data = DataFolder(spark, data_dir, calendar, with_scoring=True)
+    needed = ("set_type", *ROW_KEY, "student_id", "term_order", *GRADES, *CREDITS)
+    rows = data.sets(by_student=True).select(*needed)
     return (
-        add_history_features(rows, stacked_order(), data.sets_census())
+        add_history_features(rows, stacked_order(), data.long_histories)
         .where(in_set(TEST))
         .select(
             F.col("row_id").alias("registration_id"),
@@ -97,7 +97,7 @@ def encode_with_saved_codes(
     """Save the training dictionaries and encode the registrations from the saved copy alone."""
     path = OutputFolder(spark, output_dir).path("category_codes")
     category_codes(spark, data_dir, calendar).write.parquet(path, mode="overwrite")
-    scoring = DataFolder(spark, data_dir, calendar).scoring_rows()
+    scoring = DataFolder(spark, data_dir, calendar, with_scoring=True).scoring_rows()
     categories = present(scoring, CATEGORIES)
     encoded = apply_codes(scoring, spark.read.schema(CODES_SCHEMA).parquet(path), categories)
     return encoded.select(
@@ -112,7 +112,7 @@ def model_matrix(
     calendar: Calendar = Calendar(),
 ) -> DataFrame:
     """Prepare inputs and labels of all sets; the report ``model_inputs`` lists the inputs."""
-    matrix = build_matrix(DataFolder(spark, data_dir, calendar).featured_sets())
+    matrix = build_matrix(DataFolder(spark, data_dir, calendar, with_scoring=True).featured_sets())
     OutputFolder(spark, output_dir).write_reports({"model_inputs": matrix.inputs.listing()})
     return matrix.rows
 
@@ -121,6 +121,7 @@ def feature_label_correlation(
     spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()
 ) -> DataFrame:
     """Screen the numeric inputs by their correlation with the label in the training terms."""
-    data = DataFolder(spark, data_dir, calendar, with_scoring=False)
-    featured = add_features(data.sets().where(in_set(TRAIN)), stacked_order(), data.census())
+    data = DataFolder(spark, data_dir, calendar)
+    training = data.sets(by_student=True).where(in_set(TRAIN))
+    featured = add_features(training, stacked_order(), data.long_histories)
     return correlations_with(featured, NUMERIC_INPUTS, LABEL)

@@ -88,7 +88,8 @@ def _run(
     options: RunOptions,
     calendar: Calendar,
 ) -> tuple[TrainingRun, DataFrame]:
-    run = train(DataFolder(spark, data_dir, calendar).matrix(options.members), options)
+    data = DataFolder(spark, data_dir, calendar, with_scoring=True)
+    run = train(data.matrix(options.members), options)
     forecasts = run.forecast(VALID, TEST)
     run.publish(forecasts, OutputFolder(spark, output_dir))
     return run, forecasts
@@ -122,7 +123,8 @@ def score_registrations(
 ) -> DataFrame:
     """Forecast the coming term with the model saved in ``model_dir``, without training."""
     forecaster = Forecaster.load(spark, model_dir)
-    coming = DataFolder(spark, data_dir, calendar).featured_sets().where(in_set(TEST))
+    data = DataFolder(spark, data_dir, calendar, with_scoring=True)
+    coming = data.featured_sets().where(in_set(TEST))
     return _score(forecaster, coming, OutputFolder(spark, output_dir))
 
 
@@ -138,7 +140,7 @@ def score_with_saved_model(
     ``pred_before_save`` is the trained model's own forecast, as proof that saving lost nothing.
     """
     output = OutputFolder(spark, output_dir).subfolder(options.name)
-    matrix = DataFolder(spark, data_dir, calendar).matrix(options.members)
+    matrix = DataFolder(spark, data_dir, calendar, with_scoring=True).matrix(options.members)
     trained = train(matrix, options).forecaster
     trained.save(output.path(MODEL_FOLDER))
     coming = matrix.featured.where(in_set(TEST))
@@ -173,7 +175,7 @@ def early_warning_list(
 
     The report ``early_warnings`` lists those at high and medium risk, lowest forecast first.
     """
-    data = DataFolder(spark, data_dir, calendar)
+    data = DataFolder(spark, data_dir, calendar, with_scoring=True)
     run = train(data.matrix(options.members), options)
     scored = run.forecaster.forecast(run.matrix.subset(TEST))
     forecasts = _as_registrations(scored, "pred_completed")

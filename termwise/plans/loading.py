@@ -13,9 +13,10 @@ from termwise.operators.cleaning import clean_records, clean_registrations
 from termwise.operators.features import (
     add_features,
     add_history_features,
+    long_histories,
     stacked_order,
-    student_census,
 )
+from termwise.operators.sequences import LongGroups
 from termwise.operators.shapes import small_table
 from termwise.operators.splits import Calendar, split_by_term, stack_sets
 from termwise.sources.tables import ADMISSIONS, PAST_FORECASTS, RECORDS, REGISTRATIONS
@@ -30,13 +31,13 @@ class DataFolder:
         spark: The session.
         path: The folder.
         calendar: The terms to learn from, validate on and forecast.
-        with_scoring: False leaves the registrations out, for jobs that forecast nothing.
+        with_scoring: Whether to read the registrations, for jobs on the coming term.
     """
 
     spark: SparkSession
     path: str
     calendar: Calendar = Calendar()
-    with_scoring: bool = True
+    with_scoring: bool = False
 
     @cached_property
     def records(self) -> DataFrame:
@@ -60,35 +61,46 @@ class DataFolder:
         """The rates that earlier models forecast."""
         return PAST_FORECASTS.read(self.spark, self.path)
 
-    def census(self) -> DataFrame:
-        """A cheap stand-in for the panel when looking for long histories."""
-        return student_census(self.records, self.admissions)
+    @cached_property
+    def long_histories(self) -> LongGroups:
+        """The histories that are too long for one task, found without cleaning or joining."""
+        return long_histories(self.records, self.admissions, self.registrations)
+
+    def panel(self, by_student: bool = False) -> DataFrame:
+        """The cleaned records of all terms. Say ``by_student`` if histories are walked next."""
+        return clean_records(self.records, self._admissions_to_join(by_student))
 
-    def panel(self) -> DataFrame:
-        """The cleaned records of all terms."""
-        return clean_records(self.records, self.admissions)
+    def feature_table(self) -> DataFrame:
+        """The panel with all features."""
+        return add_features(self.panel(by_student=True), long=self.long_histories)
 
     def history_features(self) -> DataFrame:
         """Keys, grades, credits and history features of the panel, without its other columns."""
-        narrow = self.panel().select("student_id", *HISTORY_ORDER, *GRADES, *CREDITS)
-        return add_history_features(narrow, census=self.census())
+        narrow = self.panel(by_student=True).select("student_id", *HISTORY_ORDER, *GRADES, *CREDITS)
+        return add_history_features(narrow, long=self.long_histories)
 
-    def scoring_rows(self) -> DataFrame:
+    def scoring_rows(self, by_student: bool = False) -> DataFrame:
         """The cleaned registrations, placed in the coming term."""
-        return clean_registrations(self.registrations, self.admissions, self.calendar.coming_term)
+        admissions = self._admissions_to_join(by_student)
+        return clean_registrations(self.registrations, admissions, self.calendar.coming_term)
 
-    def sets(self) -> DataFrame:
+    def sets(self, by_student: bool = False) -> DataFrame:
         """The TRAIN and VALID records and the TEST rows in one table."""
-        return stack_sets(split_by_term(self.panel(), self.calendar), self.scoring_rows())
-
-    def sets_census(self) -> DataFrame:
-        """A cheap stand-in for :meth:`sets` when looking for long histories."""
-        return student_census(self.records, self.admissions, self.registrations)
+        records = split_by_term(self.panel(by_student), self.calendar)
+        return stack_sets(records, self.scoring_rows(by_student))
 
     def featured_sets(self) -> DataFrame:
         """The rows of :meth:`sets` with features, derived over all sets together."""
-        return add_features(self.sets(), stacked_order(), self.sets_census())
+        return add_features(self.sets(by_student=True), stacked_order(), self.long_histories)
 
     def matrix(self, members: Sequence[Member]) -> ModelMatrix:
         """The matrix to fit ``members`` on. Its features are derived once, for all later passes."""
         return build_matrix(materialize(self.featured_sets().drop("term")), members)
+
+    def _admissions_to_join(self, by_student: bool) -> DataFrame:
+        """Rows that must be shuffled by student anyway are best joined in that same shuffle.
+
+        A broadcast would only widen them before it. Long histories leave the choice to Spark.
+        """
+        shares_shuffle = by_student and not self.long_histories.exist
+        return self.admissions.hint("merge") if shares_shuffle else self.admissions

@@ -107,9 +107,9 @@ def student_history(
     """
     data = DataFolder(spark, data_dir)
     if student_ids is None:
-        return students.transcripts(data.panel(), data.census())
+        return students.transcripts(data.panel(by_student=True), data.long_histories)
     wanted = F.col("student_id").isin(list(student_ids))
-    found = students.transcripts(data.panel().where(wanted), data.census().where(wanted))
+    found = students.transcripts(data.panel().where(wanted))
     return found.orderBy("student_id", "term_number")
 
 
@@ -158,7 +158,8 @@ def _banded(spark: SparkSession, data_dir: str, include_zero: bool) -> DataFrame
 def risk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how students move between risk statuses from one recorded term to the next."""
     data = DataFolder(spark, data_dir)
-    return risk.status_transitions(risk.with_bands(data.panel()), data.census())
+    banded = risk.with_bands(data.panel(by_student=True))
+    return risk.status_transitions(banded, data.long_histories)
 
 
 def recovery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from termwise.concurrency import run_together
 from termwise.models.inputs import ModelMatrix, build_matrix
 from termwise.models.settings import Member
 from termwise.operators.cleaning import clean_records, clean_registrations
-from termwise.operators.features import add_features, stacked_order, student_census
+from termwise.operators.features import add_features, long_histories, stacked_order
 from termwise.operators.incremental import changed_features, unseen_rows
 from termwise.operators.splits import in_set, random_set_type, stack_sets
 from termwise.plans.loading import DataFolder
@@ -73,7 +73,7 @@ def write_cleaned_stage(
 
     Registrations keep their own term label. A rerun replaces both tables.
     """
-    data = DataFolder(spark, data_dir)
+    data = DataFolder(spark, data_dir, with_scoring=True)
     training = clean_records(data.records, data.admissions, keep_empty_terms=True)
     scoring = clean_registrations(data.registrations, data.admissions, term=None)
     cleaned = stack_sets(training.withColumn("set_type", F.lit(TRAIN)), scoring)
@@ -131,7 +131,7 @@ def merge_records(records: DataFrame, admissions: DataFrame, table: KeyedTable)
     """
     delivered = clean_records(records, admissions)
     if not table.exists():
-        table.replace(add_features(delivered, census=student_census(records, admissions)))
+        table.replace(add_features(delivered, long=long_histories(records, admissions)))
         return
     saved = table.read()
     new_rows = materialize(unseen_rows(delivered, saved))

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from termwise.columns import OPTIONAL_CATEGORIES, RECORD_KEY, TEST
-from termwise.operators.cleaning import clean_registrations
 from termwise.operators.features import (
     FEATURES,
     HISTORY_FEATURES,
@@ -17,7 +16,7 @@ from termwise.operators.shapes import small_table
 from termwise.operators.splits import in_set, split_by_term
 from termwise.plans.features import model_matrix
 from termwise.plans.loading import DataFolder
-from termwise.sources.tables import ADMISSIONS, RECORDS, REGISTRATIONS
+from termwise.sources.tables import ADMISSIONS, RECORDS
 from tests.support import assert_same_rows, read_report, rows_of
 
 # Term key, gpa, cpa, registered and completed. One term is skipped; the last is not over yet.
@@ -95,15 +94,15 @@ def test_features_do_not_depend_on_the_order_of_rows(spark, awkward_dir):
 
 def test_saved_histories_give_the_features_of_a_first_registration(spark, awkward_dir, as_if_large):
     shown = ["row_id", "admission_id", *FEATURES]
-    in_matrix = DataFolder(spark, awkward_dir).featured_sets().where(in_set(TEST))
+    data = DataFolder(spark, awkward_dir, with_scoring=True)
+    in_matrix = data.featured_sets().where(in_set(TEST))
     firsts = in_matrix.groupBy("student_id").agg(
         F.min_by(F.struct(*shown), "term_number").alias("row")
     )
     expected = rows_of(firsts.select("row.*"))
 
-    histories = summarize_histories(split_by_term(DataFolder(spark, awkward_dir).panel()))
-    registrations, admissions = (t.read(spark, awkward_dir) for t in (REGISTRATIONS, ADMISSIONS))
-    featured = add_next_term_features(clean_registrations(registrations, admissions), histories)
+    histories = summarize_histories(split_by_term(data.panel()))
+    featured = add_next_term_features(data.scoring_rows(), histories)
     found = rows_of(featured.withColumnRenamed("registration_id", "row_id").select(*shown))
     keys = {(row["row_id"], row["admission_id"]) for row in expected}
     assert_same_rows(
