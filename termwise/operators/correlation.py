@@ -9,37 +9,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.functions.statistics import pearson, varies
-from termwise.operators.shapes import aggregate_to_rows, small_table
+from termwise.operators.shapes import melt, small_table, stack
 
 KEPT_VARIANCE = 0.9
 # Loadings that agree to this many decimals count as equally large when a sign is chosen.
 _LOADING_DECIMALS = 10
+_PAIR_SCHEMA = "column_x string, column_y string"
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient of every ordered pair of columns, each over the rows that have both."""
-    figures = {}
-    for x, y in combinations_with_replacement(columns, 2):
-        figures[x, y] = figures[y, x] = _pair_figures(x, y)
-    return aggregate_to_rows(
-        rows,
-        (
-            {"column_x": F.lit(x), "column_y": F.lit(y), **figures[x, y]}
-            for x, y in product(columns, repeat=2)
-        ),
-    )
+    with_x = melt(rows, columns, "column_x", "x", keep=columns)
+    pairs = melt(with_x, columns, "column_y", "y", keep=["column_x", "x"])
+    names = small_table(rows.sparkSession, product(columns, repeat=2), _PAIR_SCHEMA)
+    return _correlate(pairs, names)
 
 
 def correlations_with(rows: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """Pearson's coefficient of each feature with one target, over the rows that have both."""
-    return aggregate_to_rows(
-        rows, ({"feature": F.lit(name), **_pair_figures(name, target)} for name in features)
-    )
+    values = {name: F.col(name).cast("double") for name in features}
+    pairs = melt(rows.withColumn("y", F.col(target)), values, "feature", "x", keep=["y"])
+    return _correlate(pairs, small_table(rows.sparkSession, zip(features), "feature string"))
 
 
-def _pair_figures(x_name: str, y_name: str) -> dict[str, Column]:
-    x, y = F.col(x_name).cast("double"), F.col(y_name).cast("double")
-    return {"n_rows": F.regr_count(x, y), "correlation": pearson(x, y)}
+def _correlate(pairs: DataFrame, names: DataFrame) -> DataFrame:
+    """Correlate ``x`` and ``y`` for every row of ``names``, also one that has no pairs."""
+    x, y = F.col("x"), F.col("y")
+    groups = stack([pairs, names]).groupBy(*names.columns)
+    return groups.agg(F.regr_count(x, y).alias("n_rows"), pearson(x, y).alias("correlation"))
 
 
 @dataclass(frozen=True)
@@ -104,9 +101,8 @@ class Moments:
             )
             for (i, x), (j, y) in product(enumerate(self.columns), repeat=2)
         ]
-        keys = "column_x string, column_y string, n_rows bigint"
-        figures = "mean_x double, covariance double, correlation double"
-        return small_table(spark, rows, f"{keys}, {figures}")
+        figures = "n_rows bigint, mean_x double, covariance double, correlation double"
+        return small_table(spark, rows, f"{_PAIR_SCHEMA}, {figures}")
 
 
 @dataclass(frozen=True)

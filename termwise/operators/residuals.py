@@ -20,19 +20,18 @@ _AROUND_MEDIAN = (0.5 - 10 / RANK_ACCURACY, 0.5 + 10 / RANK_ACCURACY)
 
 def residual_profile(errors: DataFrame) -> DataFrame:
     """One row: bias and spread of the errors, and exact percentiles of their size."""
-    signed = _error_tally(errors, F.lit("error"))
-    sizes = signed.groupBy("series", F.abs("value").alias("value")).agg(F.sum("n").alias("n"))
     shares = {f"p{pct}": pct / 100 for pct in ERROR_PERCENTILES}
-    bias = summarize(signed).select(
-        "n_values",
-        F.col("mean_value").alias("mean_error"),
-        F.col("std_population").alias("std_error"),
-    )
-    size = summarize(sizes, shares).select(F.col("mean_value").alias("mean_abs_error"), *shares)
-    figures = stack([bias, size])
-    return figures.agg(
-        F.coalesce(F.max("n_values"), F.lit(0)).alias("n_rows"),
-        *(F.max(name).alias(name) for name in figures.drop("n_values").columns),
+    summary = summarize(tally(melt(errors, ["error", "abs_error"], "series", "value")), shares)
+
+    def figure(series: str, name: str) -> Column:
+        return F.max(F.when(F.col("series") == series, F.col(name)))
+
+    return summary.agg(
+        F.coalesce(figure("error", "n_values"), F.lit(0)).alias("n_rows"),
+        figure("error", "mean_value").alias("mean_error"),
+        figure("error", "std_population").alias("std_error"),
+        figure("abs_error", "mean_value").alias("mean_abs_error"),
+        *(figure("abs_error", name).alias(name) for name in shares),
     )
 
 

@@ -20,10 +20,9 @@ def melt(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per input row and named column, so that a single pass can aggregate them all."""
-    if not isinstance(columns, Mapping):
-        columns = {name: F.col(name) for name in columns}
-    wide = rows.select(*keep, *(value.alias(name) for name, value in columns.items()))
-    return wide.unpivot(list(keep), list(columns), name_column, value_column)
+    if isinstance(columns, Mapping):
+        rows = rows.select(*keep, *named(columns))
+    return rows.unpivot(list(keep), list(columns), name_column, value_column)
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -50,6 +50,13 @@ def test_a_fit_does_not_depend_on_how_the_rows_are_partitioned(matrix, data):
     assert again == pytest.approx(valid_rmse(fit_trees(data, SMALL), data), abs=1e-12)
 
 
+def test_a_fit_survives_the_loss_of_its_cached_rows(matrix, data):
+    with training_data(ModelMatrix(matrix.featured.coalesce(1), matrix.inputs)) as exposed:
+        before = valid_rmse(fit_trees(exposed, SMALL), data)
+        exposed.train.unpersist(blocking=True)
+        assert valid_rmse(fit_trees(exposed, SMALL), data) == pytest.approx(before, abs=1e-12)
+
+
 def test_importances_find_the_inputs_of_the_rule(data):
     ranking = Forecaster.fit(data, [Member("m", SMALL)]).importances().collect()
     assert [row.feature for row in ranking[:2]] == ["prev_gpa", "load_factor"]
