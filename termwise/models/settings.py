@@ -67,6 +67,7 @@ class Budget:
         n_trials: The most trials of a parameter search.
         search_seconds: The time after which a search starts no further trial.
         search_rates: The range of learning rates to search.
+        search_depths: The range of depths to search. Each level doubles the nodes to gather.
     """
 
     n_trees: int | None = None
@@ -75,6 +76,7 @@ class Budget:
     n_trials: int = 50
     search_seconds: float = 3_600
     search_rates: tuple[float, float] = (0.005, 0.05)
+    search_depths: tuple[int, int] = (3, 10)
 
     def apply(self, settings: TreeSettings) -> TreeSettings:
         """The settings as this budget allows them."""
@@ -89,4 +91,11 @@ class Budget:
 FULL = Budget()
 # Every level of every tree is a pass over the training rows, and a few large steps already take
 # most of the gain. Jobs therefore start from this budget.
-QUICK = Budget(n_trees=10, learning_rate=0.25, patience=3, n_trials=3, search_rates=(0.1, 0.4))
+QUICK = Budget(
+    n_trees=10,
+    learning_rate=0.25,
+    patience=3,
+    n_trials=3,
+    search_rates=(0.1, 0.4),
+    search_depths=(3, 7),
+)

@@ -18,8 +18,8 @@ from termwise.models.settings import Budget, Member, TreeSettings
 from termwise.operators.evaluation import with_errors
 from termwise.operators.shapes import small_table
 
-# The searched ranges, both ends included. The learning rates come from the budget.
-WHOLE_RANGES = {"max_depth": (3, 10), "min_leaf": (1, 10)}
+# The searched ranges, both ends included. Learning rates and depths come from the budget.
+LEAF_RANGE = (1, 10)
 SHARE_RANGES = {"row_share": (0.6, 1.0), "input_share": (0.6, 1.0)}
 TRIALS_AT_ONCE = 3
 
@@ -84,7 +84,7 @@ def propose(member: Member, budget: Budget) -> list[TreeSettings]:
 
     continuous = {"learning_rate": budget.search_rates, **SHARE_RANGES}
     values = {name: spread(low, high) for name, (low, high) in continuous.items()}
-    for name, (low, high) in WHOLE_RANGES.items():
+    for name, (low, high) in {"max_depth": budget.search_depths, "min_leaf": LEAF_RANGE}.items():
         values[name] = [int(value) for value in spread(low, high + 1)]
     return [replace(base, **dict(zip(values, choice))) for choice in zip(*values.values())]
 
