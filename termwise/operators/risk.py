@@ -86,12 +86,17 @@ def band_crosstab(banded: DataFrame) -> DataFrame:
     )
 
 
-def status_transitions(banded: DataFrame, long: LongGroups | None = None) -> DataFrame:
-    """How often each risk status follows each other one from a student's row to the next."""
-    statuses = banded.select("student_id", *HISTORY_ORDER, "risk_status")
-    previous = LookBack(lags={"risk_status": 1})
+def status_moves(banded: DataFrame, long: LongGroups | None = None) -> DataFrame:
+    """Each row's risk status as ``to_status``, and that of the row before as ``from_status``."""
+    statuses = banded.select("student_id", *HISTORY_ORDER, F.col("risk_status").alias("to_status"))
+    previous = LookBack(lags={"to_status": 1})
     moves = look_back(statuses, ["student_id"], HISTORY_ORDER, previous, long)
-    before, after = F.col(lag_name("risk_status", 1)), F.col("risk_status")
+    return moves.select(F.col(lag_name("to_status", 1)).alias("from_status"), "to_status")
+
+
+def count_moves(moves: DataFrame) -> DataFrame:
+    """How often each risk status follows each other one, also where it never does."""
+    before, after = F.col("from_status"), F.col("to_status")
     results = []
     for origin, target in product(RISK_STATUSES, repeat=2):
         n_moves = F.count_if((before == origin) & (after == target))

@@ -90,7 +90,7 @@ def temporal_split(
     spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()
 ) -> DataFrame:
     """Tag past terms TRAIN, the validation term VALID and the registrations TEST, in one table."""
-    sets = DataFolder(spark, data_dir, calendar, with_scoring=True).sets()
+    sets = DataFolder(spark, data_dir, calendar, with_scoring=True).roster.sets()
     return sets.select("set_type", *ROW_KEY, "student_id", "term_order", *GRADES, *CREDITS, LABEL)
 
 

@@ -22,7 +22,6 @@ from termwise.operators.features import (
     CREDIT_FEATURES,
     LAG_FEATURES,
     TREND_FEATURES,
-    add_features,
     add_history_features,
     stacked_order,
 )
@@ -33,7 +32,7 @@ from termwise.sources.reports import OutputFolder
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every cleaned record its 19 admission, history, trend and risk features."""
-    return DataFolder(spark, data_dir).feature_table()
+    return DataFolder(spark, data_dir).roster.feature_table()
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,18 +61,16 @@ def expected_credits_next_term(
     """Forecast the coming term without a model, from the share of credits failed so far."""
     data = DataFolder(spark, data_dir, calendar, with_scoring=True)
     needed = ("set_type", *ROW_KEY, "student_id", "term_order", *GRADES, *CREDITS)
-    rows = data.sets(by_student=True).select(*needed)
-    return (
-        add_history_features(rows, stacked_order(), data.long_histories)
-        .where(in_set(TEST))
-        .select(
-            F.col("row_id").alias("registration_id"),
-            "admission_id",
-            "student_id",
-            "registered",
-            "accumulated_fail_ratio",
-            "expected_credits",
-        )
+    featured = data.roster.along_histories(
+        lambda part, long: add_history_features(part.sets().select(*needed), stacked_order(), long)
+    )
+    return featured.where(in_set(TEST)).select(
+        F.col("row_id").alias("registration_id"),
+        "admission_id",
+        "student_id",
+        "registered",
+        "accumulated_fail_ratio",
+        "expected_credits",
     )
 
 
@@ -112,7 +109,8 @@ def model_matrix(
     calendar: Calendar = Calendar(),
 ) -> DataFrame:
     """Prepare inputs and labels of all sets; the report ``model_inputs`` lists the inputs."""
-    matrix = build_matrix(DataFolder(spark, data_dir, calendar, with_scoring=True).featured_sets())
+    data = DataFolder(spark, data_dir, calendar, with_scoring=True)
+    matrix = build_matrix(data.roster.featured_sets())
     OutputFolder(spark, output_dir).write_reports({"model_inputs": matrix.inputs.listing()})
     return matrix.rows
 
@@ -121,7 +119,5 @@ def feature_label_correlation(
     spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()
 ) -> DataFrame:
     """Screen the numeric inputs by their correlation with the label in the training terms."""
-    data = DataFolder(spark, data_dir, calendar)
-    training = data.sets(by_student=True).where(in_set(TRAIN))
-    featured = add_features(training, stacked_order(), data.long_histories)
-    return correlations_with(featured, NUMERIC_INPUTS, LABEL)
+    featured = DataFolder(spark, data_dir, calendar).roster.featured_sets()
+    return correlations_with(featured.where(in_set(TRAIN)), NUMERIC_INPUTS, LABEL)

@@ -124,7 +124,7 @@ def score_registrations(
     """Forecast the coming term with the model saved in ``model_dir``, without training."""
     forecaster = Forecaster.load(spark, model_dir)
     data = DataFolder(spark, data_dir, calendar, with_scoring=True)
-    coming = data.featured_sets().where(in_set(TEST))
+    coming = data.roster.featured_sets().where(in_set(TEST))
     return _score(forecaster, coming, OutputFolder(spark, output_dir))
 
 

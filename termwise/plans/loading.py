@@ -10,15 +10,10 @@ from termwise.columns import CREDITS, GRADES, HISTORY_ORDER
 from termwise.models.inputs import ModelMatrix, build_matrix
 from termwise.models.settings import Member
 from termwise.operators.cleaning import clean_records, clean_registrations
-from termwise.operators.features import (
-    add_features,
-    add_history_features,
-    long_histories,
-    stacked_order,
-)
-from termwise.operators.sequences import LongGroups
+from termwise.operators.features import add_history_features
+from termwise.operators.roster import Roster
 from termwise.operators.shapes import small_table
-from termwise.operators.splits import Calendar, split_by_term, stack_sets
+from termwise.operators.splits import Calendar
 from termwise.sources.tables import ADMISSIONS, PAST_FORECASTS, RECORDS, REGISTRATIONS
 from termwise.workspace import materialize
 
@@ -61,46 +56,26 @@ class DataFolder:
         """The rates that earlier models forecast."""
         return PAST_FORECASTS.read(self.spark, self.path)
 
-    @cached_property
-    def long_histories(self) -> LongGroups:
-        """The histories that are too long for one task, found without cleaning or joining."""
-        return long_histories(self.records, self.admissions, self.registrations)
+    @property
+    def roster(self) -> Roster:
+        """The raw rows of all students."""
+        return Roster(self.records, self.admissions, self.registrations, self.calendar)
 
-    def panel(self, by_student: bool = False) -> DataFrame:
-        """The cleaned records of all terms. Say ``by_student`` if histories are walked next."""
-        return clean_records(self.records, self._admissions_to_join(by_student))
+    def panel(self) -> DataFrame:
+        """The cleaned records of all terms."""
+        return clean_records(self.records, self.admissions)
 
-    def feature_table(self) -> DataFrame:
-        """The panel with all features."""
-        return add_features(self.panel(by_student=True), long=self.long_histories)
+    def scoring_rows(self) -> DataFrame:
+        """The cleaned registrations, placed in the coming term."""
+        return clean_registrations(self.registrations, self.admissions, self.calendar.coming_term)
 
     def history_features(self) -> DataFrame:
         """Keys, grades, credits and history features of the panel, without its other columns."""
-        narrow = self.panel(by_student=True).select("student_id", *HISTORY_ORDER, *GRADES, *CREDITS)
-        return add_history_features(narrow, long=self.long_histories)
-
-    def scoring_rows(self, by_student: bool = False) -> DataFrame:
-        """The cleaned registrations, placed in the coming term."""
-        admissions = self._admissions_to_join(by_student)
-        return clean_registrations(self.registrations, admissions, self.calendar.coming_term)
-
-    def sets(self, by_student: bool = False) -> DataFrame:
-        """The TRAIN and VALID records and the TEST rows in one table."""
-        records = split_by_term(self.panel(by_student), self.calendar)
-        return stack_sets(records, self.scoring_rows(by_student))
-
-    def featured_sets(self) -> DataFrame:
-        """The rows of :meth:`sets` with features, derived over all sets together."""
-        return add_features(self.sets(by_student=True), stacked_order(), self.long_histories)
+        needed = ("student_id", *HISTORY_ORDER, *GRADES, *CREDITS)
+        return self.roster.along_histories(
+            lambda part, long: add_history_features(part.panel().select(*needed), long=long)
+        )
 
     def matrix(self, members: Sequence[Member]) -> ModelMatrix:
         """The matrix to fit ``members`` on. Its features are derived once, for all later passes."""
-        return build_matrix(materialize(self.featured_sets().drop("term")), members)
-
-    def _admissions_to_join(self, by_student: bool) -> DataFrame:
-        """Rows that must be shuffled by student anyway are best joined in that same shuffle.
-
-        A broadcast would only widen them before it. Long histories leave the choice to Spark.
-        """
-        shares_shuffle = by_student and not self.long_histories.exist
-        return self.admissions.hint("merge") if shares_shuffle else self.admissions
+        return build_matrix(materialize(self.roster.featured_sets().drop("term")), members)

@@ -107,7 +107,9 @@ def student_history(
     """
     data = DataFolder(spark, data_dir)
     if student_ids is None:
-        return students.transcripts(data.panel(by_student=True), data.long_histories)
+        return data.roster.along_histories(
+            lambda part, long: students.transcripts(part.panel(), long)
+        )
     wanted = F.col("student_id").isin(list(student_ids))
     found = students.transcripts(data.panel().where(wanted))
     return found.orderBy("student_id", "term_number")
@@ -157,9 +159,10 @@ def _banded(spark: SparkSession, data_dir: str, include_zero: bool) -> DataFrame
 
 def risk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how students move between risk statuses from one recorded term to the next."""
-    data = DataFolder(spark, data_dir)
-    banded = risk.with_bands(data.panel(by_student=True))
-    return risk.status_transitions(banded, data.long_histories)
+    moves = DataFolder(spark, data_dir).roster.along_histories(
+        lambda part, long: risk.status_moves(risk.with_bands(part.panel()), long)
+    )
+    return risk.count_moves(moves)
 
 
 def recovery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

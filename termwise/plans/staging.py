@@ -12,8 +12,9 @@ from termwise.concurrency import run_together
 from termwise.models.inputs import ModelMatrix, build_matrix
 from termwise.models.settings import Member
 from termwise.operators.cleaning import clean_records, clean_registrations
-from termwise.operators.features import add_features, long_histories, stacked_order
+from termwise.operators.features import add_features, stacked_order
 from termwise.operators.incremental import changed_features, unseen_rows
+from termwise.operators.roster import Roster
 from termwise.operators.splits import in_set, random_set_type, stack_sets
 from termwise.plans.loading import DataFolder
 from termwise.sources.exports import EXPORTED_TABLES, read_exports, stack_exports
@@ -118,23 +119,21 @@ def merge_delivery(spark: SparkSession, data_dir: str, output_dir: str | None =
     ``data_dir`` holds the delivered records and all admissions.
     """
     table = KeyedTable(spark, OutputFolder(spark, output_dir).path(FEATURE_TABLE), RECORD_KEY)
-    data = DataFolder(spark, data_dir)
-    merge_records(data.records, data.admissions, table)
+    merge_records(DataFolder(spark, data_dir).roster, table)
     return table.read()
 
 
-def merge_records(records: DataFrame, admissions: DataFrame, table: KeyedTable) -> None:
+def merge_records(delivery: Roster, table: KeyedTable) -> None:
     """Insert raw records into a feature table and renew the later rows of their students.
 
     The first delivery creates the table. A correction is added beside the line it corrects.
     Records that the table already holds are skipped, so a merge can be repeated or restarted.
     """
-    delivered = clean_records(records, admissions)
     if not table.exists():
-        table.replace(add_features(delivered, long=long_histories(records, admissions)))
+        table.replace(delivery.feature_table())
         return
     saved = table.read()
-    new_rows = materialize(unseen_rows(delivered, saved))
+    new_rows = materialize(unseen_rows(delivery.panel(), saved))
     if new_rows.isEmpty():
         logger.info("%s already holds every delivered record", table.folder)
     else:

@@ -95,7 +95,7 @@ def test_features_do_not_depend_on_the_order_of_rows(spark, awkward_dir):
 def test_saved_histories_give_the_features_of_a_first_registration(spark, awkward_dir, as_if_large):
     shown = ["row_id", "admission_id", *FEATURES]
     data = DataFolder(spark, awkward_dir, with_scoring=True)
-    in_matrix = data.featured_sets().where(in_set(TEST))
+    in_matrix = data.roster.featured_sets().where(in_set(TEST))
     firsts = in_matrix.groupBy("student_id").agg(
         F.min_by(F.struct(*shown), "term_number").alias("row")
     )

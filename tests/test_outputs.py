@@ -1,6 +1,7 @@
 """The files that jobs leave behind, and resuming from them."""
 
 import logging
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -110,7 +111,7 @@ def test_merged_deliveries_equal_one_derivation(spark, awkward_dir, tmp_path, as
     record_id = F.col("record_id")
     overlapping = [record_id > 3_000, record_id < 1_000, record_id.between(500, 3_500)]
     for delivery in overlapping:
-        staging.merge_records(data.records.where(delivery), data.admissions, table)
+        staging.merge_records(replace(data.roster, records=data.records.where(delivery)), table)
     assert_same_rows(rows_of(table.read()), run_sql(statement("feature_table"), awkward_dir))
 
 

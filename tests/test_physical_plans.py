@@ -1,12 +1,15 @@
 """The physical plans keep the properties that large and skewed data needs."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from termwise.operators.joins import broadcast_if_small, lookup
+from termwise.operators.sequences import LONG_GROUP_SETTING
 from termwise.plans import backtests, features, reports
+from termwise.plans.loading import DataFolder
 from termwise.sources.tables import ADMISSIONS, PAST_FORECASTS, RECORDS
 from tests.awkward_tables import VISITORS
 from tests.support import final_plan, session_settings
@@ -70,6 +73,21 @@ def test_features_of_all_sets_reuse_the_shuffles_of_the_joins(spark, small_dir):
     assert "Exchange" not in plan[: plan.index("Join")]
 
 
+def test_a_long_history_without_admission_is_never_shuffled_by_student(spark, small_dir):
+    roster = DataFolder(spark, small_dir).roster
+    half_known = F.when(F.hash("record_id") > 0, F.col("student_id"))
+    roster = replace(roster, records=roster.records.withColumn("student_id", half_known))
+    plans = {}
+
+    def note_plan(part, long):
+        plans[long.exist] = final_plan(part.panel())
+        return part.panel()
+
+    with session_settings(spark, NO_BROADCAST | {LONG_GROUP_SETTING: "1000"}):
+        assert roster.along_histories(note_plan).count() == roster.panel().count()
+    assert "hashpartitioning" in plans[False] and "hashpartitioning" not in plans[True]
+
+
 def test_standings_are_reduced_before_the_shuffle(spark, small_dir):
     with session_settings(spark, NO_BROADCAST):
         plan = final_plan(reports.latest_snapshot(spark, small_dir))
