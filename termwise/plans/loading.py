@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termwise.columns import CREDITS, GRADES, HISTORY_ORDER
 from termwise.models.inputs import ModelMatrix, build_matrix
 from termwise.models.settings import Member
-from termwise.operators.cleaning import clean_records, clean_registrations
+from termwise.operators.cleaning import clean_registrations
 from termwise.operators.features import add_history_features
 from termwise.operators.roster import Roster
 from termwise.operators.shapes import small_table
@@ -63,7 +63,7 @@ class DataFolder:
 
     def panel(self) -> DataFrame:
         """The cleaned records of all terms."""
-        return clean_records(self.records, self.admissions)
+        return self.roster.panel()
 
     def scoring_rows(self) -> DataFrame:
         """The cleaned registrations, placed in the coming term."""
