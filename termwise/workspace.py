@@ -3,13 +3,14 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,6 +53,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for the steps of a long job, whose tables last only as long as the block.
+
+    Within the block, shuffle files are released as soon as their query has finished, so the job
+    needs local disk for its largest step and not for all steps together.
+    """
+    folder = new_folder(spark, "working")
+
+    def store(rows: DataFrame) -> DataFrame:
+        table = posixpath.join(folder, uuid.uuid4().hex)
+        rows.write.parquet(table, compression="zstd")
+        return spark.read.schema(rows.schema).parquet(table)
+
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield store
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can read."""
     file_system, path = _locate(spark, location)
