@@ -65,6 +65,8 @@ def describe_wrappers(pages: DataFrame, part_bytes: int = PART_BYTES) -> DataFra
 
 def main_texts(wrapper: Term) -> list[str]:
     """The main text of each page that the wrapper was inferred from."""
+    if not wrapper.pages:
+        return []
     areas = sorted(_areas([wrapper]), key=lambda path: -_prose_score(path))
     blocks: list[list[tuple[int, str]]] = [[] for _ in wrapper.pages]
     waiting = set(wrapper.pages)

@@ -44,6 +44,7 @@ _MARKUP = re.compile(
         | (/?)([a-z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 
@@ -93,7 +94,7 @@ def tokenize(html: str) -> Iterator[Tag | Text | None]:
                 yield None
                 if open_tags.pop() == name:
                     break
-        elif name not in _BREAK_TAGS and not attributes.endswith("/"):
+        elif name not in _BREAK_TAGS and not _SELF_CLOSING.search(attributes):
             ended = () if name in _INLINE_TAGS else _IMPLIED_ENDS.get(name, {"p"})
             while open_tags and open_tags[-1] in ended:
                 open_tags.pop()

@@ -6,6 +6,7 @@ of the shards' best k are exact.
 """
 
 import string
+from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
@@ -152,7 +153,8 @@ def _blocks(batches: Batches):
             }
 
 
-def _read_blocks(batches: Batches, scoring: Bm25, mean_length: float):
+def read_blocks(batches: Batches, scoring: Bm25, mean_length: float) -> Iterator[Block]:
+    """Rows of the index with their impacts, which depend on the whole corpus's mean length."""
     for batch in batches:
         for *arrays, places, frequencies in zip(*batch.columns):
             doc_ids, lengths, terms, list_sizes = (array.values.to_numpy() for array in arrays)
@@ -163,13 +165,17 @@ def _read_blocks(batches: Batches, scoring: Bm25, mean_length: float):
             yield Block(doc_ids, terms, list_sizes.astype(np.int64), places, impacts)
 
 
-def _search_shard(asked: Broadcast, k: int, scoring: Bm25, mean_length: float, batches: Batches):
-    query_ids, terms, weights = asked.value
+def make_panels(query_ids: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> list[Panel]:
+    """Divide (query, term, weight) triples into panels whose working arrays stay small."""
     order = np.argsort(query_ids)
     cuts = [*run_offsets(query_ids[order])[:-1:_PANEL_QUERIES], len(order)]
     parts = (order[start:end] for start, end in pairwise(cuts))
-    panels = [Panel(query_ids[part], terms[part], on_grid(weights[part]), k) for part in parts]
-    for block in _read_blocks(batches, scoring, mean_length):
+    return [Panel(query_ids[part], terms[part], on_grid(weights[part]), k) for part in parts]
+
+
+def _search_shard(asked: Broadcast, k: int, scoring: Bm25, mean_length: float, batches: Batches):
+    panels = make_panels(*asked.value, k)
+    for block in read_blocks(batches, scoring, mean_length):
         for panel in panels:
             panel.visit(block)
     for panel in panels:
