@@ -1,13 +1,17 @@
 """Lookups that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termwise.workspace import materialize
+
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_CELL = 16
 
+Cut = Callable[[DataFrame], DataFrame]
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``rows`` on equal ``keys``, where null is a key like any other.
@@ -21,12 +25,34 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a table of numbers and text, and mark it for broadcast only if it fits.
+    """Measure a table of text and numbers or lists of them; mark it for broadcast if it fits.
 
     A larger table comes back unmarked and is joined by shuffle. Measuring runs a job, so pass
     a table that is cheap to read again.
     """
+    return F.broadcast(table) if _size(table) <= max_bytes else table
+
+
+def cut_to(batch: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES) -> Cut:
+    """A step that drops, before any shuffle, the rows of a table whose ``key`` the batch lacks.
+
+    The batch's distinct keys are measured and broadcast. If there are too many, tables stay
+    whole, so the step may only prepare a join and never stand in for it.
+    """
+    keys = materialize(batch.select(key).distinct())
+    if _size(keys) > max_bytes:
+        return whole
+    return lambda table: lookup(table, F.broadcast(keys), [key], "left_semi")
+
+
+def whole(table: DataFrame) -> DataFrame:
+    """The cut that drops nothing."""
+    return table
+
+
+def _size(table: DataFrame) -> int:
     texts = [name for name, data_type in table.dtypes if data_type == "string"]
+    lists = [name for name, data_type in table.dtypes if data_type.startswith("array")]
     text_bytes = F.octet_length(F.concat_ws("", F.lit(""), *texts)).cast("long")
-    size = table.agg(F.sum(text_bytes + _BYTES_PER_CELL * len(table.columns))).first()[0]
-    return F.broadcast(table) if (size or 0) <= max_bytes else table
+    n_cells = sum((F.coalesce(F.array_size(name), F.lit(0)) for name in lists), len(table.columns))
+    return table.agg(F.sum(text_bytes + _BYTES_PER_CELL * n_cells)).first()[0] or 0

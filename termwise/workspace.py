@@ -3,14 +3,14 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -67,16 +67,27 @@ def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         rows.write.parquet(table, compression="zstd")
         return spark.read.schema(rows.schema).parquet(table)
 
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        yield store
+        with changed_settings(spark, _RELEASE_SHUFFLES):
+            yield store
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
         file_system, path = _locate(spark, folder)
         file_system.delete(path, True)
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give some of Spark's own settings other values for the queries that run in the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can read."""
     file_system, path = _locate(spark, location)
@@ -96,6 +107,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
 
+def first_bytes(spark: SparkSession, file: str, limit: int) -> bytes:
+    """The beginning of a file, unpacked if its name says that it is compressed."""
+    file_system, path = _locate(spark, file)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    stream, codec = file_system.open(path), codecs.getCodec(path)
+    with closing(codec.createInputStream(stream) if codec else stream) as content:
+        return bytes(content.readNBytes(limit))
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
