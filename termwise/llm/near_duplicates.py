@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from termwise.llm.batches import Batches, doc_id, map_batches, slices, text
 from termwise.llm.components import connected_components
 from termwise.llm.sketches import Similarity, link_sets, shingle_sets
-from termwise.operators.joins import lookup
+from termwise.operators.joins import cut_to, lookup
 from termwise.workspace import materialize, working_tables
 
 CELL_SHINGLES = 400_000
@@ -54,13 +54,16 @@ def find_near_duplicates(
         sketched = store(map_batches(texts, partial(_sketch, similarity), schema))
         linkable = sketched.filter(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         first = F.min(F.struct("doc_id", "row_key", "n_shingles", "sketch")).alias("first")
-        distinct = store(linkable.groupBy("digest").agg(first).select("digest", "first.*"))
+        # Serial numbers shuffle in a third of the bytes that hashes take.
+        serial = F.monotonically_increasing_id().alias("serial")
+        distinct = store(linkable.groupBy("digest").agg(first).select("digest", "first.*", serial))
         originals = distinct.select("digest", F.col("doc_id").alias("root"))
         copies = lookup(linkable, originals, ["digest"]).select("doc_id", "root")
 
-        rare = store(_rarest_values(distinct, similarity))
+        rare = store(_rarest_lists(distinct, similarity))
         members = store(_sized(store(_neighbourhoods(rare)), cell_shingles))
-        links = _verified_links(store(members.join(texts, "row_key")), similarity, store)
+        wanted = cut_to(members, "row_key")
+        links = _verified_links(store(members.join(wanted(texts), "row_key")), similarity, store)
         roots = connected_components(copies.union(links), store).toDF("doc_id", "root")
 
         component = F.coalesce("root", "doc_id")
@@ -103,24 +106,34 @@ def _sketch(similarity: Similarity, batches: Batches):
         }
 
 
-def _rarest_values(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The rarest shared ``values`` of each sketch, of which a partner must have ``meetings``.
+def _rarest_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shortest inverted ``lists`` of each sketch, of which a partner must be on ``meetings``.
 
     Two sketches with o values in common have m of them among their k - o + m rarest. A document's
-    ``home`` is the smallest key that heads m of its lists, so near copies tend to have the same.
+    ``home`` is the first one that heads m of its lists, so near copies tend to have the same.
     """
-    postings = sketches.select("row_key", "n_shingles", F.explode("sketch").alias("value"))
-    lists = postings.groupBy("value").agg(F.count("*").alias("n"), F.min("row_key").alias("head"))
+    size, shingles = similarity.sketch_size, F.col("n_shingles")
+    # A posting is numbered by its sketch and its place there, and a list by its first posting.
+    postings = sketches.select("serial", F.posexplode("sketch").alias("place", "value")).select(
+        (F.col("serial") * size + F.col("place")).alias("posting"), "value"
+    )
+    lists = postings.groupBy("value").agg(F.count("*").alias("n"), F.min("posting").alias("first"))
+
+    def sketch_of(posting: Column) -> Column:
+        return F.call_function("div", posting, F.lit(size))
+
     shared = (
         lookup(postings, lists.filter(F.col("n") > 1), ["value"], "inner")
-        .groupBy("row_key", "n_shingles")
+        .select(sketch_of(F.col("posting")).alias("serial"), "n", "first")
+        .repartition("serial")
+        .groupBy("serial")
         .agg(
-            F.sort_array(F.collect_list(F.struct("n", "value", "head"))).alias("lists"),
+            F.sort_array(F.collect_list(F.struct("n", "first"))).alias("lists"),
             F.sum(F.floor(F.log2("n"))).alias("typicality"),
         )
     )
+    shared = shared.join(sketches.select("serial", "row_key", "n_shingles"), "serial")
 
-    size, shingles = similarity.sketch_size, F.col("n_shingles")
     retained = F.least(shingles, F.lit(size))
     smallest_partner = F.floor((shingles * similarity.min_percent + 99) / 100)
     # While every union with a partner fits into a sketch, the estimate is exact and needs no slack.
@@ -141,23 +154,23 @@ def _rarest_values(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     ).filter(F.size("lists") >= F.col("meetings"))
     heads = F.col("heads")
     frequent = F.filter(heads, lambda head, i: F.get(heads, i + F.col("meetings") - 1) == head)
-    return rare.withColumn("heads", F.sort_array("lists.head")).select(
+    return rare.withColumn("heads", F.sort_array(F.transform("lists.first", sketch_of))).select(
         "row_key",
         "n_shingles",
         "typicality",
         "meetings",
-        F.coalesce(F.get(frequent, 0), "row_key").alias("home"),
-        F.col("lists.value").alias("values"),
+        F.coalesce(F.get(frequent, 0), "serial").alias("home"),
+        F.col("lists.first").alias("lists"),
     )
 
 
 def _neighbourhoods(rare: DataFrame) -> DataFrame:
     """Every document at its own home, and at each smaller one whose documents it meets enough."""
     described = ["row_key", "n_shingles", "typicality"]
-    postings = rare.select(*described, "meetings", "home", F.explode("values").alias("value"))
-    hosts = postings.select("value", F.col("home").alias("host")).distinct()
+    postings = rare.select(*described, "meetings", "home", F.explode("lists").alias("list"))
+    hosts = postings.select("list", F.col("home").alias("host")).distinct()
     visits = (
-        postings.join(hosts, "value")
+        postings.join(hosts, "list")
         .filter(F.col("host") < F.col("home"))
         .groupBy(*described, "meetings", "host")
         .count()
