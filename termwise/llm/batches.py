@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from termwise.llm.arrays import run_offsets
 
-SLICE_SIZE = 2 << 20
+SLICE_SIZE = 1 << 20
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, Any]

@@ -46,6 +46,7 @@ from termwise.llm.words import (
     byte_strings,
     concatenated,
     hash_strings,
+    text_bytes,
     window_hashes,
     window_starts,
 )
@@ -293,7 +294,9 @@ def _suffixes(depth: int, n_groups: int, crowded_bits: np.ndarray, batches: Batc
 
 def _later_places(depth: int, n_groups: int, records: pa.RecordBatch) -> Columns:
     later = records["path"].is_null().to_numpy(False, writable=True)
-    _, codes = Words(records["path"]).encode()
+    data, _ = text_bytes(records["path"])
+    words = byte_strings(data, np.flatnonzero(np.concatenate([[True], data == ord(" ")])))
+    codes = pc.dictionary_encode(words).indices.to_numpy()
     below, nodes = deep_nodes(codes.reshape(-1, depth))
     leaves = np.flatnonzero(~later)[below]
     ids = records["doc_id"].to_numpy()[leaves]

@@ -56,7 +56,8 @@ class Words:
 
     def encode(self) -> tuple[pa.Array, np.ndarray]:
         """The distinct words, and every word's place among them."""
-        edges = np.append(np.column_stack([self.starts, self.ends]).ravel(), len(self.data))
+        edges = np.full(2 * len(self.starts) + 1, len(self.data))
+        edges[:-1:2], edges[1::2] = self.starts, self.ends
         words = byte_strings(self.data, edges).take(np.arange(0, len(edges) - 1, 2))
         encoded = pc.dictionary_encode(words)
         return encoded.dictionary, encoded.indices.to_numpy()
