@@ -1,19 +1,28 @@
 """Token ids under a ``tokenizers`` definition file."""
 
 import json
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
+from termwise.llm.words import byte_strings, concatenated, cut_at, is_among, text_bytes
+
+ID_TYPE = np.dtype("<u4")
+
 # How a byte-level pre-tokenizer splits a text before any merge.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_WORD_END = re.compile(r"(?<=\S) ")
-_PART_CHARS = 16_384
+# Bytes that show a character not to be white space: visible ASCII, and the first of two bytes.
+_VISIBLE = bytes(range(0x21, 0x7F))
+_LETTER_LEADS = bytes(range(0xC3, 0xE0))
+# Keeps words apart when many are encoded in one call.
+_SEPARATOR, _SEPARATOR_ID = "\x00", 2**31 - 1
+_MAX_PLAIN_BYTES = 100_000
 
 
 class Vocabulary:
@@ -25,11 +34,12 @@ class Vocabulary:
         self.added_tokens = [token["content"] for token in settings.get("added_tokens", [])]
         self.ranks = _merge_ranks(settings)
 
-    def encoder(self) -> Callable[[str], np.ndarray]:
-        """A function from a text to its ids, with no special tokens added.
+    def encoder(self) -> Callable[[pa.Array], pa.Array]:
+        """A function from texts to their ids as little-endian 32-bit integers, none added.
 
-        Plain byte-level BPE runs on tiktoken, which gives the same ids about eight times faster.
-        Other definitions, added tokens and very long words are left to ``tokenizers`` itself.
+        Under plain byte-level BPE no token crosses the end of a word, so each distinct word is
+        encoded once, by tiktoken, which gives the same ids about eight times faster. Other
+        definitions, added tokens and enormous words are left to ``tokenizers`` itself.
         """
 
         @cache
@@ -39,30 +49,47 @@ class Vocabulary:
             loaded.no_padding()
             return loaded
 
-        def general(text: str) -> np.ndarray:
-            return np.array(tokenizer().encode(text, add_special_tokens=False).ids, np.uint32)
+        def encode_whole(texts: pa.Array) -> pa.Array:
+            texts = texts.cast(pa.large_string()).fill_null("").to_pylist()
+            ids = (tokenizer().encode(text, add_special_tokens=False).ids for text in texts)
+            return pa.array([np.array(one, ID_TYPE).tobytes() for one in ids], pa.large_binary())
 
         if self.ranks is None:
-            return general
+            return encode_whole
         plain = tiktoken.Encoding(
-            "plain", pat_str=_SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
+            "plain",
+            pat_str=_SPLIT_PATTERN,
+            mergeable_ranks=self.ranks,
+            special_tokens={_SEPARATOR: _SEPARATOR_ID},
         )
 
-        def encode_part(part: str) -> np.ndarray:
-            if len(part) > 2 * _PART_CHARS or any(token in part for token in self.added_tokens):
-                return general(part)
-            return plain.encode_to_numpy(part, disallowed_special=())
-
-        return lambda text: np.concatenate([encode_part(part) for part in _parts(text)])
-
-
-def _parts(text: str) -> Iterator[str]:
-    """Cut a long text at ends of words, which no byte-level token crosses."""
-    start = 0
-    while cut := _WORD_END.search(text, start + _PART_CHARS):
-        yield text[start : cut.start()]
-        start = cut.start()
-    yield text[start:]
+        def encode_by_words(texts: pa.Array) -> pa.Array:
+            data, bounds = text_bytes(texts)
+            parts, offsets = cut_at(data, bounds, _word_ends(data))
+            coded = pc.dictionary_encode(parts)
+            words = coded.dictionary
+            unusual = pc.greater(pc.binary_length(words), _MAX_PLAIN_BYTES)
+            for token in (*self.added_tokens, _SEPARATOR):
+                unusual = pc.or_(unusual, pc.match_substring(words, token))
+            ids = _encode_together(plain, pc.if_else(unusual, b"", words))
+            ids = pc.replace_with_mask(ids, unusual, encode_whole(words.filter(unusual)))
+            return concatenated(ids.take(coded.indices), offsets)
+
+        return encode_by_words
+
+
+def _encode_together(encoding: tiktoken.Encoding, words: pa.Array) -> pa.Array:
+    data, bounds = text_bytes(words)
+    separated = np.insert(data, bounds[:-1], ord(_SEPARATOR)).tobytes().decode() + _SEPARATOR
+    ids = encoding.encode_to_numpy(separated, allowed_special="all")
+    separators = np.flatnonzero(ids == _SEPARATOR_ID)
+    offsets = (separators - np.arange(len(separators))) * ID_TYPE.itemsize
+    return byte_strings(np.delete(ids, separators).astype(ID_TYPE), offsets)
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
+    return spaces[is_among(data[spaces - 1], _VISIBLE) | is_among(data[spaces - 2], _LETTER_LEADS)]
 
 
 def _merge_ranks(settings: dict) -> dict[bytes, int] | None:

@@ -136,7 +136,7 @@ def identify_languages(
     score of 0 and no spans. A text of any length is read whole, and repeated rows get the same
     result. Other columns pass through, null or not, unless named like a new one.
     """
-    size = (16 << 20) // max(len(model.languages), 4)
+    size = (8 << 20) // max(len(model.languages), 4)
     return annotate(docs, partial(_identify, model, switch_penalty), _PREDICTION, text(), size=size)
 
 

@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from termwise.llm.arrays import offsets_of, owners
 from termwise.llm.batches import Batches, doc_id, map_batches, slices, text
-from termwise.llm.byte_pairs import Vocabulary
+from termwise.llm.byte_pairs import ID_TYPE, Vocabulary
+from termwise.llm.words import byte_strings, text_bytes
 
 WINDOW = 2048
 DOCS_PER_SHARD = 10_000
 
-_ID_TYPE = np.dtype("<u4")
+_SHARED_BYTES = 3 << 20
 _PIECE = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
 
 
@@ -36,19 +38,20 @@ def cut_pieces(
 
     def cut(batches: Batches):
         encode = vocabulary.encoder()
-        for batch in slices(batches):
-            ids = [
-                np.append(encode(one or ""), end_id).astype(_ID_TYPE)
-                for one in batch["text"].to_pylist()
-            ]
-            cuts = [(row, at) for row, one in enumerate(ids) for at in range(0, len(one), window)]
-            pieces = [ids[row][start : start + window] for row, start in cuts]
+        for batch in slices(batches, size=_SHARED_BYTES):
+            ids, bounds = text_bytes(encode(batch["text"]))
+            ids = np.insert(ids.view(ID_TYPE), bounds[1:] // ID_TYPE.itemsize, end_id)
+            doc_tokens = np.diff(bounds) // ID_TYPE.itemsize + 1
+            firsts = offsets_of(-(-doc_tokens // window))
+            row = owners(firsts)
+            start = (np.arange(len(row)) - firsts[row]) * window
+            length = np.minimum(doc_tokens[row] - start, window)
             yield {
-                "doc_id": batch["doc_id"].take([row for row, _ in cuts]),
-                "start": [start for _, start in cuts],
-                "length": [len(piece) for piece in pieces],
-                "doc_tokens": [len(ids[row]) for row, _ in cuts],
-                "token_ids": [piece.tobytes() for piece in pieces],
+                "doc_id": batch["doc_id"].take(row),
+                "start": start,
+                "length": length,
+                "doc_tokens": doc_tokens[row],
+                "token_ids": byte_strings(ids, offsets_of(length) * ID_TYPE.itemsize),
             }
 
     return map_batches(docs.select(doc_id(), text()), cut, _PIECE)
@@ -89,10 +92,10 @@ def assemble_sequences(packed: DataFrame, pad_id: int, window: int = WINDOW) ->
         F.sum("length").alias("n_tokens"), ordered.alias("pieces")
     )
     padding = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(window - F.col("n_tokens"))
-    filler = F.lit(np.full(window, pad_id, _ID_TYPE).tobytes())
+    filler = F.lit(np.full(window, pad_id, ID_TYPE).tobytes())
     token_ids = F.concat(
         F.aggregate("pieces", F.lit(b""), lambda ids, piece: F.concat(ids, piece)),
-        F.substring(filler, 1, (padding * _ID_TYPE.itemsize).cast("int")),
+        F.substring(filler, 1, (padding * ID_TYPE.itemsize).cast("int")),
     )
     return sequences.select(
         "sequence_id", token_ids.alias("token_ids"), "n_tokens", padding.alias("n_padding")

@@ -8,7 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from termwise.llm.words import byte_strings, text_bytes
+from termwise.llm.arrays import offsets_of
+from termwise.llm.batches import slices
+from termwise.llm.words import cut_at, text_bytes
 
 MARK = "▁"
 
@@ -45,26 +47,38 @@ class PieceModel:
         self._beginnings = {piece[:end] for piece in self.ids for end in range(len(piece) + 1)}
         self._unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
         self._has_bytes = processor.is_byte(processor.piece_to_id("<0x00>"))
+        self._never_joined = np.zeros((256, 256), bool)
+        known = [code for code in range(128) if self._has_bytes or chr(code) in self.ids]
+        self._never_joined[np.ix_(known, known)] = True
+        for pair in {pair for piece in self.ids for pair in pairwise(piece.encode())}:
+            self._never_joined[pair] = False
         self._moves: dict[str, tuple] = {}
         self._edges: dict[str, tuple] = {}
 
     def marked_words(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Normalize texts and cut them before each run of marks, which no piece crosses.
+        """Normalize texts and cut them into words, whose ends no piece crosses.
 
-        Returns the distinct words in order, every word's place among them, and the texts' offsets.
+        A word begins with its run of marks. Punctuation that no piece joins to it is a word of its
+        own. Returns the distinct words in order, every word's place among them, and the texts'
+        offsets.
         """
+        parts = [self._split(batch["text"]) for batch in slices([pa.record_batch({"text": texts})])]
+        words = pa.chunked_array([words for words, _ in parts], pa.large_binary())
+        words = pc.dictionary_encode(words.combine_chunks())
+        order = pc.sort_indices(words.dictionary).to_numpy()
+        distinct = words.dictionary.take(order).cast(pa.large_string()).to_numpy(False).tolist()
+        codes = pa.array(np.argsort(order)).take(words.indices).to_numpy()
+        return distinct, codes, offsets_of([n for _, offsets in parts for n in np.diff(offsets)])
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         normalized = [self.processor.normalize(one) if one else "" for one in texts.to_pylist()]
         data, bounds = text_bytes(pa.array(normalized, pa.large_string()))
         mark = MARK.encode()
         marks = np.flatnonzero(data == mark[0])
         marks = marks[(data[marks + 1] == mark[1]) & (data[marks + 2] == mark[2])]
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[marks[np.diff(marks, prepend=-2 * len(mark)) > len(mark)]] = is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pc.dictionary_encode(byte_strings(data, cuts))
-        order = pc.sort_indices(words.dictionary).to_numpy()
-        distinct = words.dictionary.take(order).cast(pa.large_string()).to_numpy(False).tolist()
-        return distinct, np.argsort(order)[words.indices.to_numpy()], np.searchsorted(cuts, bounds)
+        first_marks = marks[np.diff(marks, prepend=-2 * len(mark)) > len(mark)]
+        gaps = np.flatnonzero(self._never_joined.take(data[:-1].astype(np.uint16) << 8 | data[1:]))
+        return cut_at(data, bounds, np.append(first_marks, gaps + 1))
 
     def extend(self, path: list[tuple], character: str) -> tuple:
         """The best segmentation of a prefix one character longer, given those of all its prefixes."""

@@ -18,9 +18,10 @@ _SHARED_BYTES = 16 << 20
 def count_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add to every row the ``n_pretokens`` and ``n_tokens`` of ``text``, without a shuffle.
 
-    A pre-token is a word with the spaces before it. Null and empty texts count 0, texts of any
-    length are counted whole, and repeated rows alike. Between segmentations of equal score the
-    longer last piece wins. Other columns pass through, null or not, unless named like a new one.
+    A pre-token is a word with the spaces before it, or punctuation that no piece joins to a word.
+    Null and empty texts count 0, texts of any length are counted whole, and repeated rows alike.
+    Between segmentations of equal score the longer last piece wins. Other columns pass through,
+    null or not, unless named like a new one.
     """
     schema = "n_pretokens long, n_tokens long"
     return annotate(docs, partial(_count, model), schema, text(), size=_SHARED_BYTES)

@@ -30,6 +30,16 @@ def concatenated(parts: pa.Array, offsets: np.ndarray) -> pa.Array:
     return byte_strings(data, bounds[offsets])
 
 
+def cut_at(
+    data: np.ndarray, bounds: np.ndarray, places: np.ndarray
+) -> tuple[pa.Array, np.ndarray]:
+    """The parts that cutting texts before these bytes leaves, and each text's offsets among them."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[places] = is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return byte_strings(data, cuts), np.searchsorted(cuts, bounds)
+
+
 def is_among(data: np.ndarray, members: bytes) -> np.ndarray:
     """Which bytes are among ``members``."""
     table = bytes(byte in members for byte in range(256))

@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -23,9 +24,13 @@ def vocabulary():
     return Vocabulary(jobs.tokenizer_path(jobs.BYTE_PAIR_FILE))
 
 
+def one_at_a_time(encoder):
+    return lambda text: np.frombuffer(encoder(pa.array(["ab\u00e9", text]))[1].as_py(), "<u4")
+
+
 @pytest.fixture(scope="module")
 def encode(vocabulary):
-    return vocabulary.encoder()
+    return one_at_a_time(vocabulary.encoder())
 
 
 @pytest.fixture(scope="module")
@@ -41,14 +46,14 @@ def test_the_fast_encoder_equals_the_tokenizer(encode, ids_of, text):
 
 
 def test_long_texts_are_cut_only_between_tokens(encode, ids_of):
-    for text in ["a  b \n c's " * 5_000, "x" * 40_000 + " y", " " * 40_000 + "z <|endoftext|>"]:
+    for text in ["a  b \n c's " * 5_000, "x" * 140_000 + " y", " " * 40_000 + "z <|endoftext|>"]:
         assert encode(text).tolist() == ids_of(text)
 
 
 def test_other_definitions_go_through_the_tokenizer():
     path = jobs.tokenizer_path("word_bpe_49k.json")
     expected = Tokenizer.from_file(path).encode("Two  Words", add_special_tokens=False).ids
-    assert Vocabulary(path).encoder()("Two  Words").tolist() == expected
+    assert one_at_a_time(Vocabulary(path).encoder())("Two  Words").tolist() == expected
 
 
 @pytest.mark.parametrize("capacity", [1, 37, 64])
