@@ -5,6 +5,7 @@ what is fixed wording, what is links and where the prose is. A page's main text
 in the slots of the area with most prose.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -24,8 +25,10 @@ _BYTES_PER_PAGE = 500
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)"
 _ARTICLE_PREFERENCE = 10
 _MAX_LINK_SHARE = 0.8
-_MIN_FIXED_SHARE = 0.8
-_MIN_FIXED_ARTICLES = 3
+# A slot belongs to the template if each of its wordings comes with this many different articles.
+_ARTICLES_PER_STOCK_TEXT = 3
+# Articles do share subheadings, so these must also stand on most pages.
+_SUBHEADINGS, _MIN_STOCK_HEADING_SHARE = ("h2", "h3", "h4", "h5", "h6"), 0.8
 
 
 def extract_main_text(pages: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
@@ -111,12 +114,11 @@ def _wrapper_of(part: pa.RecordBatch) -> Term:
 
 def _is_furniture(term: Term) -> bool:
     """Whether an element is marked as furniture, and is not merely wrapped around the article."""
-
-    def is_main(inner: Term) -> bool:
-        is_article = inner.tag.name == "article" and any(t.tag.name == "h1" for t in inner.walk())
-        return is_article or inner.tag.name == "main"
-
-    return term.tag.is_furniture and not any(map(is_main, term.walk()))
+    if not term.tag.is_furniture:
+        return False
+    inside = {inner.tag.name for inner in term.walk()}
+    has_headline = "h1" in inside and not inside.isdisjoint({"article", "p"})
+    return not ("main" in inside or (has_headline and term.tag.name in ("div", "section", "form")))
 
 
 def _is_area(term: Term) -> bool:
@@ -142,12 +144,16 @@ def _slots(terms: list[Term], holder: str, inner_areas: bool) -> Iterator[tuple[
 
 
 def _prose_score(path: list[Term]) -> float:
-    """How much text that is neither linked nor seen before an area holds each time it occurs."""
+    """How much text that is neither linked nor seen before an area holds on a page.
+
+    Coming many times on a page, as reader comments do, counts for less than being long.
+    """
     area = path[-1]
     texts = {text for slot, _ in _slots(area.body, "", False) for _, text in slot.texts}
     prose = sum(len(text.text) - text.link_chars for text in texts)
     in_article = any(term.tag.name in ("article", "main") for term in path)
-    return (prose + in_article) * (_ARTICLE_PREFERENCE if in_article else 1) / len(area.pages)
+    occasions = math.sqrt(len(area.pages) * len(set(area.pages)))
+    return (prose + in_article) * (_ARTICLE_PREFERENCE if in_article else 1) / occasions
 
 
 def _region(path: list[Term]) -> list[Term]:
@@ -167,22 +173,33 @@ def _region(path: list[Term]) -> list[Term]:
 
 
 def _content_slots(path: list[Term]) -> Iterator[Term]:
-    """The slots of an area's region, without link lists and the template's fixed wording."""
-    holders = dict(_slots(_region(path), "", True))
-    articles = _texts_by_page(holders)
+    """The slots of an area's region, without link lists, record lists and stock wording."""
+    region = _region(path)
+    holders = dict(_slots(region, "", True))
+    records = {inner for term in region for record in _records(term, path) for inner in record.walk()}
+    articles = _texts_by_page(slot for slot, _ in _slots(path[-1].body, "", False))
     for slot, holder in holders.items():
         by_page = _texts_by_page([slot])
-        is_fixed = (
-            len(set(by_page.values())) == 1
-            and len(by_page) >= _MIN_FIXED_SHARE * len(articles)
-            and len({articles[page] for page in by_page}) >= _MIN_FIXED_ARTICLES
-        )
+        n_articles = len({articles.get(page) for page in by_page})
+        is_stock = n_articles >= _ARTICLES_PER_STOCK_TEXT * len(set(by_page.values()))
+        if holder in _SUBHEADINGS:
+            is_stock &= len(by_page) >= _MIN_STOCK_HEADING_SHARE * len(articles)
         surplus = sum(text.link_chars - _MAX_LINK_SHARE * len(text.text) for _, text in slot.texts)
         is_link_list = surplus > 0 and holder != "p"
-        if holder == "h1" or not (is_fixed or is_link_list):
+        if holder == "h1" or not (is_stock or is_link_list or slot in records):
             yield slot
 
 
+def _records(term: Term, path: list[Term]) -> Iterator[Term]:
+    """Repeated boxes that stand apart from the prose, such as comments or teasers."""
+    for inner in term.body:
+        is_apart = _is_area(term) and all(term.key != step.key for step in path)
+        if is_apart and inner.repeated and inner.tag.name == "div":
+            yield term
+        else:
+            yield from _records(inner, path)
+
+
 def _texts_by_page(slots: Iterable[Term]) -> dict[int, tuple[str, ...]]:
     texts = defaultdict(list)
     for slot in slots:

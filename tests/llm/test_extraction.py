@@ -29,6 +29,8 @@ LAYOUTS = {
     "obscure": """<div class="xq">{links}</div><div class="kz"><h1>{title}</h1>
         <div class="vb">{body}<div class="tt">Please support our work.</div></div>
         <div class="rr">{comments}</div></div><div class="ww">All pages end like this.</div>""",
+    "unmarked": """<div class="text-and-sidebar"><article><h1>{title}</h1><div class="vb">{body}
+        </div><div class="rr"><h3>{noise}</h3>{comments}</div></article></div>""",
     "bare": """<div>{links}</div><div><h1>{title}</h1>{body}</div><div>Imprint and terms</div>""",
     "table": """<table><tr><td>{links}<td><h1>{title}</h1>{body}<tr><td>Imprint</table>""",
 }
