@@ -15,8 +15,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from termwise.llm.arrays import run_offsets
+from termwise.operators.shapes import named
 
 SLICE_SIZE = 1 << 20
+# For steps whose rows are large. A batch is held in several buffers on its way to a task.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, Any]
@@ -113,7 +116,7 @@ def attach(rows: DataFrame, table: DataFrame, **keys: Column) -> DataFrame:
     """
     added = [name for name in table.columns if name not in keys]
     carried = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in added]
-    keyed = rows.select(F.struct("*").alias("row"), *[key.alias(name) for name, key in keys.items()])
+    keyed = rows.select(F.struct("*").alias("row"), *named(keys))
     return keyed.join(table, list(keys), "left").select(*carried, *added)
 
 

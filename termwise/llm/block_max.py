@@ -17,7 +17,7 @@ import numpy as np
 from termwise.llm.arrays import offsets_of, ranges, run_offsets
 
 _GRID = 2.0**20
-_MAX_SHARED_TERMS = 768
+_MAX_SHARED_TERMS = 512
 _MIN_SHARING = 1 / 64
 
 
@@ -30,7 +30,7 @@ def on_grid(values: np.ndarray) -> np.ndarray:
 
 
 class Block:
-    """The posting lists of a few documents: ascending terms, and each posting's place and impact."""
+    """The posting lists of a few documents: ascending terms, then places and impacts."""
 
     def __init__(self, doc_ids, terms, list_sizes, places, impacts):
         self.doc_ids, self.terms, self.list_sizes = doc_ids, terms, list_sizes
@@ -82,7 +82,8 @@ class Panel:
         lists = np.repeat(lists[~is_shared], self._askers[found])
         bounds = weights * block.maxima[lists]
 
-        shared_maxima = np.bincount(columns, block.maxima[shared_lists], len(self._shared_weights.T))
+        shared_maxima = np.zeros(self._shared_weights.shape[1])
+        shared_maxima[columns] = block.maxima[shared_lists]
         ceilings = self._shared_weights @ shared_maxima
         ceilings += np.bincount(queries, bounds, len(ceilings))
         thresholds = np.maximum(self.scores[:, -1], np.finfo(float).tiny)

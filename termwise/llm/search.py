@@ -8,7 +8,7 @@ of the shards' best k are exact.
 import string
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,18 +18,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termwise.llm.arrays import owners, ranges, run_offsets
-from termwise.llm.batches import Batches, doc_id, map_batches, slices, text
+from termwise.llm.arrays import offsets_of, owners, run_offsets
+from termwise.llm.batches import SMALL_BATCHES, Batches, Columns, doc_id, map_batches, slices, text
 from termwise.llm.block_max import Block, Panel, on_grid
 from termwise.llm.words import Words, hash_strings
 from termwise.operators.joins import lookup
-from termwise.workspace import materialize
+from termwise.workspace import changed_settings, materialize
 
 BLOCK_DOCS = 128
 ROUND_TERMS = 2_000_000
 
 _SEPARATORS = bytes(b for b in range(128) if chr(b) not in string.ascii_lowercase + string.digits)
-_SORTED_BYTES = 12 << 20
+_SORTED_POSTINGS = 4_000_000
 _PANEL_QUERIES = 512
 _BLOCK = (
     "doc_ids array<long>, lengths array<int>, terms array<long>, list_sizes array<short>, "
@@ -63,11 +63,12 @@ def search(
     scoring: Bm25 = Bm25(),
     round_terms: int = ROUND_TERMS,
 ) -> DataFrame:
-    """The best ``k`` documents for each query (query_id, text): its ``rank``, ``doc_id``, ``score``.
+    """The best ``k`` documents for each query (query_id, text), with ``rank`` and ``score``.
 
     A term weighs ln(1 + (N - df + 0.5) / (df + 0.5)) for each time that the query has it. Ties go
     to the smaller id. A document must share a term to be found, so a null or empty query, or an
-    empty index, gives no rows. Queries with the same id count as one, those without id as none.
+    empty index, gives no rows. Of queries with the same id the greatest text counts, and
+    one without id is ignored.
 
     Queries are broadcast in rounds of about ``round_terms`` terms, and each round reads the index
     once. Shards are few and long, because a threshold prunes more the longer it has risen.
@@ -79,29 +80,41 @@ def search(
     n_terms, n_queries = weights.agg(F.count("*"), F.approx_count_distinct("query_id")).first()
     n_rounds = 1 + (n_terms + k * n_queries) // round_terms
     shards = index.coalesce(2 * context.defaultParallelism)
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
 
     def run_round(number: int) -> DataFrame:
         table = weights.filter(F.pmod(F.xxhash64("query_id"), F.lit(n_rounds)) == number).toArrow()
-        asked = context.broadcast([column.to_numpy() for column in table.columns])
+        asked = context.broadcast(_as_panels(table))
         scan = partial(_search_shard, asked, k, scoring, mean_length or 1.0)
         hits = map_batches(shards, scan, "query_id long, doc_id long, score double")
-        ranked = hits.select("query_id", F.row_number().over(best_first).alias("rank"), "doc_id", "score")
+        ranked = hits.select("query_id", rank.alias("rank"), "doc_id", "score")
         found = materialize(ranked.filter(F.col("rank") <= k))
         asked.destroy()
         return found
 
-    return reduce(DataFrame.union, map(run_round, range(n_rounds)))
+    with changed_settings(index.sparkSession, SMALL_BATCHES):
+        return reduce(DataFrame.union, map(run_round, range(n_rounds)))
 
 
 def _term_weights(index: DataFrame, queries: DataFrame, n_docs: int) -> DataFrame:
     def count_terms(batches: Batches):
         for batch in slices(batches):
-            vocabulary, row, term, frequency = _term_counts(batch["text"])
-            yield {"query_id": batch["query_id"].take(row), "term": vocabulary[term], "n": frequency}
+            bags = _bags(batch["text"])
+            row = owners(offsets_of([len(bag.terms) for bag in bags]))
+            yield {
+                "query_id": batch["query_id"].take(row),
+                "leading": np.array([bag.leading for bag in bags]).astype(np.int32)[row],
+                "term": np.concatenate([bag.terms for bag in bags]),
+                "n": np.concatenate([bag.frequencies for bag in bags]),
+            }
 
-    asked = queries.select(F.col("query_id").cast("long"), text()).dropna(subset="query_id")
-    terms = map_batches(asked, count_terms, "query_id long, term long, n long")
+    asked = (
+        queries.select(F.col("query_id").cast("long"), text())
+        .dropna(subset="query_id")
+        .groupBy("query_id")
+        .agg(F.max("text").alias("text"))
+    )
+    terms = map_batches(asked, count_terms, "query_id long, leading int, term long, n long")
     frequencies = (
         index.select(F.inline(F.arrays_zip("terms", "list_sizes")))
         .groupBy(F.col("terms").alias("term"))
@@ -109,48 +122,69 @@ def _term_weights(index: DataFrame, queries: DataFrame, n_docs: int) -> DataFram
     )
     rarity = F.log1p((n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5))
     return lookup(terms, frequencies, ["term"], "inner").select(
-        "query_id", "term", (F.col("n") * rarity).alias("weight")
+        "query_id", "leading", "term", (F.col("n") * rarity).alias("weight")
     )
 
 
-def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Ascending term hashes, and by text the triples (text, place of the term, frequency)."""
+class _Bag(NamedTuple):
+    """A text's distinct terms, ascending, and their frequencies.
+
+    The ``leading`` term is frequent both here and in other texts, so it tends to tell the language.
+    """
+
+    leading: int
+    length: int
+    terms: np.ndarray
+    frequencies: np.ndarray
+
+
+def _bags(texts: pa.Array) -> list[_Bag]:
     words = Words(pc.utf8_lower(texts), _SEPARATORS)
     distinct, codes = words.encode()
     vocabulary, place = np.unique(hash_strings(distinct).view(np.int64), return_inverse=True)
     pairs = np.sort(owners(words.offsets) << 32 | place[codes])
-    offsets = run_offsets(pairs)
-    pairs = pairs[offsets[:-1]]
-    return vocabulary, pairs >> 32, pairs & 0xFFFFFFFF, np.diff(offsets)
-
-
-def _blocks(batches: Batches):
-    for batch in slices(batches, size=_SORTED_BYTES):
-        vocabulary, row, term, frequency = _term_counts(batch["text"])
-        offsets = np.searchsorted(row, np.arange(len(batch) + 1))
-        n_terms = np.diff(offsets)
-        lengths = np.bincount(row, frequency, len(batch)).astype(np.int32)
-
-        # Neighbours with the same leading term and a like length make for low block maxima.
-        leading = np.zeros(len(batch), np.int64)
-        prominence = np.minimum(frequency * np.bincount(term)[term], 2**31 - 1)
-        np.maximum.at(leading, row, prominence << 32 | term)
-        ordered = np.lexsort((-lengths, leading & 0xFFFFFFFF))
-
-        for rows in np.split(ordered, range(BLOCK_DOCS, len(ordered), BLOCK_DOCS)):
-            postings = ranges(offsets[rows], n_terms[rows])
-            places = np.repeat(np.arange(len(rows), dtype=np.uint8), n_terms[rows])
-            by_term = np.argsort(term[postings] << 8 | places)
-            postings = postings[by_term]
-            lists = run_offsets(term[postings])
-            yield {
-                "doc_ids": [batch["doc_id"].to_numpy()[rows]],
-                "lengths": [lengths[rows]],
-                "terms": [vocabulary[term[postings[lists[:-1]]]]],
-                "list_sizes": [np.diff(lists).astype(np.int16)],
-                "places": [places[by_term].tobytes()],
-                "frequencies": [frequency[postings].astype("<u4").tobytes()],
-            }
+    runs = run_offsets(pairs)
+    row, place = pairs[runs[:-1]] >> 32, pairs[runs[:-1]] & 0xFFFFFFFF
+    terms, frequencies = vocabulary[place], np.diff(runs).astype("<u4")
+    prominence = frequencies * np.bincount(place)[place]
+
+    def bag(length: int, start: int, end: int) -> _Bag:
+        leading = terms[start + prominence[start:end].argmax()] if length else 0
+        return _Bag(int(leading), length, terms[start:end], frequencies[start:end])
+
+    offsets = np.searchsorted(row, np.arange(len(texts) + 1)).tolist()
+    return list(map(bag, words.counts.tolist(), offsets, offsets[1:]))
+
+
+def _blocks(batches: Batches) -> Iterator[Columns]:
+    waiting, n_postings = [], 0
+    for batch in slices(batches):
+        bags = _bags(batch["text"])
+        waiting += zip(batch["doc_id"].to_pylist(), bags)
+        n_postings += sum(len(bag.terms) for bag in bags)
+        if n_postings >= _SORTED_POSTINGS:
+            yield from _invert(waiting)
+            waiting, n_postings = [], 0
+    yield from _invert(waiting)
+
+
+def _invert(documents: list[tuple[int, _Bag]]) -> Iterator[Columns]:
+    # Neighbours with the same leading term and a like length make for low block maxima.
+    ordered = sorted(documents, key=lambda document: (document[1].leading, -document[1].length))
+    for block in batched(ordered, BLOCK_DOCS):
+        doc_ids, bags = zip(*block)
+        terms = np.concatenate([bag.terms for bag in bags])
+        places = np.repeat(np.arange(len(bags), dtype=np.uint8), [len(bag.terms) for bag in bags])
+        order = np.argsort(terms)
+        lists = run_offsets(terms[order])
+        yield {
+            "doc_ids": [doc_ids],
+            "lengths": [[bag.length for bag in bags]],
+            "terms": [terms[order[lists[:-1]]]],
+            "list_sizes": [np.diff(lists).astype(np.int16)],
+            "places": [places[order].tobytes()],
+            "frequencies": [np.concatenate([bag.frequencies for bag in bags])[order].tobytes()],
+        }
 
 
 def read_blocks(batches: Batches, scoring: Bm25, mean_length: float) -> Iterator[Block]:
@@ -165,16 +199,16 @@ def read_blocks(batches: Batches, scoring: Bm25, mean_length: float) -> Iterator
             yield Block(doc_ids, terms, list_sizes.astype(np.int64), places, impacts)
 
 
-def make_panels(query_ids: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> list[Panel]:
-    """Divide (query, term, weight) triples into panels whose working arrays stay small."""
-    order = np.argsort(query_ids)
-    cuts = [*run_offsets(query_ids[order])[:-1:_PANEL_QUERIES], len(order)]
-    parts = (order[start:end] for start, end in pairwise(cuts))
-    return [Panel(query_ids[part], terms[part], on_grid(weights[part]), k) for part in parts]
+def _as_panels(table: pa.Table) -> list[tuple[np.ndarray, ...]]:
+    """Divide weighted terms into panels of like queries, few enough for small working arrays."""
+    table = table.sort_by([("leading", "ascending"), ("query_id", "ascending")])
+    columns = [table[name].to_numpy() for name in ("query_id", "term", "weight")]
+    cuts = [*run_offsets(columns[0])[:-1:_PANEL_QUERIES], len(table)]
+    return [tuple(column[start:end] for column in columns) for start, end in pairwise(cuts)]
 
 
 def _search_shard(asked: Broadcast, k: int, scoring: Bm25, mean_length: float, batches: Batches):
-    panels = make_panels(*asked.value, k)
+    panels = [Panel(ids, terms, on_grid(weights), k) for ids, terms, weights in asked.value]
     for block in read_blocks(batches, scoring, mean_length):
         for panel in panels:
             panel.visit(block)

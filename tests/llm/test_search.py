@@ -5,13 +5,15 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from termwise.llm import jobs
-from termwise.llm.search import Bm25, build_index, make_panels, read_blocks, search
+from termwise.llm.block_max import Panel
+from termwise.llm.search import Bm25, build_index, read_blocks, search
 from termwise.llm.words import hash_strings
 from termwise.workspace import materialize
 from tests.llm.corpora import documents, odd_rows
@@ -70,8 +72,7 @@ def test_keyword_and_whole_text_queries_in_several_rounds(spark, zipf_rows, zipf
 def test_a_selective_query_skips_blocks_and_scores_few_documents(zipf_index):
     blocks = list(read_blocks(zipf_index.toArrow().to_batches(), Bm25(), 40.0))
     terms = hash_strings(pa.array([b"w0", b"w400"])).view("int64")
-    asked = pa.table({"query": [1, 1], "term": terms, "weight": [0.1, 5.0]})
-    [panel] = make_panels(*(column.to_numpy() for column in asked.columns), k=1)
+    panel = Panel(np.array([1, 1]), terms, np.array([0.125, 5.0]), k=1)
     for block in blocks:
         panel.visit(block)
     assert panel.blocks_skipped >= len(blocks) / 2
@@ -82,11 +83,13 @@ def test_odd_rows(spark):
     rows = odd_rows()
     queries = [*list(enumerate(text for _, text in rows)), (None, "one")]
     index = build_index(documents(spark, rows).withColumns({"score": F.lit(1), "terms": F.lit("")}))
-    found = search(materialize(index), ask(spark, queries).withColumn("doc_id", F.lit(0)), k=3)
+    found = search(materialize(index), ask(spark, queries * 2).withColumn("doc_id", F.lit(0)), k=3)
     assert sorted(map(tuple, found.collect())) == list(score_all(rows, queries[:-1], 3))
 
 
-@pytest.mark.parametrize(("rows", "queries"), [([], [(1, "a")]), ([(1, None)], [(1, "a")]), ([(1, "a")], [])])
+@pytest.mark.parametrize(
+    ("rows", "queries"), [([], [(1, "a")]), ([(1, None)], [(1, "a")]), ([(1, "a")], [])]
+)
 def test_nothing_to_find(spark, rows, queries):
     assert search(build_index(documents(spark, rows)), ask(spark, queries)).collect() == []
 
