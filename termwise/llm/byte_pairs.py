@@ -109,7 +109,8 @@ def _merge_ranks(settings: dict) -> dict[bytes, int] | None:
 
     # A vocabulary shows a visible Latin-1 byte as itself, and the others from U+0100 on.
     hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-    byte_of = {chr(256 + hidden.index(byte) if byte in hidden else byte): byte for byte in range(256)}
+    byte_of = {chr(byte): byte for byte in range(256) if byte not in hidden}
+    byte_of |= {chr(code): byte for code, byte in enumerate(hidden, start=256)}
     merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
     ids = [model["vocab"][token] for token in merged]
     if ids != sorted(set(ids)) or not byte_of.keys() <= model["vocab"].keys():

@@ -55,7 +55,7 @@ def extract_main_text(pages: DataFrame, part_bytes: int = PART_BYTES) -> DataFra
 
 
 def describe_wrappers(pages: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
-    """The ``wrapper`` of each ``host`` and ``part`` as a readable expression, with its ``n_pages``."""
+    """The readable ``wrapper`` of each ``host`` and ``part``, with its ``n_pages``."""
 
     def describe(batches: Batches):
         for part in _parts(batches, part_bytes):
@@ -140,7 +140,8 @@ def _slots(terms: list[Term], holder: str, inner_areas: bool) -> Iterator[tuple[
         if term.tag is SLOT:
             yield term, holder
         elif not _is_furniture(term) and (inner_areas or not _is_area(term)):
-            yield from _slots(term.body, holder if term.tag is GROUP else term.tag.name, inner_areas)
+            element = holder if term.tag is GROUP else term.tag.name
+            yield from _slots(term.body, element, inner_areas)
 
 
 def _prose_score(path: list[Term]) -> float:
@@ -163,7 +164,7 @@ def _region(path: list[Term]) -> list[Term]:
         if term.tag.name == "article":
             return [term]
     beside = path[-2].body if len(path) > 2 else [area]
-    region = [term for term in beside if term.key == area.key or not any(map(_is_area, term.walk()))]
+    region = [one for one in beside if one.key == area.key or not any(map(_is_area, one.walk()))]
     for ancestor in reversed(path[-3:]):
         titles = (slot for slot, holder in _slots([ancestor], "", True) if holder == "h1")
         # A site's name is the same on all its pages, a headline is not.
@@ -176,7 +177,7 @@ def _content_slots(path: list[Term]) -> Iterator[Term]:
     """The slots of an area's region, without link lists, record lists and stock wording."""
     region = _region(path)
     holders = dict(_slots(region, "", True))
-    records = {inner for term in region for record in _records(term, path) for inner in record.walk()}
+    records = {inner for term in region for box in _records(term, path) for inner in box.walk()}
     articles = _texts_by_page(slot for slot, _ in _slots(path[-1].body, "", False))
     for slot, holder in holders.items():
         by_page = _texts_by_page([slot])

@@ -71,7 +71,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document repeats from earlier ones, with a digest of the words that it keeps."""
     cut = remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
-    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    kept = F.coalesce("text", F.lit(""))
+    spaced = F.regexp_replace(kept, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
     digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest, "repeats")
 
@@ -115,7 +116,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How many SentencePiece tokens each document has."""
     model = PieceModel(tokenizer_path(PIECE_MODEL_FILE, tokenizer_dir))
-    return count_tokens(read_documents(spark, data_dir).select("doc_id", "text"), model).drop("text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return count_tokens(docs, model).drop("text")
 
 
 def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -179,7 +179,7 @@ def _tally(batches: Batches):
             slots = counts[language.as_py()]
             for buckets in spellings.buckets():
                 slots[:_BUCKETS] += np.bincount(buckets, weights, _BUCKETS + 1)[:_BUCKETS]
-            slots[_BUCKETS:] += np.bincount(spellings.script, uses * spellings.letters, len(SCRIPTS))
+            np.add.at(slots, _BUCKETS + spellings.script, uses * spellings.letters)
     for language, slots in counts.items():
         used = np.flatnonzero(slots)
         yield {"lang": [language] * len(used), "slot": used, "n": slots[used].astype(np.int64)}

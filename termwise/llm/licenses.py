@@ -149,7 +149,7 @@ def _scan(docs: DataFrame, vocabulary: list[str], least_overlap: int) -> DataFra
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             F.size("words").cast("long").alias("n_words"),
-            F.concat(*[_places(phrase, label) for phrase, label in PHRASES.items()]).alias("places"),
+            F.concat(*map(_places, PHRASES, PHRASES.values())).alias("places"),
             F.filter(
                 F.transform("blocks", known_words),
                 lambda block: F.size(block["words"]) >= least_overlap,
@@ -204,7 +204,9 @@ def _containment_join(
     long_enough = F.size("tokens") >= F.col("overlap")
     early_enough = F.size("tokens") - F.col("place") >= F.col("overlap")
     # A pair is verified only at its first common word, which saves a shuffle to make it distinct.
-    met_before = F.arrays_overlap(F.slice("tokens", 1, "place"), F.slice("wanted", 1, "wanted_place"))
+    met_before = F.arrays_overlap(
+        F.slice("tokens", 1, "place"), F.slice("wanted", 1, "wanted_place")
+    )
     common = F.size(F.array_intersect("tokens", "wanted"))
     return (
         probes.join(F.broadcast(prefixes), "token")

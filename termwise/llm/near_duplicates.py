@@ -87,7 +87,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     verdicts = find_near_duplicates(docs, similarity).filter("kept")
     keyed = docs.select(F.struct("*").alias("row"), doc_id(), _row_key())
     same = [keyed["row_key"] == verdicts["row_key"], keyed["doc_id"].eqNullSafe(verdicts["doc_id"])]
-    return keyed.join(verdicts, same, "left_semi").dropDuplicates(["row_key", "doc_id"]).select("row.*")
+    kept = keyed.join(verdicts, same, "left_semi")
+    return kept.dropDuplicates(["row_key", "doc_id"]).select("row.*")
 
 
 def _row_key() -> Column:

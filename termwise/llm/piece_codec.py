@@ -102,7 +102,8 @@ class _Decoder:
 def _encode(model: PieceModel, decoder: _Decoder | None, texts: pa.Array) -> Columns:
     distinct, codes, offsets = model.marked_words(texts)
     by_word = segment_sorted(model, distinct).take(codes)
-    ids = pa.ListArray.from_arrays(by_word.offsets.take(offsets), by_word.values, mask=texts.is_null())
+    by_text = by_word.offsets.take(offsets)
+    ids = pa.ListArray.from_arrays(by_text, by_word.values, mask=texts.is_null())
     if decoder is None:
         return {"ids": ids}
     return {"ids": ids, "round_trip": pc.equal(decoder(ids), texts).fill_null(True)}

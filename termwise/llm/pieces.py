@@ -34,7 +34,7 @@ class PieceModel:
 
     def __init__(self, path: str):
         self.processor = processor = SentencePieceProcessor(model_proto=Path(path).read_bytes())
-        special = (processor.is_control, processor.is_unknown, processor.is_byte, processor.is_unused)
+        special = processor.is_control, processor.is_unknown, processor.is_byte, processor.is_unused
         self.ids = {
             processor.id_to_piece(number): number
             for number in range(len(processor))
@@ -81,7 +81,7 @@ class PieceModel:
         return cut_at(data, bounds, np.append(first_marks, gaps + 1))
 
     def extend(self, path: list[tuple], character: str) -> tuple:
-        """The best segmentation of a prefix one character longer, given those of all its prefixes."""
+        """The best segmentation of a prefix one character longer, given those of the shorter."""
         ending = path[-1][TAIL] + character
         tail, edges = self._moves.get(ending) or self._move(ending)
         best = None
@@ -106,8 +106,9 @@ class PieceModel:
         edges = [self._edge(suffix) for suffix in suffixes if suffix in self.ids]
         if ending[-1] not in self.ids:
             # An unknown character is spelled in bytes if possible; else a run of them is one id.
-            spelled = [self.processor.piece_to_id(f"<0x{byte:02X}>") for byte in ending[-1].encode()]
-            edges.append((1, "", spelled if self._has_bytes else spelled[:1], self._unknown_score, None))
+            ids = [self.processor.piece_to_id(f"<0x{byte:02X}>") for byte in ending[-1].encode()]
+            ids = ids if self._has_bytes else [self.processor.unk_id()]
+            edges.append((1, "", ids, self._unknown_score, None))
         tail = next(suffix for suffix in suffixes if suffix in self._beginnings)
         return self._moves.setdefault(ending, (tail, edges))
 

@@ -69,7 +69,7 @@ def assess_quality(
     - ``n_dup_lines``: the lines with a word that equal an earlier line.
     - ``n_repeat_words``: the words in five-word windows that the text holds more than once.
     - ``base_failed``: under ten words, or over a fifth of them in such windows.
-    - ``boilerplate_lines``: the numbers, from 0, of the lines so labelled. Blank lines get no label.
+    - ``boilerplate_lines``: the numbers, from 0, of the lines so labelled; never a blank one.
     - ``content_share``: the share of ``word_chars`` in the other lines.
     - ``kept``: not ``base_failed``, and at least ``min_content_share`` of content.
 

@@ -67,11 +67,13 @@ spans AS (
 ),
 totals AS (
     SELECT doc_id, count(k) AS n_words, count(*) FILTER (removed) AS n_removed,
-           sha256(coalesce(string_agg(word, ' ' ORDER BY k) FILTER (NOT removed), '')) AS kept_sha256
+           sha256(coalesce(string_agg(word, ' ' ORDER BY k) FILTER (NOT removed), ''))
+               AS kept_sha256
     FROM documents LEFT JOIN marked USING (doc_id)
     GROUP BY doc_id
 )
 SELECT totals.*, coalesce(repeats, []) AS repeats
 FROM totals
-LEFT JOIN (SELECT doc_id, list(span ORDER BY span) AS repeats FROM spans GROUP BY doc_id) USING (doc_id)
+LEFT JOIN (SELECT doc_id, list(span ORDER BY span) AS repeats FROM spans GROUP BY doc_id)
+    USING (doc_id)
 """

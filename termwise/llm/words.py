@@ -33,7 +33,7 @@ def concatenated(parts: pa.Array, offsets: np.ndarray) -> pa.Array:
 def cut_at(
     data: np.ndarray, bounds: np.ndarray, places: np.ndarray
 ) -> tuple[pa.Array, np.ndarray]:
-    """The parts that cutting texts before these bytes leaves, and each text's offsets among them."""
+    """Cut texts before these bytes. Gives the parts, and each text's offsets among them."""
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[places] = is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)

@@ -39,10 +39,11 @@ LAYOUTS = {
 def page_in(layout, draws):
     title, *paragraphs = prose(draws, draws.randint(4, 8)).split("\n")
     comments = (f'<div class="c"><b>reader</b><p>{prose(draws, 1)}</p></div>' for _ in range(9))
+    links = "".join(f"<li><a href='/'>{prose(draws, 1)}</a>" for _ in range(9))
     filled = layout.format(
         title=title,
         body="".join(f"<p>{paragraph}" + draws.choice(["</p>", ""]) for paragraph in paragraphs),
-        links="<ul>" + "".join(f"<li><a href='/'>{prose(draws, 1)}</a>" for _ in range(9)) + "</ul>",
+        links=f"<ul>{links}</ul>",
         noise=prose(draws, 2),
         comments="".join(list(comments)[: draws.randint(0, 9)]),
     )
@@ -112,7 +113,7 @@ def test_a_hot_host_is_split_and_odd_rows_get_their_text(spark):
     made = [page_in(LAYOUTS["semantic"], draws) for _ in range(40)]
     rows = [(n, f"https://Hot.example/{n}", *page) for n, page in enumerate(made)]
     rows += [rows[0], (None, None, "<p>\U0001f393", "\U0001f393"), (41, "::", None, "")]
-    rows += [(42, "", "", ""), (43, "//long.example", "<p>word" * 20_000, " ".join(["word"] * 20_000))]
+    rows += [(42, "", "", ""), (43, "//long.example", "<p>w" * 20_000, " ".join("w" * 20_000))]
     pages = pages_table(spark, [row[:3] for row in rows])
     pages = pages.withColumns({"text": F.lit(1), "host": F.lit(2), "part": F.lit(3)})
     expected = [(number, url, text, len(text)) for number, url, _, text in rows]
@@ -131,4 +132,4 @@ def test_the_job_finds_every_article(spark, small_dir):
     for page in spark.read.parquet(jobs.table_path(small_dir, "pages")).collect():
         article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
         expected[page.page_id] = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-    assert {row.page_id: row.text for row in jobs.page_texts(spark, small_dir).collect()} == expected
+    assert dict(jobs.page_texts(spark, small_dir).select("page_id", "text").collect()) == expected

@@ -27,7 +27,8 @@ def test_words_equal_the_regular_expression(texts):
     words = Words(pa.array(["skipped", *texts], pa.string())[1:])
     distinct, codes = words.encode()
     found = [word.decode() for word in distinct.take(codes).to_pylist()]
-    assert [found[start:end] for start, end in pairwise(words.offsets)] == list(map(words_of, texts))
+    by_text = [found[start:end] for start, end in pairwise(words.offsets)]
+    assert by_text == list(map(words_of, texts))
 
 
 def total(scores, labels, penalty):

@@ -28,10 +28,12 @@ def model(spark):
 
 def test_the_spans_of_a_mixed_text(spark, model):
     draws = random.Random(20)
-    parts = [(lang, prose(draws, n, ALPHABETS[lang])) for lang, n in [("aa", 1), ("cyr", 1), ("bb", 6)]]
+    lines = {"aa": 1, "cyr": 1, "bb": 6}
+    parts = [(lang, prose(draws, n, ALPHABETS[lang])) for lang, n in lines.items()]
     text = " \U0001f393 ".join(part for _, part in parts)
     stray = f"{prose(draws, 1, ALPHABETS['bb'])} ea {prose(draws, 1, ALPHABETS['bb'])}"
-    mixed, plain = sorted(identify_languages(documents(spark, [(1, text), (2, stray)]), model).collect())
+    docs = documents(spark, [(1, text), (2, stray)])
+    mixed, plain = sorted(identify_languages(docs, model).collect())
     spans = [(span.lang, text[span.start : span.end]) for span in mixed.spans]
     assert spans == [(lang, part.rstrip(".")) for lang, part in parts]
     share = sum(map(str.isalpha, parts[2][1])) / sum(map(str.isalpha, text))

@@ -31,7 +31,7 @@ def test_phrases_in_odd_rows(spark):
     words = ["GNU general", "public", "License", "cc", "BY", "mit", "Apache", "mİt", "ccé"]
     texts = [draws.choice([" ", ".\n", "-"]).join(draws.choices(words, k=30)) for _ in range(60)]
     rows = odd_rows() + list(enumerate(texts))
-    docs = documents(spark, rows).withColumns({"row": F.lit(1), "words": F.lit(2), "score": F.lit(3)})
+    docs = documents(spark, rows).withColumns(dict.fromkeys(("row", "words", "score"), F.lit(1)))
     found = [tuple(row)[:6] for row in scan_licenses(docs).collect()]
     assert sorted(found, key=repr) == sorted(((n, *base_of(text)) for n, text in rows), key=repr)
 
@@ -66,8 +66,13 @@ def test_notices_add_labels_without_any_python(spark):
     )
     texts = [wrapped, "Licensed under CC BY-NC 4.0.", "All rights.\nSeats are reserved.", "cc by"]
     scanned = scan_licenses(documents(spark, list(enumerate(texts))))
-    found = [(row.base_labels, row.labels, round(row.score, 2)) for row in sorted(scanned.collect())]
-    assert found == [("", "mit", 0.96), ("cc-by", "cc-by,cc-by-nc", 1), ("", "", 0), ("cc-by", "cc-by", 0)]
+    found = sorted(scanned.collect())
+    assert [(row.base_labels, row.labels, round(row.score, 2)) for row in found] == [
+        ("", "mit", 0.96),
+        ("cc-by", "cc-by,cc-by-nc", 1),
+        ("", "", 0),
+        ("cc-by", "cc-by", 0),
+    ]
     assert not re.search("Python|Arrow|Pandas|ExistingRDD", final_plan(scanned))
 
 

@@ -66,7 +66,7 @@ def test_log_probabilities_give_the_librarys_ids(unigram):
 @pytest.mark.parametrize("solve", [segment_sorted, terminal_counts])
 def test_a_shared_prefix_is_solved_once(ranked, monkeypatch, solve):
     steps, extend = [], ranked.extend
-    monkeypatch.setattr(ranked, "extend", lambda path, last: steps.append(last) or extend(path, last))
+    monkeypatch.setattr(ranked, "extend", lambda path, new: steps.append(new) or extend(path, new))
     solve(ranked, ["tea", "team", "teams", "ten"])
     assert "".join(steps) == "teamsn"
 
@@ -87,7 +87,8 @@ def test_odd_rows_are_counted_encoded_and_decoded(spark, ranked):
 def test_decoding_ids_that_no_text_gives(spark, ranked):
     word, unknown = ranked.processor.encode("word"), ranked.processor.decode([0])
     lone_byte = ranked.processor.piece_to_id("<0xC3>")
-    rows = small_table(spark, [([1, *word, 2],), ([*word, None, -1, 10**9, lone_byte],)], "ids array<int>")
+    lists = [([1, *word, 2],), ([*word, None, -1, 10**9, lone_byte],)]
+    rows = small_table(spark, lists, "ids array<int>")
     texts = [row.text for row in decode(rows, ranked).collect()]
     assert texts == ["word", f"word{unknown * 3}�"]
 

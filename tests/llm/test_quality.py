@@ -21,7 +21,7 @@ def counts_of(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = {k + step for k, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeated = {k + step for k, one in enumerate(windows) if seen[one] > 1 for step in range(5)}
     return (
         len(words),
         sum(map(len, words)),
@@ -92,4 +92,5 @@ def test_without_both_labels_the_prior_stands(spark, labels):
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_judge(spark, rows):
-    assert [row.kept for row in assess_quality(documents(spark, rows)).collect()] == [False] * len(rows)
+    assessed = assess_quality(documents(spark, rows)).collect()
+    assert [row.kept for row in assessed] == [False] * len(rows)

@@ -67,8 +67,7 @@ def test_deep_nodes_gather_exactly_the_equal_paths():
 
 
 def test_only_frequent_prefixes_are_lengthened(spark):
-    draws = random.Random(8)
-    text = " ".join(f"of the {word}{number}" for number, word in enumerate(random_words(draws, 2_000)))
+    text = " ".join(f"of the word{number}" for number in range(2_000))
     passages = documents(spark, [(1, text)]).withColumn("text_key", F.lit(0))
     # The crowded ones are 'of', 'the' and 'of the'.
     assert np.unpackbits(crowded_prefixes(passages, 13, 20_000)).sum() == 3
