@@ -8,6 +8,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from termwise.columns import TEST, VALID
 from termwise.models.settings import ENSEMBLE, FULL, QUICK, WEIGHTED, Budget, Member
 from termwise.models.training import RunOptions
 from termwise.operators.splits import Calendar
@@ -79,12 +80,16 @@ def _add_places(command: argparse.ArgumentParser, parameters: Parameters) -> Non
     if "paths" in parameters:
         add("--path", nargs=2, action="append", metavar=("TABLE", "CSV"), help="a table's export")
         add("--single-line", dest="multi_line", action="store_false", help="no cell spans lines")
+        add("--delivery", type=int, help="a rising number that orders deliveries without line ids")
+    if "forecast_file" in parameters:
+        add("--forecast-file", required=True, help="a CSV file of forecast credits, or a folder")
+        add("--term", type=int, required=True, help="the term that it forecasts, such as 20231")
     if "inbox" in parameters:
         add("--inbox", required=True, help="the folder in which files arrive")
         add("--files-per-batch", type=int, help="the most files that one batch takes")
         add("--every", help="keep running and look for files this often, such as '5 minutes'")
     if "model_dir" in parameters:
-        add("--model-dir", required=True, help="the folder of a saved model")
+        add("--model-dir", help="the folder of a saved model; default: the newest in the tables")
     if "output_dir" in parameters:
         required = parameters["output_dir"].default is not None
         add("--output-dir", required=required, help="the folder for reports, tables and models")
@@ -101,6 +106,13 @@ def _add_choices(command: argparse.ArgumentParser, parameters: Parameters) -> No
         add("--include-zero", action="store_true", help="count 0 into the lowest band")
     if "explain" in parameters:
         add("--explain", action="store_true", help="add Shapley values and local surrogates")
+    if "chosen" in parameters:
+        add("--where", dest="chosen", help="which rows to explain, as an SQL condition")
+        add("--set", dest="set_type", choices=(TEST, VALID), help="the rows to choose from")
+        add("--n-samples", type=int, help="the perturbed copies of each row")
+        add("--n-features", type=int, help="the inputs to list for each row")
+    if "n_terms" in parameters:
+        add("--n-terms", type=int, help="how many of the latest terms to validate on")
     if "model" in parameters:
         add("--model", help="whose past forecasts to evaluate: a, b or c")
     if "calendar" in parameters:
@@ -120,7 +132,7 @@ def _add_training(command: argparse.ArgumentParser, parameters: Parameters) -> N
         add("--tune", action="store_true", help="search the tree settings first")
         add("--no-save", dest="save_model", action="store_false", help="do not save the model")
     if parameters.keys() & {"budget", "options"}:
-        add("--budget", choices=BUDGETS, default="quick", help="10 trees, or the full 2,000")
+        add("--budget", choices=BUDGETS, default="full", help="2,000 trees, or a quick 10")
         add("--n-trees", type=int, help="another number of trees")
         add("--learning-rate", type=float, help="another learning rate")
         add("--n-trials", type=int, help="the most trials of a search")

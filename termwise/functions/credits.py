@@ -22,9 +22,17 @@ def completion_rate(completed: Column, registered: Column) -> Column:
     return clamp_rate(credit_ratio(completed, registered))
 
 
-def completion_pct() -> Column:
-    """A row's ``completed`` credits as a percentage of its ``registered`` ones, not clamped."""
-    return percent(F.col("completed"), F.col("registered"))
+def completion_pct(clamped: bool = False, min_registered: int | None = None) -> Column:
+    """A row's ``completed`` credits as a percentage of its ``registered`` ones.
+
+    ``clamped`` limits it to [0, 100]. With ``min_registered``, fewer credits count as that many,
+    so that an empty term has a percentage too.
+    """
+    registered = F.col("registered")
+    if min_registered is not None:
+        registered = F.when(registered < min_registered, min_registered).otherwise(registered)
+    pct = percent(F.col("completed"), registered)
+    return clamp(pct, 0.0, 100.0) if clamped else pct
 
 
 def pooled_completion_pct() -> Column:

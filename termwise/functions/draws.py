@@ -5,7 +5,9 @@ retried task draws the same numbers.
 """
 
 import math
+from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,3 +24,24 @@ def normal(seed: int, *key: Column | str) -> Column:
     """A standard normal number, by the Box-Muller transform."""
     radius = F.sqrt(-2 * F.log1p(-uniform(seed, F.lit("radius"), *key)))
     return radius * F.cos(2 * math.pi * uniform(seed, F.lit("angle"), *key))
+
+
+def weighted_choice(counts: Mapping[int, int], seed: int, *key: Column | str) -> Column:
+    """One of the values, as often as its count says, by Walker's alias method.
+
+    Each value owns an equal slot, and a rare one hands the rest of its slot to a common one.
+    """
+    values, total = np.array(list(counts), dtype=np.int32), sum(counts.values())
+    kept, aliases = [count * len(counts) for count in counts.values()], values.copy()
+    rare = [slot for slot, share in enumerate(kept) if share < total]
+    common = [slot for slot, share in enumerate(kept) if share >= total]
+    while rare:
+        slot, donor = rare.pop(), common[-1]
+        aliases[slot] = values[donor]
+        kept[donor] -= total - kept[slot]
+        if kept[donor] < total:
+            rare.append(common.pop())
+    draw = uniform(seed, *key) * len(counts)
+    slot = draw.cast("int")
+    is_own = draw - slot < F.get(F.lit(np.array(kept, dtype=float) / total), slot)
+    return F.when(is_own, F.get(F.lit(values), slot)).otherwise(F.get(F.lit(aliases), slot))

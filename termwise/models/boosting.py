@@ -5,6 +5,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +25,10 @@ SMALL_PARTITION_ROWS, MAX_SMALL_PARTITIONS = 20_000, 8
 LARGE_PARTITION_ROWS, MAX_LARGE_PARTITIONS = 500_000, 32_000
 
 _WEIGHT = "_weight"
-# Early stopping first tries this many times its patience in rounds.
-_FIRST_ATTEMPT_PATIENCES = 4
+# Like MLlib's own bins, the levels of numeric inputs come from a sample of this many rows.
+_LEVEL_SAMPLE_ROWS = 10_000
+# The shares of all rounds that early stopping tries before it fits them all.
+_SHORT_ATTEMPTS = (0.1, 0.4)
 
 
 @dataclass(frozen=True)
@@ -100,10 +104,36 @@ def _fit_all_rounds(data: TrainingData, settings: TreeSettings) -> GBTRegression
     if settings.unordered_categories:
         n_codes = _codes_per_category(data.inputs)
         regressor.setMaxBins(max(HISTOGRAM_BINS, *n_codes))
+        train = _on_few_levels(train, len(data.inputs.numeric))
         train = train.withMetadata(VECTOR, _nominal_metadata(data.inputs, n_codes))
     return regressor.fit(train)
 
 
+def _on_few_levels(train: DataFrame, n_numeric: int) -> DataFrame:
+    """Move each numeric input to the nearest of at most ``HISTOGRAM_BINS`` levels.
+
+    MLlib has one limit on bins, which the largest category raises. This keeps the number of codes
+    from changing how numbers are split. Thresholds fall midway between levels, so they divide the
+    true values in the same way.
+    """
+    values = vector_to_array(F.col(VECTOR))
+    sample = train.select(values.alias("values")).orderBy(F.xxhash64("values"))
+    by_slot = np.stack(sample.limit(_LEVEL_SAMPLE_ROWS).toArrow()["values"].to_numpy(), axis=1)
+
+    def nearest(slot: int) -> Column:
+        levels = np.unique(by_slot[slot])
+        if len(levels) > HISTOGRAM_BINS:
+            shares = np.linspace(0, 1, HISTOGRAM_BINS)
+            levels = np.unique(np.quantile(by_slot[slot], shares, method="inverted_cdf"))
+        midpoints = F.lit((levels[:-1] + levels[1:]) / 2)
+        passed = F.filter(midpoints, lambda midpoint: midpoint < F.col(VECTOR)[slot])
+        return F.get(F.lit(levels), F.size(passed))
+
+    codes = F.slice(VECTOR, n_numeric + 1, len(by_slot))
+    levelled = F.concat(F.array(*map(nearest, range(n_numeric))), codes)
+    return train.withColumn(VECTOR, values).withColumn(VECTOR, array_to_vector(levelled))
+
+
 def _codes_per_category(inputs: ModelInputs) -> list[int]:
     highest = dict(inputs.codes.groupBy("column_name").max("code").collect())
     return [highest[name] + 1 for name in inputs.categories]
@@ -128,19 +158,18 @@ def fit_early_stop(data: TrainingData, settings: TreeSettings) -> EarlyStop:
     """Add trees until the validation error has not fallen for ``settings.patience`` rounds.
 
     MLlib can neither wait out a stall nor continue a model. But a seeded fit repeats its first
-    trees, so the number of rounds is doubled until the stop lies within them.
+    trees, so shorter fits are tried first. All attempts together add half to the longest.
     """
     if not settings.patience or not data.n_valid:
         raise ValueError("Early stopping needs a patience and validation rows")
-    rounds = min(_FIRST_ATTEMPT_PATIENCES * settings.patience, settings.n_trees)
-    while True:
+    shorter = [int(share * settings.n_trees) for share in _SHORT_ATTEMPTS]
+    for rounds in [*(n for n in shorter if n > 2 * settings.patience), settings.n_trees]:
         model = _fit_all_rounds(data, replace(settings, n_trees=rounds))
         curve = [math.sqrt(loss) for loss in model.evaluateEachIteration(data.valid, "squared")]
-        stop = stalled_round(curve, settings.patience)
-        if stop or rounds == settings.n_trees:
-            curve = curve[:stop]
-            return EarlyStop(_first_trees(model, curve.index(min(curve)) + 1), curve)
-        rounds = min(2 * rounds, settings.n_trees)
+        if stop := stalled_round(curve, settings.patience):
+            break
+    curve = curve[:stop]
+    return EarlyStop(_first_trees(model, curve.index(min(curve)) + 1), curve)
 
 
 def stalled_round(curve: Sequence[float], patience: int) -> int | None:

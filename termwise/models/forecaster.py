@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.concurrency import run_together
@@ -19,7 +19,7 @@ from termwise.models.trees import error_shares, read_trees
 from termwise.operators.encoding import CODES_SCHEMA
 from termwise.operators.evaluation import rate_name
 from termwise.operators.shapes import small_table
-from termwise.workspace import is_complete
+from termwise.workspace import exists, is_complete
 
 TOP_INPUTS = 20
 
@@ -91,27 +91,36 @@ class Forecaster:
         return table.select("model", "feature", "importance", pct, "feature_rank")
 
     def save(self, folder: str) -> None:
-        """Write all that scoring needs, replacing a forecaster saved there before."""
+        """Write all that scoring needs, replacing a forecaster saved there before.
+
+        The old manifest is emptied first and the new one written last, so an interrupted save
+        leaves no model rather than a mixture of two.
+        """
         inputs, spark = self.inputs, self.inputs.codes.sparkSession
         lists = (self.models, self.weights, inputs.numeric, inputs.categories)
         manifest = small_table(spark, [[list(items) for items in lists]], _MANIFEST_SCHEMA)
+        manifest_path = posixpath.join(folder, "manifest")
+        if exists(spark, manifest_path):
+            manifest.limit(0).write.json(manifest_path, mode="overwrite")
         writes = [
             partial(model.write().overwrite().save, posixpath.join(folder, "members", name))
             for name, model in self.models.items()
         ]
         codes_path = posixpath.join(folder, "codes")
         run_together(spark, [*writes, partial(inputs.codes.write.parquet, codes_path, "overwrite")])
-        manifest.write.json(posixpath.join(folder, "manifest"), mode="overwrite")
+        manifest.write.json(manifest_path, mode="overwrite")
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
-        """Whether a save to this folder has reached the manifest, which is written last."""
-        return is_complete(spark, posixpath.join(folder, "manifest"))
+        """Whether a save to this folder has run to its end."""
+        return _read_manifest(spark, folder) is not None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Forecaster":
         """Read a saved forecaster from its files alone."""
-        manifest = spark.read.json(posixpath.join(folder, "manifest"), _MANIFEST_SCHEMA).first()
+        manifest = _read_manifest(spark, folder)
+        if manifest is None:
+            raise FileNotFoundError(f"{folder} holds no completely saved model")
         codes = spark.read.schema(CODES_SCHEMA).parquet(posixpath.join(folder, "codes"))
         models = {
             name: GBTRegressionModel.load(posixpath.join(folder, "members", name))
@@ -119,3 +128,8 @@ class Forecaster:
         }
         inputs = ModelInputs(manifest.numeric_inputs, manifest.categories, codes)
         return cls(models, manifest.weights, inputs)
+
+
+def _read_manifest(spark: SparkSession, folder: str) -> Row | None:
+    path = posixpath.join(folder, "manifest")
+    return spark.read.json(path, _MANIFEST_SCHEMA).first() if is_complete(spark, path) else None

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise.columns import CATEGORIES, LABEL, ROW_KEY, SCORES, TEST, TRAIN, present
-from termwise.models.settings import Member
-from termwise.operators.encoding import apply_codes, code_name, learn_codes, learn_pooled_codes
+from termwise.operators.encoding import apply_codes, code_name, learn_codes
 from termwise.operators.features import FEATURES
 from termwise.operators.shapes import small_table
 from termwise.operators.splits import in_set
@@ -22,8 +21,6 @@ FEATURE_PREFIXES = ("prev_", "is_", "gpa_", "credit_", "load_", "total_", "faile
 VECTOR = "_inputs"
 # MLlib takes no nulls. This lies below every score, gap and year, so one split can set it apart.
 MISSING_INPUT = -1e10
-# An unordered category needs a histogram bin per code, so values beyond this many are pooled.
-MAX_UNORDERED_CODES = 1_024
 
 
 @dataclass(frozen=True)
@@ -99,16 +96,13 @@ def choose_inputs(featured: DataFrame) -> tuple[list[str], list[str]]:
     return numeric, categories
 
 
-def build_matrix(featured: DataFrame, members: Sequence[Member] = ()) -> ModelMatrix:
+def build_matrix(featured: DataFrame, codes: DataFrame | None = None) -> ModelMatrix:
     """Choose the inputs of a feature table, and learn category codes from its TRAIN rows.
 
-    Optional categories that the table lacks are left out. If one of the ``members`` to be fitted
-    splits categories as sets, the codes go by frequency.
+    Optional categories that the table lacks are left out. Pass ``codes`` if there is a cheaper
+    way to them than computing the table.
     """
     numeric, categories = choose_inputs(featured)
-    training = featured.where(in_set(TRAIN))
-    if any(member.settings.unordered_categories for member in members):
-        codes = learn_pooled_codes(training, categories, MAX_UNORDERED_CODES)
-    else:
-        codes = learn_codes(training, categories)
+    if codes is None:
+        codes = learn_codes(featured.where(in_set(TRAIN)), categories)
     return ModelMatrix(featured, ModelInputs(numeric, categories, materialize(codes)))

@@ -34,13 +34,27 @@ class TreeSettings:
     seed: int = SEED
 
 
+@dataclass(frozen=True)
+class SearchSpace:
+    """The ranges that tuning draws settings from, both ends included.
+
+    Learning rates come from the budget, since they depend on the number of trees.
+    """
+
+    max_depth: tuple[int, int] = (3, 10)
+    min_leaf: tuple[int, int] = (1, 10)
+    row_share: tuple[float, float] = (0.6, 1.0)
+    input_share: tuple[float, float] = (0.6, 1.0)
+
+
 @dataclass(frozen=True)
 class Member:
-    """A named model and its weight in a blend."""
+    """A named model, its weight in a blend and the ranges within which it is tuned."""
 
     name: str
     settings: TreeSettings
     weight: float = 1.0
+    space: SearchSpace = SearchSpace()
 
     def __post_init__(self) -> None:
         if not self.name.isidentifier():
@@ -51,7 +65,12 @@ PATIENCE = 50
 
 MEMBER_A = Member("a", TreeSettings(), weight=0.4)
 MEMBER_B = Member("b", TreeSettings(min_leaf=20, patience=PATIENCE), weight=0.3)
-MEMBER_C = Member("c", TreeSettings(row_share=1.0, input_share=1.0, patience=PATIENCE), weight=0.3)
+MEMBER_C = Member(
+    "c",
+    TreeSettings(row_share=1.0, input_share=1.0, patience=PATIENCE),
+    weight=0.3,
+    space=SearchSpace(min_leaf=(1, 20)),
+)
 ENSEMBLE = (MEMBER_A, MEMBER_B, MEMBER_C)
 WEIGHTED = Member("weighted", TreeSettings(patience=100, weighted=True, unordered_categories=True))
 
@@ -67,7 +86,6 @@ class Budget:
         n_trials: The most trials of a parameter search.
         search_seconds: The time after which a search starts no further trial.
         search_rates: The range of learning rates to search.
-        search_depths: The range of depths to search. Each level doubles the nodes to gather.
     """
 
     n_trees: int | None = None
@@ -76,7 +94,6 @@ class Budget:
     n_trials: int = 50
     search_seconds: float = 3_600
     search_rates: tuple[float, float] = (0.005, 0.05)
-    search_depths: tuple[int, int] = (3, 10)
 
     def apply(self, settings: TreeSettings) -> TreeSettings:
         """The settings as this budget allows them."""
@@ -89,13 +106,6 @@ class Budget:
 
 
 FULL = Budget()
-# Every level of every tree is a pass over the training rows, and a few large steps already take
-# most of the gain. Jobs therefore start from this budget.
-QUICK = Budget(
-    n_trees=10,
-    learning_rate=0.25,
-    patience=3,
-    n_trials=3,
-    search_rates=(0.1, 0.4),
-    search_depths=(3, 7),
-)
+# For trial runs. Every level of every tree is a pass over the training rows, and a few large
+# steps already take most of the gain.
+QUICK = Budget(n_trees=10, learning_rate=0.25, patience=3, n_trials=3, search_rates=(0.1, 0.4))

@@ -6,6 +6,7 @@ weighted by their training rows. Rows are explained independently, an Arrow batc
 
 import sys
 from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,16 @@ from termwise.operators.sequences import rank_rows
 # Tasks receive this module's functions themselves, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The memory that a task may spend on keeping the tables of leaves from one batch to the next.
+TABLE_BYTES = 256 * 1024 * 1024
+
 
 def contributions(
     encoded: DataFrame, model: GBTRegressionModel, inputs: ModelInputs, key: Sequence[str]
 ) -> DataFrame:
     """One row per row and input. ``base_value`` plus a row's contributions is ``raw_output``."""
     trees = read_trees(encoded.sparkSession, model)
-    explained = model.transform(inputs.assemble(encoded.repartition(*key))).select(
+    explained = model.transform(inputs.assemble(encoded)).select(
         *key,
         F.lit(inputs.names).alias("feature"),
         F.array(*inputs.names).cast("array<double>").alias("feature_value"),
@@ -64,18 +68,67 @@ def _shapley_values(trees: Sequence[Tree], values: Sequence[Column]) -> Column:
     width = len(values)
 
     @F.arrow_udf("array<double>")
-    def explain(batch: pa.Array) -> pa.Array:
-        by_slot = np.ascontiguousarray(batch.flatten().to_numpy().reshape(-1, width).T)
-        result = np.zeros_like(by_slot)
-        for tree in trees:
-            for value, shares, missed in _leaves(tree, by_slot):
-                result[list(shares)] += _leaf_values(value, list(shares.values()), missed)
-        offsets = np.arange(0, result.size + 1, width, dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, result.T.ravel())
+    def explain(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        explainer = Explainer(trees)
+        for batch in batches:
+            by_slot = np.ascontiguousarray(batch.flatten().to_numpy().reshape(-1, width).T)
+            offsets = np.arange(0, by_slot.size + 1, width, dtype=np.int32)
+            yield pa.ListArray.from_arrays(offsets, explainer(by_slot).T.ravel())
 
     return explain(F.array(*values))
 
 
+class Explainer:
+    """Gives the Shapley values of batches that have a row per input and a column per case.
+
+    A leaf's part depends only on which inputs of its path a case fails, so it is looked up in a
+    table of all such patterns. Tables are built once, as far as ``TABLE_BYTES`` allows.
+    """
+
+    def __init__(self, trees: Sequence[Tree]) -> None:
+        self._trees = trees
+        self._tables: dict[int, np.ndarray] = {}
+        self._spare_bytes = TABLE_BYTES
+        self._quadrature = cache(np.polynomial.legendre.leggauss)
+
+    def __call__(self, by_slot: np.ndarray) -> np.ndarray:
+        result, looked_up = np.zeros_like(by_slot), np.empty(by_slot.shape[1])
+        leaves = (leaf for tree in self._trees for leaf in _leaves(tree, by_slot))
+        for number, (value, shares, missed) in enumerate(leaves):
+            table, index = self._table(number, value, list(shares.values()), missed)
+            for slot, by_pattern in zip(shares, table):
+                result[slot] += by_pattern.take(index, out=looked_up, mode="wrap")
+        return result
+
+    def _table(
+        self, number: int, value: float, shares: Sequence[float], missed: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        if number in self._tables:
+            return self._tables[number], missed.astype(np.intp)
+        if 2 ** len(shares) > len(missed):
+            patterns, index = np.unique(missed, return_inverse=True)
+            return self._leaf_values(value, shares, patterns), index
+        table = self._leaf_values(value, shares, np.arange(2 ** len(shares)))
+        if table.nbytes <= self._spare_bytes:
+            self._tables[number] = table
+            self._spare_bytes -= table.nbytes
+        return table, missed.astype(np.intp)
+
+    def _leaf_values(self, value: float, shares: Sequence[float], masks: np.ndarray) -> np.ndarray:
+        """One leaf's part of the Shapley values, per input of its path and pattern.
+
+        The leaf's worth is a product with one factor per input: 0 or 1 if the input is known, its
+        share if not. The Shapley value of such a product is the integral of its derivative along
+        the diagonal (Owen 1972), a polynomial that Gauss-Legendre quadrature integrates exactly.
+        """
+        share = np.array(shares)[:, None]
+        gain = 1 - ((masks >> np.arange(len(shares))[:, None]) & 1) - share
+        points, weights = self._quadrature((len(shares) + 1) // 2)
+        factors = share + gain * (points[:, None, None] + 1) / 2
+        others = factors.prod(axis=1, keepdims=True) / factors
+        return value * gain * (others * weights[:, None, None]).sum(axis=0) / 2
+
+
 def _leaves(
     tree: Tree, by_slot: np.ndarray
 ) -> Iterator[tuple[float, dict[int, float], np.ndarray]]:
@@ -84,40 +137,16 @@ def _leaves(
     Yields the leaf's value; for each input on the path, the share of training rows that pass its
     splits; and for each row, a bit mask of the inputs whose splits the row does not pass.
     """
-    pending = [(tree[0], {}, np.zeros(by_slot.shape[1], dtype=np.int64))]
+    pending = [(tree[0], {}, np.zeros(by_slot.shape[1], dtype=np.int32))]
     while pending:
         node, shares, missed = pending.pop()
         if not node.children:
             if shares:
                 yield node.value, shares, missed
             continue
-        if node.is_category:
-            goes_left = np.isin(by_slot[node.slot], node.left_values)
-        else:
-            goes_left = by_slot[node.slot] <= node.left_values[0]
-        for child_id, turns_away in zip(node.children, (~goes_left, goes_left)):
+        bit = np.int32(1 << [*shares, node.slot].index(node.slot))
+        went_left = node.goes_left(by_slot[node.slot]) * bit
+        for child_id, turned_away in zip(node.children, (went_left ^ bit, went_left)):
             child = tree[child_id]
             path = {**shares, node.slot: shares.get(node.slot, 1.0) * child.n_rows / node.n_rows}
-            bit = list(path).index(node.slot)
-            pending.append((child, path, missed | (turns_away.astype(np.int64) << bit)))
-
-
-def _leaf_values(value: float, shares: Sequence[float], missed: np.ndarray) -> np.ndarray:
-    """One leaf's part of the Shapley values, per input of its path and row.
-
-    The leaf's worth is a product with one factor per input: 0 or 1 if the input is known, its
-    share if not. The Shapley value of such a product is the integral of its derivative along the
-    diagonal (Owen 1972), a polynomial that Gauss-Legendre quadrature integrates exactly.
-    """
-    depth = len(shares)
-    if 2**depth <= len(missed):
-        masks, index = np.arange(2**depth), missed
-    else:
-        masks, index = np.unique(missed, return_inverse=True)
-    share = np.array(shares)[:, None]
-    gain = 1 - ((masks >> np.arange(depth)[:, None]) & 1) - share
-    points, weights = np.polynomial.legendre.leggauss((depth + 1) // 2)
-    factors = share + gain * (points[:, None, None] + 1) / 2
-    others = factors.prod(axis=1, keepdims=True) / factors
-    integral = (others * weights[:, None, None]).sum(axis=0) / 2
-    return (value * gain * integral).take(index, axis=1)
+            pending.append((child, path, missed | turned_away))

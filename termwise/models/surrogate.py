@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termwise.functions.draws import normal, uniform
+from termwise.functions.draws import normal, weighted_choice
+from termwise.models.imported import ImportedModel
 from termwise.models.inputs import ModelInputs
+from termwise.operators.shapes import melt
 from termwise.operators.splits import SEED
 
 # Tasks receive this module's functions themselves, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Inputs are described by this many evenly spaced quantiles of their training values.
+# Numeric inputs are described by this many evenly spaced quantiles of their training values.
 N_QUANTILES = 200
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
@@ -44,20 +46,22 @@ class SurrogateSettings:
 
 @dataclass(frozen=True)
 class _Neighbourhood:
-    """The typical step of each numeric input, and codes of each category in their frequency."""
+    """The typical step of each numeric input, and how many rows have each code of a category."""
 
     steps: Mapping[str, float]
-    codes: Mapping[str, np.ndarray]
+    code_counts: Mapping[str, Mapping[int, int]]
 
     @classmethod
     def of(cls, training: DataFrame, inputs: ModelInputs) -> "_Neighbourhood":
         shares = [(k + 0.5) / N_QUANTILES for k in range(N_QUANTILES)]
-        found = training.approxQuantile(inputs.names, shares, relativeError=0.1 / N_QUANTILES)
-        quantiles = dict(zip(inputs.names, found))
-        return cls(
-            {name: _typical_step(quantiles[name] or [0.0]) for name in inputs.numeric},
-            {name: np.array(quantiles[name], dtype=np.int32) for name in inputs.coded},
-        )
+        found = training.approxQuantile(list(inputs.numeric), shares, 0.1 / N_QUANTILES)
+        steps = {name: _typical_step(part or [0.0]) for name, part in zip(inputs.numeric, found)}
+        code_counts: dict[str, dict[int, int]] = {name: {} for name in inputs.coded}
+        # At most one row for each code of the model, and one per category for unseen values.
+        counted = melt(training, inputs.coded, "name", "code").groupBy("name", "code").count()
+        for name, code, count in sorted(counted.collect()):
+            code_counts[name][code] = count
+        return cls(steps, code_counts)
 
 
 def _typical_step(values: Sequence[float]) -> float:
@@ -72,7 +76,7 @@ def _typical_step(values: Sequence[float]) -> float:
 def local_surrogates(
     rows: DataFrame,
     key: Sequence[str],
-    model: Transformer,
+    model: Transformer | ImportedModel,
     inputs: ModelInputs,
     training: DataFrame,
     settings: SurrogateSettings = SurrogateSettings(),
@@ -94,13 +98,16 @@ def local_surrogates(
     around = _Neighbourhood.of(training, inputs)
     own_values = F.array(*inputs.names).cast("array<double>").alias("_values")
     originals = rows.select(F.struct(*key, own_values).alias("original"), *inputs.names)
+    # Rows are spread before they are multiplied, so that their copies need no shuffle.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    originals = originals.repartition(partitions, "original")
     copies = inputs.assemble(_perturbed_copies(originals, around, settings))
     scored = model.transform(copies).select("original", "design", "distance", "prediction")
 
     schema = StructType([scored.schema["original"], *StructType.fromDDL(_FIT_SCHEMA)])
     # A group is one row's copies, so it never has more than ``n_samples`` rows.
-    groups = scored.groupBy("original")
-    fits = groups.applyInArrow(lambda group: _fit_one_row(group, settings), schema)
+    groups, names = scored.groupBy("original"), np.array(inputs.names)
+    fits = groups.applyInArrow(lambda group: _fit_one_row(group, names, settings), schema)
     return fits.select(
         *(f"original.{name}" for name in key),
         "feature_rank",
@@ -131,9 +138,9 @@ def _perturbed_copies(
         move = F.when(can_move, normal(settings.seed, F.lit(name), "_copy")).otherwise(0.0)
         changed[name] = F.col(name) + move * step
         design.append(move)
-    for name, codes in around.codes.items():
-        draw = (uniform(settings.seed, F.lit(name), "_copy") * len(codes)).cast("int")
-        changed[name] = F.get(F.lit(codes), draw)
+    for name, counts in around.code_counts.items():
+        key = (settings.seed, F.lit(name), "_copy")
+        changed[name] = weighted_choice(counts, *key) if counts else F.col(name)
         design.append(F.when(changed[name] == F.col(name), 0.0).otherwise(-1.0))
 
     squares = F.aggregate("design", F.lit(0.0), lambda total, move: total + move * move)
@@ -141,15 +148,15 @@ def _perturbed_copies(
     return moved.withColumn("distance", F.sqrt(squares))
 
 
-def _fit_one_row(copies: pa.Table, settings: SurrogateSettings) -> pa.Table:
-    """Fit all inputs, then fit again with those of the largest weights alone."""
+def _fit_one_row(copies: pa.Table, names: np.ndarray, settings: SurrogateSettings) -> pa.Table:
+    """Fit all inputs, then fit again with those of the largest weights alone. Ties go by name."""
     design = copies["design"].combine_chunks().flatten().to_numpy().reshape(len(copies), -1)
     closeness = np.exp(-((copies["distance"].to_numpy() / settings.kernel_width) ** 2) / 2)
     outputs = copies["prediction"].to_numpy()
     all_weights, _, _ = _ridge(design, outputs, closeness, settings.ridge)
-    chosen = np.argsort(-np.abs(all_weights), kind="stable")[: settings.n_features]
+    chosen = np.lexsort((names, -np.abs(all_weights)))[: settings.n_features]
     weights, intercept, r2 = _ridge(design[:, chosen], outputs, closeness, settings.ridge)
-    order = np.argsort(-np.abs(weights), kind="stable")
+    order = np.lexsort((names[chosen], -np.abs(weights)))
     return pa.table(
         {
             "original": copies["original"].take(np.zeros_like(order)),

@@ -14,7 +14,7 @@ from termwise.functions.accuracy import accuracy
 from termwise.models.boosting import training_data
 from termwise.models.forecaster import Forecaster
 from termwise.models.inputs import ModelMatrix
-from termwise.models.settings import MEMBER_A, QUICK, Budget, Member
+from termwise.models.settings import FULL, MEMBER_A, Budget, Member
 from termwise.models.shapley import contributions
 from termwise.models.surrogate import local_surrogates
 from termwise.models.tuning import Search, search
@@ -24,7 +24,7 @@ from termwise.operators.shapes import freeze, stack
 from termwise.operators.splits import in_set
 from termwise.sources.reports import OutputFolder, for_registrar
 from termwise.sources.run_log import RUN_LOG, RunLog
-from termwise.workspace import materialize
+from termwise.workspace import exists, materialize
 
 MODEL_FOLDER = "model"
 
@@ -43,7 +43,7 @@ class RunOptions:
     members: Sequence[Member] = (MEMBER_A,)
     tune: bool = False
     save_model: bool = True
-    budget: Budget = QUICK
+    budget: Budget = FULL
 
     @property
     def name(self) -> str:
@@ -97,7 +97,8 @@ class TrainingRun:
         errors = with_errors(forecasts.where(in_set(VALID)), F.col("pred_completed"))
         metrics = freeze(errors.agg(*accuracy("rmse", "mae", "within_1_pct", "r2", "mape")))
         log = RunLog(spark, output.path(RUN_LOG))
-        steps = [partial(folder.write_reports, {"metrics": metrics, **self._reports(forecasts)})]
+        reports = {"metrics": metrics, **self._reports(forecasts, folder)}
+        steps = [partial(folder.write_reports, reports)]
         if self.options.save_model:
             steps.append(partial(self.forecaster.save, folder.path(MODEL_FOLDER)))
         run_together(spark, steps)
@@ -105,13 +106,14 @@ class TrainingRun:
         experiment = f"{self.options.name}_{now:%Y%m%d_%H%M%S}"
         log.record(experiment, now, metrics.first().asDict(), self._parameters(folder))
 
-    def _reports(self, forecasts: DataFrame) -> dict[str, DataFrame]:
+    def _reports(self, forecasts: DataFrame, folder: OutputFolder) -> dict[str, DataFrame]:
         reports = {"importances": self.forecaster.importances()}
         if self.searches:
             reports["trials"] = self.trial_history()
             reports["best_parameters"] = reports["trials"].where("is_best")
         coming = forecasts.where(in_set(TEST))
-        if not coming.isEmpty():
+        # An earlier run's forecasts must not pass for this one's, even if it has none.
+        if exists(forecasts.sparkSession, folder.path("forecasts")) or not coming.isEmpty():
             reports["forecasts"] = for_registrar(coming)
             reports["forecast_profile"] = forecast_profile(coming)
         return reports

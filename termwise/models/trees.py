@@ -4,6 +4,7 @@ import sys
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark import cloudpickle
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import SparkSession
@@ -25,7 +26,7 @@ class Node(NamedTuple):
         n_rows: The weight of the training rows that reached it.
         children: The ids of the left and right child; none for a leaf.
         slot: The input that it splits on.
-        is_category: Whether that input is an unordered category.
+        n_categories: How many codes that input has, if it is an unordered category; else -1.
         left_values: The categories that go left, or the one threshold up to which values do.
         error_reduction: How much the split lowered the model's squared error on those rows.
     """
@@ -34,10 +35,23 @@ class Node(NamedTuple):
     n_rows: float
     children: tuple[int, ...]
     slot: int
-    is_category: bool
+    n_categories: int
     left_values: Sequence[float]
     error_reduction: float
 
+    @property
+    def is_category(self) -> bool:
+        """Whether the node splits an unordered category."""
+        return self.n_categories >= 0
+
+    def goes_left(self, values: np.ndarray) -> np.ndarray:
+        """Which values take the left branch. A code unseen in training joins the larger set."""
+        if not self.is_category:
+            return values <= self.left_values[0]
+        unseen = (values < 0) | (values >= self.n_categories)
+        left_is_larger = len(self.left_values) > self.n_categories // 2
+        return np.isin(values, self.left_values) | (unseen & left_is_larger)
+
 
 Tree = Mapping[int, Node]
 
@@ -62,7 +76,7 @@ def read_trees(spark: SparkSession, model: GBTRegressionModel) -> list[Tree]:
             n_rows=n_rows,
             children=(node.leftChild, node.rightChild) if is_split else (),
             slot=node.split.featureIndex,
-            is_category=node.split.numCategories >= 0,
+            n_categories=node.split.numCategories,
             left_values=node.split.leftCategoriesOrThreshold,
             error_reduction=reduction if is_split else 0.0,
         )

@@ -18,9 +18,6 @@ from termwise.models.settings import Budget, Member, TreeSettings
 from termwise.operators.evaluation import with_errors
 from termwise.operators.shapes import small_table
 
-# The searched ranges, both ends included. Learning rates and depths come from the budget.
-LEAF_RANGE = (1, 10)
-SHARE_RANGES = {"row_share": (0.6, 1.0), "input_share": (0.6, 1.0)}
 TRIALS_AT_ONCE = 3
 
 _REPORTED = {
@@ -82,9 +79,13 @@ def propose(member: Member, budget: Budget) -> list[TreeSettings]:
     def spread(low: float, high: float) -> list[float]:
         return [low + (high - low) * (k + draws.random()) / n for k in draws.sample(range(n), n)]
 
-    continuous = {"learning_rate": budget.search_rates, **SHARE_RANGES}
-    values = {name: spread(low, high) for name, (low, high) in continuous.items()}
-    for name, (low, high) in {"max_depth": budget.search_depths, "min_leaf": LEAF_RANGE}.items():
+    space = member.space
+    values = {
+        "learning_rate": spread(*budget.search_rates),
+        "row_share": spread(*space.row_share),
+        "input_share": spread(*space.input_share),
+    }
+    for name, (low, high) in {"max_depth": space.max_depth, "min_leaf": space.min_leaf}.items():
         values[name] = [int(value) for value in spread(low, high + 1)]
     return [replace(base, **dict(zip(values, choice))) for choice in zip(*values.values())]
 

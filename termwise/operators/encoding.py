@@ -26,14 +26,6 @@ def learn_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.select("column_name", "category", (F.col("rank") - 1).alias("code"))
 
 
-def learn_pooled_codes(rows: DataFrame, columns: Sequence[str], n_codes: int) -> DataFrame:
-    """Number each column's values from 0, commonest first; rare ones share the last code."""
-    counts = _category_values(rows, columns).groupBy("column_name", "category").count()
-    ranked = rank_rows(counts, [F.desc("count"), "category"], "rank", within=["column_name"])
-    code = F.least("rank", F.lit(n_codes)) - 1
-    return ranked.select("column_name", "category", code.alias("code"))
-
-
 def apply_codes(rows: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add a code column per category column; a value that ``codes`` lacks gets -1."""
     codes = broadcast_if_small(codes)

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termwise.columns import require_columns
+from termwise.columns import CREDITS, present, require_columns
 from termwise.functions.accuracy import accuracy
 from termwise.functions.bands import category_text
 from termwise.functions.credits import bound_output, mean_blend, rate_to_credits, weighted_rate
@@ -17,6 +17,8 @@ from termwise.operators.shapes import melt, small_table
 
 WEIGHTED_BLEND = "weighted_blend"
 MEAN_BLEND = "mean_blend"
+SEGMENT_DIMENSIONS = ("admit_method", "major")
+RANK_DECIMALS = 10
 # The credit ranges of a forecast profile, from each lower edge up to but without the upper.
 CREDIT_RANGES = {
     "under_5": (float("-inf"), 5),
@@ -105,15 +107,28 @@ def leaderboard(errors: DataFrame, singles: Sequence[str]) -> DataFrame:
     )
 
 
-def segment_metrics(errors: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """RMSE per segment of each dimension, ranked from the best segment."""
+def segment_metrics(errors: DataFrame, dimensions: Sequence[str], *more: Column) -> DataFrame:
+    """RMSE per segment of each dimension, ranked from the best segment; ties go by name.
+
+    The last bits of a sum depend on its order, so ranks compare rounded figures. ``more`` are
+    further aggregates of errors and credits.
+    """
     segments = {name: category_text(F.col(name)) for name in dimensions}
     scores = (
-        melt(errors, segments, "dimension", "segment", keep=["error"])
+        melt(errors, segments, "dimension", "segment", keep=["error", *present(errors, CREDITS)])
         .groupBy("dimension", "segment")
-        .agg(*accuracy("n_rows", "rmse"))
+        .agg(*accuracy("n_rows", "rmse"), *more)
     )
-    return rank_rows(scores, ["rmse", "segment"], "segment_rank", within=["dimension"])
+    order = [F.round("rmse", RANK_DECIMALS), "segment"]
+    return rank_rows(scores, order, "segment_rank", within=["dimension"])
+
+
+def reports_by_dimension(ranked: DataFrame, dimensions: Sequence[str]) -> dict[str, DataFrame]:
+    """Ranked segments as one report for each dimension, best segment first."""
+    return {
+        f"metrics_by_{name}": ranked.where(F.col("dimension") == name).orderBy("segment_rank")
+        for name in dimensions
+    }
 
 
 def forecast_profile(forecasts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

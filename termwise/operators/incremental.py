@@ -3,14 +3,35 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termwise.columns import HISTORY_ORDER, RECORD_KEY
+from termwise.columns import CREDITS, GRADES, HISTORY_ORDER
 from termwise.operators.features import add_features, long_histories
 from termwise.operators.joins import lookup
 
+_CONTENT = ("student_id", "term", *GRADES, *CREDITS)
+
+
+class ReusedIdError(ValueError):
+    """A delivery gives a saved record's id to another record."""
+
+
+def require_consistent_ids(delivered: DataFrame, saved: DataFrame) -> None:
+    """Raise an error if a delivered ``record_id`` is saved with other content."""
+    known = saved.select("record_id", F.struct(*_CONTENT).alias("saved"))
+    arrived = delivered.select("record_id", F.struct(*_CONTENT).alias("delivered"))
+    clash = arrived.join(known, "record_id").where(F.col("saved") != F.col("delivered")).first()
+    if clash:
+        raise ReusedIdError(
+            f"Record {clash.record_id} is saved as {tuple(clash.saved)} but was delivered as "
+            f"{tuple(clash.delivered)}. Every line needs an id of its own, also a correction."
+        )
+
 
 def unseen_rows(delivered: DataFrame, saved: DataFrame) -> DataFrame:
-    """The delivered cleaned records that the saved table does not hold yet."""
-    return lookup(delivered, saved.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+    """The delivered cleaned records that the saved table does not hold yet.
+
+    Only ``record_id`` counts, since a later export may number the same admissions differently.
+    """
+    return delivered.join(saved, "record_id", "left_anti")
 
 
 def changed_features(new_rows: DataFrame, saved: DataFrame) -> DataFrame:

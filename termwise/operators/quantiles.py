@@ -2,10 +2,12 @@
 
 Spark's own ``percentile`` gathers a group's distinct values in one task. Here the values are
 first reduced to a *tally* of how often each occurs, and a running count over the sorted tally
-finds the wanted ranks.
+finds the wanted ranks. Where values hardly repeat, a sketch first brackets those ranks, and only
+the values inside the brackets are told apart.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,10 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_IQRS = 1.5
 # Approximate quantiles are off by at most one part in this many of the ranks.
 RANK_ACCURACY = 10_000
+# A bracket reaches ten times that error to either side. That surely takes in both neighbours of a
+# rank once a series has half as many values as the sketch has parts.
+_BRACKET_REACH = 10 / RANK_ACCURACY
+_MIN_BRACKETED_VALUES = RANK_ACCURACY // 2
 
 
 def tally(values: DataFrame) -> DataFrame:
@@ -26,6 +32,38 @@ def tally(values: DataFrame) -> DataFrame:
     return materialize(values.groupBy("series", "value").agg(F.count("*").alias("n")))
 
 
+def brackets(shares: Iterable[float]) -> Column:
+    """Aggregate: a pair of values around each share's quantile of ``value``; null if too few."""
+    reaches = [share + side * _BRACKET_REACH for share in shares for side in (-1, 1)]
+    edges = F.percentile_approx("value", [min(max(x, 0.0), 1.0) for x in reaches], RANK_ACCURACY)
+    return F.when(F.count("value") >= _MIN_BRACKETED_VALUES, edges).alias("brackets")
+
+
+def bracketed_quantiles(
+    values: DataFrame, sketched: DataFrame, quantiles: Mapping[str, float]
+) -> DataFrame:
+    """``n_values`` and the exact quantiles of each series, given its ``n_values`` and ``brackets``.
+
+    A value outside the brackets is moved to the nearest edge below it, or else to the lowest.
+    That leaves the ranks inside as they are, and a tally of a few values in a thousand.
+    """
+    value = F.col("value")
+    edges = [F.col("brackets")[k] for k in range(2 * len(quantiles))]
+    held = [F.when(value >= low, F.least(value, high)) for low, high in batched(edges, 2)]
+    moved = F.coalesce(F.greatest(F.array_min("brackets"), *held), value).alias("value")
+    known = sketched.select("series", "n_values", "brackets")
+    counts = materialize(
+        lookup(values.where(value.isNotNull()), broadcast_if_small(known), ["series"], "inner")
+        .groupBy("series", "n_values", moved)
+        .agg(F.count("*").alias("n"))
+    )
+    return (
+        look_back(counts, ["series"], ["value"], LookBack(totals=["n"]))
+        .groupBy("series", "n_values")
+        .agg(*(_quantile(share).alias(name) for name, share in quantiles.items()))
+    )
+
+
 def summarize(counts: DataFrame, quantiles: Mapping[str, float] | None = None) -> DataFrame:
     """Exact statistics of each series of a tally that has values; nulls are skipped.
 
@@ -64,15 +102,16 @@ def _value_at(position: Column) -> Column:
     return F.max(F.when(F.col(total_name("n")) <= position, F.col("value")))
 
 
-def box_summary(counts: DataFrame) -> DataFrame:
+def box_summary(counts: DataFrame, quartiles: DataFrame | None = None) -> DataFrame:
     """Quartiles, whiskers and outlier counts of each series of a tally.
 
     The whiskers are the extreme values on or within 1.5 interquartile ranges of the box.
+    With ``quartiles`` from :func:`bracketed_quantiles`, the tally may repeat values.
     """
     side, n = F.col("side"), F.col("n")
     inside = F.when(side.isNull(), F.col("value"))
     return (
-        _against_fences(counts)
+        _against_fences(counts, quartiles)
         .groupBy("series", "n_values", *QUARTILES)
         .agg(
             F.min(inside).alias("whisker_low"),
@@ -89,9 +128,10 @@ def box_outliers(counts: DataFrame) -> DataFrame:
     return outliers.select("series", "side", "value", F.col("n").alias("n_values"))
 
 
-def _against_fences(counts: DataFrame) -> DataFrame:
+def _against_fences(counts: DataFrame, quartiles: DataFrame | None = None) -> DataFrame:
     """A tally with each series' quartiles, and the ``side`` on which a value is an outlier."""
-    boxes = materialize(summarize(counts, QUARTILES).select("series", "n_values", *QUARTILES))
+    quartiles = summarize(counts, QUARTILES) if quartiles is None else quartiles
+    boxes = materialize(quartiles.select("series", "n_values", *QUARTILES))
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     reach = WHISKER_IQRS * (q3 - q1)
     side = F.when(value < q1 - reach, "low").when(value > q3 + reach, "high")

@@ -1,15 +1,22 @@
 """The distribution of forecast errors, for rows that have ``error`` and ``abs_error``."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termwise.functions.accuracy import accuracy
 from termwise.functions.bands import category_text
 from termwise.operators.distributions import histograms, step_bin
-from termwise.operators.quantiles import RANK_ACCURACY, box_summary, summarize, tally
+from termwise.operators.quantiles import (
+    QUARTILES,
+    RANK_ACCURACY,
+    box_summary,
+    bracketed_quantiles,
+    brackets,
+)
 from termwise.operators.sequences import rank_rows
-from termwise.operators.shapes import for_sketching, melt, stack
+from termwise.operators.shapes import for_sketching, freeze, melt, named, small_table, stack
 from termwise.workspace import materialize
 
 ERROR_PERCENTILES = (10, 25, 50, 75, 90, 95, 99)
@@ -21,34 +28,59 @@ _AROUND_MEDIAN = (0.5 - 10 / RANK_ACCURACY, 0.5 + 10 / RANK_ACCURACY)
 def residual_profile(errors: DataFrame) -> DataFrame:
     """One row: bias and spread of the errors, and exact percentiles of their size."""
     shares = {f"p{pct}": pct / 100 for pct in ERROR_PERCENTILES}
-    summary = summarize(tally(melt(errors, ["error", "abs_error"], "series", "value")), shares)
+    stored = materialize(errors.select("error"))
+    sizes = stored.withColumns({"series": F.lit("abs_error"), "value": F.abs("error")})
+    moments = {
+        "mean_error": F.avg("error"),
+        "std_error": F.stddev_pop("error"),
+        "mean_abs_error": F.avg("value"),
+    }
+    return _describe(sizes, moments, shares)
 
-    def figure(series: str, name: str) -> Column:
-        return F.max(F.when(F.col("series") == series, F.col(name)))
 
-    return summary.agg(
-        F.coalesce(figure("error", "n_values"), F.lit(0)).alias("n_rows"),
-        figure("error", "mean_value").alias("mean_error"),
-        figure("error", "std_population").alias("std_error"),
-        figure("abs_error", "mean_value").alias("mean_abs_error"),
-        *(figure("abs_error", name).alias(name) for name in shares),
-    )
+def error_summary(errors: DataFrame) -> DataFrame:
+    """One row: accuracy, and level and range of the signed errors. The rows are read twice."""
+    names = ("rmse", "mae", "r2", "mean_error")
+    spread = {"std_error": F.stddev_pop, "min_error": F.min, "max_error": F.max}
+    figures = dict(zip(names, accuracy(*names))) | {name: f("error") for name, f in spread.items()}
+    signed = errors.withColumns({"series": F.lit("error"), "value": F.col("error")})
+    return _describe(signed, figures, {"median_error": 0.5})
+
+
+def _describe(
+    values: DataFrame, aggregates: Mapping[str, Column], shares: Mapping[str, float]
+) -> DataFrame:
+    """One row for a single series: ``n_rows``, the given figures and exact quantiles."""
+    known = [F.first("series").alias("series"), *_sketch(shares), *named(aggregates)]
+    sketched = freeze(for_sketching(values).agg(*known))
+    quantiles = bracketed_quantiles(values, sketched, shares).first() or dict.fromkeys(shares)
+    figures = [*sketched.select("n_values", *aggregates).first(), *(quantiles[q] for q in shares)]
+    schema = ", ".join(["n_rows bigint", *(f"{name} double" for name in (*aggregates, *shares))])
+    return small_table(values.sparkSession, [figures], schema)
 
 
 def residual_histogram(errors: DataFrame, bins: int = ERROR_BINS) -> DataFrame:
     """The errors counted in equal bins from the least to the greatest."""
-    counts = _error_tally(errors, F.lit("error"))
-    return histograms(counts, {"error": bins}).drop("series", "density")
+    values = _error_values(errors, F.lit("error"))
+    return histograms(values, {"error": bins}).drop("series", "density")
 
 
 def error_boxes(errors: DataFrame, by: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of the errors within each value of a category."""
-    counts = _error_tally(errors, category_text(F.col(by)))
-    return box_summary(counts).withColumnRenamed("series", by)
+    values = _error_values(errors, category_text(F.col(by)))
+    sketched = materialize(for_sketching(values).groupBy("series").agg(*_sketch(QUARTILES)))
+    boxes = box_summary(values, bracketed_quantiles(values, sketched, QUARTILES))
+    return boxes.withColumnRenamed("series", by)
+
+
+def _sketch(shares: Mapping[str, float]) -> list[Column]:
+    return [F.count("value").alias("n_values"), brackets(shares.values())]
 
 
-def _error_tally(errors: DataFrame, series: Column) -> DataFrame:
-    return tally(errors.select(series.alias("series"), F.col("error").alias("value")))
+def _error_values(errors: DataFrame, series: Column) -> DataFrame:
+    """Errors shaped like a tally. They hardly repeat, so counting would shuffle them all."""
+    values = materialize(errors.select(series.alias("series"), F.col("error").alias("value")))
+    return values.withColumn("n", F.lit(1))
 
 
 def forecast_grid(errors: DataFrame) -> DataFrame:

@@ -1,18 +1,25 @@
 """Jobs that hold past forecasts, and rules of thumb, against what students then completed."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.columns import CREDITS, RECORD_KEY, present
 from termwise.functions.accuracy import accuracy
+from termwise.functions.numbers import parse_number
 from termwise.models.settings import ENSEMBLE, MEMBER_A
 from termwise.operators import evaluation, residuals
+from termwise.operators.cleaning import attach_admissions, repair_records
 from termwise.operators.quantiles import approx_percentiles
 from termwise.operators.shapes import freeze, named
 from termwise.plans.loading import DataFolder
+from termwise.sources.exports import read_forecast_file
 from termwise.sources.reports import OutputFolder
 from termwise.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 MAIN_MODEL = MEMBER_A.name
 BLEND_WEIGHTS = {member.name: member.weight for member in ENSEMBLE}
 
@@ -45,12 +52,9 @@ def segment_metrics(
 ) -> DataFrame:
     """Rank admission routes and majors by forecast error, and export one report for each."""
     errors = _errors(spark, data_dir, model)
-    dimensions = present(errors, ("admit_method", "major"))
+    dimensions = present(errors, evaluation.SEGMENT_DIMENSIONS)
     ranked = evaluation.segment_metrics(errors, dimensions)
-    reports = {
-        f"metrics_by_{name}": ranked.where(F.col("dimension") == name).orderBy("segment_rank")
-        for name in dimensions
-    }
+    reports = evaluation.reports_by_dimension(ranked, dimensions)
     OutputFolder(spark, output_dir).write_reports(reports)
     return ranked
 
@@ -117,6 +121,44 @@ def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.backtest_baselines(DataFolder(spark, data_dir).history_features())
 
 
+def evaluate_forecast_file(
+    spark: SparkSession, data_dir: str, forecast_file: str, term: int, output_dir: str | None = None
+) -> DataFrame:
+    """Score a file of forecast credits, such as the main job writes, against a term's results.
+
+    Each line with a number is paired with every cleaned record of its student in that term, and
+    forecasts are not clamped. The one row counts the lines that could not be read or paired, and
+    describes the errors. The reports ``forecast_pairs`` and ``error_histogram`` have the details.
+    """
+    data, forecast = DataFolder(spark, data_dir), F.col("pred_completed")
+    lines = read_forecast_file(spark, forecast_file)
+    results = repair_records(data.records).where(F.col("term_order") == term)
+    met = materialize(
+        lines.withColumn("pred_completed", parse_number(forecast)).join(
+            results.select("student_id", "record_id", *CREDITS), "student_id", "left"
+        )
+    )
+    is_paired = F.col("record_id").isNotNull()
+    readable = met.where(forecast.isNotNull())
+    paired = attach_admissions(readable.where(is_paired), data.admissions)
+    shown = paired.select(*RECORD_KEY, "student_id", *CREDITS, "pred_completed")
+    pairs = materialize(evaluation.with_errors(shown, forecast))
+    histogram = residuals.residual_histogram(pairs).orderBy("bin")
+    reports = {"forecast_pairs": pairs, "error_histogram": histogram}
+    OutputFolder(spark, output_dir).write_reports(reports)
+
+    summary = residuals.error_summary(pairs)
+    if not summary.first().n_rows:
+        logger.warning("No student of %s has a record in term %d", forecast_file, term)
+    n_lines, n_numbers = lines.agg(F.count("*"), F.count(parse_number(forecast))).first()
+    counts = {
+        "n_lines": n_lines,
+        "n_unreadable": n_lines - n_numbers,
+        "n_unmatched": readable.where(~is_paired).count(),
+    }
+    return summary.select(*(F.lit(n).cast("long").alias(name) for name, n in counts.items()), "*")
+
+
 def _errors(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     return evaluation.model_errors(data.past_forecasts, data.records, data.admissions, model)

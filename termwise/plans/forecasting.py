@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwise.columns import TEST, TRAIN, VALID
+from termwise.columns import TEST, TRAIN, VALID, present
 from termwise.models.boosting import row_weight
 from termwise.models.forecaster import Forecaster
-from termwise.models.settings import ENSEMBLE, MEMBER_A, QUICK, WEIGHTED, Budget, Member
+from termwise.models.imported import ImportedModel
+from termwise.models.settings import ENSEMBLE, FULL, MEMBER_A, WEIGHTED, Budget, Member
 from termwise.models.training import MODEL_FOLDER, RunOptions, TrainingRun, train
 from termwise.operators.risk import early_warnings
 from termwise.operators.splits import Calendar, in_set
@@ -44,7 +45,7 @@ def forecast_credits_ensemble(
     data_dir: str,
     output_dir: str | None = None,
     members: Sequence[Member] = ENSEMBLE,
-    budget: Budget = QUICK,
+    budget: Budget = FULL,
     calendar: Calendar = Calendar(),
 ) -> DataFrame:
     """Run the main job with several members, blended by their weights."""
@@ -57,7 +58,7 @@ def forecast_credits_tuned(
     data_dir: str,
     output_dir: str | None = None,
     member: Member = MEMBER_A,
-    budget: Budget = QUICK,
+    budget: Budget = FULL,
     calendar: Calendar = Calendar(),
 ) -> DataFrame:
     """Run the main job with the best settings of a search; every row names the winning trial."""
@@ -71,7 +72,7 @@ def forecast_credits_weighted(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    budget: Budget = QUICK,
+    budget: Budget = FULL,
     calendar: Calendar = Calendar(),
 ) -> DataFrame:
     """Run the main job with rows weighted by their credits and categories as unordered sets."""
@@ -89,7 +90,7 @@ def _run(
     calendar: Calendar,
 ) -> tuple[TrainingRun, DataFrame]:
     data = DataFolder(spark, data_dir, calendar, with_scoring=True)
-    run = train(data.matrix(options.members), options)
+    run = train(data.matrix(), options)
     forecasts = run.forecast(VALID, TEST)
     run.publish(forecasts, OutputFolder(spark, output_dir))
     return run, forecasts
@@ -107,7 +108,7 @@ def forecast_from_saved_features(
     terms can be fitted while an earlier one is held out, so the metrics flatter the model.
     """
     output = OutputFolder(spark, output_dir)
-    run = train(load_saved_matrix(spark, data_dir, output, options.members), options)
+    run = train(load_saved_matrix(spark, data_dir, output), options)
     forecasts = run.forecast(TRAIN, VALID, TEST)
     run.publish(forecasts, output)
     saved_set = F.when(in_set(TEST), TEST).otherwise(TRAIN)
@@ -117,15 +118,19 @@ def forecast_from_saved_features(
 def score_registrations(
     spark: SparkSession,
     data_dir: str,
-    model_dir: str,
+    model_dir: str | None = None,
     output_dir: str | None = None,
     calendar: Calendar = Calendar(),
 ) -> DataFrame:
-    """Forecast the coming term with the model saved in ``model_dir``, without training."""
-    forecaster = Forecaster.load(spark, model_dir)
+    """Forecast the coming term from a saved model alone, without training.
+
+    That is the model in ``model_dir``, or else the newest of the tables ``saved_models`` and
+    ``saved_trees``, whose ``model_id`` and ``raw_output`` the rows then show as well.
+    """
     data = DataFolder(spark, data_dir, calendar, with_scoring=True)
+    model = Forecaster.load(spark, model_dir) if model_dir else data.newest_model()
     coming = data.roster.featured_sets().where(in_set(TEST))
-    return _score(forecaster, coming, OutputFolder(spark, output_dir))
+    return _score(model, coming, OutputFolder(spark, output_dir))
 
 
 def score_with_saved_model(
@@ -140,7 +145,7 @@ def score_with_saved_model(
     ``pred_before_save`` is the trained model's own forecast, as proof that saving lost nothing.
     """
     output = OutputFolder(spark, output_dir).subfolder(options.name)
-    matrix = DataFolder(spark, data_dir, calendar, with_scoring=True).matrix(options.members)
+    matrix = DataFolder(spark, data_dir, calendar, with_scoring=True).matrix()
     trained = train(matrix, options).forecaster
     trained.save(output.path(MODEL_FOLDER))
     coming = matrix.featured.where(in_set(TEST))
@@ -151,10 +156,14 @@ def score_with_saved_model(
 
 
 def _score(
-    forecaster: Forecaster, coming: DataFrame, output: OutputFolder, keep: Sequence[str] = ()
+    model: Forecaster | ImportedModel,
+    coming: DataFrame,
+    output: OutputFolder,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    scored = forecaster.forecast(forecaster.inputs.encode(coming))
-    forecasts = materialize(_as_registrations(scored, "pred_rate", "pred_completed", *keep))
+    scored = model.forecast(model.inputs.encode(coming))
+    shown = present(scored, ("model_id", "raw_output", "pred_rate", "pred_completed"))
+    forecasts = materialize(_as_registrations(scored, *shown, *keep))
     output.write_reports({"forecasts": for_registrar(forecasts)})
     return forecasts
 
@@ -176,7 +185,7 @@ def early_warning_list(
     The report ``early_warnings`` lists those at high and medium risk, lowest forecast first.
     """
     data = DataFolder(spark, data_dir, calendar, with_scoring=True)
-    run = train(data.matrix(options.members), options)
+    run = train(data.matrix(), options)
     scored = run.forecaster.forecast(run.matrix.subset(TEST))
     forecasts = _as_registrations(scored, "pred_completed")
     rated = materialize(early_warnings(forecasts, standings(data.records, data.admissions)))

@@ -1,20 +1,26 @@
 """The first steps that the jobs share, from a data folder to cleaned rows and model inputs."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from termwise.columns import CREDITS, GRADES, HISTORY_ORDER
+from termwise.models.imported import ImportedModel
 from termwise.models.inputs import ModelMatrix, build_matrix
-from termwise.models.settings import Member
 from termwise.operators.cleaning import clean_registrations
 from termwise.operators.features import add_history_features
 from termwise.operators.roster import Roster
 from termwise.operators.shapes import small_table
 from termwise.operators.splits import Calendar
-from termwise.sources.tables import ADMISSIONS, PAST_FORECASTS, RECORDS, REGISTRATIONS
+from termwise.sources.tables import (
+    ADMISSIONS,
+    PAST_FORECASTS,
+    RECORDS,
+    REGISTRATIONS,
+    SAVED_MODELS,
+    SAVED_TREES,
+)
 from termwise.workspace import materialize
 
 
@@ -56,6 +62,11 @@ class DataFolder:
         """The rates that earlier models forecast."""
         return PAST_FORECASTS.read(self.spark, self.path)
 
+    def newest_model(self) -> ImportedModel:
+        """The model with the greatest id among the folder's saved models."""
+        tables = (table.read(self.spark, self.path) for table in (SAVED_MODELS, SAVED_TREES))
+        return ImportedModel.newest(*tables)
+
     @property
     def roster(self) -> Roster:
         """The raw rows of all students."""
@@ -76,6 +87,10 @@ class DataFolder:
             lambda part, long: add_history_features(part.panel().select(*needed), long=long)
         )
 
-    def matrix(self, members: Sequence[Member]) -> ModelMatrix:
-        """The matrix to fit ``members`` on. Its features are derived once, for all later passes."""
-        return build_matrix(materialize(self.roster.featured_sets().drop("term")), members)
+    def stored_features(self) -> DataFrame:
+        """The rows of all sets with their features, derived once for any number of passes."""
+        return materialize(self.roster.featured_sets().drop("term"))
+
+    def matrix(self) -> ModelMatrix:
+        """The matrix to fit models on."""
+        return build_matrix(self.stored_features())

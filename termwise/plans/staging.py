@@ -1,7 +1,7 @@
 """Jobs that save tables for later jobs: ingested exports, cleaned rows and features."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 from termwise.columns import RECORD_KEY, ROW_KEY, TEST, TRAIN
 from termwise.concurrency import run_together
 from termwise.models.inputs import ModelMatrix, build_matrix
-from termwise.models.settings import Member
 from termwise.operators.cleaning import clean_records, clean_registrations
 from termwise.operators.features import add_features, stacked_order
-from termwise.operators.incremental import changed_features, unseen_rows
+from termwise.operators.incremental import changed_features, require_consistent_ids, unseen_rows
+from termwise.operators.joins import cut_to
 from termwise.operators.roster import Roster
 from termwise.operators.splits import in_set, random_set_type, stack_sets
 from termwise.plans.loading import DataFolder
 from termwise.sources.exports import EXPORTED_TABLES, read_exports, stack_exports
 from termwise.sources.keyed_table import KeyedTable
 from termwise.sources.reports import OutputFolder
-from termwise.sources.run_log import RUN_LOG, RunLog
+from termwise.sources.run_log import RUN_LOG, RunLog, read_wide_cells
 from termwise.sources.stages import Stage
-from termwise.sources.tables import EXPERIMENT_RUNS
+from termwise.sources.tables import EXPERIMENT_RUNS, IMPORTED_RUNS
 from termwise.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -38,14 +38,15 @@ def ingest_exports(
     output_dir: str | None = None,
     paths: Mapping[str, str] | None = None,
     multi_line: bool = True,
+    delivery: int | None = None,
 ) -> DataFrame:
     """Convert a folder of CSV exports into the Parquet tables that all other jobs read.
 
-    Returns the lines of all tables together. ``paths`` and ``multi_line`` are those of
-    :func:`termwise.sources.exports.read_exports`.
+    Returns the lines of all tables together. ``paths``, ``multi_line`` and ``delivery`` are those
+    of :func:`termwise.sources.exports.read_exports`.
     """
     target = OutputFolder(spark, output_dir).path()
-    loaded = read_exports(spark, data_dir, paths, multi_line)
+    loaded = read_exports(spark, data_dir, paths, multi_line, delivery)
     tables = [table for table in EXPORTED_TABLES if table.name in loaded]
     writes = [
         partial(loaded[table.name].write.parquet, table.path(target), mode="overwrite")
@@ -67,6 +68,21 @@ def import_runs(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return log.long()
 
 
+def experiment_log_wide(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Log the folder's own runs and then other teams', and write the log with a column per field.
+
+    Returns every cell of the report ``run_log_wide`` as it reads back, empty ones included.
+    """
+    output = OutputFolder(spark, output_dir)
+    log = RunLog(spark, output.path(RUN_LOG))
+    for table in (EXPERIMENT_RUNS, IMPORTED_RUNS):
+        if table.is_in(spark, data_dir):
+            log.append(table.read(spark, data_dir))
+    return read_wide_cells(spark, output, log.export_wide(output))
+
+
 def write_cleaned_stage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -99,9 +115,7 @@ def write_feature_stage(
     return stage.read()
 
 
-def load_saved_matrix(
-    spark: SparkSession, data_dir: str, output: OutputFolder, members: Sequence[Member]
-) -> ModelMatrix:
+def load_saved_matrix(spark: SparkSession, data_dir: str, output: OutputFolder) -> ModelMatrix:
     """The feature stage as a matrix, with a random fifth of its training rows tagged VALID.
 
     The stage is made first if it is not saved yet.
@@ -110,7 +124,7 @@ def load_saved_matrix(
     if not stage.is_saved():
         write_feature_stage(spark, data_dir, output.path())
     set_type = F.when(in_set(TEST), TEST).otherwise(random_set_type(ROW_KEY))
-    return build_matrix(stage.read().withColumn("set_type", set_type), members)
+    return build_matrix(stage.read().withColumn("set_type", set_type))
 
 
 def merge_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -127,13 +141,17 @@ def merge_records(delivery: Roster, table: KeyedTable) -> None:
     """Insert raw records into a feature table and renew the later rows of their students.
 
     The first delivery creates the table. A correction is added beside the line it corrects.
-    Records that the table already holds are skipped, so a merge can be repeated or restarted.
+    Records that the table already holds are skipped, so a merge can be repeated or restarted; a
+    saved id with other content is an error. Only the delivery's students are shuffled.
     """
     if not table.exists():
         table.replace(delivery.feature_table())
         return
-    saved = table.read()
-    new_rows = materialize(unseen_rows(delivery.panel(), saved))
+    students = cut_to(delivery.records, "student_id")
+    delivered = materialize(clean_records(delivery.records, students(delivery.admissions)))
+    require_consistent_ids(delivered, table.read(cut_to(delivered, "record_id")))
+    saved = materialize(table.read(students))
+    new_rows = materialize(unseen_rows(delivered, saved))
     if new_rows.isEmpty():
         logger.info("%s already holds every delivered record", table.folder)
     else:

@@ -4,19 +4,21 @@ import csv
 import posixpath
 import re
 from collections import defaultdict
-from collections.abc import Mapping
-from functools import reduce
-from operator import or_
+from collections.abc import Collection, Mapping
+from functools import partial
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termwise.columns import require_columns
+from termwise.concurrency import run_together
+from termwise.operators.joins import broadcast_if_small
 from termwise.operators.shapes import named, small_table, stack
-from termwise.sources.reports import write_csv
+from termwise.sources.reports import FORECAST_HEADERS, write_csv
 from termwise.sources.tables import ADMISSIONS, RECORDS, REGISTRATIONS, RawTable
-from termwise.workspace import exists
+from termwise.workspace import exists, first_bytes, materialize
 
 EXPORTED_TABLES = (RECORDS, ADMISSIONS, REGISTRATIONS)
 
@@ -38,7 +40,21 @@ SOURCE_HEADERS = {
     "faculty": "KHOA_VIEN",
 }
 
+# A generated id has the number of its delivery in the upper bits and the line's in the lower.
+DELIVERY_BITS, LINE_BITS = 23, 40
+HEADER_BYTES = 64 * 1024
+
 _GLOB_SIGNS = re.compile(r"[][{}*?\\]")
+_FIRST_LINE = re.compile(r"([^\r\n]+)(\r\n|\r|\n|\Z)")
+_FILES_AT_ONCE = 32
+_SPLIT, _PLACE = "_split", "_place"
+
+
+class Layout(NamedTuple):
+    """What the first line of a file says about the rest."""
+
+    headers: tuple[str, ...]
+    line_end: str
 
 
 def export_path(folder: str, table: RawTable) -> str:
@@ -52,12 +68,16 @@ def write_export(rows: DataFrame, path: str) -> None:
 
 
 def read_export(
-    spark: SparkSession, path: str, table: RawTable, multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    table: RawTable,
+    multi_line: bool = True,
+    delivery: int | None = None,
 ) -> DataFrame:
     """Load an export into a table's declared schema, finding the columns by their headers.
 
     Text is kept exactly, except that empty text becomes null. An export without the table's id
-    column has its lines numbered.
+    column has its lines numbered in the order of its files, in a range of ids of its own.
 
     Args:
         spark: The session.
@@ -65,47 +85,93 @@ def read_export(
         table: The table that the export holds.
         multi_line: Whether quoted cells may hold line breaks. Such a file cannot be split and is
             read by one task, so a large export should come in many files or without line breaks.
+        delivery: Which range generated ids come from. Rising numbers make a later correction
+            follow the line that it corrects. By default a digest of the content chooses, so the
+            same export gets the same ids again.
     """
-    layouts = _files_by_header(spark, path)
-    names = {SOURCE_HEADERS.get(name, name): name for name in table.types}
-    has_ids = any(table.id_column in layout for layout in layouts)
+    layouts = _files_by_layout(spark, path)
+    headers = {name: SOURCE_HEADERS.get(name, name) for name in table.types}
+    has_ids = any(table.id_column in layout.headers for layout in layouts)
     needed = set(table.required) if has_ids else set(table.required) - {table.id_column}
+    lines = _read_cells(spark, layouts, headers, needed, multi_line)
+    return table.conform(lines if has_ids else _numbered(lines, table.id_column, delivery), path)
+
+
+def read_forecast_file(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """The text of ``student_id`` and ``pred_completed`` in a file such as the main job writes."""
+    layouts = _files_by_layout(spark, path)
+    cells = _read_cells(spark, layouts, FORECAST_HEADERS, FORECAST_HEADERS, multi_line)
+    return cells.select(*FORECAST_HEADERS)
+
+
+def _files_by_layout(spark: SparkSession, path: str) -> dict[Layout, list[str]]:
+    """The files of an export by their first line, which must lie within ``HEADER_BYTES``."""
+
+    def layout_of(file: str) -> Layout | None:
+        head = first_bytes(spark, file, HEADER_BYTES).decode("utf-8-sig", errors="replace")
+        line = _FIRST_LINE.search(head)
+        return line and Layout(tuple(next(csv.reader([line[1]]))), line[2] or "\n")
+
+    files = sorted(map(unquote, spark.read.text(path).inputFiles()))
+    found = run_together(spark, [partial(layout_of, file) for file in files], _FILES_AT_ONCE)
+    layouts = defaultdict(list)
+    for file, layout in zip(files, found):
+        if layout:
+            layouts[layout].append(_GLOB_SIGNS.sub(r"\\\g<0>", file))
+    return layouts if len(layouts) > 1 else {next(iter(layouts), Layout((), "\n")): [path]}
+
+
+def _read_cells(
+    spark: SparkSession,
+    layouts: Mapping[Layout, list[str]],
+    headers: Mapping[str, str],
+    needed: Collection[str],
+    multi_line: bool,
+) -> DataFrame:
+    """The columns that ``headers`` names, as text, with each line's file split and place."""
+    names = {header: name for name, header in headers.items()}
+    origin = {
+        _SPLIT: F.format_string("%s %020d", "_metadata.file_path", "_metadata.file_block_start"),
+        _PLACE: F.monotonically_increasing_id(),
+    }
     parts = []
-    for layout, files in layouts.items():
-        require_columns(layout, [header for header in names if names[header] in needed], files[0])
-        fields = [header if header in names else f"_unused_{k}" for k, header in enumerate(layout)]
-        as_text = ", ".join(f"{field} string" for field in fields)
-        cells = spark.read.csv(files, as_text, header=True, escape='"', multiLine=multi_line)
-        found = {names[field]: F.nullif(field, F.lit("")) for field in fields if field in names}
-        parts.append(cells.select(*named(found)))
-    lines = stack(parts)
-    if not has_ids:
-        lines = lines.withColumn(table.id_column, F.monotonically_increasing_id())
-    return table.conform(lines, path)
-
-
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The files of an export, grouped by their first line. Only one row per file is collected."""
-    line = F.col("value")
-    may_be_header = reduce(or_, map(line.contains, SOURCE_HEADERS.values()))
-    first_lines = (
-        spark.read.text(path)
-        .where((F.col("_metadata.file_block_start") == 0) & (line != ""))
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.when(may_be_header, line).otherwise("").alias("line"),
-            F.monotonically_increasing_id().alias("place"),
+    for (found, line_end), files in layouts.items():
+        require_columns(found, [header for header in names if names[header] in needed], files[0])
+        fields = [header if header in names else f"_unused_{k}" for k, header in enumerate(found)]
+        cells = spark.read.csv(
+            files,
+            ", ".join(f"{field} string" for field in fields),
+            header=True,
+            escape='"',
+            multiLine=multi_line,
+            # Left to detect the line end, the parser also rewrites it within quoted cells.
+            lineSep=line_end if multi_line else None,
+        )
+        texts = {names[field]: F.nullif(field, F.lit("")) for field in fields if field in names}
+        parts.append(cells.select(*named(texts | origin)))
+    return stack(parts)
+
+
+def _numbered(lines: DataFrame, id_column: str, delivery: int | None) -> DataFrame:
+    """Number lines without gaps and without a shuffle, however their files were split."""
+    if delivery is not None and not 0 <= delivery < 2**DELIVERY_BITS:
+        raise ValueError(f"A delivery's number must be from 0 to below {2**DELIVERY_BITS}")
+    lines = materialize(lines)
+    content = F.to_json(F.struct(*sorted(lines.drop(_SPLIT, _PLACE).columns)))
+    splits = materialize(
+        lines.groupBy(_SPLIT).agg(
+            F.count("*").alias("n_lines"),
+            F.min(_PLACE).alias("first_place"),
+            F.sum(F.pmod(F.xxhash64(content), F.lit(2**DELIVERY_BITS))).alias("digest"),
         )
-        .groupBy("file", "line")
-        .agg(F.min("place").alias("place"))
-        .groupBy("file")
-        .agg(F.min_by("line", "place"))
     )
-    layouts = defaultdict(list)
-    for file, first_line in sorted(first_lines.collect()):
-        layout = tuple(next(csv.reader([first_line])))
-        layouts[layout].append(_GLOB_SIGNS.sub(r"\\\g<0>", unquote(file)))
-    return layouts if len(layouts) > 1 else {next(iter(layouts), ()): [path]}
+    if delivery is None:
+        delivery = (splits.agg(F.sum("digest")).first()[0] or 0) % 2**DELIVERY_BITS
+    # The window holds one row per file split.
+    n_before = F.sum("n_lines").over(Window.orderBy(_SPLIT)) - F.col("n_lines")
+    shifts = splits.select(_SPLIT, (n_before - F.col("first_place")).alias("_shift"))
+    number = F.col(_PLACE) + F.col("_shift") + (delivery << LINE_BITS)
+    return lines.join(broadcast_if_small(shifts), _SPLIT).withColumn(id_column, number)
 
 
 def read_exports(
@@ -113,6 +179,7 @@ def read_exports(
     folder: str,
     paths: Mapping[str, str] | None = None,
     multi_line: bool = True,
+    delivery: int | None = None,
 ) -> dict[str, DataFrame]:
     """Load the exports in a folder, by table name. Registrations may be absent.
 
@@ -122,7 +189,7 @@ def read_exports(
     for table in EXPORTED_TABLES:
         path = (paths or {}).get(table.name, export_path(folder, table))
         if table is not REGISTRATIONS or exists(spark, path):
-            tables[table.name] = read_export(spark, path, table, multi_line)
+            tables[table.name] = read_export(spark, path, table, multi_line, delivery)
     return tables
 
 

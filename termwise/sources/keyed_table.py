@@ -8,14 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termwise.operators.joins import lookup
+from termwise.operators.joins import Cut, broadcast_if_small, lookup, whole
 from termwise.workspace import is_complete, list_names
 
 MAX_PENDING_CHANGES = 16
+# The full copy is rewritten once the changed rows are this share of its own.
+REWRITE_SHARE = 0.25
 
 _FULL = "full"
 _CHANGES = "changes"
-_REVISION_NAME = re.compile(rf"\d{{10}}-(?:{_FULL}|{_CHANGES})")
+_FOLDED = "folded"
+_REVISION_NAME = re.compile(rf"\d{{10}}-(?:{_FULL}|{_CHANGES}|{_FOLDED})")
 
 
 @dataclass(frozen=True)
@@ -34,24 +37,21 @@ class KeyedTable:
         """Whether any write has run to its end."""
         return bool(self._live_paths())
 
-    def read(self) -> DataFrame:
-        """The newest row of every key."""
+    def read(self, cut: Cut = whole) -> DataFrame:
+        """The newest row of every key.
+
+        ``cut`` is applied to the stored rows first. It must keep or drop all versions of a key.
+        """
         paths = self._live_paths()
         if not paths:
             raise FileNotFoundError(f"No table has been written to {self.folder}")
-        base = self.spark.read.parquet(paths[0])
+        base = cut(self.spark.read.parquet(paths[0]))
         if len(paths) == 1:
             return base
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_revision"))
-        changes = (
-            self.spark.read.schema(base.schema)
-            .parquet(*paths[1:])
-            .withColumn("_revision", F.col("_metadata.file_path"))
-            .withColumn("_age", F.row_number().over(newest_first))
-        )
-        unchanged = lookup(base, changes.select(*self.keys), self.keys, "left_anti")
-        newest = changes.where(F.col("_age") == 1) if len(paths) > 2 else changes
-        return unchanged.unionByName(newest.select(*base.columns))
+        changes = cut(self._changes(base, paths[1:]))
+        changed_keys = broadcast_if_small(changes.select(*self.keys))
+        newest = self._newest(changes) if len(paths) > 2 else changes.drop("_revision")
+        return lookup(base, changed_keys, self.keys, "left_anti").unionByName(newest)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -60,17 +60,33 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, which have distinct keys, in place of stored rows of the same key.
 
-        Once many changes have piled up they are folded into a new full copy.
+        Once many changes have piled up they are folded into one folder. The full copy is only
+        rewritten when a fair share of it has changed, which keeps that cost in proportion too.
         """
-        n_revisions = len(self._live_paths())
-        self._write(rows, _CHANGES if n_revisions else _FULL)
-        if n_revisions >= MAX_PENDING_CHANGES:
+        self._write(rows, _CHANGES if self.exists() else _FULL)
+        full, *pending = self._live_paths()
+        if len(pending) < MAX_PENDING_CHANGES:
+            return
+        base = self.spark.read.parquet(full)
+        changes = self._changes(base, pending)
+        if changes.count() >= REWRITE_SHARE * base.count():
             self.replace(self.read())
+        else:
+            self._write(self._newest(changes), _FOLDED)
 
     def superseded_paths(self) -> list[str]:
-        """The folders before the newest full copy, which a retention policy may remove."""
+        """The folders that later ones have made needless, which a retention policy may remove."""
         live = self._live_paths()
-        return [path for path in self._paths() if live and path < live[0]]
+        return [path for path in self._paths() if live and path < live[-1] and path not in live]
+
+    def _changes(self, base: DataFrame, paths: Sequence[str]) -> DataFrame:
+        rows = self.spark.read.schema(base.schema).parquet(*paths)
+        return rows.withColumn("_revision", F.col("_metadata.file_path"))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_revision"))
+        aged = changes.withColumn("_age", F.row_number().over(newest_first))
+        return aged.where(F.col("_age") == 1).drop("_age", "_revision")
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         numbers = [int(posixpath.basename(path).split("-")[0]) for path in self._paths()]
@@ -82,10 +98,11 @@ class KeyedTable:
         return [posixpath.join(self.folder, name) for name in names]
 
     def _live_paths(self) -> list[str]:
-        """The newest finished full copy and the finished changes after it, oldest first."""
+        """The newest finished full copy and the changes after it that still count, oldest first."""
         live: list[str] = []
         for path in reversed(self._paths()):
-            if is_complete(self.spark, path):
+            is_folded_in = live and live[0].endswith(_FOLDED) and not path.endswith(_FULL)
+            if not is_folded_in and is_complete(self.spark, path):
                 live.insert(0, path)
                 if path.endswith(_FULL):
                     return live

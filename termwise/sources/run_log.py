@@ -1,9 +1,8 @@
 """A lasting log of training runs, whose fields widen as new metrics and parameters appear."""
 
-import logging
 import posixpath
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -13,14 +12,13 @@ from pyspark.sql import functions as F
 from termwise.operators.shapes import small_table
 from termwise.sources.reports import OutputFolder
 from termwise.sources.tables import EXPERIMENT_RUNS
-from termwise.workspace import exists
-
-logger = logging.getLogger(__name__)
+from termwise.workspace import exists, list_names
 
 RUN_LOG = "run_log"
 PARAM_PREFIX = "param_"
-METRIC_PREFIX = "metric_"
-MAX_WIDE_FIELDS = 2_000
+WIDE_REPORT = "run_log_wide"
+# The headers that open the wide form, and the columns of an entry that fill them.
+FIXED_FIELDS = {"timestamp": "logged_at", "experiment": "experiment"}
 
 _ENTRY_SCHEMA = (
     "experiment string, logged_at timestamp_ntz, "
@@ -28,10 +26,6 @@ _ENTRY_SCHEMA = (
 )
 
 
-class TooManyFieldsError(ValueError):
-    """The log has more fields than a table can sensibly have columns."""
-
-
 @dataclass(frozen=True)
 class RunLog:
     """A folder of log entries.
@@ -51,7 +45,8 @@ class RunLog:
             .withColumns({name: _by_name(F.col(name)) for name in lists})
             .withColumns({name: _last_of_each_name(F.col(name)) for name in lists})
         )
-        entries.write.parquet(posixpath.join(self.folder, uuid.uuid4().hex))
+        number = len(list_names(self.spark, self.folder))
+        entries.write.parquet(posixpath.join(self.folder, f"{number:010d}-{uuid.uuid4().hex}"))
 
     def record(
         self,
@@ -76,45 +71,83 @@ class RunLog:
         return self._entries(self.spark).select("experiment", "logged_at", F.inline_outer(fields))
 
     def wide(self) -> DataFrame:
-        """One row per entry and one column per field, null where a run lacks it.
+        """One row per entry and one column per field, however many; null where a run lacks it.
 
-        Field names may differ in case alone, so the table belongs to a case-sensitive session.
-        A metric whose name another column has taken gets the prefix ``metric_``.
+        Fields stand in the order of the appends that brought them. Their names may differ in case
+        alone, so the table belongs to a case-sensitive session. A metric that is named like
+        another field shares its column, as text: it overrides a fixed field and yields to a
+        parameter.
         """
         session = self.spark.newSession()
         session.conf.set("spark.sql.caseSensitive", True)
-        entries = self._entries(session)
-        fixed = {name: F.col(name) for name in ("experiment", "logged_at")}
-        params = {PARAM_PREFIX + name: F.col("params")[name] for name in _names(entries, "params")}
-        metrics: dict[str, Column] = {}
-        for name in _names(entries, "metrics"):
-            column = name
-            while column in fixed or column in params or column in metrics:
-                column = METRIC_PREFIX + column
-            metrics[column] = F.col("metrics")[name]
-        columns = fixed | metrics | params
-        return entries.select(*(value.alias(name) for name, value in columns.items()))
-
-    def export_wide(self, output: OutputFolder) -> None:
-        """Write the report ``run_log_wide``, or ``run_log_long`` if there are too many fields."""
-        try:
-            report = {"run_log_wide": self.wide()}
-        except TooManyFieldsError as error:
-            logger.warning("%s", error)
-            report = {"run_log_long": self.long()}
-        output.write_reports(report)
+        entries = self._entries(session).withColumns(
+            {
+                "metrics": F.transform_values("metrics", lambda _, x: F.nanvl(x, F.lit(None))),
+                "params": F.transform_keys("params", lambda x, _: F.concat(F.lit(PARAM_PREFIX), x)),
+            }
+        )
+        names = F.explode(F.concat(F.map_keys("metrics"), F.map_keys("params")))
+        # One row for each column of the result.
+        firsts = entries.select("append", names.alias("name")).groupBy("name").agg(F.min("append"))
+        found = sorted(firsts.collect(), key=lambda first: first[::-1])
+        fields = dict.fromkeys([*FIXED_FIELDS, *(name for name, _ in found)])
+        return entries.select(*(_cell(field).alias(field) for field in fields))
+
+    def export_wide(self, output: OutputFolder) -> list[str]:
+        """Write the wide form as the report ``run_log_wide``, and give its headers."""
+        wide = self.wide()
+        output.write_reports({WIDE_REPORT: wide})
+        return wide.columns
 
     def _entries(self, session: SparkSession) -> DataFrame:
         if exists(session, self.folder):
             reader = session.read.schema(_ENTRY_SCHEMA)
             entries = reader.parquet(self.folder, recursiveFileLookup=True)
+            subfolder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+            entries = entries.withColumn("append", subfolder)
         else:
-            entries = small_table(session, [], _ENTRY_SCHEMA)
+            entries = small_table(session, [], f"{_ENTRY_SCHEMA}, append string")
         # Formatting would pass through the session's time zone and shift times in its gaps.
         to_the_second = F.substring_index(F.col("logged_at").cast("string"), ".", 1)
         return entries.withColumn("logged_at", to_the_second)
 
 
+def read_wide_cells(spark: SparkSession, output: OutputFolder, headers: Sequence[str]) -> DataFrame:
+    """The written wide log, as one row per entry and field after the fixed ones."""
+    names = list(headers[len(FIXED_FIELDS) :])
+    cells = [f"cell_{k}" for k in range(len(names))]
+    lines = spark.read.csv(
+        output.path(WIDE_REPORT),
+        ", ".join(f"{name} string" for name in (*FIXED_FIELDS.values(), *cells)),
+        header=True,
+        escape='"',
+        multiLine=True,
+        lineSep="\n",
+        maxColumns=len(headers) + 1,
+    )
+    fields = F.lit(names).cast("array<string>").alias("field")
+    texts = F.array(*cells).cast("array<string>").alias("text")
+    is_param, text = F.col("field").startswith(PARAM_PREFIX), F.nullif("text", F.lit(""))
+    return lines.select("experiment", "logged_at", F.inline(F.arrays_zip(fields, texts))).select(
+        "experiment",
+        "logged_at",
+        "field",
+        F.when(~is_param, text).cast("double").alias("metric_value"),
+        F.when(is_param, text).alias("param_value"),
+    )
+
+
+def _cell(field: str) -> Column:
+    metric = F.col("metrics")[field]
+    if field in FIXED_FIELDS:
+        overridden = F.when(F.map_contains_key("metrics", field), metric.cast("string"))
+        return overridden.otherwise(F.col(FIXED_FIELDS[field]))
+    if field.startswith(PARAM_PREFIX):
+        given = F.when(F.map_contains_key("params", field), F.col("params")[field])
+        return given.otherwise(metric.cast("string"))
+    return metric
+
+
 def _by_name(items: Column) -> Column:
     """The named elements of a list, sorted by name and then by their place in it."""
 
@@ -141,10 +174,3 @@ def _param_field(item: Column) -> Column:
 
 def _field(name: Column, metric: Column, param: Column) -> Column:
     return F.struct(name.alias("field"), metric.alias("metric_value"), param.alias("param_value"))
-
-
-def _names(entries: DataFrame, column: str) -> list[str]:
-    found = entries.select(F.explode(F.map_keys(column))).distinct().take(MAX_WIDE_FIELDS + 1)
-    if len(found) > MAX_WIDE_FIELDS:
-        raise TooManyFieldsError(f"Over {MAX_WIDE_FIELDS} names in {column}; read the long form")
-    return sorted(name for (name,) in found)

@@ -122,3 +122,25 @@ EXPERIMENT_RUNS = RawTable(
         "params": "array<struct<name:string,value:string>>",
     },
 )
+IMPORTED_RUNS = RawTable("imported_runs", EXPERIMENT_RUNS.types)
+SAVED_MODELS = RawTable(
+    "saved_models",
+    {
+        "model_id": "bigint",
+        "base_value": "double",
+        "inputs": "array<string>",
+        "codes": "array<struct<column_name:string,category:string,code:int>>",
+    },
+)
+SAVED_TREES = RawTable(
+    "saved_trees",
+    {
+        "tree_id": "bigint",
+        "model_id": "bigint",
+        "weight": "double",
+        "nodes": (
+            "array<struct<node:int,input:int,threshold:double,missing_left:boolean,"
+            "left_node:int,right_node:int,value:double>>"
+        ),
+    },
+)

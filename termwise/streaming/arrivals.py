@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from termwise.sources.tables import RawTable
+from termwise.workspace import is_complete, list_names
 
 
 @dataclass(frozen=True)
@@ -53,9 +54,27 @@ class StreamTarget:
         """The path of the stream's output table."""
         return posixpath.join(self.folder, "table")
 
-    def append(self, rows: DataFrame) -> StreamingQuery:
-        """Append each row of a stream to the table exactly once."""
-        return self._start(rows.writeStream.format("parquet").option("path", self.table))
+    def append(self, rows: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+        """Append what ``derive`` makes of each batch to the table exactly once.
+
+        Every batch has a folder of its own, and a replayed one is skipped if that is complete.
+        """
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            folder = posixpath.join(self.table, f"{batch_id:010d}")
+            if not is_complete(batch.sparkSession, folder):
+                derive(batch).write.parquet(folder, mode="overwrite")
+
+        return self.for_each_batch(rows, write)
+
+    def appended(self, spark: SparkSession) -> DataFrame:
+        """The rows of all batches that :meth:`append` has finished."""
+        folders = [posixpath.join(self.table, name) for name in list_names(spark, self.table)]
+        if folders and not is_complete(spark, folders[-1]):
+            folders.pop()
+        if not folders:
+            raise FileNotFoundError(f"No batch has been written to {self.table}")
+        return spark.read.parquet(*folders)
 
     def for_each_batch(
         self, rows: DataFrame, apply: Callable[[DataFrame, int], None]

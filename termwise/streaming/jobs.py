@@ -24,7 +24,7 @@ def stream_clean_records(
     """Clean term records as they arrive, and append each to the cleaned table exactly once."""
     data, target = DataFolder(spark, data_dir), _target(inbox, output_dir, "cleaning_stream")
     records.start_cleaning(inbox.read(spark, RECORDS), data.admissions, target).awaitTermination()
-    return spark.read.parquet(target.table)
+    return target.appended(spark)
 
 
 def stream_term_trend(spark: SparkSession, inbox: Inbox, output_dir: str) -> DataFrame:
@@ -68,10 +68,10 @@ def stream_score_registrations(
     target = _target(inbox, output_dir, "scoring_stream")
     saved = registrations.SavedScoring(spark, target.folder)
     if not saved.exists():
-        saved.prepare(data.matrix(options.members), options)
+        saved.prepare(data.matrix(), options)
     arriving = inbox.read(spark, REGISTRATIONS)
-    target.append(saved.forecast(arriving, data.admissions)).awaitTermination()
-    return spark.read.parquet(target.table)
+    target.append(arriving, saved.scorer(data.admissions)).awaitTermination()
+    return target.appended(spark)
 
 
 def _target(inbox: Inbox, output_dir: str, name: str) -> StreamTarget:

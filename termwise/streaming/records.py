@@ -1,6 +1,7 @@
 """Streams that keep tables current while term records arrive.
 
-None has a watermark: a term is never closed, and a line counts however late it comes.
+None has a watermark: a term is never closed, and a line counts however late it comes. Each
+batch first cuts the tables at rest down to its own students, so only those are shuffled.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from termwise.models.settings import MEMBER_A
 from termwise.operators.cleaning import clean_records
 from termwise.operators.cohorts import term_trend
 from termwise.operators.evaluation import model_errors
+from termwise.operators.joins import cut_to
 from termwise.operators.students import newer_standings, standings
 from termwise.sources.keyed_table import KeyedTable
 from termwise.streaming.arrivals import StreamTarget, a_state_store_per_core
@@ -24,7 +26,13 @@ def start_cleaning(
     records: DataFrame, admissions: DataFrame, target: StreamTarget
 ) -> StreamingQuery:
     """Clean arriving records and append them to the target's table."""
-    return target.append(clean_records(records, admissions))
+    return target.append(records, lambda batch: clean_batch(batch, admissions))
+
+
+def clean_batch(records: DataFrame, admissions: DataFrame) -> DataFrame:
+    """The cleaned rows of one batch of raw records."""
+    students = cut_to(records, "student_id")
+    return clean_records(records, students(admissions))
 
 
 def start_term_trend(records: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -59,8 +67,9 @@ def start_standings(
 
 def upsert_standings(records: DataFrame, admissions: DataFrame, table: KeyedTable) -> None:
     """Apply one batch of raw records to a table of standings."""
-    arrived = standings(records, admissions)
-    table.upsert(newer_standings(arrived, table.read()) if table.exists() else arrived)
+    students = cut_to(records, "student_id")
+    arrived = standings(records, students(admissions))
+    table.upsert(newer_standings(arrived, table.read(students)) if table.exists() else arrived)
 
 
 def read_standings(spark: SparkSession, target: StreamTarget) -> DataFrame:
@@ -87,11 +96,19 @@ def start_forecast_metrics(
     table = _sums_table(records.sparkSession, target)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        add_error_sums(model_errors(forecasts, batch, admissions, model), batch_id, table)
+        add_error_sums(batch_errors(batch, admissions, forecasts, model), batch_id, table)
 
     return target.for_each_batch(records, apply)
 
 
+def batch_errors(
+    records: DataFrame, admissions: DataFrame, forecasts: DataFrame, model: str = MEMBER_A.name
+) -> DataFrame:
+    """A model's errors on one batch of raw records."""
+    students = cut_to(records, "student_id")
+    return model_errors(students(forecasts), records, students(admissions), model)
+
+
 def add_error_sums(errors: DataFrame, batch_id: int, table: KeyedTable) -> None:
     """Add one batch of errors to the sums per term, unless the table has counted it already."""
     sums = errors.groupBy("term_order").agg(

@@ -1,6 +1,7 @@
 """Forecasting registrations one by one, from a saved model and saved histories."""
 
 import posixpath
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,6 +14,7 @@ from termwise.models.inputs import ModelMatrix
 from termwise.models.training import MODEL_FOLDER, RunOptions, train
 from termwise.operators.cleaning import clean_registrations
 from termwise.operators.features import add_next_term_features, summarize_histories
+from termwise.operators.joins import cut_to
 from termwise.workspace import is_complete
 
 
@@ -43,25 +45,31 @@ class SavedScoring:
         steps = [partial(self._save_model, matrix, options), partial(self._save_histories, matrix)]
         run_together(self.spark, steps)
 
-    def forecast(self, registrations: DataFrame, admissions: DataFrame) -> DataFrame:
-        """Forecast raw registrations, which may be a stream.
+    def scorer(self, admissions: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """A function that forecasts a batch of raw registrations. The model is loaded once.
 
         A registration sees its student's saved history but no other registration, so its
         forecast does not depend on the batch in which it comes.
         """
         forecaster = Forecaster.load(self.spark, self.model_dir)
         histories = self.spark.read.parquet(self.histories_dir)
-        featured = add_next_term_features(clean_registrations(registrations, admissions), histories)
-        return forecaster.forecast(forecaster.inputs.encode(featured)).select(
-            "registration_id",
-            "admission_id",
-            "student_id",
-            "registered",
-            "term_number",
-            "expected_credits",
-            "pred_rate",
-            "pred_completed",
-        )
+
+        def forecast(registrations: DataFrame) -> DataFrame:
+            students = cut_to(registrations, "student_id")
+            cleaned = clean_registrations(registrations, students(admissions))
+            featured = add_next_term_features(cleaned, students(histories))
+            return forecaster.forecast(forecaster.inputs.encode(featured)).select(
+                "registration_id",
+                "admission_id",
+                "student_id",
+                "registered",
+                "term_number",
+                "expected_credits",
+                "pred_rate",
+                "pred_completed",
+            )
+
+        return forecast
 
     def _save_model(self, matrix: ModelMatrix, options: RunOptions) -> None:
         train(matrix, options).forecaster.save(self.model_dir)

@@ -61,7 +61,7 @@ FACULTIES = ["C\u01a1 kh\u00ed", "Co\u031b khi\u0301", 'moved, see "note"\r\nand
 
 
 def awkward_tables(seed=5):
-    """The five raw tables as lists of tuples, by name."""
+    """The raw tables as lists of tuples, by name."""
     draws = random.Random(seed)
 
     def mostly(usual, odd, share=0.15):
@@ -106,9 +106,47 @@ def awkward_tables(seed=5):
         "registrations": numbered(registrations),
         "past_forecasts": numbered(forecasts),
         "experiment_runs": experiment_runs(),
+        "imported_runs": imported_runs(),
+        "saved_models": saved_models(),
+        "saved_trees": saved_trees(),
     }
 
 
+def imported_runs():
+    """Runs whose names differ in case or spacing, or fall into a parameter's column."""
+    metrics = [("Rmse", 1.5), ("rmse ", float("inf")), ("a,\"b", -1.0), ("param_depth", 0.25)]
+    params = [("path", "C:\\x\r\n"), ("seed", "007"), ("limit", "NaN"), ("never", None)]
+    return [
+        ("cased", datetime(2023, 1, 1), metrics, params),
+        ("overruled", datetime(2023, 1, 2), [("param_depth", 9.0)], [("depth", None)]),
+    ]
+
+
+def saved_models():
+    """An older model, and a newer one with its own order of inputs and its own codes."""
+    codes = [("major", "IT", 7), ("major", "nan", 3), ("faculty", "Law", 0)]
+    return [(9, 0.5, ["major_code", "entry_score", "prev_gpa"], codes), (2, 0.0, ["prev_gpa"], [])]
+
+
+def saved_trees():
+    """Trees that send nulls either way, split on a code, or are a single leaf."""
+
+    def split(node, slot, threshold, missing_left, left, right):
+        return node, slot, threshold, missing_left, left, right, None
+
+    def leaf(node, value):
+        return node, None, None, None, None, None, value
+
+    by_grade = [leaf(5, 0.2), split(0, 2, 2.0, False, 4, 5), split(4, 1, 25.0, True, 1, 8)]
+    by_major = [split(0, 0, 3.0, True, 1, 2), leaf(1, 0.0), split(2, 1, 22.0, False, 3, 4)]
+    return [
+        (1, 9, 1.0, [*by_grade, leaf(1, -0.6), leaf(8, -0.1)]),
+        (2, 9, 0.5, [*by_major, leaf(3, 0.1), leaf(4, 0.8)]),
+        (3, 9, 0.1, [leaf(0, 0.3)]),
+        (4, 2, 1.0, [leaf(0, 9.0)]),
+    ]
+
+
 def experiment_runs():
     """Runs with repeated, missing and clashing names."""
     plain = ("plain", datetime(2024, 3, 10, 2, 30), [("RMSE", 3.0)], [("depth", "6")])

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from termwise.session import get_session
-from tests.awkward_tables import awkward_tables
+from tests.awkward_tables import awkward_tables, saved_models, saved_trees
 from tests.support import AS_IF_LARGE, session_settings, write_tables
 
 
@@ -22,16 +22,28 @@ def spark():
     return session
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     """About three thousand term records."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """About thirty thousand term records: enough for a model to beat its baseline."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    """About three hundred thousand term records."""
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -42,8 +54,10 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    """All tables, without any rows."""
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward_tables(), []))
+    """Saved models to score with, and all other tables without any rows."""
+    tables = dict.fromkeys(awkward_tables(), [])
+    tables |= {"saved_models": saved_models(), "saved_trees": saved_trees()}
+    return write_tables(tmp_path_factory.mktemp("empty"), **tables)
 
 
 @pytest.fixture

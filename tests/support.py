@@ -1,6 +1,7 @@
 """Writing small tables, running the SQL statements and comparing results."""
 
 import csv
+import inspect
 import math
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,13 +11,17 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from termwise.models.training import RunOptions
 from termwise.operators.sequences import LONG_GROUP_SETTING
 from termwise.sources.tables import (
     ADMISSIONS,
     EXPERIMENT_RUNS,
+    IMPORTED_RUNS,
     PAST_FORECASTS,
     RECORDS,
     REGISTRATIONS,
+    SAVED_MODELS,
+    SAVED_TREES,
 )
 
 # Settings under which groups of a few rows are split and joins go by shuffle.
@@ -24,7 +29,8 @@ AS_IF_LARGE = {LONG_GROUP_SETTING: "12", "spark.sql.autoBroadcastJoinThreshold":
 
 TABLES = {
     table.name: table
-    for table in (RECORDS, ADMISSIONS, REGISTRATIONS, PAST_FORECASTS, EXPERIMENT_RUNS)
+    for table in (RECORDS, ADMISSIONS, REGISTRATIONS, PAST_FORECASTS)
+    + (EXPERIMENT_RUNS, IMPORTED_RUNS, SAVED_MODELS, SAVED_TREES)
 }
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -38,6 +44,23 @@ ARROW_TYPES = {
     "array<struct<name:string,value:string>>": pa.list_(
         pa.struct({"name": pa.string(), "value": pa.string()})
     ),
+    "array<string>": pa.list_(pa.string()),
+    SAVED_MODELS.types["codes"]: pa.list_(
+        pa.struct({"column_name": pa.string(), "category": pa.string(), "code": pa.int32()})
+    ),
+    SAVED_TREES.types["nodes"]: pa.list_(
+        pa.struct(
+            {
+                "node": pa.int32(),
+                "input": pa.int32(),
+                "threshold": pa.float64(),
+                "missing_left": pa.bool_(),
+                "left_node": pa.int32(),
+                "right_node": pa.int32(),
+                "value": pa.float64(),
+            }
+        )
+    ),
 }
 
 
@@ -70,10 +93,16 @@ def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
-def run_jobs(spark, jobs, data_dir):
+def run_jobs(spark, jobs, data_dir, budget=None):
     """Run jobs side by side, to save time. Gives a finished future of each job's rows."""
+
+    def run(job):
+        limits = {"budget": budget, "options": RunOptions(budget=budget)} if budget else {}
+        accepted = limits.keys() & inspect.signature(job).parameters.keys()
+        return rows_of(job(spark, data_dir, **{name: limits[name] for name in accepted}))
+
     with ThreadPoolExecutor(6) as pool:
-        return {job: pool.submit(lambda run: rows_of(run(spark, data_dir)), job) for job in jobs}
+        return {job: pool.submit(run, job) for job in jobs}
 
 
 def read_report(folder):
@@ -127,3 +156,16 @@ def final_plan(frame):
     """Run a DataFrame and return the physical plan that adaptive execution settled on."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_bytes(spark, work):
+    """How many bytes all stages write to shuffles while ``work`` runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    work()
+    return so_far() - before

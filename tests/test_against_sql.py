@@ -2,7 +2,7 @@
 
 import pytest
 
-from termwise.plans import backtests, cleaning, features, profiling, reports, staging
+from termwise.plans import backtests, cleaning, features, forecasting, profiling, reports, staging
 from termwise.plans.sql import statement
 from tests.support import AS_IF_LARGE, assert_same_rows, run_jobs, run_sql, session_settings
 
@@ -69,6 +69,8 @@ STATEMENTS = {
     "blend_forecasts": backtests.blend_forecasts,
     "model_leaderboard": backtests.model_leaderboard,
     "baseline_backtest": backtests.baseline_backtest,
+    "scored_registrations": forecasting.score_registrations,
+    "wide_log_cells": staging.experiment_log_wide,
 }
 
 

@@ -19,9 +19,9 @@ def test_without_options_every_job_keeps_its_own_defaults():
     for name, job in cli.jobs().items():
         parameters = inspect.signature(job).parameters
         required = [p for p in parameters if parameters[p].default is inspect.Parameter.empty]
-        line = [name, *(f"--{folder.replace('_', '-')}=folder" for folder in required[1:])]
+        line = [name, *(f"--{option.replace('_', '-')}=7" for option in required[1:])]
         for parameter, value in cli.job_arguments(parser.parse_args(line)).items():
-            given = Inbox("folder") if parameter == "inbox" else "folder"
+            given = {"inbox": Inbox("7"), "term": 7}.get(parameter, "7")
             expected = given if parameter in required else parameters[parameter].default
             assert value == expected, f"{name}: {parameter}"
         assert name in parser.format_help()

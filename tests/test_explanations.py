@@ -8,12 +8,14 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from termwise.columns import ROW_KEY, TRAIN, VALID
+from termwise.functions.draws import weighted_choice
 from termwise.models.boosting import fit_trees, training_data
+from termwise.models.inputs import build_matrix
 from termwise.models.settings import TreeSettings
 from termwise.models.shapley import contributions, summarize_contributions
 from termwise.models.surrogate import SurrogateSettings, local_surrogates
 from termwise.models.trees import read_trees
-from tests.known_rule import known_matrix
+from tests.known_rule import featured_rows, known_matrix
 from tests.support import session_settings
 
 
@@ -37,9 +39,7 @@ def worth(tree, node, row, known):
     if node.slot not in known:
         total = sum(worth(tree, side, row, known) * side.n_rows for side in (left, right))
         return total / (left.n_rows + right.n_rows)
-    value = row[node.slot]
-    goes_left = value in node.left_values if node.is_category else value <= node.left_values[0]
-    return worth(tree, left if goes_left else right, row, known)
+    return worth(tree, left if node.goes_left(row[node.slot]) else right, row, known)
 
 
 def shapley_by_enumeration(trees, row):
@@ -78,6 +78,24 @@ def test_contributions_add_up_to_the_models_own_output(matrix, model):
     assert set(explained[explained["feature_value"].isna()]["feature"]) == {"entry_score"}
 
 
+@pytest.mark.parametrize("favoured", [["1"], ["0", "1", "2"], ["0", "1", "2", "3", "5"]])
+def test_an_unseen_category_takes_the_branch_that_the_model_gives_it(spark, favoured):
+    matrix = build_matrix(featured_rows(spark, F.col("admit_method").isin(favoured).cast("double")))
+    settings = TreeSettings(n_trees=1, max_depth=1, input_share=1.0, unordered_categories=True)
+    with training_data(matrix) as data:
+        stump = fit_trees(data, settings)
+    unseen = matrix.rows.where("row_id = 0").withColumn("admit_method_code", F.lit(-1))
+    explained = contributions(unseen, stump, matrix.inputs, ROW_KEY).collect()
+    total = explained[0].base_value + sum(row.contribution for row in explained)
+    assert total == pytest.approx(explained[0].raw_output, abs=1e-12)
+
+
+def test_even_a_rare_category_is_drawn_as_often_as_it_occurs(spark):
+    counts = {-1: 1, 0: 1_499, 4: 100, 7: 400}
+    drawn = spark.range(400_000).groupBy(weighted_choice(counts, 1, "id")).count()
+    assert dict(drawn.collect()) == pytest.approx({k: 200 * n for k, n in counts.items()}, rel=0.2)
+
+
 def test_the_summary_shows_which_way_inputs_push(matrix, model):
     explained = contributions(matrix.subset(VALID), model, matrix.inputs, ROW_KEY)
     summary = {row.feature: row for row in summarize_contributions(explained).collect()}

@@ -1,20 +1,25 @@
 """Loading the registrar's CSV files. All students and damaged cells here are made up."""
 
+import gzip
+
 import pytest
 
 from termwise.columns import MissingColumnsError
+from termwise.operators.incremental import ReusedIdError
 from termwise.operators.shapes import small_table
+from termwise.plans.backtests import evaluate_forecast_file
 from termwise.plans.reports import latest_snapshot
-from termwise.plans.staging import ingest_exports
+from termwise.plans.staging import ingest_exports, merge_delivery
 from termwise.sources.exports import (
     EXPORTED_TABLES,
+    LINE_BITS,
     export_path,
     read_export,
     read_exports,
     write_export,
 )
 from termwise.sources.tables import ADMISSIONS, RECORDS, REGISTRATIONS
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, read_report, rows_of, session_settings, write_tables
 
 RECORDS_CSV = "GPA,TC_HOANTHANH,MA_SO_SV,CPA,HOC_KY,TC_DANGKY\n3.5,8,007,3.1,HK1 2023-2024,18\n"
 ADMISSIONS_CSV = (
@@ -79,6 +84,65 @@ def test_files_of_one_export_may_order_their_columns_differently(spark, tmp_path
     assert len({row.registration_id for row in rows}) == 2
 
 
+def test_a_quoted_line_end_stays_as_it_is_in_a_packed_windows_file(spark, tmp_path):
+    lines = b'MA_SO_SV,HOC_KY,TC_DANGKY\r\n"a\r\nb","c\nd",10\r\n2,20241,"12"\r\n'
+    (tmp_path / "part.csv.gz").write_bytes(gzip.compress(lines))
+    rows = sorted(read_export(spark, str(tmp_path), REGISTRATIONS).collect())
+    assert [row[1:] for row in rows] == [("a\r\nb", "c\nd", "10"), ("2", "20241", "12")]
+
+
+def test_finding_the_headers_scans_no_file(spark, tmp_path):
+    (tmp_path / "part.csv").write_text("registration_id,MA_SO_SV,HOC_KY,TC_DANGKY\n1,a,20241,9\n")
+    jobs_so_far = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    before = jobs_so_far()
+    loaded = read_export(spark, str(tmp_path), REGISTRATIONS)
+    assert jobs_so_far() == before and loaded.collect() == [(1, "a", "20241", "9")]
+
+
+def test_lines_are_numbered_in_file_order_however_the_files_are_split(spark, tmp_path):
+    for name, numbers in {"a.csv": range(100), "b.csv": range(100, 400)}.items():
+        lines = "".join(f"{number},20241,9\n" for number in numbers)
+        (tmp_path / name).write_text(f"MA_SO_SV,HOC_KY,TC_DANGKY\n{lines}")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = read_export(spark, str(tmp_path), REGISTRATIONS, False, delivery=3).collect()
+    assert sorted(row[:2] for row in rows) == [((3 << LINE_BITS) + n, str(n)) for n in range(400)]
+
+
+def test_deliveries_without_ids_all_reach_the_feature_table(spark, tmp_path):
+    def deliver(records, **options):
+        (tmp_path / "academic_records.csv").write_text(records)
+        (tmp_path / "admissions.csv").write_text(ADMISSIONS_CSV)
+        ingest_exports(spark, str(tmp_path), str(tmp_path / "tables"), **options)
+        merged = merge_delivery(spark, str(tmp_path / "tables"), str(tmp_path))
+        return sorted(merged.select("term_order", "term_number", "prev_completed").collect())
+
+    second = RECORDS_CSV.replace("HK1", "HK2")
+    deliver(RECORDS_CSV, delivery=1)
+    assert deliver(second) == deliver(second) == [(20231, 1, 0), (20232, 2, 8)]
+    assert deliver(RECORDS_CSV.replace("HK1", "HK3"))[2:] == [(20233, 3, 8)]
+    with pytest.raises(ReusedIdError, match="HK1 2023-2024.*HK2 2023-2024"):
+        deliver(second, delivery=1)
+
+
+def test_a_forecast_file_is_scored_in_credits(spark, tmp_path, caplog):
+    results = [("a", "20231", "10"), ("b", "20231", "4"), ("c", "20232", "9")]
+    records = [(n, who, term, "3", "3", "12", done) for n, (who, term, done) in enumerate(results)]
+    data_dir = write_tables(tmp_path / "data", academic_records=records, admissions=[])
+    file = tmp_path / "sent.csv"
+    file.write_text("PRED_TC_HOANTHANH,MA_SO_SV\n13,a\n3,b\n5,c\nsoon,a\n")
+
+    [scores] = evaluate_forecast_file(spark, data_dir, str(file), 20231, str(tmp_path)).collect()
+
+    assert scores == pytest.approx((4, 1, 1, 2, 5**0.5, 2, 1 - 5 / 9, -1, 2, -3, 1, -1))
+    assert {row["error"] for row in read_report(tmp_path / "forecast_pairs")} == {"-3.0", "1.0"}
+    assert len(read_report(tmp_path / "error_histogram")) == 50
+    unmatched = evaluate_forecast_file(spark, data_dir, str(file), 20241)
+    assert unmatched.collect() == [(4, 1, 3, 0, *[None] * 8)] and "No student" in caplog.text
+    file.write_text("MA_SO_SV\na\n")
+    with pytest.raises(MissingColumnsError, match="PRED_TC_HOANTHANH"):
+        evaluate_forecast_file(spark, data_dir, str(file), 20231)
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     path = tmp_path / "records.csv"
     path.write_text(RECORDS_CSV.replace("TC_DANGKY", "CREDITS"))

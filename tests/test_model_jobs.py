@@ -23,6 +23,17 @@ MAIN_JOBS = (
     forecasting.forecast_credits_tuned,
     forecasting.forecast_credits_weighted,
 )
+JUDGED_JOBS = (
+    selection.compare_and_keep_best_model,
+    selection.tuning_trials,
+    selection.model_backtest,
+    selection.model_segment_errors,
+    selection.model_evaluation_report,
+    selection.train_early_stop,
+    forecasting.early_warning_list,
+    explanations.contribution_summary,
+    explanations.importance_comparison,
+)
 SHOWN = ("set_type", "row_id", "admission_id", "student_id", "registered", "completed")
 
 
@@ -52,7 +63,7 @@ def assert_beats_baseline(held_out, fitted):
 
 @pytest.fixture(scope="module")
 def forecasts(spark, medium_dir):
-    return run_jobs(spark, MAIN_JOBS, medium_dir)
+    return run_jobs(spark, MAIN_JOBS + JUDGED_JOBS, medium_dir, QUICK)
 
 
 @pytest.mark.parametrize("job", MAIN_JOBS)
@@ -63,6 +74,73 @@ def test_forecasts_beat_the_mean_rate_on_the_validation_term(forecasts, medium_d
     assert_beats_baseline(of_set(rows, "VALID"), of_set(matrix, "TRAIN"))
 
 
+def test_the_report_the_search_and_the_kept_model_beat_the_mean_rate(forecasts):
+    [report] = forecasts[selection.model_evaluation_report].result()
+    [trial] = [row for row in forecasts[selection.tuning_trials].result() if row["is_best"]]
+    [kept] = [r for r in forecasts[selection.compare_and_keep_best_model].result() if r["kept"]]
+    assert max(report["rmse"], trial["rmse"]) <= 0.95 * report["baseline_rmse"]
+    assert kept["rmse"] <= 0.95 * kept["baseline_rmse"]
+
+
+def test_ten_times_the_rows_beat_the_mean_rate_by_more(spark, large_dir):
+    options = RunOptions(budget=QUICK)
+    [report] = selection.model_evaluation_report(spark, large_dir, options=options).collect()
+    assert report.rmse <= 0.85 * report.baseline_rmse
+
+
+def test_the_kept_round_beats_the_mean_rate(forecasts, medium_dir):
+    matrix = run_sql(statement("model_matrix"), medium_dir)
+    fitted, held_out = (
+        [row["completion_rate"] for row in of_set(matrix, name)] for name in ("TRAIN", "VALID")
+    )
+    [kept] = [row for row in forecasts[selection.train_early_stop].result() if row["kept"]]
+    assert kept["valid_rmse"] < 0.95 * math.sqrt(np.mean((held_out - np.mean(fitted)) ** 2))
+
+
+def test_students_last_at_high_risk_get_lower_forecasts(forecasts):
+    rows = forecasts[forecasting.early_warning_list].result()
+    high, stable = (
+        [row["pred_pct"] for row in rows if row["last_status"] == status]
+        for status in ("high", "stable")
+    )
+    assert np.mean(high) < np.mean(stable) - 5
+
+
+def test_a_history_feature_is_among_the_first_three_of_every_ranking(forecasts):
+    jobs = (explanations.contribution_summary, explanations.importance_comparison)
+    top = [row for job in jobs for row in forecasts[job].result() if row["feature_rank"] <= 3]
+    assert all(row.get("importance") or row.get("mean_abs_contribution") for row in top)
+    assert {r.get("model") for r in top if r["feature"] in HISTORY_FEATURES} == {None, *"abc"}
+
+
+def test_segments_pool_to_the_models_own_error(forecasts):
+    [report] = forecasts[selection.model_evaluation_report].result()
+    segments = sorted(forecasts[selection.model_segment_errors].result(), key=lambda r: r["rmse"])
+    for dimension in ("admit_method", "major"):
+        rows = [row for row in segments if row["dimension"] == dimension]
+        sizes = [row["n_rows"] for row in rows]
+        assert sum(sizes) == report["n_rows"]
+        assert [row["segment_rank"] for row in rows] == list(range(1, len(rows) + 1))
+        assert all(row["q1"] <= row["median"] <= row["q3"] for row in rows)
+        for name in ("rmse", "baseline_rmse"):
+            pooled = np.average([row[name] ** 2 for row in rows], weights=sizes)
+            assert math.sqrt(pooled) == pytest.approx(report[name])
+
+
+def test_the_backtest_fits_each_term_on_the_earlier_ones_alone(forecasts, medium_dir):
+    terms = np.array([row["term_order"] for row in run_sql(statement("clean_records"), medium_dir)])
+    rows = forecasts[selection.model_backtest].result()
+    latest = np.unique(terms[terms <= 20232])[-5:]
+    assert [(row["term_order"], row["n_fitted"], row["n_rows"]) for row in rows] == [
+        (term, sum(terms < term), sum(terms == term)) for term in latest
+    ]
+    [report] = forecasts[selection.model_evaluation_report].result()
+    for name in ("rmse", "baseline_rmse", "var_completed"):
+        assert rows[-1][name] == pytest.approx(report[name])
+    large = [row for row in rows if row["n_fitted"] >= 20_000 and row["n_rows"] >= 1_000]
+    assert large and all(row["rmse"] <= 0.95 * row["baseline_rmse"] for row in large)
+
+
 def test_the_main_job_writes_up_its_run(spark, awkward_dir, tmp_path):
     options = RunOptions(budget=TINY)
     rows = rows_of(forecasting.forecast_credits(spark, awkward_dir, str(tmp_path), options))
@@ -94,6 +172,14 @@ def test_the_main_job_without_registrations_or_saving(spark, tmp_path):
     assert {path.name for path in (tmp_path / "member_c").iterdir()} == {"metrics", "importances"}
 
 
+def test_a_rerun_without_registrations_withdraws_the_earlier_forecasts(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", **awkward_tables() | {"registrations": []})
+    earlier = tmp_path / "member_a" / "forecasts"
+    spark.range(3).write.csv(str(earlier), header=True)
+    forecasting.forecast_credits(spark, data_dir, str(tmp_path), RunOptions(budget=TINY))
+    assert read_report(earlier) == []
+
+
 def test_the_ensemble_blends_bounded_rates_by_scaled_weights(spark, awkward_dir):
     members = [replace(member, weight=member.weight * 10) for member in ENSEMBLE]
     rows = rows_of(forecasting.forecast_credits_ensemble(spark, awkward_dir, None, members, TINY))
@@ -131,7 +217,8 @@ def test_the_weighted_job_copes_with_unseen_categories(spark, awkward_dir):
 def test_forecasting_from_saved_features_needs_no_raw_tables(spark, medium_dir, tmp_path):
     saved = rows_of(staging.write_feature_stage(spark, medium_dir, str(tmp_path)))
     nowhere = str(tmp_path / "nowhere")
-    rows = rows_of(forecasting.forecast_from_saved_features(spark, nowhere, str(tmp_path)))
+    options = RunOptions(budget=QUICK)
+    rows = rows_of(forecasting.forecast_from_saved_features(spark, nowhere, str(tmp_path), options))
     assert_same_rows(shown(of_set(rows, "TRAIN")), shown(of_set(saved, "TRAIN")))
     assert len(rows) == len(saved)
     assert_bounded(rows)
@@ -169,7 +256,7 @@ def test_early_warnings_set_the_forecast_beside_the_last_status(spark, small_dir
 def test_the_learning_curve_ends_at_the_stop_and_the_saved_model_at_the_best_round(
     spark, awkward_dir, tmp_path
 ):
-    curve = selection.train_early_stop(spark, awkward_dir, str(tmp_path)).collect()
+    curve = selection.train_early_stop(spark, awkward_dir, str(tmp_path), budget=QUICK).collect()
     best = min(curve, key=lambda row: row.valid_rmse)
     stop = min(best.round_no + best.patience, best.max_rounds)
     assert [row.round_no for row in curve] == list(range(1, stop + 1))

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from termwise.columns import LABEL, VALID
-from termwise.models import inputs
+from termwise.models import boosting, forecaster, inputs
 from termwise.models.boosting import fit_early_stop, fit_trees, stalled_round, training_data
 from termwise.models.forecaster import Forecaster
 from termwise.models.inputs import ModelMatrix, build_matrix
-from termwise.models.settings import ENSEMBLE, FULL, QUICK, WEIGHTED, Budget, Member, TreeSettings
+from termwise.models.settings import ENSEMBLE, FULL, MEMBER_C, QUICK, Budget, Member, TreeSettings
 from termwise.models.training import RunOptions, train
 from termwise.models.trees import read_trees
 from termwise.models.tuning import propose, search
@@ -40,7 +40,7 @@ def valid_rmse(model, data):
 
 def rates(featured, settings):
     members = [Member("m", settings)]
-    run = train(build_matrix(featured, members), RunOptions(members, budget=FULL))
+    run = train(build_matrix(featured), RunOptions(members))
     return {round(row.pred_rate, 9) for row in run.forecast(VALID).collect()}
 
 
@@ -108,13 +108,58 @@ def test_one_unordered_split_separates_any_set_of_categories(spark):
     assert rates(featured, STUMP) != {0, 1}
 
 
-def test_rare_unordered_categories_share_a_code(spark, monkeypatch):
-    monkeypatch.setattr(inputs, "MAX_UNORDERED_CODES", 3)
-    method = F.when(F.col("row_id") < 500, "common").otherwise(F.col("row_id").cast("string"))
-    featured = featured_rows(spark, F.lit(1.0)).withColumn("admit_method", method)
-    codes = build_matrix(featured, [WEIGHTED]).inputs.codes
-    by_value = dict(codes.where("column_name = 'admit_method'").drop("column_name").collect())
-    assert by_value["common"] == 0 and set(by_value.values()) == {0, 1, 2} and len(by_value) > 1_000
+def test_every_one_of_many_categories_keeps_its_code_and_can_be_split_off(spark):
+    method = F.col("row_id") % 1_100
+    featured = featured_rows(spark, (F.hash(method) > 0).cast("double"))
+    featured = featured.withColumn("admit_method", method.cast("string"))
+    codes = build_matrix(featured).inputs.codes.where("column_name = 'admit_method'")
+    assert sorted(row.code for row in codes.collect()) == list(range(1_100))
+    assert rates(featured, replace(STUMP, unordered_categories=True)) == {0, 1}
+
+
+def test_the_number_of_categories_does_not_change_how_numbers_are_split(spark):
+    featured = featured_rows(spark, (F.col("prev_gpa") > 0.4321).cast("double"))
+    many = featured.withColumn("subject_group", (F.col("row_id") % 200).cast("string"))
+    settings = replace(STUMP, unordered_categories=True)
+    assert rates(many, settings) == rates(featured, settings)
+
+
+def test_a_member_forecasts_the_same_beside_one_with_unordered_categories(matrix):
+    plain, sets = Member("a", SMALL), Member("sets", replace(STUMP, unordered_categories=True))
+    alone, beside = (
+        train(build_matrix(matrix.featured), RunOptions(members)).forecaster.only("a")
+        for members in ([plain], [plain, sets])
+    )
+    assert alone.forecast(matrix.rows).collect() == beside.forecast(matrix.rows).collect()
+
+
+def test_early_stopping_fits_at_most_half_as_many_trees_again(data, monkeypatch):
+    attempts, fit = [], boosting._fit_all_rounds
+
+    def fit_a_stump_instead(data, settings):
+        attempts.append(settings.n_trees)
+        return fit(data, STUMP)
+
+    monkeypatch.setattr(boosting, "_fit_all_rounds", fit_a_stump_instead)
+    fit_early_stop(data, TreeSettings(patience=50))
+    assert attempts == [200, 800, 2_000]
+
+
+def test_an_interrupted_save_leaves_no_model_to_load(spark, data, tmp_path, monkeypatch):
+    trained = Forecaster.fit(data, [Member("m", STUMP)])
+    trained.save(str(tmp_path))
+    assert Forecaster.is_saved(spark, str(tmp_path))
+
+    def write_the_trees_and_fail(spark, steps):
+        steps[0]()
+        raise OSError("lost")
+
+    monkeypatch.setattr(forecaster, "run_together", write_the_trees_and_fail)
+    with pytest.raises(OSError, match="lost"):
+        trained.save(str(tmp_path))
+    assert not Forecaster.is_saved(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="no completely saved model"):
+        Forecaster.load(spark, str(tmp_path))
 
 
 def test_columns_named_like_features_become_inputs(spark):
@@ -170,6 +215,13 @@ def test_proposals_cover_their_ranges_and_keep_the_fixed_settings():
         assert (settings.n_trees, settings.patience) == (2_000, 7)
 
 
+def test_runs_spend_the_full_budget_unless_told_otherwise_and_search_all_depths():
+    assert RunOptions().budget == FULL
+    proposals = propose(MEMBER_C, replace(QUICK, n_trials=40))
+    assert {settings.max_depth for settings in proposals} == set(range(3, 11))
+    assert {settings.min_leaf for settings in proposals} == set(range(1, 21))
+
+
 def test_a_search_starts_no_further_trial_after_its_time(data):
     found = search(data, Member("m", STUMP), Budget(n_trials=20, search_seconds=0))
     assert [trial.number for trial in found.trials] == [0]

@@ -3,9 +3,8 @@ from datetime import datetime
 import pytest
 
 from termwise.plans.staging import import_runs
-from termwise.sources import run_log
 from termwise.sources.reports import OutputFolder
-from termwise.sources.run_log import RunLog, TooManyFieldsError
+from termwise.sources.run_log import RunLog
 from termwise.sources.tables import EXPERIMENT_RUNS
 from tests.support import read_report, session_settings
 
@@ -46,15 +45,18 @@ def test_wide_form_has_a_column_for_every_field(log):
     assert wide.count() == 8 and len(set(wide.columns)) == len(wide.columns)
     assert wide.where("rmse = 2").select("RMSE").collect() == [(4.0,)]
     assert (rows["plain"]["param_depth"], rows["plain"]["rmse"]) == ("6", None)
-    assert (rows["clashes"]["metric_param_depth"], rows["clashes"]["metric_experiment"]) == (1, 2)
+    # This run's metrics are named 'experiment' and 'param_depth', and share those columns.
+    assert rows["2.0"]["param_depth"] == "1.0"
 
 
 def test_an_append_widens_the_log_without_touching_earlier_files(log, tmp_path):
     before = {path: path.read_bytes() for path in (tmp_path / "log").rglob("*.parquet")}
+    earlier_fields = log.wide().columns
     log.record("later", datetime(2026, 1, 2, 3, 4, 5), {"R2": 0.5}, {"seed": 42, "limit": None})
     later = log.wide().where("experiment = 'later'").first()
-    assert (later.logged_at, later.R2, later.param_seed) == ("2026-01-02 03:04:05", 0.5, "42")
+    assert (later.timestamp, later.R2, later.param_seed) == ("2026-01-02 03:04:05", 0.5, "42")
     assert later.param_limit is None and later.RMSE is None
+    assert list(later.asDict()) == [*earlier_fields, "R2", "param_limit", "param_seed"]
     assert before and {path: path.read_bytes() for path in before} == before
 
 
@@ -64,12 +66,12 @@ def test_an_absent_or_empty_log_has_no_entries(spark, tmp_path, name):
     assert empty.long().isEmpty() and empty.wide().isEmpty()
 
 
-def test_too_many_fields_are_exported_in_the_long_form(spark, log, tmp_path, monkeypatch):
-    monkeypatch.setattr(run_log, "MAX_WIDE_FIELDS", 2)
-    with pytest.raises(TooManyFieldsError, match="long form"):
-        log.wide()
+def test_thousands_of_fields_are_exported_wide(spark, tmp_path):
+    log, metrics = RunLog(spark, str(tmp_path / "log")), {f"m{n}": n / 2 for n in range(2_001)}
+    log.record("many", datetime(2026, 1, 1), metrics, {})
     log.export_wide(OutputFolder(spark, str(tmp_path)))
-    assert len(read_report(tmp_path / "run_log_long")) == log.long().count()
+    [line] = read_report(tmp_path / "run_log_wide")
+    assert {name: float(line[name]) for name in metrics} == metrics
 
 
 def test_imported_runs_join_the_log_and_are_exported_wide(spark, awkward_dir, tmp_path):

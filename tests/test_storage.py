@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from termwise.operators.shapes import small_table
 from termwise.sources import keyed_table
 from termwise.sources.keyed_table import KeyedTable
-from termwise.workspace import materialize, shared_folder
+from termwise.workspace import materialize, shared_folder, working_tables
 
 
 def stand_in_session(master, settings):
@@ -84,6 +85,27 @@ def test_changes_are_folded_into_a_full_copy(table, monkeypatch):
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 1
 
 
+def test_few_changes_are_folded_together_and_leave_a_large_copy_alone(table, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PENDING_CHANGES", 2)
+    expected = {f"key {number}": 0 for number in range(100)}
+    upsert(table, expected)
+    [full_copy] = Path(table.folder).iterdir()
+    for number in range(1, 4):
+        expected |= (changed := {"key 0": number, f"key {number}": number})
+        upsert(table, changed)
+    assert content(table) == expected
+    assert list(Path(table.folder).glob("*-full")) == [full_copy]
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
+
+
+def test_working_tables_are_gone_after_their_block(spark):
+    with working_tables(spark) as store:
+        stored = store(spark.range(10).repartition(2))
+        files = [Path(urlparse(name).path) for name in stored.inputFiles()]
+        assert stored.count() == 10 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     upsert(table, {"a": 1})
     with pytest.raises(PySparkException):
