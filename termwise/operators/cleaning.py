@@ -82,7 +82,11 @@ def clean_records(
     records: DataFrame, admissions: DataFrame, keep_empty_terms: bool = False
 ) -> DataFrame:
     """The cleaned panel: repaired records with their admissions. ``records`` may be a stream."""
-    paired = attach_admissions(repair_records(records, keep_empty_terms), admissions)
+    return as_panel(attach_admissions(repair_records(records, keep_empty_terms), admissions))
+
+
+def as_panel(paired: DataFrame) -> DataFrame:
+    """The panel's columns of repaired records that have their admissions."""
     return paired.select("record_id", *present(paired, _PANEL_COLUMNS))
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from termwise.columns import CATEGORIES, CREDITS, HISTORY_ORDER, ROW_KEY, TEST, present
 from termwise.functions.bands import category_text
 from termwise.functions.credits import credit_ratio
+from termwise.functions.numbers import parse_credits
 from termwise.functions.statistics import slope, spread
-from termwise.functions.terms import AS_OF_YEAR, years_since_admission
-from termwise.operators.cleaning import admission_gap
+from termwise.functions.terms import AS_OF_YEAR, term_order, years_since_admission
+from termwise.operators.cleaning import admission_gap, repair_records
 from termwise.operators.joins import lookup
 from termwise.operators.sequences import (
     POSITION,
@@ -24,7 +25,7 @@ from termwise.operators.sequences import (
     total_name,
 )
 from termwise.operators.shapes import stack
-from termwise.operators.splits import in_set
+from termwise.operators.splits import Calendar, in_set, split_by_term
 
 ADMISSION_FEATURES = ("admission_gap", "years_since_admission")
 LAG_FEATURES = (
@@ -145,6 +146,40 @@ def add_next_term_features(
     return _from_past(past.fillna(no_history), first_term_capacity)
 
 
+def expected_credits(
+    records: DataFrame, admissions: DataFrame, registrations: DataFrame, calendar: Calendar
+) -> DataFrame:
+    """Two of the features for each raw registration: the share failed so far, and what it leaves.
+
+    They need only sums, so each student's records are added up before the shuffle and stand as
+    one row ahead of the student's registrations.
+    """
+    is_earlier = F.col("term_order") <= term_order(F.lit(calendar.coming_term))
+    past = (
+        split_by_term(repair_records(records), calendar)
+        .groupBy("student_id")
+        .agg(*(F.sum(F.when(is_earlier, F.col(name))).alias(name) for name in CREDITS))
+    )
+    registered = parse_credits(F.col("registered")).alias("registered")
+    coming = registrations.select("student_id", "registration_id", registered)
+    admitted = admissions.select("student_id", "admission_id").hint("merge")
+    rows = look_back(
+        stack([past, coming]).join(admitted, "student_id", "left"),
+        ["student_id"],
+        ["registration_id", "admission_id"],
+        LookBack(totals=CREDITS),
+        long_histories(registrations, admissions),
+    )
+    features = _credit_features(first_term_capacity=0.0)
+    return rows.where(F.col("registration_id").isNotNull()).select(
+        "registration_id",
+        "admission_id",
+        "student_id",
+        "registered",
+        *(features[name].alias(name) for name in ("accumulated_fail_ratio", "expected_credits")),
+    )
+
+
 def _from_past(past: DataFrame, first_term_capacity: float) -> DataFrame:
     features = _lag_features() | _trend_features() | _credit_features(first_term_capacity)
     return past.withColumns(features).drop(*_PAST.columns)

@@ -1,13 +1,15 @@
 """What is missing, unreadable or repeated in the raw tables."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from termwise.functions.numbers import percent, round_half_even
 from termwise.functions.terms import UNREADABLE_TERM
 from termwise.operators.cleaning import (
+    as_panel,
     attach_admissions,
     has_credits,
+    repair_records,
     type_records,
     with_term_order,
 )
@@ -45,14 +47,26 @@ def missing_values(profile: DataFrame) -> DataFrame:
     return report.orderBy(F.desc("missing_pct"), "table_name", "column_name")
 
 
-def cleaning_losses(records: DataFrame, admissions: DataFrame) -> DataFrame:
-    """One row: how many records have an unreadable term, and how many rows cleaning drops."""
+def clean_and_count(records: DataFrame, admissions: DataFrame, losses: Observation) -> DataFrame:
+    """The cleaned panel, whose first action also counts ``n_unreadable_term`` and ``n_dropped``.
+
+    Both are counted in the last stage, which alone counts a retried task once. The join repeats
+    records, so one with an unreadable term sends along a twin that matches no admission.
+    """
+    is_twin = F.col("_is_twin")
     unreadable = F.col("term_order") == UNREADABLE_TERM
-    suspects = with_term_order(type_records(records)).where(unreadable | ~has_credits())
-    return attach_admissions(suspects, admissions).agg(
-        F.count_distinct(F.when(unreadable, F.col("record_id"))).alias("n_unreadable_term"),
-        F.count_if(~has_credits()).alias("n_dropped"),
+    twins = F.explode(F.when(unreadable, F.lit([False, True])).otherwise(F.lit([False])))
+    rows = (
+        repair_records(records, keep_empty_terms=True)
+        .withColumn("_is_twin", twins)
+        .withColumn("student_id", F.when(~is_twin, F.col("student_id")))
+    )
+    counted = attach_admissions(rows, admissions).observe(
+        losses,
+        F.count_if(is_twin).alias("n_unreadable_term"),
+        F.count_if(~is_twin & ~has_credits()).alias("n_dropped"),
     )
+    return as_panel(counted.where(~is_twin & has_credits()))
 
 
 def quality_counts(

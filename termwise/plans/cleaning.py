@@ -1,17 +1,15 @@
 """Jobs that type, check, clean and split the raw tables."""
 
 import logging
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.columns import CREDITS, GRADES, LABEL, RECORD_KEY, ROW_KEY
-from termwise.concurrency import run_together
 from termwise.functions import terms
 from termwise.operators import cleaning, quality
 from termwise.operators.cohorts import with_study_time
-from termwise.operators.shapes import freeze
+from termwise.operators.shapes import small_table
 from termwise.operators.splits import HELD_OUT_SHARE, SEED, Calendar, random_set_type
 from termwise.plans.loading import DataFolder
 from termwise.sources.reports import OutputFolder
@@ -53,18 +51,20 @@ def clean_records(spark: SparkSession, data_dir: str, output_dir: str | None = N
     were unreadable and how many rows were dropped.
     """
     data, output = DataFolder(spark, data_dir), OutputFolder(spark, output_dir)
-    panel, path = data.panel(), output.path("clean_records")
-    write_panel = partial(panel.write.parquet, path, mode="overwrite")
-    run_together(spark, [write_panel, partial(_report_losses, data, output)])
+    losses, path = Observation(), output.path("clean_records")
+    panel = quality.clean_and_count(data.records, data.admissions, losses)
+    panel.write.parquet(path, mode="overwrite")
+    _report_losses(spark, losses, output)
     return spark.read.schema(panel.schema).parquet(path)
 
 
-def _report_losses(data: DataFolder, output: OutputFolder) -> None:
-    losses = freeze(quality.cleaning_losses(data.records, data.admissions))
-    output.write_reports({"cleaning_losses": losses})
-    counts = losses.first()
-    level = logging.WARNING if any(counts) else logging.INFO
-    logger.log(level, "%d records have an unreadable term; %d empty terms were dropped", *counts)
+def _report_losses(spark: SparkSession, losses: Observation, output: OutputFolder) -> None:
+    counts = losses.get
+    schema = ", ".join(f"{name} bigint" for name in counts)
+    output.write_reports({"cleaning_losses": small_table(spark, [counts.values()], schema)})
+    level = logging.WARNING if any(counts.values()) else logging.INFO
+    message = "%d records have an unreadable term; %d empty terms were dropped"
+    logger.log(level, message, *counts.values())
 
 
 def clean_scoring_rows(

@@ -1,29 +1,18 @@
 """Jobs that derive features and model inputs from students' histories."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from termwise.columns import (
-    CATEGORIES,
-    CREDITS,
-    GRADES,
-    LABEL,
-    RECORD_KEY,
-    ROW_KEY,
-    TEST,
-    TRAIN,
-    present,
-)
+
+from termwise.columns import CATEGORIES, LABEL, RECORD_KEY, TRAIN, present
 from termwise.models.inputs import NUMERIC_INPUTS, build_matrix
 from termwise.operators.cleaning import attach_admissions, repair_records
 from termwise.operators.correlation import correlations_with
+from termwise.operators.drift import input_drift
 from termwise.operators.encoding import CODES_SCHEMA, apply_codes, code_name, learn_codes
 from termwise.operators.features import (
     CREDIT_FEATURES,
     LAG_FEATURES,
     TREND_FEATURES,
-    add_history_features,
-    stacked_order,
+    expected_credits,
 )
 from termwise.operators.splits import Calendar, in_set, split_by_term
 from termwise.plans.loading import DataFolder
@@ -60,26 +49,18 @@ def expected_credits_next_term(
 ) -> DataFrame:
     """Forecast the coming term without a model, from the share of credits failed so far."""
     data = DataFolder(spark, data_dir, calendar, with_scoring=True)
-    needed = ("set_type", *ROW_KEY, "student_id", "term_order", *GRADES, *CREDITS)
-    featured = data.roster.along_histories(
-        lambda part, long: add_history_features(part.sets().select(*needed), stacked_order(), long)
-    )
-    return featured.where(in_set(TEST)).select(
-        F.col("row_id").alias("registration_id"),
-        "admission_id",
-        "student_id",
-        "registered",
-        "accumulated_fail_ratio",
-        "expected_credits",
-    )
+    return expected_credits(data.records, data.admissions, data.registrations, calendar)
 
 
 def category_codes(
     spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()
 ) -> DataFrame:
     """Learn an integer code for every category value that occurs in the training terms."""
-    data = DataFolder(spark, data_dir)
-    training = split_by_term(repair_records(data.records), calendar).where(in_set(TRAIN))
+    return _training_codes(DataFolder(spark, data_dir, calendar))
+
+
+def _training_codes(data: DataFolder) -> DataFrame:
+    training = split_by_term(repair_records(data.records), data.calendar).where(in_set(TRAIN))
     # Categories belong to admissions, so one row per student is enough to find them all.
     students = attach_admissions(training.select("student_id").distinct(), data.admissions)
     return learn_codes(students, present(students, CATEGORIES))
@@ -110,7 +91,7 @@ def model_matrix(
 ) -> DataFrame:
     """Prepare inputs and labels of all sets; the report ``model_inputs`` lists the inputs."""
     data = DataFolder(spark, data_dir, calendar, with_scoring=True)
-    matrix = build_matrix(data.roster.featured_sets())
+    matrix = build_matrix(data.roster.featured_sets(), _training_codes(data))
     OutputFolder(spark, output_dir).write_reports({"model_inputs": matrix.inputs.listing()})
     return matrix.rows
 
@@ -121,3 +102,11 @@ def feature_label_correlation(
     """Screen the numeric inputs by their correlation with the label in the training terms."""
     featured = DataFolder(spark, data_dir, calendar).roster.featured_sets()
     return correlations_with(featured.where(in_set(TRAIN)), NUMERIC_INPUTS, LABEL)
+
+
+def input_drift_report(
+    spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()
+) -> DataFrame:
+    """Measure how far each input of the validation and the coming term has moved from training."""
+    matrix = DataFolder(spark, data_dir, calendar, with_scoring=True).matrix()
+    return input_drift(matrix.rows, matrix.inputs.numeric, matrix.inputs.coded)

@@ -2,17 +2,28 @@
 
 import re
 from dataclasses import replace
+from functools import partial
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from termwise.columns import RECORD_KEY
+from termwise.models.inputs import build_matrix
+from termwise.operators import residuals
 from termwise.operators.joins import broadcast_if_small, lookup
+from termwise.operators.quality import clean_and_count
 from termwise.operators.sequences import LONG_GROUP_SETTING
+from termwise.operators.shapes import small_table
 from termwise.plans import backtests, features, reports
 from termwise.plans.loading import DataFolder
+from termwise.plans.staging import merge_records
+from termwise.sources.keyed_table import KeyedTable
 from termwise.sources.tables import ADMISSIONS, PAST_FORECASTS, RECORDS
+from termwise.streaming import records as streams
+from termwise.streaming.arrivals import Inbox, StreamTarget
 from tests.awkward_tables import VISITORS
-from tests.support import final_plan, session_settings
+from tests.support import final_plan, session_settings, shuffled_bytes
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # The sizes at which adaptive execution splits a partition, scaled down to the test data.
@@ -69,8 +80,74 @@ def test_features_reuse_the_shuffle_of_the_join(spark, small_dir):
 
 
 def test_features_of_all_sets_reuse_the_shuffles_of_the_joins(spark, small_dir):
+    plan = final_plan(DataFolder(spark, small_dir, with_scoring=True).roster.featured_sets())
+    assert "Exchange" not in plan[: plan.index("Join")]
+
+
+def test_expected_credits_sum_the_records_before_any_shuffle(spark, small_dir):
     plan = final_plan(features.expected_credits_next_term(spark, small_dir))
     assert "Exchange" not in plan[: plan.index("Join")]
+    [scan] = re.finditer(r"FileScan.*completed:string", plan)
+    assert "partial_sum" in plan[plan.rindex("Exchange", 0, scan.start()) : scan.start()]
+
+
+def test_cleaning_counts_its_losses_in_the_one_scan_and_join(spark, small_dir):
+    data = DataFolder(spark, small_dir)
+    plan = final_plan(clean_and_count(data.records, data.admissions, Observation()))
+    assert (plan.count("FileScan"), plan.count("Join")) == (2, 1)
+
+
+def test_the_matrix_learns_its_codes_without_joining_every_record(spark, medium_dir):
+    roster = DataFolder(spark, medium_dir, with_scoring=True).roster
+    from_records = shuffled_bytes(spark, lambda: build_matrix(roster.featured_sets()))
+    from_students = shuffled_bytes(spark, lambda: features.model_matrix(spark, medium_dir))
+    assert from_students < from_records / 2
+
+
+def test_error_statistics_shuffle_far_less_than_the_errors(spark):
+    errors = spark.range(0, 1_000_000, 1, 2).withColumns({"error": F.rand(1), "by": F.lit("x")})
+    boxes = partial(residuals.error_boxes, by="by")
+    for describe in (residuals.residual_profile, residuals.residual_histogram, boxes):
+        assert shuffled_bytes(spark, lambda: describe(errors).collect()) < 3_000_000
+
+
+def test_a_small_batch_shuffles_no_more_when_the_stored_tables_grow(
+    spark, small_dir, medium_dir, tmp_path
+):
+    lines = [(-n, f"new {n}", "20231", "3", "3", "10", "5") for n in range(1, 11)]
+    batch = small_table(spark, lines, RECORDS.schema)
+
+    def costs(data_dir, folder):
+        data = DataFolder(spark, data_dir)
+        standings = KeyedTable(spark, str(folder / "standings"), ["student_id"])
+        featured = KeyedTable(spark, str(folder / "features"), RECORD_KEY)
+        streams.upsert_standings(data.records, data.admissions, standings)
+        merge_records(data.roster, featured)
+        steps = [
+            lambda: streams.clean_batch(batch, data.admissions).collect(),
+            lambda: streams.batch_errors(batch, data.admissions, data.past_forecasts).collect(),
+            lambda: streams.upsert_standings(batch, data.admissions, standings),
+            lambda: merge_records(replace(data.roster, records=batch), featured),
+        ]
+        with session_settings(spark, NO_BROADCAST):
+            return [shuffled_bytes(spark, step) for step in steps]
+
+    small, tenfold = costs(small_dir, tmp_path / "small"), costs(medium_dir, tmp_path / "tenfold")
+    assert min(small) > 0 and tenfold == pytest.approx(small, rel=0.1)
+
+
+def test_a_stream_splits_a_shared_student_number(spark, skewed_dir, tmp_path):
+    plans = []
+
+    def clean(batch):
+        cleaned = streams.clean_batch(batch, ADMISSIONS.read(spark, skewed_dir))
+        plans.append(final_plan(cleaned.groupBy("admit_year").agg(F.max("record_id"))))
+        return cleaned
+
+    arriving = Inbox(RECORDS.path(skewed_dir)).read(spark, RECORDS)
+    with session_settings(spark, NO_BROADCAST | SPLIT_EARLY):
+        StreamTarget(str(tmp_path)).append(arriving, clean).awaitTermination()
+    assert "skew=true" in plans[0]
 
 
 def test_a_long_history_without_admission_is_never_shuffled_by_student(spark, small_dir):
