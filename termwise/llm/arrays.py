@@ -21,6 +21,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def split_lengths(lengths: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut segments into parts of ``most`` and a rest. Gives their segments, starts, lengths."""
+    firsts = offsets_of(-(-lengths // most))
+    segment = owners(firsts)
+    start = (np.arange(len(segment)) - firsts[segment]) * most
+    return segment, start, np.minimum(lengths[segment] - start, most)
+
+
 def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of every segment along the first axis; 0 for an empty one."""
     kind = np.float64 if values.dtype.kind == "f" else np.int64

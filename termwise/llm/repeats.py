@@ -8,6 +8,8 @@
    An internal node at that depth is a repeat, and the leaves below it are its places.
 4. The places outside a repeat's first document chain into maximal repeated passages.
 
+Similar passages are brought together before step 2, and a tree over each batch of them settles
+its own repeats, so a passage that very many documents share crowds no group.
 Fingerprints and prefixes only prune and route. What counts as equal is decided on the words.
 """
 
@@ -28,6 +30,7 @@ from termwise.llm.arrays import (
     run_offsets,
     scramble,
     segment_sums,
+    split_lengths,
 )
 from termwise.llm.batches import (
     Batches,
@@ -55,6 +58,7 @@ from termwise.workspace import materialize, working_tables
 MIN_WORDS = 13
 GROUP_BYTES = 8 << 20
 
+_MAX_PASSAGE_SUFFIXES = 10_000
 _PREFIX_SLOTS = 1 << 22
 _PREFIXES_PER_GROUP = 8
 _SAMPLES_PER_FULL_PREFIX = 16
@@ -90,8 +94,9 @@ def find_repeats(
     texts = docs.select(doc_id(), _text_key(), text()).filter(F.col("doc_id").isNotNull())
     n_groups = 1 + _total_bytes(texts) // group_bytes
     with working_tables(docs.sparkSession) as store:
+        # A record's route depends on its batch, so a retried task must make the same batches.
         suspects = regroup(
-            texts,
+            texts.sortWithinPartitions("doc_id", "text_key"),
             partial(_fingerprints, min_words, n_groups),
             partial(_sieve, n_groups),
             partial(_chain, min_words),
@@ -99,13 +104,15 @@ def find_repeats(
             schema=_SPANS,
         )
         suspected = texts.join(store(suspects), ["doc_id", "text_key"])
-        schema = "doc_id long, text_key int, start int, text string"
-        passages = store(map_batches(suspected, _passages, schema))
+        schema = "doc_id long, text_key int, start int, text string, likeness long"
+        passages = store(map_batches(suspected, partial(_passages, min_words), schema))
 
         n_groups = 1 + _total_bytes(passages) * min_words // group_bytes
         crowded = crowded_prefixes(passages, min_words, group_bytes // _PREFIXES_PER_GROUP)
+        partitions = min(n_groups, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        alike = passages.repartitionByRange(partitions, "likeness", "doc_id")
         repeats = regroup(
-            passages,
+            alike.sortWithinPartitions("likeness", "doc_id", "text_key", "start"),
             partial(_suffixes, min_words, n_groups, crowded),
             partial(_later_places, min_words, n_groups),
             partial(_chain, min_words),
@@ -255,16 +262,25 @@ def _spelled(distinct: pa.Array, codes: np.ndarray, starts: np.ndarray, lengths:
     return concatenated(spaced.take(codes[ranges(starts, lengths)]), offsets_of(lengths))
 
 
-def _passages(batches: Batches):
+def _passages(depth: int, batches: Batches):
+    """The words of the suspected spans, long ones in overlapping parts."""
     for batch in slices(batches):
         words = Words(batch["text"])
         offsets, start, end = _flat_spans(batch["repeats"])
-        row = owners(offsets)
+        row, firsts = owners(offsets), offsets_of(end - start)
+        distinct, codes = words.encode(ranges(words.offsets[row] + start, end - start))
+        # The least hash of three words in a row is the same for most near copies.
+        symbols = np.pad(hash_strings(distinct)[codes], (0, 2))
+        triples = window_hashes(symbols, np.arange(len(codes)), 3).view(np.int64)
+        likeness = np.minimum.reduceat(triples, firsts[offsets[:-1]])
+
+        span, skipped, n_suffixes = split_lengths(end - start - depth + 1, _MAX_PASSAGE_SUFFIXES)
         yield {
-            "doc_id": batch["doc_id"].take(row),
-            "text_key": batch["text_key"].take(row),
-            "start": start,
-            "text": _spelled(*words.encode(), words.offsets[row] + start, end - start),
+            "doc_id": batch["doc_id"].take(row[span]),
+            "text_key": batch["text_key"].take(row[span]),
+            "start": start[span] + skipped,
+            "text": _spelled(distinct, codes, firsts[span] + skipped, n_suffixes + depth - 1),
+            "likeness": likeness[row[span]],
         }
 
 
@@ -282,25 +298,28 @@ def _suffixes(depth: int, n_groups: int, crowded_bits: np.ndarray, batches: Batc
             prefixes[growing] = extend_hash(prefixes[growing], symbols[starts[growing] + level])
 
         # A suffix that an earlier document of this batch has too is settled and needs no path.
-        paths = _spelled(distinct, codes, starts, np.full(len(starts), depth)).cast(pa.binary())
-        first, _ = _document_range(pc.dictionary_encode(paths).indices.to_numpy(), places["doc_id"])
-        settled = places["doc_id"] > first
+        settled = _is_later(codes[starts[:, None] + np.arange(depth)], places["doc_id"])
         yield {
             "group": _spread(np.where(settled, _document_hash(places), prefixes), n_groups),
-            "path": pc.if_else(settled, None, paths),
+            "path": _spelled(distinct, codes, starts, depth * ~settled).cast(pa.binary()),
             **places,
         }
 
 
+def _is_later(paths: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which suffixes share a deep node with one from a smaller document id."""
+    leaves, nodes = deep_nodes(paths)
+    later = np.zeros(len(paths), bool)
+    later[leaves] = ids[leaves] > np.minimum.reduceat(ids[leaves], nodes[:-1])[owners(nodes)]
+    return later
+
+
 def _later_places(depth: int, n_groups: int, records: pa.RecordBatch) -> Columns:
-    later = records["path"].is_null().to_numpy(False, writable=True)
-    data, _ = text_bytes(records["path"])
+    data, bounds = text_bytes(records["path"])
     words = byte_strings(data, np.flatnonzero(np.concatenate([[True], data == ord(" ")])))
-    codes = pc.dictionary_encode(words).indices.to_numpy()
-    below, nodes = deep_nodes(codes.reshape(-1, depth))
-    leaves = np.flatnonzero(~later)[below]
-    ids = records["doc_id"].to_numpy()[leaves]
-    later[leaves] = ids > np.minimum.reduceat(ids, nodes[:-1])[owners(nodes)]
+    paths = pc.dictionary_encode(words).indices.to_numpy().reshape(-1, depth)
+    later = np.diff(bounds) == 0
+    later[~later] = _is_later(paths, records["doc_id"].to_numpy()[~later])
     return _to_documents(records, later, n_groups)
 
 

@@ -64,10 +64,11 @@ class Words:
         self.offsets = np.searchsorted(self.starts, self.bounds)
         self.counts = np.diff(self.offsets)
 
-    def encode(self) -> tuple[pa.Array, np.ndarray]:
-        """The distinct words, and every word's place among them."""
-        edges = np.full(2 * len(self.starts) + 1, len(self.data))
-        edges[:-1:2], edges[1::2] = self.starts, self.ends
+    def encode(self, chosen: np.ndarray | slice = slice(None)) -> tuple[pa.Array, np.ndarray]:
+        """The distinct words, and every word's place among them; of all, or an ascending choice."""
+        starts = self.starts[chosen]
+        edges = np.full(2 * len(starts) + 1, len(self.data))
+        edges[:-1:2], edges[1::2] = starts, self.ends[chosen]
         words = byte_strings(self.data, edges).take(np.arange(0, len(edges) - 1, 2))
         encoded = pc.dictionary_encode(words)
         return encoded.dictionary, encoded.indices.to_numpy()
