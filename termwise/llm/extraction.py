@@ -8,6 +8,7 @@ in the slots of the area with most prose.
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import dropwhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -118,7 +119,8 @@ def _is_furniture(term: Term) -> bool:
         return False
     inside = {inner.tag.name for inner in term.walk()}
     has_headline = "h1" in inside and not inside.isdisjoint({"article", "p"})
-    return not ("main" in inside or (has_headline and term.tag.name in ("div", "section", "form")))
+    may_wrap = term.tag.name in ("div", "section", "article", "form")
+    return not ("main" in inside or (has_headline and may_wrap))
 
 
 def _is_area(term: Term) -> bool:
@@ -157,20 +159,27 @@ def _prose_score(path: list[Term]) -> float:
     return (prose + in_article) * (_ARTICLE_PREFERENCE if in_article else 1) / occasions
 
 
+def _headlines(term: Term) -> list[Term]:
+    """The slots of top headings that vary. A site's name is the same on all its pages."""
+    titles = (slot for slot, holder in _slots([term], "", True) if holder == "h1")
+    return [slot for slot in titles if not slot.is_literal()]
+
+
 def _region(path: list[Term]) -> list[Term]:
-    """The article around an area; or else the area with its like, nearby prose and the headline."""
+    """The article around an area; or else the area, its like and loose prose, from the headline."""
     area = path[-1]
     for term in reversed(path):
         if term.tag.name == "article":
             return [term]
+
+    def belongs(term: Term) -> bool:
+        is_alike = term.key == area.key or term.tag.name == area.tag.name == "section"
+        return is_alike or term.tag.name in PROSE_TAGS or not any(map(_is_area, term.walk()))
+
     beside = path[-2].body if len(path) > 2 else [area]
-    region = [one for one in beside if one.key == area.key or not any(map(_is_area, one.walk()))]
-    for ancestor in reversed(path[-3:]):
-        titles = (slot for slot, holder in _slots([ancestor], "", True) if holder == "h1")
-        # A site's name is the same on all its pages, a headline is not.
-        if headlines := [slot for slot in titles if not slot.is_literal()]:
-            return [*region, Term(Tag("h1", "h1"), [], headlines)]
-    return region
+    lead = dropwhile(lambda term: not _headlines(term), beside[: beside.index(area)])
+    nearest = next(filter(None, map(_headlines, reversed(path[-3:]))), [])
+    return [*lead, *filter(belongs, beside), Term(Tag("h1", "h1"), [], nearest)]
 
 
 def _content_slots(path: list[Term]) -> Iterator[Term]:

@@ -22,8 +22,9 @@ _FURNITURE_TAGS = set("nav aside footer form menu dialog button label select svg
 _FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner "
     "nav navbar navigation menu breadcrumb breadcrumbs pagination masthead footer contentinfo "
-    "sidebar aside complementary widget related share social newsletter subscribe "
-    "notice cookie cookies consent alert popup modal dialog comment comments replies".split()
+    "sidebar aside complementary widget related share social newsletter subscribe login signup "
+    "notice cookie cookies consent gdpr disclaimer copyright alert popup modal dialog "
+    "comment comments replies responses".split()
 )
 _STATE_WORDS = {"has", "with", "without", "no"}
 # The open tags that a new tag closes by itself.
@@ -113,6 +114,7 @@ def _tag(name: str, attributes: str) -> Tag:
     is_furniture = (
         name in _FURNITURE_TAGS
         or not _FURNITURE_WORDS.isdisjoint(classes + ids + roles)
+        or (classes or ids) in (["header"], ["site", "header"])
         or "hidden" in values
         or "display:none" in values.get("style", "").replace(" ", "")
     )

@@ -67,6 +67,13 @@ def test_the_only_page_of_a_host(layout):
     assert main_texts(infer_wrapper([page])) == [article]
 
 
+def test_a_lead_and_all_sections_belong_to_the_article():
+    page = """<div id=header><h1>Site</h1></div><div class=a><div class=b>before</div><h1>Title</h1>
+        <div class=c>Lead.</div><section class=d><p>The longest part of all.</section>
+        <table><tr><td>cell</table><section class=e><p>More.</section><div class=f>after</div>"""
+    assert main_texts(infer_wrapper([page])) == ["Title Lead. The longest part of all. cell More."]
+
+
 def test_mismatches_become_slots_and_optional_and_repeated_groups():
     pages = [
         "<h1>Books</h1><h2>Ann</h2><dl><dt>a<dd>b</dl>",
