@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from termwise.functions.draws import normal, weighted_choice
 from termwise.models.imported import ImportedModel
 from termwise.models.inputs import ModelInputs
+from termwise.operators.sequences import shuffle_partitions
 from termwise.operators.shapes import melt
 from termwise.operators.splits import SEED
 
@@ -99,8 +100,7 @@ def local_surrogates(
     own_values = F.array(*inputs.names).cast("array<double>").alias("_values")
     originals = rows.select(F.struct(*key, own_values).alias("original"), *inputs.names)
     # Rows are spread before they are multiplied, so that their copies need no shuffle.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    originals = originals.repartition(partitions, "original")
+    originals = originals.repartition(shuffle_partitions(rows), "original")
     copies = inputs.assemble(_perturbed_copies(originals, around, settings))
     scored = model.transform(copies).select("original", "design", "distance", "prediction")
 

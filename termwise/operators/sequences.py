@@ -85,7 +85,7 @@ class LongGroups:
         """
         fixed_limit = rows.sparkSession.conf.get(LONG_GROUP_SETTING, None)
         least = MIN_LONG_GROUP_ROWS if fixed_limit is None else int(fixed_limit)
-        group, n_partitions = F.xxhash64(*keys), _shuffle_partitions(rows)
+        group, n_partitions = F.xxhash64(*keys), shuffle_partitions(rows)
         sizes = dict(
             rows.groupBy(group.alias("group"))
             .count()
@@ -142,7 +142,8 @@ def rank_rows(
     return ranked.select(*rows.columns, F.col(POSITION).cast(rank_type).alias(name))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions a shuffle of these rows has before adaptive execution merges any."""
     conf = rows.sparkSession.conf
     before_coalescing = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(before_coalescing or conf.get("spark.sql.shuffle.partitions"))
