@@ -2,14 +2,16 @@
 
 import math
 import string
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -18,8 +20,9 @@ from termwise.llm.arrays import run_offsets
 from termwise.operators.shapes import named
 
 SLICE_SIZE = 1 << 20
-# For steps whose rows are large. A batch is held in several buffers on its way to a task.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+_ROW_SIZE = 16
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, Any]
@@ -41,13 +44,21 @@ def ascii_lower(value: Column) -> Column:
 
 
 def slices(batches: Batches, column: str = "text", size: int = SLICE_SIZE) -> Batches:
-    """Cut batches between rows, to about ``size`` bytes or list elements of one column."""
-    for batch in batches:
-        values = batch[column]
-        measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-        filled = np.cumsum(measure(values).fill_null(0).to_numpy())
-        for start, end in pairwise(run_offsets(filled // size)):
-            yield batch.slice(start, end - start)
+    """The same rows in batches of about ``size`` bytes or list elements of one column."""
+
+    def numbered_parts() -> Iterator[tuple[int, pa.RecordBatch]]:
+        filled = 0
+        for batch in batches:
+            values = batch[column]
+            measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+            sizes = measure(values).fill_null(0).to_numpy() + _ROW_SIZE
+            numbers = (filled + np.cumsum(sizes)) // size
+            filled += sizes.sum()
+            for start, end in pairwise(run_offsets(numbers)):
+                yield numbers[start], batch.slice(start, end - start)
+
+    for _, parts in groupby(numbered_parts(), itemgetter(0)):
+        yield pa.concat_batches([part for _, part in parts])
 
 
 def groups(batches: Batches, *keys: str, max_bytes: float = math.inf) -> Batches:
@@ -82,6 +93,7 @@ def map_batches(
         for columns in compute(batches):
             yield pa.RecordBatch.from_struct_array(_structs(columns, kind))
 
+    _prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -105,8 +117,12 @@ def annotate(
         for batch in slices(map(pa.RecordBatch.from_struct_array, arrays), "input_0", size):
             yield _structs(compute(*batch.columns), kind)
 
-    result = annotations(F.struct(*[value.alias(f"input_{i}") for i, value in enumerate(inputs)]))
-    return rows.withColumns({name: result[name] for name in fields.names})
+    _prefer_small_batches(rows.sparkSession)
+    arguments = F.struct(*[value.alias(f"input_{i}") for i, value in enumerate(inputs)])
+    # Declared nondeterministic, or a later filter would start a second worker to compute it again.
+    result = f"result_{uuid.uuid4().hex}"
+    rows = rows.withColumn(result, annotations.asNondeterministic()(arguments))
+    return rows.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
 def attach(rows: DataFrame, table: DataFrame, **keys: Column) -> DataFrame:
@@ -120,6 +136,15 @@ def attach(rows: DataFrame, table: DataFrame, **keys: Column) -> DataFrame:
     return keyed.join(table, list(keys), "left").select(*carried, *added)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Lower Spark's limit on Arrow batches, unless the session has chosen one.
+
+    A batch is held in several buffers on its way to a task, outside the heap, and texts fill it.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def _structs(columns: Columns, kind: pa.StructType) -> pa.StructArray:
     def convert(values: Any, to: pa.DataType) -> pa.Array:
         return values.cast(to) if isinstance(values, pa.Array) else pa.array(values, to)

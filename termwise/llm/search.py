@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwise.llm.arrays import offsets_of, owners, run_offsets
-from termwise.llm.batches import SMALL_BATCHES, Batches, Columns, doc_id, map_batches, slices, text
+from termwise.llm.batches import Batches, Columns, doc_id, map_batches, slices, text
 from termwise.llm.block_max import Block, Panel, on_grid
 from termwise.llm.words import Words, hash_strings
 from termwise.operators.joins import lookup
-from termwise.workspace import changed_settings, materialize
+from termwise.workspace import materialize
 
 BLOCK_DOCS = 128
 ROUND_TERMS = 2_000_000
@@ -92,8 +92,7 @@ def search(
         asked.destroy()
         return found
 
-    with changed_settings(index.sparkSession, SMALL_BATCHES):
-        return reduce(DataFrame.union, map(run_round, range(n_rounds)))
+    return reduce(DataFrame.union, map(run_round, range(n_rounds)))
 
 
 def _term_weights(index: DataFrame, queries: DataFrame, n_docs: int) -> DataFrame:

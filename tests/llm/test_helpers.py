@@ -9,9 +9,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from termwise.llm import regrouping
 from termwise.llm.arrays import offsets_of
+from termwise.llm.batches import annotate, slices
 from termwise.llm.components import connected_components
 from termwise.llm.language import label_words
 from termwise.llm.viterbi import best_labels
@@ -19,6 +21,7 @@ from termwise.llm.words import Words
 from termwise.operators.shapes import small_table
 from termwise.workspace import materialize
 from tests.llm.corpora import words_of
+from tests.support import final_plan
 
 
 @settings(deadline=None)
@@ -72,6 +75,19 @@ def test_every_group_arrives_whole_in_one_hop_or_two(spark, monkeypatch, fan_out
     assert sorted(counts.collect()) == sorted(Counter(n * n % 41 for n in range(500)).items())
 
 
+def test_slices_cut_and_join_batches_without_losing_a_row():
+    texts = ["x" * size for size in (5, 5, 900, 0, 300, 300, 300, 5)]
+    batches = [pa.record_batch({"text": texts[start:end]}) for start, end in pairwise([0, 1, 2, 8])]
+    found = [batch["text"].to_pylist() for batch in slices(batches, size=700)]
+    assert found == [texts[:2], texts[2:5], texts[5:]]
+
+
+def test_a_filter_on_annotations_does_not_compute_them_again(spark):
+    rows = spark.range(3).select(F.col("id").cast("string").alias("text"))
+    both = annotate(rows, lambda texts: {"a": texts, "b": texts}, "a string, b int", F.col("text"))
+    assert final_plan(both.where("b > 0")).count("ArrowEvalPython") == 1
+
+
 def test_components_of_chains_and_stars(spark):
     chain = random.Random(4).sample(range(100, 160), 60)
     links = [*pairwise(chain), *((7, leaf) for leaf in range(3, 40)), (50, 50), (None, 1), (-2, -1)]
