@@ -84,11 +84,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     It has the smallest id, and is kept once even if it was repeated with the same text. Rows
     without id or without words belong to no group; of those, too, only exact repeats go.
     """
-    verdicts = find_near_duplicates(docs, similarity).filter("kept")
-    keyed = docs.select(F.struct("*").alias("row"), doc_id(), _row_key())
-    same = [keyed["row_key"] == verdicts["row_key"], keyed["doc_id"].eqNullSafe(verdicts["doc_id"])]
-    kept = keyed.join(verdicts, same, "left_semi")
-    return kept.dropDuplicates(["row_key", "doc_id"]).select("row.*")
+    key = F.coalesce(doc_id(), F.lit(0)).alias("id")
+    kept = find_near_duplicates(docs, similarity).filter("kept").select(key, "row_key")
+    keyed = docs.select(F.struct("*").alias("row"), key, _row_key())
+    return keyed.dropDuplicates(kept.columns).join(kept, kept.columns, "left_semi").select("row.*")
 
 
 def _row_key() -> Column:
