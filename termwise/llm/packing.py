@@ -5,7 +5,7 @@ into shards by hash. In each shard they come longest first, and a segment tree o
 capacities finds the tightest open window for each.
 """
 
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from termwise.llm.arrays import offsets_of, owners
+from termwise.llm.arrays import offsets_of, split_lengths
 from termwise.llm.batches import Batches, doc_id, map_batches, slices, text
 from termwise.llm.byte_pairs import ID_TYPE, Vocabulary
 from termwise.llm.words import byte_strings, text_bytes
+from termwise.operators.sequences import shuffle_partitions
 
 WINDOW = 2048
 DOCS_PER_SHARD = 10_000
@@ -42,10 +43,7 @@ def cut_pieces(
             ids, bounds = text_bytes(encode(batch["text"]))
             ids = np.insert(ids.view(ID_TYPE), bounds[1:] // ID_TYPE.itemsize, end_id)
             doc_tokens = np.diff(bounds) // ID_TYPE.itemsize + 1
-            firsts = offsets_of(-(-doc_tokens // window))
-            row = owners(firsts)
-            start = (np.arange(len(row)) - firsts[row]) * window
-            length = np.minimum(doc_tokens[row] - start, window)
+            row, start, length = split_lengths(doc_tokens, window)
             yield {
                 "doc_id": batch["doc_id"].take(row),
                 "start": start,
@@ -72,10 +70,11 @@ def pack_pieces(pieces: DataFrame, shards: int, window: int = WINDOW) -> DataFra
     """
     pieces = pieces.drop("sequence_id", "offset")
     shard = F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)).cast("int")
+    partitions = min(shards, shuffle_partitions(pieces))
     dealt = (
         pieces.select(shard.alias("shard"), F.struct("*").alias("piece"))
-        .repartitionById(shards, "shard")
-        .sortWithinPartitions(F.desc("piece.length"), "piece")
+        .repartitionById(partitions, "shard")
+        .sortWithinPartitions("shard", F.desc("piece.length"), "piece.doc_id", "piece.start")
     )
     schema = StructType([*dealt.schema]).add("sequence_id", LongType()).add("offset", LongType())
     placed = dealt.mapInArrow(partial(_place, shards, window), schema)
@@ -139,11 +138,11 @@ class OpenWindows:
 
 
 def _place(shards: int, window: int, batches: Batches) -> Batches:
-    windows = OpenWindows(window)
+    # Shards come one after another, so only the current one's windows are kept.
+    windows_of = lru_cache(1)(lambda shard: OpenWindows(window))
     for batch in batches:
-        lengths = batch["piece"].field("length").to_pylist()
-        number, offset = np.array([windows.place(length) for length in lengths]).T
+        pieces = zip(batch["shard"].to_pylist(), batch["piece"].field("length").to_pylist())
+        number, offset = np.array([windows_of(shard).place(length) for shard, length in pieces]).T
         sequence_id = number * shards + batch["shard"].to_numpy()
-        yield batch.append_column("sequence_id", pa.array(sequence_id)).append_column(
-            "offset", pa.array(offset)
-        )
+        batch = batch.append_column("sequence_id", pa.array(sequence_id))
+        yield batch.append_column("offset", pa.array(offset))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from termwise.llm.arrays import run_offsets
 from termwise.llm.batches import Batches, Columns, groups, map_batches
+from termwise.operators.sequences import shuffle_partitions
 
 MAX_FAN_OUT = 4096
 
@@ -41,7 +42,7 @@ def regroup(rows: DataFrame, emit: Work, *steps: Step, n_groups: int, schema: st
 
 def _shuffle(rows: DataFrame, work: Work, addresses: int) -> DataFrame:
     blocks = map_batches(rows, lambda batches: _pack(work(batches), addresses), _BLOCK)
-    partitions = min(addresses, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = min(addresses, shuffle_partitions(rows))
     return blocks.repartitionById(partitions, "address").sortWithinPartitions("address")
 
 

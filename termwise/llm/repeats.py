@@ -53,6 +53,7 @@ from termwise.llm.words import (
     window_hashes,
     window_starts,
 )
+from termwise.operators.sequences import shuffle_partitions
 from termwise.workspace import materialize, working_tables
 
 MIN_WORDS = 13
@@ -109,7 +110,7 @@ def find_repeats(
 
         n_groups = 1 + _total_bytes(passages) * min_words // group_bytes
         crowded = crowded_prefixes(passages, min_words, group_bytes // _PREFIXES_PER_GROUP)
-        partitions = min(n_groups, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        partitions = min(n_groups, shuffle_partitions(docs))
         alike = passages.repartitionByRange(partitions, "likeness", "doc_id")
         repeats = regroup(
             alike.sortWithinPartitions("likeness", "doc_id", "text_key", "start"),
