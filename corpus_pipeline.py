@@ -5,6 +5,7 @@ All but the last return the columns that they were given, whatever those are nam
 table for an empty one. Texts of any length are processed whole.
 """
 
+import argparse
 import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from termwise.llm.near_duplicates import drop_near_duplicates
 from termwise.llm.packing import cut_pieces, pack_pieces, shards_for
 from termwise.llm.quality import assess_quality
 from termwise.llm.repeats import remove_repeats
+from termwise.session import get_session
 from termwise.workspace import new_folder
 
 MIN_LANGUAGE_SHARE = 1 / 3
@@ -108,3 +110,11 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _rows_where(wrapped: DataFrame, condition: Column) -> DataFrame:
     return wrapped.filter(condition).select("row.*")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="the folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.data_dir, arguments.output_dir)

@@ -11,7 +11,7 @@ from termwise.operators.joins import lookup
 def connected_components(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The smallest reachable ``root`` of every ``node`` that is not its own root.
 
-    ``links`` has two columns of ids, and ``store`` cuts the lineage after each round. A node's
+    ``links`` has two columns of ids, and ``store`` cuts the lineage after each pass. A node's
     neighbours are reduced to their minimum before any shuffle, and are never gathered.
     """
     edges = store(_downwards(links).distinct())

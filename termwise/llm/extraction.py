@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termwise.llm.batches import Batches, ascii_lower, groups, map_batches
+from termwise.llm.batches import Batches, Columns, ascii_lower, groups, map_batches
 from termwise.llm.markup import PROSE_TAGS, Tag
 from termwise.llm.wrappers import GROUP, SLOT, Term, infer_wrapper
 from termwise.operators.joins import broadcast_if_small
@@ -45,7 +45,7 @@ def extract_main_text(pages: DataFrame, part_bytes: int = PART_BYTES) -> DataFra
     table gives an empty one.
     """
 
-    def extract(batches: Batches):
+    def extract(batches: Batches) -> Iterator[Columns]:
         for part in _parts(batches, part_bytes):
             texts = main_texts(_wrapper_of(part))
             sizes = [len(text) for text in texts]
@@ -58,7 +58,7 @@ def extract_main_text(pages: DataFrame, part_bytes: int = PART_BYTES) -> DataFra
 def describe_wrappers(pages: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """The readable ``wrapper`` of each ``host`` and ``part``, with its ``n_pages``."""
 
-    def describe(batches: Batches):
+    def describe(batches: Batches) -> Iterator[Columns]:
         for part in _parts(batches, part_bytes):
             keys = {name: part[name][:1] for name in ("host", "part")}
             yield keys | {"n_pages": [len(part)], "wrapper": [str(_wrapper_of(part))]}

@@ -6,6 +6,7 @@ Viterbi decoding with a switching penalty then turns the scores of a text's word
 
 import string
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -156,7 +157,7 @@ class _Spellings:
         script_of_range = np.array([SCRIPTS.index(name) for name in SCRIPT_RANGES.values()])
         self.script = script_of_range[np.searchsorted(list(SCRIPT_RANGES), highest, "right") - 1]
 
-    def buckets(self):
+    def buckets(self) -> Iterator[np.ndarray]:
         """For each n, the bucket of the n-gram at every place; ``_BUCKETS`` where none begins."""
         room = np.repeat(self.offsets[1:], np.diff(self.offsets)) - np.arange(len(self.points))
         symbols = scramble(self.points)
@@ -167,7 +168,7 @@ class _Spellings:
             yield np.where(room > shift, bucket, _BUCKETS)
 
 
-def _tally(batches: Batches):
+def _tally(batches: Batches) -> Iterator[Columns]:
     counts = defaultdict(lambda: np.zeros(_BUCKETS + len(SCRIPTS)))
     for batch in slices(batches):
         for language in batch["lang"].unique():

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termwise.llm.batches import Batches, doc_id, map_batches, slices, text
+from termwise.llm.batches import Batches, Columns, doc_id, map_batches, slices, text
 from termwise.llm.components import connected_components
 from termwise.llm.sketches import Similarity, link_sets, shingle_sets
 from termwise.operators.joins import cut_to, lookup
@@ -94,7 +94,7 @@ def _row_key() -> Column:
     return F.xxhash64(doc_id(), text()).alias("row_key")
 
 
-def _sketch(similarity: Similarity, batches: Batches):
+def _sketch(similarity: Similarity, batches: Batches) -> Iterator[Columns]:
     for batch in slices(batches):
         sets = shingle_sets(batch["text"], similarity.shingle_words)
         yield {
@@ -225,7 +225,7 @@ def _verified_links(members: DataFrame, similarity: Similarity, store: Store) ->
     return within.union(link(hosts.union(guests))).select("doc_id", "root")
 
 
-def _link_tiles(similarity: Similarity, batches: Batches):
+def _link_tiles(similarity: Similarity, batches: Batches) -> Iterator[Columns]:
     def members() -> Iterator[tuple]:
         for batch in slices(batches):
             sets = shingle_sets(batch["text"], similarity.shingle_words)

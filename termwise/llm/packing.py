@@ -5,6 +5,7 @@ into shards by hash. In each shard they come longest first, and a segment tree o
 capacities finds the tightest open window for each.
 """
 
+from collections.abc import Iterator
 from functools import lru_cache, partial
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from termwise.llm.arrays import offsets_of, split_lengths
-from termwise.llm.batches import Batches, doc_id, map_batches, slices, text
+from termwise.llm.batches import Batches, Columns, doc_id, map_batches, slices, text
 from termwise.llm.byte_pairs import ID_TYPE, Vocabulary
 from termwise.llm.words import byte_strings, text_bytes
 from termwise.operators.sequences import shuffle_partitions
@@ -37,7 +38,7 @@ def cut_pieces(
     are ignored.
     """
 
-    def cut(batches: Batches):
+    def cut(batches: Batches) -> Iterator[Columns]:
         encode = vocabulary.encoder()
         for batch in slices(batches, size=_SHARED_BYTES):
             ids, bounds = text_bytes(encode(batch["text"]))

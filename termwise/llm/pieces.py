@@ -12,7 +12,7 @@ from termwise.llm.arrays import offsets_of
 from termwise.llm.batches import slices
 from termwise.llm.words import cut_at, text_bytes
 
-MARK = "▁"
+MARK = "\u2581"
 
 # The best segmentation of a prefix is a tuple of these: its forward score and number of ids, its
 # last piece and that piece's ids, the segmentation before it, and the prefix's longest ending

@@ -6,6 +6,7 @@ text that lies in content lines decides whether the document is kept.
 """
 
 import string
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -232,7 +233,7 @@ def _assess(model: LineModel, min_content_share: float, texts: pa.Array) -> Colu
     }
 
 
-def _example_lines(batches: Batches):
+def _example_lines(batches: Batches) -> Iterator[Columns]:
     for batch in slices(batches):
         lines = _Lines(batch["text"])
         ids = batch["doc_id"].to_numpy()[lines.text]

@@ -13,6 +13,7 @@ its own repeats, so a passage that very many documents share crowds no group.
 Fingerprints and prefixes only prune and route. What counts as equal is decided on the words.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -130,7 +131,7 @@ def crowded_prefixes(passages: DataFrame, depth: int, max_bytes: int) -> np.ndar
     prefix that shares its bit with a crowded one is merely made longer than it had to be.
     """
 
-    def sampled_prefixes(batches: Batches):
+    def sampled_prefixes(batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches):
             words = Words(batch["text"])
             places, starts = _windows(batch, words, depth)
@@ -213,7 +214,7 @@ def _document_range(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.n
     return np.minimum.reduceat(ids, offsets[:-1])[run], np.maximum.reduceat(ids, offsets[:-1])[run]
 
 
-def _fingerprints(depth: int, n_groups: int, batches: Batches):
+def _fingerprints(depth: int, n_groups: int, batches: Batches) -> Iterator[Columns]:
     for batch in slices(batches):
         words = Words(batch["text"])
         places, starts = _windows(batch, words, depth)
@@ -263,7 +264,7 @@ def _spelled(distinct: pa.Array, codes: np.ndarray, starts: np.ndarray, lengths:
     return concatenated(spaced.take(codes[ranges(starts, lengths)]), offsets_of(lengths))
 
 
-def _passages(depth: int, batches: Batches):
+def _passages(depth: int, batches: Batches) -> Iterator[Columns]:
     """The words of the suspected spans, long ones in overlapping parts."""
     for batch in slices(batches):
         words = Words(batch["text"])
@@ -285,7 +286,9 @@ def _passages(depth: int, batches: Batches):
         }
 
 
-def _suffixes(depth: int, n_groups: int, crowded_bits: np.ndarray, batches: Batches):
+def _suffixes(
+    depth: int, n_groups: int, crowded_bits: np.ndarray, batches: Batches
+) -> Iterator[Columns]:
     crowded = np.unpackbits(crowded_bits).view(bool)
     for batch in slices(batches, size=GROUP_BYTES // depth):
         words = Words(batch["text"])

@@ -26,7 +26,7 @@ from termwise.operators.joins import lookup
 from termwise.workspace import materialize
 
 BLOCK_DOCS = 128
-ROUND_TERMS = 2_000_000
+WAVE_TERMS = 2_000_000
 
 _SEPARATORS = bytes(b for b in range(128) if chr(b) not in string.ascii_lowercase + string.digits)
 _SORTED_POSTINGS = 4_000_000
@@ -61,7 +61,7 @@ def search(
     queries: DataFrame,
     k: int = 10,
     scoring: Bm25 = Bm25(),
-    round_terms: int = ROUND_TERMS,
+    wave_terms: int = WAVE_TERMS,
 ) -> DataFrame:
     """The best ``k`` documents for each query (query_id, text), with ``rank`` and ``score``.
 
@@ -70,7 +70,7 @@ def search(
     empty index, gives no rows. Of queries with the same id the greatest text counts, and
     one without id is ignored.
 
-    Queries are broadcast in rounds of about ``round_terms`` terms, and each round reads the index
+    Queries are broadcast in waves of about ``wave_terms`` terms, and each wave reads the index
     once. Shards are few and long, because a threshold prunes more the longer it has risen.
     """
     context = index.sparkSession.sparkContext
@@ -78,12 +78,12 @@ def search(
     n_docs, mean_length = lengths.agg(F.count("*"), F.avg("length")).first()
     weights = materialize(_term_weights(index, queries, n_docs))
     n_terms, n_queries = weights.agg(F.count("*"), F.approx_count_distinct("query_id")).first()
-    n_rounds = 1 + (n_terms + k * n_queries) // round_terms
+    n_waves = 1 + (n_terms + k * n_queries) // wave_terms
     shards = index.coalesce(2 * context.defaultParallelism)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
 
-    def run_round(number: int) -> DataFrame:
-        table = weights.filter(F.pmod(F.xxhash64("query_id"), F.lit(n_rounds)) == number).toArrow()
+    def run_wave(number: int) -> DataFrame:
+        table = weights.filter(F.pmod(F.xxhash64("query_id"), F.lit(n_waves)) == number).toArrow()
         asked = context.broadcast(_as_panels(table))
         scan = partial(_search_shard, asked, k, scoring, mean_length or 1.0)
         hits = map_batches(shards, scan, "query_id long, doc_id long, score double")
@@ -92,11 +92,11 @@ def search(
         asked.destroy()
         return found
 
-    return reduce(DataFrame.union, map(run_round, range(n_rounds)))
+    return reduce(DataFrame.union, map(run_wave, range(n_waves)))
 
 
 def _term_weights(index: DataFrame, queries: DataFrame, n_docs: int) -> DataFrame:
-    def count_terms(batches: Batches):
+    def count_terms(batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches):
             bags = _bags(batch["text"])
             row = owners(offsets_of([len(bag.terms) for bag in bags]))
@@ -206,7 +206,9 @@ def _as_panels(table: pa.Table) -> list[tuple[np.ndarray, ...]]:
     return [tuple(column[start:end] for column in columns) for start, end in pairwise(cuts)]
 
 
-def _search_shard(asked: Broadcast, k: int, scoring: Bm25, mean_length: float, batches: Batches):
+def _search_shard(
+    asked: Broadcast, k: int, scoring: Bm25, mean_length: float, batches: Batches
+) -> Iterator[Columns]:
     panels = [Panel(ids, terms, on_grid(weights), k) for ids, terms, weights in asked.value]
     for block in read_blocks(batches, scoring, mean_length):
         for panel in panels:

@@ -12,8 +12,8 @@ ODD_TEXTS = [
     "\n\n",
     "one",
     "One  TWO\tthree\n",
-    "no break space \x1c\x85 \x00nul",
-    "İstanbul K Été ß \U0001f393\U0001f393 中文 é",
+    "no\u00a0break\u2003space \x1c\x85 \x00nul",
+    "\u0130stanbul \u212a \u00c9t\u00e9 \u00df \U0001f393\U0001f393 \u4e2d\u6587 e\u0301",
     "12 345 !!! ###",
     "it's <|endoftext|> over  ",
 ]

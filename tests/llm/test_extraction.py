@@ -86,7 +86,7 @@ def test_mismatches_become_slots_and_optional_and_repeated_groups():
 @pytest.mark.parametrize(
     ("page", "text"),
     [
-        ("<p>a<b>b</b> &amp;lt;\n&#233;<br>c <!-- <p>no --> 1 < 2", "ab &lt; é c 1 < 2"),
+        ("<p>a<b>b</b> &amp;lt;\n&#233;<br>c <!-- <p>no --> 1 < 2", "ab &lt; \u00e9 c 1 < 2"),
         ("<P title='a>b'>x<span class=ad>y<span>z</span>z</span> w", "x w"),
         ("<p>cut off <a href='", "cut off"),
         ("<p>open<script>never closed", "open"),

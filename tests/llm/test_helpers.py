@@ -25,7 +25,7 @@ from tests.support import final_plan
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text("abé  \t\n\x0b\x1c", max_size=12), min_size=1))
+@given(st.lists(st.none() | st.text("ab\u00e9\u00a0 \t\n\x0b\x1c", max_size=12), min_size=1))
 def test_words_equal_the_regular_expression(texts):
     words = Words(pa.array(["skipped", *texts], pa.string())[1:])
     distinct, codes = words.encode()

@@ -11,7 +11,7 @@ from termwise.llm.language import fit_language_model, identify_languages
 from termwise.operators.shapes import small_table
 from tests.llm.corpora import documents, odd_rows, prose
 
-ALPHABETS = {"aa": "abcdefghé", "bb": "efghklmno", "cyr": "абвгд"}
+ALPHABETS = {"aa": "abcdefgh\u00e9", "bb": "efghklmno", "cyr": "\u0430\u0431\u0432\u0433\u0434"}
 
 
 def labelled(spark, rows):
@@ -22,7 +22,7 @@ def labelled(spark, rows):
 def model(spark):
     draws = random.Random(19)
     rows = [(n, prose(draws, 9, ALPHABETS[lang]), lang) for lang in ALPHABETS for n in range(20)]
-    rows += [(None, None, "aa"), (1, "123", "digits"), (2, "αβ", None)]
+    rows += [(None, None, "aa"), (1, "123", "digits"), (2, "\u03b1\u03b2", None)]
     return fit_language_model(labelled(spark, rows))
 
 
@@ -43,7 +43,7 @@ def test_the_spans_of_a_mixed_text(spark, model):
 
 def test_odd_rows(spark, model):
     assert model.languages == ["aa", "bb", "cyr"]
-    rows = [*odd_rows(), (50, "юя"), (51, "αβ")]
+    rows = [*odd_rows(), (50, "\u044e\u044f"), (51, "\u03b1\u03b2")]
     docs = documents(spark, rows).withColumns({"score": F.lit("old"), "lang": F.lit("cyr")})
     found = identify_languages(docs, model).collect()
     assert len(found) == len(rows)

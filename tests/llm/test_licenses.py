@@ -28,7 +28,8 @@ def base_of(text):
 
 def test_phrases_in_odd_rows(spark):
     draws = random.Random(17)
-    words = ["GNU general", "public", "License", "cc", "BY", "mit", "Apache", "mİt", "ccé"]
+    words = ["GNU general", "public", "License", "cc", "BY", "mit", "Apache"]
+    words += ["m\u0130t", "cc\u00e9"]
     texts = [draws.choice([" ", ".\n", "-"]).join(draws.choices(words, k=30)) for _ in range(60)]
     rows = odd_rows() + list(enumerate(texts))
     docs = documents(spark, rows).withColumns(dict.fromkeys(("row", "words", "score"), F.lit(1)))

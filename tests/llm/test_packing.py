@@ -40,7 +40,7 @@ def ids_of(vocabulary):
 
 
 @settings(deadline=None, max_examples=300)
-@given(text=st.text() | st.text(" \n\t'slre1. é"))
+@given(text=st.text() | st.text(" \n\t'slre1.\u00a0\u00e9"))
 def test_the_fast_encoder_equals_the_tokenizer(encode, ids_of, text):
     assert encode(text).tolist() == ids_of(text)
 

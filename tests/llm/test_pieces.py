@@ -50,14 +50,14 @@ def assert_like_the_library(model, texts):
 
 
 @settings(deadline=None, max_examples=200)
-@given(texts=st.lists(st.text() | st.text("  theringa\n=.é" + MARK, max_size=60), max_size=4))
+@given(texts=st.lists(st.text() | st.text("  theringa\n=.\u00e9" + MARK, max_size=60), max_size=4))
 def test_merge_ranks_give_the_librarys_ids(ranked, texts):
     assert_like_the_library(ranked, texts)
 
 
 def test_log_probabilities_give_the_librarys_ids(unigram):
     draws = random.Random(22)
-    letters = ["ab", "bc", "ca", "c", " ", " ", "x", "é"]
+    letters = ["ab", "bc", "ca", "c", " ", " ", "x", "\u00e9"]
     texts = ["".join(draws.choices(letters, k=draws.randint(0, 6))) for _ in range(300)]
     assert not unigram.is_ranked
     assert_like_the_library(unigram, texts)
@@ -90,7 +90,7 @@ def test_decoding_ids_that_no_text_gives(spark, ranked):
     lists = [([1, *word, 2],), ([*word, None, -1, 10**9, lone_byte],)]
     rows = small_table(spark, lists, "ids array<int>")
     texts = [row.text for row in decode(rows, ranked).collect()]
-    assert texts == ["word", f"word{unknown * 3}�"]
+    assert texts == ["word", f"word{unknown * 3}\ufffd"]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])

@@ -34,7 +34,7 @@ def counts_of(text):
 
 def test_counts_of_odd_and_repetitive_texts(spark):
     draws = random.Random(9)
-    pieces = ["a ", "b ", "a b a ", "\n", "\r\n", "|", "é "]
+    pieces = ["a ", "b ", "a b a ", "\n", "\r\n", "|", "\u00e9 "]
     texts = ["".join(draws.choices(pieces, k=draws.randint(1, 40))) for _ in range(200)]
     rows = odd_rows() + list(enumerate(texts))
     docs = documents(spark, rows).withColumns({"kept": F.lit("old"), "other": F.lit(None)})

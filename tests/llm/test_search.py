@@ -63,9 +63,9 @@ def zipf_index(spark, zipf_rows):
     return materialize(build_index(documents(spark, zipf_rows)))
 
 
-def test_keyword_and_whole_text_queries_in_several_rounds(spark, zipf_rows, zipf_index):
+def test_keyword_and_whole_text_queries_in_several_waves(spark, zipf_rows, zipf_index):
     queries = [*zipf_rows[::40], (-1, "W0"), (-2, "w0, w1 w2900"), (-3, "absent"), (-4, None)]
-    found = search(zipf_index, ask(spark, queries), k=7, round_terms=1_000)
+    found = search(zipf_index, ask(spark, queries), k=7, wave_terms=1_000)
     assert sorted(map(tuple, found.collect())) == list(score_all(zipf_rows, queries, 7))
 
 
