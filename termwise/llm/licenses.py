@@ -66,8 +66,9 @@ TEMPLATES = {
 }
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# A block ends at a blank line or with a line's closing punctuation, so a wrapped notice is one.
-_BLOCK_END = r"\n(?:(?<=[.!?]\r?\n)|[ \t\r]*\n)"
+# A block ends with a line that closes a sentence or is too long to have been wrapped, and before
+# a blank line. So a wrapped notice is one block.
+_BLOCK_END = r"\n(?:(?<=[.!?]\r?\n)|(?<=[^\n]{120}\n)|[ \t\r]*\n)"
 
 
 def scan_licenses(

@@ -66,6 +66,7 @@ def test_notices_add_labels_without_any_python(spark):
         "# in the Software without restriction."
     )
     texts = [wrapped, "Licensed under CC BY-NC 4.0.", "All rights.\nSeats are reserved.", "cc by"]
+    texts.append("kommt mit " * 20 + "\nLicensed under the Apache License, Version 2.0.")
     scanned = scan_licenses(documents(spark, list(enumerate(texts))))
     found = sorted(scanned.collect())
     assert [(row.base_labels, row.labels, round(row.score, 2)) for row in found] == [
@@ -73,6 +74,7 @@ def test_notices_add_labels_without_any_python(spark):
         ("cc-by", "cc-by,cc-by-nc", 1),
         ("", "", 0),
         ("cc-by", "cc-by", 0),
+        ("apache", "apache", 1),
     ]
     assert not re.search("Python|Arrow|Pandas|ExistingRDD", final_plan(scanned))
 
