@@ -62,8 +62,8 @@ def find_near_duplicates(
 
         rare = store(_rarest_lists(distinct, similarity))
         members = store(_sized(store(_neighbourhoods(rare)), cell_shingles))
-        wanted = cut_to(members, "row_key")
-        links = _verified_links(store(members.join(wanted(texts), "row_key")), similarity, store)
+        needed = texts.transform(cut_to(members, "row_key")).dropDuplicates(["row_key"])
+        links = _verified_links(store(members.join(needed, "row_key")), similarity, store)
         roots = connected_components(copies.union(links), store).toDF("doc_id", "root")
 
         component = F.coalesce("root", "doc_id")
