@@ -11,7 +11,7 @@ from termwise.functions.numbers import percent, round_half_even
 from termwise.functions.statistics import distinct_students
 from termwise.operators.cleaning import parse_numbers
 from termwise.operators.joins import lookup
-from termwise.operators.shapes import for_sketching, melt, small_table, stack
+from termwise.operators.shapes import melt, sketch_part, small_table, stack
 
 COMPLETION_TARGET_PCT = 80
 # Student sketches keep 2 ** 14 hashes: exact up to that many, then a standard error of 0.8%.
@@ -120,14 +120,18 @@ def approx_student_counts(panel: DataFrame) -> DataFrame:
     }
     # The sketch skips empty text, so it is fed hashes of the ids.
     student = F.when(F.col("student_id").isNotNull(), F.xxhash64("student_id"))
-    estimate = F.theta_sketch_estimate(F.theta_sketch_agg("student", SKETCH_BITS))
+    sketch = F.theta_sketch_agg("student", SKETCH_BITS)
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS))
     records = panel.withColumns({"student": student, "is_record": F.lit(True)})
     even_if_empty = small_table(panel.sparkSession, [("all", "all")], _SEGMENT_SCHEMA)
     by_segment = melt(records, segments, "dimension", "segment", keep=["student", "is_record"])
     return (
-        for_sketching(stack([by_segment, even_if_empty]))
+        stack([by_segment, even_if_empty])
+        .select("*", sketch_part())
+        .groupBy("dimension", "segment", "part")
+        .agg(F.count("is_record").alias("n_records"), sketch.alias("sketch"))
         .groupBy("dimension", "segment")
-        .agg(F.count("is_record").alias("n_records"), estimate.alias("n_students"))
+        .agg(F.sum("n_records").alias("n_records"), estimate.alias("n_students"))
     )
 
 

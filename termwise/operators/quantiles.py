@@ -9,12 +9,12 @@ the values inside the brackets are told apart.
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwise.operators.joins import broadcast_if_small, lookup
 from termwise.operators.sequences import LookBack, look_back, total_name
-from termwise.operators.shapes import for_sketching
+from termwise.operators.shapes import sketch_part
 from termwise.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -25,6 +25,7 @@ RANK_ACCURACY = 10_000
 # rank once a series has half as many values as the sketch has parts.
 _BRACKET_REACH = 10 / RANK_ACCURACY
 _MIN_BRACKETED_VALUES = RANK_ACCURACY // 2
+_POINTS_PER_PART = 2_000
 
 
 def tally(values: DataFrame) -> DataFrame:
@@ -139,11 +140,31 @@ def _against_fences(counts: DataFrame, quartiles: DataFrame | None = None) -> Da
 
 
 def approx_percentiles(values: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """One ``estimate`` per series and ``pct``, from mergeable sketches in a single pass."""
-    shares = [pct / 100 for pct in percents]
-    sketch = F.percentile_approx("value", shares, RANK_ACCURACY).alias("estimates")
-    groups = for_sketching(values).groupBy("series")
-    sketches = groups.agg(F.count("value").alias("n_values"), sketch)
-    estimates = sketches.select("*", F.posexplode("estimates").alias("index", "estimate"))
-    pct = F.get(F.lit(list(percents)), "index").alias("pct")
-    return estimates.select("series", pct, "n_values", "estimate")
+    """One ``estimate`` per series and ``pct``, from mergeable sketches in a single pass.
+
+    Sketches are united in parts, and each part is then stood in for by evenly spaced quantiles.
+    Both steps together are off by at most 0.035% of the ranks.
+    """
+    midpoints = ", ".join(f"{(k + 0.5) / _POINTS_PER_PART}D" for k in range(_POINTS_PER_PART))
+    sketch = F.percentile_approx("value", F.expr(f"array({midpoints})"), RANK_ACCURACY)
+    points = (
+        values.select("series", "value", sketch_part())
+        .groupBy("series", "part")
+        .agg(F.count("value").alias("n"), sketch.alias("points"))
+        .select("series", "n", F.explode("points").alias("value"))
+    )
+    # A window holds a fixed number of points.
+    series = Window.partitionBy("series")
+    reached = F.sum("n").over(series.orderBy("value")) / F.sum("n").over(series) * 100
+    firsts = [F.min(F.when(F.col("reached") >= pct, F.col("value"))) for pct in percents]
+    estimates = F.arrays_zip(F.lit(list(percents)).alias("pct"), F.col("estimate"))
+    return (
+        points.withColumn("reached", reached)
+        .groupBy("series")
+        .agg(
+            F.call_function("div", F.sum("n"), F.lit(_POINTS_PER_PART)).alias("n_values"),
+            F.array(*firsts).alias("estimate"),
+        )
+        .select("series", "n_values", F.inline(estimates))
+        .select("series", "pct", "n_values", "estimate")
+    )

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_PARTIAL_SKETCHES = 8_192
+SKETCH_PARTS = 256
 
 
 def melt(
@@ -40,13 +41,21 @@ def aggregate_to_rows(rows: DataFrame, results: Iterable[Mapping[str, Column]])
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:
-    """Merge partitions, without a shuffle, if there are very many.
+    """Merge the partitions of a narrow stored table, without a shuffle, if there are very many.
 
     One task unites a group's sketches from all partitions, and a sketch is far larger than a sum.
     """
     return rows.coalesce(MAX_PARTIAL_SKETCHES)
 
 
+def sketch_part() -> Column:
+    """A further grouping key under which sketches are united in parts first.
+
+    Unlike :func:`for_sketching`, it leaves the scans and joins beneath all their tasks.
+    """
+    return (F.spark_partition_id() % SKETCH_PARTS).alias("part")
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns of a mapping, each aliased to its key."""
     return [value.alias(name) for name, value in columns.items()]

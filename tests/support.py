@@ -160,12 +160,8 @@ def final_plan(frame):
 
 def shuffled_bytes(spark, work):
     """How many bytes all stages write to shuffles while ``work`` runs."""
-    context = spark.sparkContext._jsc.sc()
-
-    def so_far():
-        context.listenerBus().waitUntilEmpty()
-        return context.statusStore().executorSummary("driver").totalShuffleWrite()
-
-    before = so_far()
+    metrics = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    written = metrics.metricRegistry().counter("shuffleBytesWritten")
+    before = written.getCount()
     work()
-    return so_far() - before
+    return written.getCount() - before
