@@ -20,9 +20,9 @@ from termwise.llm.wrappers import GROUP, SLOT, Term, infer_wrapper
 from termwise.operators.joins import broadcast_if_small
 from termwise.workspace import materialize
 
-PART_BYTES = 2 << 20
+PART_PAGES = 50
 
-_BYTES_PER_PAGE = 500
+_PART_BYTES = 8 << 20
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)"
 _ARTICLE_PREFERENCE = 10
 _MAX_LINK_SHARE = 0.8
@@ -32,12 +32,13 @@ _ARTICLES_PER_STOCK_TEXT = 3
 _SUBHEADINGS, _MIN_STOCK_HEADING_SHARE = ("h2", "h3", "h4", "h5", "h6"), 0.8
 
 
-def extract_main_text(pages: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+def extract_main_text(pages: DataFrame, part_pages: int = PART_PAGES) -> DataFrame:
     """For every row: ``page_id``, ``url``, the main ``text`` of ``html`` and its ``n_chars``.
 
     The text is the article's blocks in page order, joined by one space, without menus, headers,
     footers, sidebars, notices, adverts, forms and reader comments. Pages are shuffled once, by
-    host. A host with more than ``part_bytes`` is split by hash, and each part has its own wrapper.
+    host. A host with over ``part_pages`` pages or 8 MB is split by hash, and each part has its own
+    wrapper.
 
     Null or empty html gives an empty text. Broken markup is repaired, and pages of any length are
     read whole. Pages without a url count as one host. Repeated rows and rows without id each get
@@ -46,25 +47,25 @@ def extract_main_text(pages: DataFrame, part_bytes: int = PART_BYTES) -> DataFra
     """
 
     def extract(batches: Batches) -> Iterator[Columns]:
-        for part in _parts(batches, part_bytes):
+        for part in _parts(batches):
             texts = main_texts(_wrapper_of(part))
             sizes = [len(text) for text in texts]
             yield {"page_id": part["page_id"], "url": part["url"], "text": texts, "n_chars": sizes}
 
     schema = "page_id long, url string, text string, n_chars long"
-    return map_batches(_by_host(pages, part_bytes), extract, schema)
+    return map_batches(_by_host(pages, part_pages), extract, schema)
 
 
-def describe_wrappers(pages: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+def describe_wrappers(pages: DataFrame, part_pages: int = PART_PAGES) -> DataFrame:
     """The readable ``wrapper`` of each ``host`` and ``part``, with its ``n_pages``."""
 
     def describe(batches: Batches) -> Iterator[Columns]:
-        for part in _parts(batches, part_bytes):
+        for part in _parts(batches):
             keys = {name: part[name][:1] for name in ("host", "part")}
             yield keys | {"n_pages": [len(part)], "wrapper": [str(_wrapper_of(part))]}
 
     schema = "host string, part long, n_pages long, wrapper string"
-    return map_batches(_by_host(pages, part_bytes), describe, schema)
+    return map_batches(_by_host(pages, part_pages), describe, schema)
 
 
 def main_texts(wrapper: Term) -> list[str]:
@@ -84,7 +85,7 @@ def main_texts(wrapper: Term) -> list[str]:
     return [" ".join(text for _, text in sorted(page)) for page in blocks]
 
 
-def _by_host(pages: DataFrame, part_bytes: int) -> DataFrame:
+def _by_host(pages: DataFrame, part_pages: int) -> DataFrame:
     url, html = (F.make_valid_utf8(F.col(name).cast("string")) for name in ("url", "html"))
     pages = pages.select(
         F.col("page_id").cast("long"),
@@ -92,8 +93,8 @@ def _by_host(pages: DataFrame, part_bytes: int) -> DataFrame:
         F.coalesce(html, F.lit("")).alias("html"),
         F.coalesce(ascii_lower(F.regexp_extract(url, _HOST, 1)), F.lit("")).alias("host"),
     )
-    size = F.sum(F.octet_length("html") + _BYTES_PER_PAGE)
-    hosts = pages.groupBy("host").agg(F.ceil(size / part_bytes).alias("n_parts"))
+    n_parts = F.greatest(F.count("*") / part_pages, F.sum(F.octet_length("html")) / _PART_BYTES)
+    hosts = pages.groupBy("host").agg(F.ceil(n_parts).alias("n_parts"))
     large = broadcast_if_small(materialize(hosts.filter(F.col("n_parts") > 1)))
     part = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("n_parts", F.lit(1)))
     return (
@@ -104,9 +105,9 @@ def _by_host(pages: DataFrame, part_bytes: int) -> DataFrame:
     )
 
 
-def _parts(batches: Batches, part_bytes: int) -> Batches:
+def _parts(batches: Batches) -> Batches:
     # Copies of one row share their hash, so only this limit keeps very many of them apart.
-    return groups(batches, "host", "part", max_bytes=8 * part_bytes)
+    return groups(batches, "host", "part", max_bytes=2 * _PART_BYTES)
 
 
 def _wrapper_of(part: pa.RecordBatch) -> Term:

@@ -124,9 +124,9 @@ def test_a_hot_host_is_split_and_odd_rows_get_their_text(spark):
     pages = pages_table(spark, [row[:3] for row in rows])
     pages = pages.withColumns({"text": F.lit(1), "host": F.lit(2), "part": F.lit(3)})
     expected = [(number, url, text, len(text)) for number, url, _, text in rows]
-    found = map(tuple, extract_main_text(pages, part_bytes=40_000).collect())
+    found = map(tuple, extract_main_text(pages, part_pages=10).collect())
     assert sorted(found, key=repr) == sorted(expected, key=repr)
-    parts = describe_wrappers(pages, part_bytes=40_000).where("host = 'hot.example'").collect()
+    parts = describe_wrappers(pages, part_pages=10).where("host = 'hot.example'").collect()
     assert len(parts) > 2 and sum(part.n_pages for part in parts) == 41
 
 
