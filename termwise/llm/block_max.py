@@ -17,7 +17,7 @@ import numpy as np
 from termwise.llm.arrays import offsets_of, ranges, run_offsets
 
 _GRID = 2.0**20
-_MAX_SHARED_TERMS = 512
+_MAX_SHARED_TERMS = 384
 _MIN_SHARING = 1 / 64
 
 

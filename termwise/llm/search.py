@@ -8,7 +8,7 @@ of the shards' best k are exact.
 import string
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import batched, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,11 +26,12 @@ from termwise.operators.joins import lookup
 from termwise.workspace import materialize
 
 BLOCK_DOCS = 128
+BLOCK_POSTINGS = 50_000
 WAVE_TERMS = 2_000_000
 
 _SEPARATORS = bytes(b for b in range(128) if chr(b) not in string.ascii_lowercase + string.digits)
 _SORTED_POSTINGS = 4_000_000
-_PANEL_QUERIES = 512
+_PANEL_QUERIES = 1_024
 _BLOCK = (
     "doc_ids array<long>, lengths array<int>, terms array<long>, list_sizes array<short>, "
     "places binary, frequencies binary"
@@ -170,8 +171,10 @@ def _blocks(batches: Batches) -> Iterator[Columns]:
 def _invert(documents: list[tuple[int, _Bag]]) -> Iterator[Columns]:
     # Neighbours with the same leading term and a like length make for low block maxima.
     ordered = sorted(documents, key=lambda document: (document[1].leading, -document[1].length))
-    for block in batched(ordered, BLOCK_DOCS):
-        doc_ids, bags = zip(*block)
+    # Long documents differ most in length, and get smaller blocks.
+    shares = [max(1 / BLOCK_DOCS, len(bag.terms) / BLOCK_POSTINGS) for _, bag in ordered]
+    for start, end in pairwise(run_offsets(np.ceil(np.cumsum(shares)))):
+        doc_ids, bags = zip(*ordered[start:end])
         terms = np.concatenate([bag.terms for bag in bags])
         places = np.repeat(np.arange(len(bags), dtype=np.uint8), [len(bag.terms) for bag in bags])
         order = np.argsort(terms)
