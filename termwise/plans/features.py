@@ -1,8 +1,11 @@
 """Jobs that derive features and model inputs from students' histories."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termwise.columns import CATEGORIES, LABEL, RECORD_KEY, TRAIN, present
+from termwise.concurrency import run_together
 from termwise.models.inputs import NUMERIC_INPUTS, build_matrix
 from termwise.operators.cleaning import attach_admissions, repair_records
 from termwise.operators.correlation import correlations_with
@@ -91,7 +94,8 @@ def model_matrix(
 ) -> DataFrame:
     """Prepare inputs and labels of all sets; the report ``model_inputs`` lists the inputs."""
     data = DataFolder(spark, data_dir, calendar, with_scoring=True)
-    matrix = build_matrix(data.roster.featured_sets(), _training_codes(data))
+    steps = [data.roster.featured_sets, partial(_training_codes, data)]
+    matrix = build_matrix(*run_together(spark, steps))
     OutputFolder(spark, output_dir).write_reports({"model_inputs": matrix.inputs.listing()})
     return matrix.rows
 
