@@ -2,12 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termwise.workspace import materialize
-
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_LISTED_KEYS = 500
 _BYTES_PER_CELL = 16
 
 Cut = Callable[[DataFrame], DataFrame]
@@ -30,19 +29,32 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     A larger table comes back unmarked and is joined by shuffle. Measuring runs a job, so pass
     a table that is cheap to read again.
     """
-    return F.broadcast(table) if _size(table) <= max_bytes else table
+    return F.broadcast(table) if table.agg(_size(table)).first()[0] <= max_bytes else table
 
 
 def cut_to(batch: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES) -> Cut:
     """A step that drops, before any shuffle, the rows of a table whose ``key`` the batch lacks.
 
-    The batch's distinct keys are measured and broadcast. If there are too many, tables stay
-    whole, so the step may only prepare a join and never stand in for it.
+    A few keys are listed in a filter, which lets Parquet skip the row groups that have none of
+    them. More keys are measured and broadcast, and the scan is given their range. Of too many
+    only the range is used, so the step may only prepare a join and never stand in for it.
+    The batch is read several times and must give the same rows each time.
     """
-    keys = materialize(batch.select(key).distinct())
-    if _size(keys) > max_bytes:
-        return whole
-    return lambda table: lookup(table, F.broadcast(keys), [key], "left_semi")
+    keys, column = batch.select(key).distinct(), F.col(key)
+    size, n_keys, lowest, highest, has_null = keys.agg(
+        _size(keys), F.count(key), F.min(key), F.max(key), F.bool_or(column.isNull())
+    ).first()
+    fits = size <= max_bytes
+    is_listed = fits and n_keys <= MAX_LISTED_KEYS
+    if is_listed:
+        wanted = column.isin([row[key] for row in keys.dropna().collect()])
+    else:
+        wanted = column.between(lowest, highest)
+    if has_null:
+        wanted |= column.isNull()
+    if is_listed or not fits:
+        return lambda table: table.where(wanted)
+    return lambda table: lookup(table.where(wanted), F.broadcast(keys), [key], "left_semi")
 
 
 def whole(table: DataFrame) -> DataFrame:
@@ -50,9 +62,9 @@ def whole(table: DataFrame) -> DataFrame:
     return table
 
 
-def _size(table: DataFrame) -> int:
+def _size(table: DataFrame) -> Column:
     texts = [name for name, data_type in table.dtypes if data_type == "string"]
     lists = [name for name, data_type in table.dtypes if data_type.startswith("array")]
     text_bytes = F.octet_length(F.concat_ws("", F.lit(""), *texts)).cast("long")
     n_cells = sum((F.coalesce(F.array_size(name), F.lit(0)) for name in lists), len(table.columns))
-    return table.agg(F.sum(text_bytes + _BYTES_PER_CELL * n_cells)).first()[0] or 0
+    return F.coalesce(F.sum(text_bytes + _BYTES_PER_CELL * n_cells), F.lit(0))

@@ -23,7 +23,7 @@ from termwise.sources.reports import OutputFolder
 from termwise.sources.run_log import RUN_LOG, RunLog, read_wide_cells
 from termwise.sources.stages import Stage
 from termwise.sources.tables import EXPERIMENT_RUNS, IMPORTED_RUNS
-from termwise.workspace import materialize
+from termwise.workspace import temporary_tables
 
 logger = logging.getLogger(__name__)
 
@@ -132,11 +132,16 @@ def merge_delivery(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     ``data_dir`` holds the delivered records and all admissions.
     """
-    table = KeyedTable(spark, OutputFolder(spark, output_dir).path(FEATURE_TABLE), RECORD_KEY)
+    table = lasting_features(spark, OutputFolder(spark, output_dir).path(FEATURE_TABLE))
     merge_records(DataFolder(spark, data_dir).roster, table)
     return table.read()
 
 
+def lasting_features(spark: SparkSession, folder: str) -> KeyedTable:
+    """The feature table that merges keep in ``folder``, laid out for lookups by student."""
+    return KeyedTable(spark, folder, RECORD_KEY, looked_up_by=["student_id"])
+
+
 def merge_records(delivery: Roster, table: KeyedTable) -> None:
     """Insert raw records into a feature table and renew the later rows of their students.
 
@@ -148,11 +153,12 @@ def merge_records(delivery: Roster, table: KeyedTable) -> None:
         table.replace(delivery.feature_table())
         return
     students = cut_to(delivery.records, "student_id")
-    delivered = materialize(clean_records(delivery.records, students(delivery.admissions)))
-    require_consistent_ids(delivered, table.read(cut_to(delivered, "record_id")))
-    saved = materialize(table.read(students))
-    new_rows = materialize(unseen_rows(delivered, saved))
-    if new_rows.isEmpty():
-        logger.info("%s already holds every delivered record", table.folder)
-    else:
-        table.upsert(changed_features(new_rows, saved))
+    with temporary_tables(table.spark) as store:
+        delivered = store(clean_records(delivery.records, students(delivery.admissions)))
+        require_consistent_ids(delivered, table.read(cut_to(delivered, "record_id")))
+        saved = store(table.read(students))
+        new_rows = store(unseen_rows(delivered, saved))
+        if new_rows.isEmpty():
+            logger.info("%s already holds every delivered record", table.folder)
+        else:
+            table.upsert(changed_features(new_rows, saved))

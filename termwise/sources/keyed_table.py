@@ -15,6 +15,7 @@ MAX_PENDING_CHANGES = 16
 # The full copy is rewritten once the changed rows are this share of its own.
 REWRITE_SHARE = 0.25
 
+_FALSE_MATCH_CHANCE = 1e-5
 _FULL = "full"
 _CHANGES = "changes"
 _FOLDED = "folded"
@@ -27,11 +28,15 @@ class KeyedTable:
 
     A write adds a folder and never touches an existing file, so an upsert costs as much as its
     own rows, and an interrupted one leaves the table as it was. One writer at a time is assumed.
+
+    The files carry Bloom filters for the columns ``looked_up_by``, so a read that lists a few of
+    their values skips the row groups without them.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
+    looked_up_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether any write has run to its end."""
@@ -91,7 +96,11 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str) -> None:
         numbers = [int(posixpath.basename(path).split("-")[0]) for path in self._paths()]
         name = f"{max(numbers, default=0) + 1:010d}-{kind}"
-        rows.write.parquet(posixpath.join(self.folder, name))
+        writer = rows.write.option("parquet.bloom.filter.adaptive.enabled", True)
+        for column in self.looked_up_by:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True)
+            writer = writer.option(f"parquet.bloom.filter.fpp#{column}", _FALSE_MATCH_CHANCE)
+        writer.parquet(posixpath.join(self.folder, name))
 
     def _paths(self) -> list[str]:
         names = filter(_REVISION_NAME.fullmatch, list_names(self.spark, self.folder))

@@ -78,7 +78,7 @@ def read_standings(spark: SparkSession, target: StreamTarget) -> DataFrame:
 
 
 def _standings_table(spark: SparkSession, target: StreamTarget) -> KeyedTable:
-    return KeyedTable(spark, target.table, ["student_id"])
+    return KeyedTable(spark, target.table, ["student_id"], looked_up_by=["student_id"])
 
 
 def start_forecast_metrics(

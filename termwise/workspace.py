@@ -54,12 +54,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A ``materialize`` for the steps of a long job, whose tables last only as long as the block.
-
-    Within the block, shuffle files are released as soon as their query has finished, so the job
-    needs local disk for its largest step and not for all steps together.
-    """
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` whose tables last only as long as the block."""
     folder = new_folder(spark, "working")
 
     def store(rows: DataFrame) -> DataFrame:
@@ -68,13 +64,23 @@ def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         return spark.read.schema(rows.schema).parquet(table)
 
     try:
-        with changed_settings(spark, _RELEASE_SHUFFLES):
-            yield store
+        yield store
     finally:
         file_system, path = _locate(spark, folder)
         file_system.delete(path, True)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """``temporary_tables`` for the steps of a long job.
+
+    Within the block, shuffle files are released as soon as their query has finished, so the job
+    needs local disk for its largest step and not for all steps together.
+    """
+    with temporary_tables(spark) as store, changed_settings(spark, _RELEASE_SHUFFLES):
+        yield store
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Give some of Spark's own settings other values for the queries that run in the block."""

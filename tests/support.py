@@ -160,8 +160,17 @@ def final_plan(frame):
 
 def shuffled_bytes(spark, work):
     """How many bytes all stages write to shuffles while ``work`` runs."""
+    return _counted(spark, "shuffleBytesWritten", work)
+
+
+def rows_read(spark, work):
+    """How many rows all scans take from their files while ``work`` runs."""
+    return _counted(spark, "recordsRead", work)
+
+
+def _counted(spark, name, work):
     metrics = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
-    written = metrics.metricRegistry().counter("shuffleBytesWritten")
-    before = written.getCount()
+    counter = metrics.metricRegistry().counter(name)
+    before = counter.getCount()
     work()
-    return written.getCount() - before
+    return counter.getCount() - before
