@@ -188,10 +188,12 @@ def _content_slots(path: list[Term]) -> Iterator[Term]:
     region = _region(path)
     holders = dict(_slots(region, "", True))
     records = {inner for term in region for box in _records(term, path) for inner in box.walk()}
-    articles = _texts_by_page(slot for slot, _ in _slots(path[-1].body, "", False))
+    articles = _texts_by_page(slot for slot, tag in _slots(path[-1].body, "", False) if tag != "h1")
+    headlines = articles | _texts_by_page(slot for slot, tag in holders.items() if tag == "h1")
     for slot, holder in holders.items():
         by_page = _texts_by_page([slot])
-        n_articles = len({articles.get(page) for page in by_page})
+        # Reprints under another headline, and revisions under the same, count as one article.
+        n_articles = min(len(set(map(texts.get, by_page))) for texts in (articles, headlines))
         is_stock = n_articles >= _ARTICLES_PER_STOCK_TEXT * len(set(by_page.values()))
         if holder in _SUBHEADINGS:
             is_stock &= len(by_page) >= _MIN_STOCK_HEADING_SHARE * len(articles)

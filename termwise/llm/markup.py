@@ -14,11 +14,13 @@ PROSE_TAGS = set(
 )
 _INLINE_TAGS = set(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
+    "span strike strong sub sup time tt u var wbr acronym ruby rp rt".split()
 )
 _BREAK_TAGS = set("html head body br hr area base col embed input link meta source track".split())
 # Tags, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = set("nav aside footer form menu dialog button label select svg".split())
+_FURNITURE_TAGS = set(
+    "nav aside footer form menu dialog button label select svg audio video canvas object".split()
+)
 _FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner "
     "nav navbar navigation menu breadcrumb breadcrumbs pagination masthead footer contentinfo "
@@ -27,6 +29,9 @@ _FURNITURE_WORDS = set(
     "comment comments replies responses".split()
 )
 _STATE_WORDS = {"has", "with", "without", "no"}
+# Class names that file a post under a topic, and tags whose id is made from their heading.
+_TOPIC_PREFIXES = ("category-", "tag-", "topic-")
+_ANCHOR_TAGS = set("h1 h2 h3 h4 h5 h6".split())
 # The open tags that a new tag closes by itself.
 _IMPLIED_ENDS = {
     "li": {"p", "li"},
@@ -40,12 +45,15 @@ _IMPLIED_ENDS = {
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-        | (script|style|title|textarea|noscript|template|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+        | (script|style|title|textarea|noscript|template|iframe)(?=[\s/>])
+          (?: (?:[^<>]*[\s"'])?/> | .*?(?:</\1\s*>|\Z) )
         | [!?][^>]*>?
         | (/?)([a-z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 
@@ -76,7 +84,7 @@ def tokenize(html: str) -> Iterator[Tag | Text | None]:
     in_link = False
     for match in _MARKUP.finditer(html + "<br>"):
         if match.start() > position:
-            fragments.append(unescape(html[position : match.start()]))
+            fragments.append(_decoded(html[position : match.start()]))
             link_chars += len(fragments[-1].strip()) if in_link else 0
         position = match.end()
         _, closes, name, attributes = match.groups("")
@@ -106,24 +114,34 @@ def tokenize(html: str) -> Iterator[Tag | Text | None]:
     yield from [None] * len(open_tags)
 
 
+def _decoded(text: str) -> str:
+    """Decode references. Python refuses very long numbers, and eight digits pass any character."""
+    if "&#" in text:
+        text = _LONG_REFERENCE.sub(lambda number: f"&#0{number[1].lstrip('0')[:8]}", text)
+    return unescape(text)
+
+
 def _tag(name: str, attributes: str) -> Tag:
     if not attributes:
         return Tag(name, name, name in _FURNITURE_TAGS)
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     classes, ids, roles = (_name_words(values.get(key, "")) for key in ("class", "id", "role"))
+    if name in _ANCHOR_TAGS and not _FURNITURE_WORDS.issuperset(ids):
+        ids = []
     is_furniture = (
         name in _FURNITURE_TAGS
         or not _FURNITURE_WORDS.isdisjoint(classes + ids + roles)
         or (classes or ids) in (["header"], ["site", "header"])
         or "hidden" in values
-        or "display:none" in values.get("style", "").replace(" ", "")
+        or bool(_HIDING_STYLE.search(values.get("style", "")))
     )
     return Tag(name, ".".join([name, *(classes or ids)]), is_furniture)
 
 
 def _name_words(names: str) -> list[str]:
-    """The words of class names, but for names like ``has-sidebar`` that describe something else."""
-    split = (re.findall("[A-Z]?[a-z]+|[A-Z]+", name) for name in names.split())
+    """The words of class names. ``has-sidebar`` or ``tag-social`` describe something else."""
+    own = (name for name in names.split() if not name.startswith(_TOPIC_PREFIXES))
+    split = (re.findall("[A-Z]?[a-z]+|[A-Z]+", name) for name in own)
     return [word.lower() for words in split if _STATE_WORDS.isdisjoint(words) for word in words]
 
 

@@ -74,6 +74,13 @@ def test_a_lead_and_all_sections_belong_to_the_article():
     assert main_texts(infer_wrapper([page])) == ["Title Lead. The longest part of all. cell More."]
 
 
+@pytest.mark.parametrize(("title", "lead"), [("Title {}", "Lead."), ("Title", "Lead {}.")])
+def test_reprints_and_revisions_keep_the_text_that_they_share(title, lead):
+    page = f"<article><h1>{title}</h1><p>{lead}</p><blockquote>A quotation.</blockquote></article>"
+    texts = main_texts(infer_wrapper(map(page.format, range(9))))
+    assert texts == list(map(f"{title} {lead} A quotation.".format, range(9)))
+
+
 def test_mismatches_become_slots_and_optional_and_repeated_groups():
     pages = [
         "<h1>Books</h1><h2>Ann</h2><dl><dt>a<dd>b</dl>",
@@ -94,8 +101,14 @@ def test_mismatches_become_slots_and_optional_and_repeated_groups():
         ("only text", "only text"),
         ("<nav>menu</nav><article></article>", ""),
         ("<div>" * 5_000 + "deep", "deep"),
+        (f"<p>&#{'9' * 5_000}; &#{'0' * 5_000}65;", "\ufffd A"),
+        ("<p>a</p><svg><title/></svg><iframe src='x'/><p>b", "a b"),
+        ("<p>a</p><script src=/x/>no</script><p>b", "a b"),
+        ("<main><p>a</p><video>no</video><p style='Visibility: Hidden'>no", "a"),
+        ("<article class='post category-social'><p>a</article><div>no</div>", "a"),
+        ("<main><h2 id=social-history>a</h2><p>b<h2 id=comments>no</h2>", "a b"),
     ],
-    ids=range(8),
+    ids=range(14),
 )
 def test_broken_and_unusual_markup(page, text):
     assert main_texts(infer_wrapper([page])) == [text]
