@@ -12,11 +12,16 @@ Lists that many of the queries share are not bounded in step 2 but multiplied ou
 together, which is both cheaper and tighter.
 """
 
+import math
+
 import numpy as np
 
 from termwise.llm.arrays import offsets_of, ranges, run_offsets
 
 _GRID = 2.0**20
+_EXACT_BELOW = 2.0**53 / _GRID**2
+# A large sum may be rounded down, so a document is only pruned if it falls clearly short.
+_PRUNING_MARGIN = 1 - 1e-9
 _MAX_SHARED_TERMS = 384
 _MIN_SHARING = 1 / 64
 
@@ -25,6 +30,7 @@ def on_grid(values: np.ndarray) -> np.ndarray:
     """Round positive factors to 20 binary places, so that their products add up without error.
 
     Scores below 8,192 then do not depend on the order of summation, and equal documents tie.
+    The few larger ones that reach a top k are summed again, exactly.
     """
     return np.maximum(np.rint(values * _GRID), 1) / _GRID
 
@@ -86,7 +92,7 @@ class Panel:
         shared_maxima[columns] = block.maxima[shared_lists]
         ceilings = self._shared_weights @ shared_maxima
         ceilings += np.bincount(queries, bounds, len(ceilings))
-        thresholds = np.maximum(self.scores[:, -1], np.finfo(float).tiny)
+        thresholds = np.maximum(self.scores[:, -1] * _PRUNING_MARGIN, np.finfo(float).tiny)
         enters = ceilings >= thresholds
         live = np.flatnonzero(enters)
         self.blocks_skipped += len(enters) - len(live)
@@ -113,6 +119,9 @@ class Panel:
         gains = np.repeat(weights[moving], sizes)[needed] * block.impacts[postings[needed]]
         np.add.at(scores, cells[needed], gains)
         pivots = pivots[scores[pivots] >= thresholds[live[pivots // width]]]
+        if len(large := pivots[scores[pivots] >= _EXACT_BELOW]):
+            shared_gains = self._shared_weights[live[large // width]] * impacts.T[large % width]
+            scores[large] = _exact_sums(large, shared_gains, cells[needed], gains)
         self._admit(live[pivots // width], block.doc_ids[pivots % width], scores[pivots])
 
     def _admit(self, queries: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray) -> None:
@@ -123,3 +132,13 @@ class Panel:
         order = np.lexsort((doc_ids, -scores, queries))
         best = order[np.searchsorted(queries[order], changed)[:, None] + np.arange(k)]
         self.doc_ids[changed], self.scores[changed] = doc_ids[best], scores[best]
+
+
+def _exact_sums(
+    wanted: np.ndarray, rows: np.ndarray, cells: np.ndarray, gains: np.ndarray
+) -> list[float]:
+    """For each wanted cell, ascending, the sum of its row and of its gains, rounded only once."""
+    entries = np.flatnonzero(np.isin(cells, wanted))
+    entries = entries[np.argsort(cells[entries])]
+    own = np.split(gains[entries], np.searchsorted(cells[entries], wanted[1:]))
+    return [math.fsum(np.concatenate(parts).tolist()) for parts in zip(rows, own)]

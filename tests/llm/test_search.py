@@ -79,6 +79,18 @@ def test_a_selective_query_skips_blocks_and_scores_few_documents(zipf_index):
     assert panel.pivots_scored < sum(len(block.doc_ids) for block in blocks) / 4
 
 
+def test_copies_tie_exactly_under_very_long_queries(spark):
+    draws, vocabulary = random.Random(2), [f"w{rank}" for rank in range(6_000)]
+    copied = " ".join(vocabulary)
+    rows = [(n, "other" if n % 20 else copied) for n in draws.sample(range(1_200), 1_200)]
+    queries = [(n, " ".join(draws.choices(vocabulary, k=60_000))) for n in range(12)]
+    index = materialize(build_index(documents(spark, rows).coalesce(1)))
+    found = sorted(search(index, ask(spark, queries), k=3).collect())
+    assert [row.doc_id for row in found] == [0, 20, 40] * len(queries)
+    assert len({(row.query_id, row.score) for row in found}) == len(queries)
+    assert min(row.score for row in found) > 8_192
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     queries = [*list(enumerate(text for _, text in rows)), (None, "one")]
