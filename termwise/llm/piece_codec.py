@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from termwise.llm.arrays import offsets_of
 from termwise.llm.batches import Columns, annotate, text
-from termwise.llm.pieces import BEFORE, IDS, MARK, NOTHING, PieceModel
+from termwise.llm.pieces import EDGE, IDS, LENGTH, MARK, NOTHING, TRIE_DEPTH, PieceModel
 from termwise.llm.words import concatenated
 
 _SHARED_BYTES = 12 << 20
@@ -50,7 +50,7 @@ def segment_sorted(model: PieceModel, words: Iterable[str]) -> pa.ListArray:
     The stack holds the forward scores from the root to the current node. The next word pops back
     to the prefix that it shares, and only its remaining characters take a Viterbi step.
     """
-    stack, previous = [NOTHING], ""
+    stack, last_edges, previous = [NOTHING], [], ""
     ids, offsets = array("i"), array("i", [0])
     for word in words:
         shared = 0
@@ -58,17 +58,21 @@ def segment_sorted(model: PieceModel, words: Iterable[str]) -> pa.ListArray:
             if before != now:
                 break
             shared += 1
-        del stack[shared + 1 :]
-        for character in word[shared:]:
-            stack.append(model.extend(stack, character))
-
-        best, backwards = stack[-1], []
-        while best is not NOTHING:
-            backwards += best[IDS][::-1]
-            best = best[BEFORE]
+        del stack[shared + 1 :], last_edges[shared:]
+        previous = word[:TRIE_DEPTH]
+        for character in previous[shared:]:
+            stack.append(best := model.extend(stack, character))
+            last_edges.append(best[EDGE])
+        if len(word) > TRIE_DEPTH:
+            last_edges += (best[EDGE] for best in model.run_on(stack, word[TRIE_DEPTH:]))
+
+        end, backwards = len(word), []
+        while end:
+            edge = last_edges[end - 1]
+            backwards += edge[IDS][::-1]
+            end -= edge[LENGTH]
         ids.extend(reversed(backwards))
         offsets.append(len(ids))
-        previous = word
     return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
 
 

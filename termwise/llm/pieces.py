@@ -1,5 +1,7 @@
 """A SentencePiece vocabulary, and the forward step of Viterbi segmentation under it."""
 
+from collections import deque
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -15,10 +17,15 @@ from termwise.llm.words import cut_at, text_bytes
 MARK = "\u2581"
 
 # The best segmentation of a prefix is a tuple of these: its forward score and number of ids, its
-# last piece and that piece's ids, the segmentation before it, and the prefix's longest ending
-# with which some piece begins.
-SCORE, COUNT, PIECE, IDS, BEFORE, TAIL = range(6)
-NOTHING = (0.0, 0, "", (), None, "")
+# last piece and that piece's lattice edge, and the prefix's longest ending with which some piece
+# begins.
+SCORE, COUNT, PIECE, EDGE, TAIL = range(5)
+NOTHING = (0.0, 0, "", None, "")
+# An edge is a tuple that begins with the number of characters that it spans, and their ids.
+LENGTH, IDS = range(2)
+
+# Words hardly share longer prefixes, so tries end here and the rest of a word is solved alone.
+TRIE_DEPTH = 64
 
 _UNKNOWN_PENALTY = 10.0
 
@@ -45,6 +52,7 @@ class PieceModel:
         self.scores = {piece: processor.get_score(number) for piece, number in self.ids.items()}
         self.is_ranked = all(score.is_integer() for score in self.scores.values())
         self._beginnings = {piece[:end] for piece in self.ids for end in range(len(piece) + 1)}
+        self._longest_piece = max(map(len, self.ids))
         self._unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
         self._has_bytes = processor.is_byte(processor.piece_to_id("<0x00>"))
         self._never_joined = np.zeros((256, 256), bool)
@@ -80,12 +88,13 @@ class PieceModel:
         gaps = np.flatnonzero(self._never_joined.take(data[:-1].astype(np.uint16) << 8 | data[1:]))
         return cut_at(data, bounds, np.append(first_marks, gaps + 1))
 
-    def extend(self, path: list[tuple], character: str) -> tuple:
+    def extend(self, path: Sequence[tuple], character: str) -> tuple:
         """The best segmentation of a prefix one character longer, given those of the shorter."""
         ending = path[-1][TAIL] + character
         tail, edges = self._moves.get(ending) or self._move(ending)
         best = None
-        for length, piece, ids, score, may_follow in edges:
+        for edge in edges:
+            length, ids, piece, score, may_follow = edge
             before = path[-length]
             previous = before[PIECE]
             if may_follow is not None:
@@ -93,13 +102,20 @@ class PieceModel:
                     may_follow[previous] = self._stay_apart(previous, piece)
                 if may_follow[previous]:
                     # Under merge ranks no second edge is open.
-                    return before[SCORE] + score, before[COUNT] + 1, piece, ids, before, tail
+                    return before[SCORE] + score, before[COUNT] + 1, piece, edge, tail
             elif best is None or before[SCORE] + score > best[SCORE]:
                 if not (piece or previous or self._has_bytes or before is NOTHING):
-                    ids = ()
-                best = before[SCORE] + score, before[COUNT] + len(ids), piece, ids, before, tail
+                    ids, edge = (), (length, ())
+                best = before[SCORE] + score, before[COUNT] + len(ids), piece, edge, tail
         return best
 
+    def run_on(self, path: Sequence[tuple], characters: str) -> Iterator[tuple]:
+        """``extend`` by each character in turn, holding only what a piece can reach back to."""
+        recent = deque(path, self._longest_piece)
+        for character in characters:
+            recent.append(self.extend(recent, character))
+            yield recent[-1]
+
     def _move(self, ending: str) -> tuple:
         """The next tail, and the lattice edges that end here, longest first."""
         suffixes = [ending[start:] for start in range(len(ending) + 1)]
@@ -108,13 +124,13 @@ class PieceModel:
             # An unknown character is spelled in bytes if possible; else a run of them is one id.
             ids = [self.processor.piece_to_id(f"<0x{byte:02X}>") for byte in ending[-1].encode()]
             ids = ids if self._has_bytes else [self.processor.unk_id()]
-            edges.append((1, "", ids, self._unknown_score, None))
+            edges.append((1, ids, "", self._unknown_score, None))
         tail = next(suffix for suffix in suffixes if suffix in self._beginnings)
         return self._moves.setdefault(ending, (tail, edges))
 
     def _edge(self, piece: str) -> tuple:
         may_follow = {} if self.is_ranked else None
-        edge = len(piece), piece, (self.ids[piece],), self.scores[piece], may_follow
+        edge = len(piece), (self.ids[piece],), piece, self.scores[piece], may_follow
         return self._edges.setdefault(piece, edge)
 
     def _stay_apart(self, previous: str, piece: str) -> bool:

@@ -1,5 +1,6 @@
 """Token counts by dynamic programming over a trie of pre-tokens, without making any ids."""
 
+from collections import deque
 from collections.abc import Iterable
 from functools import partial
 from itertools import groupby
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from termwise.llm.arrays import segment_sums
 from termwise.llm.batches import Columns, annotate, text
-from termwise.llm.pieces import COUNT, NOTHING, PieceModel
+from termwise.llm.pieces import COUNT, NOTHING, TRIE_DEPTH, PieceModel
 
 _SHARED_BYTES = 16 << 20
 
@@ -37,11 +38,13 @@ def terminal_counts(model: PieceModel, pretokens: Iterable[str]) -> list[int]:
     counts = []
     for pretoken in pretokens:
         children, path = root, [NOTHING]
-        for character in pretoken:
+        for character in pretoken[:TRIE_DEPTH]:
             if character not in children:
                 children[character] = model.extend(path, character), {}
             best, children = children[character]
             path.append(best)
+        if len(pretoken) > TRIE_DEPTH:
+            path += deque(model.run_on(path, pretoken[TRIE_DEPTH:]), maxlen=1)
         counts.append(path[-1][COUNT])
     return counts
 

@@ -2,6 +2,7 @@
 
 import random
 import struct
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from termwise.llm import jobs
 from termwise.llm.piece_codec import decode, encode, segment_sorted
-from termwise.llm.pieces import MARK, PieceModel
+from termwise.llm.pieces import MARK, TRIE_DEPTH, PieceModel
 from termwise.llm.token_counts import count_tokens, terminal_counts
 from termwise.operators.shapes import small_table
 from tests.llm.corpora import documents, odd_rows
@@ -71,6 +72,24 @@ def test_a_shared_prefix_is_solved_once(ranked, monkeypatch, solve):
     assert "".join(steps) == "teamsn"
 
 
+def test_words_that_end_around_the_depth_of_the_trie(ranked):
+    stem = "".join(random.Random(23).choices(["ther", "ing", "a", "\u00e9", "\U0001f393"], k=200))
+    lengths = [*range(TRIE_DEPTH - 3, TRIE_DEPTH + 20), len(stem)]
+    assert_like_the_library(ranked, [word[:n] for word in (stem, "=" * 500) for n in lengths])
+
+
+@pytest.mark.parametrize("solve", [segment_sorted, terminal_counts])
+def test_a_text_without_spaces_takes_little_memory(ranked, solve):
+    word = "\u4e2d\u6587" * 25_000
+    tracemalloc.start()
+    try:
+        solve(ranked, [word])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 * len(word)
+
+
 def test_odd_rows_are_counted_encoded_and_decoded(spark, ranked):
     rows = [*odd_rows(), (50, f"a{MARK}b"), (51, "ab" * 20_000 + " " * 100)]
     docs = documents(spark, rows).withColumns({"ids": F.lit("old"), "n_tokens": F.lit("old")})
