@@ -1,7 +1,9 @@
 """Running vectorized Python over a DataFrame, a bounded amount of text at a time."""
 
+import ctypes
 import math
 import string
+import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import groupby, pairwise
@@ -92,6 +94,7 @@ def map_batches(
     def run(batches: Batches) -> Batches:
         for columns in compute(batches):
             yield pa.RecordBatch.from_struct_array(_structs(columns, kind))
+        _release_memory()
 
     _prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
@@ -116,6 +119,7 @@ def annotate(
     def annotations(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in slices(map(pa.RecordBatch.from_struct_array, arrays), "input_0", size):
             yield _structs(compute(*batch.columns), kind)
+        _release_memory()
 
     _prefer_small_batches(rows.sparkSession)
     arguments = F.struct(*[value.alias(f"input_{i}") for i, value in enumerate(inputs)])
@@ -145,6 +149,13 @@ def _prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back when a task ends, or its idle worker would keep its highest use."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def _structs(columns: Columns, kind: pa.StructType) -> pa.StructArray:
     def convert(values: Any, to: pa.DataType) -> pa.Array:
         return values.cast(to) if isinstance(values, pa.Array) else pa.array(values, to)
