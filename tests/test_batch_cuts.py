@@ -1,11 +1,11 @@
 """Cutting stored tables down to a batch's keys: what stays, what is read, what is left behind."""
 
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from termwise import workspace
 from termwise.operators import joins
 from termwise.operators.joins import cut_to
 from termwise.operators.shapes import small_table
@@ -14,7 +14,6 @@ from termwise.plans.staging import lasting_features, merge_records
 from termwise.sources.keyed_table import KeyedTable
 from termwise.sources.tables import RECORDS
 from termwise.streaming.records import upsert_standings
-from termwise.workspace import shared_folder
 from tests.support import rows_read
 
 STORED = [None, "", "a", "b", "c", "d", "e"]
@@ -59,7 +58,7 @@ def test_many_later_ids_read_none_of_the_earlier_rows(spark, tmp_path):
     assert rows_read(spark, found.collect) == 0
 
 
-def test_batches_leave_no_scratch_tables(spark, small_dir, tmp_path):
+def test_batches_leave_no_scratch_tables(spark, small_dir, tmp_path, monkeypatch):
     data = DataFolder(spark, small_dir)
     standings = KeyedTable(spark, str(tmp_path / "standings"), ["student_id"])
     features = lasting_features(spark, str(tmp_path / "features"))
@@ -68,10 +67,10 @@ def test_batches_leave_no_scratch_tables(spark, small_dir, tmp_path):
     student = features.read().agg(F.max("student_id")).first()[0]
     batch = small_table(spark, [(-1, student, "20301", "3", "3", "10", "5")], RECORDS.schema)
 
-    scratch = Path(shared_folder(spark).removeprefix("file:"), "termwise")
-    before = set(scratch.glob("*"))
+    # A folder of its own, since other sessions may write to the configured one meanwhile.
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path / "shared"))
     upsert_standings(batch, data.admissions, standings)
     merge_records(replace(data.roster, records=batch), features)
-    assert set(scratch.glob("*")) == before
+    assert list((tmp_path / "shared" / "termwise").iterdir()) == []
     for table in (standings, features):
         assert not table.read().where(F.col("record_id") == -1).isEmpty()
