@@ -1,24 +1,26 @@
 """Main-text extraction with a wrapper for each host.
 
-The pages of a host are aligned into one wrapper. Its slots then show, over all of those pages,
-what is fixed wording, what is links and where the prose is. A page's main text is what it holds
-in the slots of the area with most prose.
+The pages of a host are aligned into a wrapper, a part of them at a time. Its slots show what is
+links and where the prose is. A page's main text is what it holds in the slots of the area with
+most prose, less the slots whose wording, counted over the whole host, is that of the template.
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import dropwhile
+from itertools import dropwhile, groupby
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise.llm.batches import Batches, Columns, ascii_lower, groups, map_batches
 from termwise.llm.markup import PROSE_TAGS, Tag
-from termwise.llm.wrappers import GROUP, SLOT, Term, infer_wrapper
+from termwise.llm.wrappers import GROUP, SLOT, Position, Term, infer_wrapper
 from termwise.operators.joins import broadcast_if_small
-from termwise.workspace import materialize
+from termwise.workspace import materialize, working_tables
 
 PART_PAGES = 50
 
@@ -31,14 +33,42 @@ _ARTICLES_PER_STOCK_TEXT = 3
 # Articles do share subheadings, so these must also stand on most pages.
 _SUBHEADINGS, _MIN_STOCK_HEADING_SHARE = ("h2", "h3", "h4", "h5", "h6"), 0.8
 
+# Where a text stands, the name of the element that holds it, and the text.
+_Block = tuple[Position, str, str]
+
+
+class _Sighting(NamedTuple):
+    """Hashes of a slot, its wording on one page, and that page's article and headline.
+
+    A subheading's slot names its ``area``. An area is sighted too, without a wording.
+    """
+
+    slot: int
+    area: int | None = None
+    wording: int | None = None
+    article: int | None = None
+    headline: int | None = None
+
+
+class _Draft(NamedTuple):
+    """A page's blocks in order, stock wording included, each with its slot unless a headline."""
+
+    blocks: list[tuple[int | None, str]]
+    sightings: list[_Sighting]
+
+    def text(self, stock: set[int]) -> str:
+        """The blocks that stand in none of these slots."""
+        return " ".join(text for slot, text in self.blocks if slot not in stock)
+
 
 def extract_main_text(pages: DataFrame, part_pages: int = PART_PAGES) -> DataFrame:
     """For every row: ``page_id``, ``url``, the main ``text`` of ``html`` and its ``n_chars``.
 
     The text is the article's blocks in page order, joined by one space, without menus, headers,
-    footers, sidebars, notices, adverts, forms and reader comments. Pages are shuffled once, by
-    host. A host with over ``part_pages`` pages or 8 MB is split by hash, and each part has its own
-    wrapper.
+    footers, sidebars, notices, adverts, forms and reader comments. A host with over ``part_pages``
+    pages or 8 MB is split by hash, and each part has its own wrapper. Which slots hold stock
+    wording is decided over all pages of the host. So pages are shuffled and aligned twice, to
+    count and to extract, and only hashes are stored in between.
 
     Null or empty html gives an empty text. Broken markup is repaired, and pages of any length are
     read whole. Pages without a url count as one host. Repeated rows and rows without id each get
@@ -47,13 +77,20 @@ def extract_main_text(pages: DataFrame, part_pages: int = PART_PAGES) -> DataFra
     """
 
     def extract(batches: Batches) -> Iterator[Columns]:
-        for part in _parts(batches):
-            texts = main_texts(_wrapper_of(part))
-            sizes = [len(text) for text in texts]
-            yield {"page_id": part["page_id"], "url": part["url"], "text": texts, "n_chars": sizes}
-
+        for (host, _), pieces in groupby(_parts(batches), _key_of):
+            stock: set[int] = set()
+            for piece in pieces:
+                stock.update(piece["slot"].drop_null().to_pylist())
+                part = piece.filter(piece["slot"].is_null())
+                texts = [draft.text(stock) for draft in _drafts(_wrapper_of(part), host)]
+                keys = {name: part[name] for name in ("page_id", "url")}
+                yield keys | {"text": texts, "n_chars": [len(text) for text in texts]}
+
+    parted = _with_parts(pages, part_pages)
+    # Stock slots have no html, so they are sorted before the pages of their part.
+    rows = parted.unionByName(_stock_slots(parted), allowMissingColumns=True)
     schema = "page_id long, url string, text string, n_chars long"
-    return map_batches(_by_host(pages, part_pages), extract, schema)
+    return map_batches(_by_part(rows), extract, schema)
 
 
 def describe_wrappers(pages: DataFrame, part_pages: int = PART_PAGES) -> DataFrame:
@@ -65,27 +102,97 @@ def describe_wrappers(pages: DataFrame, part_pages: int = PART_PAGES) -> DataFra
             yield keys | {"n_pages": [len(part)], "wrapper": [str(_wrapper_of(part))]}
 
     schema = "host string, part long, n_pages long, wrapper string"
-    return map_batches(_by_host(pages, part_pages), describe, schema)
+    return map_batches(_by_part(_with_parts(pages, part_pages)), describe, schema)
 
 
 def main_texts(wrapper: Term) -> list[str]:
-    """The main text of each page that the wrapper was inferred from."""
+    """The main text of each page that the wrapper was inferred from, taken as a whole host."""
+    drafts = _drafts(wrapper, "")
+    sightings = [sighting for draft in drafts for sighting in draft.sightings]
+    n_pages, by_slot = Counter(sighting.slot for sighting in sightings), defaultdict(list)
+    for slot, area, wording, article, headline in sightings:
+        if wording is not None:
+            by_slot[slot, area].append((wording, article, headline))
+    stock = {
+        slot
+        for (slot, area), seen in by_slot.items()
+        if _is_stock(*(len(set(hashes)) for hashes in zip(*seen)), n_pages[slot], n_pages[area])
+    }
+    return [draft.text(stock) for draft in drafts]
+
+
+def _is_stock[N: (int, Column)](
+    wordings: N, articles: N, headlines: N, pages: N, area_pages: N
+) -> bool | Column:
+    # Reprints under another headline, and revisions under the same, count as one article.
+    needed = _ARTICLES_PER_STOCK_TEXT * wordings
+    is_widespread = pages >= _MIN_STOCK_HEADING_SHARE * area_pages
+    return (articles >= needed) & (headlines >= needed) & is_widespread
+
+
+def _stock_slots(parted: DataFrame) -> DataFrame:
+    """Each ``slot`` of a ``host`` and ``part`` that holds stock wording, judged over the host."""
+
+    def sight(batches: Batches) -> Iterator[Columns]:
+        for part in _parts(batches):
+            host, number = _key_of(part)
+            if seen := [s for draft in _drafts(_wrapper_of(part), host) for s in draft.sightings]:
+                keys = {"host": [host] * len(seen), "part": [number] * len(seen)}
+                yield keys | dict(zip(_Sighting._fields, zip(*seen)))
+
+    schema = "host string, part long, " + ", ".join(f"{name} long" for name in _Sighting._fields)
+    hashes = ("wording", "article", "headline")
+    with working_tables(parted.sparkSession) as store:
+        sightings = store(map_batches(_by_part(parted), sight, schema))
+        is_area = F.col("wording").isNull()
+        areas = sightings.filter(is_area).groupBy(F.col("slot").alias("area")).count()
+        stock = (
+            sightings.filter(~is_area)
+            .groupBy("slot", "area")
+            .agg(F.count("*").alias("pages"), *[F.count_distinct(h).alias(h) for h in hashes])
+            .join(areas, "area", "left")
+            .filter(_is_stock(*map(F.col, hashes), F.col("pages"), F.coalesce("count", F.lit(0))))
+        )
+        slots = sightings.select("slot", "host", "part").distinct()
+        return materialize(slots.join(stock, "slot", "left_semi"))
+
+
+def _drafts(wrapper: Term, host: str) -> list[_Draft]:
+    """What each page holds in the region of the best area that it has."""
     if not wrapper.pages:
         return []
-    areas = sorted(_areas([wrapper]), key=lambda path: -_prose_score(path))
-    blocks: list[list[tuple[int, str]]] = [[] for _ in wrapper.pages]
-    waiting = set(wrapper.pages)
-    for path in areas:
-        if pages := waiting.intersection(path[-1].pages):
-            waiting -= pages
-            for slot in _content_slots(path):
-                for page, (place, text) in zip(slot.pages, slot.texts):
-                    if page in pages:
-                        blocks[page].append((place, text.text))
-    return [" ".join(text for _, text in sorted(page)) for page in blocks]
-
-
-def _by_host(pages: DataFrame, part_pages: int) -> DataFrame:
+    drafts: dict[int, _Draft] = {}
+    for path in sorted(_areas([wrapper]), key=lambda path: -_prose_score(path)):
+        if pages := set(path[-1].pages).difference(drafts):
+            area = _hash(host, *(term.tag.label for term in path if term.tag is not GROUP))
+            blocks = _blocks_by_page(_content_slots(path))
+            prose = _blocks_by_page(_slots(path[-1].body, "", False))
+            for page in pages:
+                article = [text for _, holder, text in prose[page] if holder != "h1"]
+                drafts[page] = _draft(host, area, article, blocks[page])
+    return [drafts[page] for page in wrapper.pages]
+
+
+def _draft(host: str, area: int, article: list[str], blocks: list[_Block]) -> _Draft:
+    draft, wordings = _Draft([], [_Sighting(area)] if article else []), defaultdict(list)
+    for position, holder, text in blocks:
+        slot = None
+        if holder != "h1":
+            within = area if holder in _SUBHEADINGS else None
+            slot = _hash(host, str(within), position.path())
+            wordings[slot, within].append(text)
+        draft.blocks.append((slot, text))
+    headline = [text for _, holder, text in blocks if holder == "h1"]
+    page = _hash(*article), _hash(*(headline or article))
+    draft.sightings.extend(_Sighting(*key, _hash(*texts), *page) for key, texts in wordings.items())
+    return draft
+
+
+def _hash(*texts: str) -> int:
+    return int.from_bytes(xxhash.xxh3_64_digest("\n".join(texts).encode()), signed=True)
+
+
+def _with_parts(pages: DataFrame, part_pages: int) -> DataFrame:
     url, html = (F.make_valid_utf8(F.col(name).cast("string")) for name in ("url", "html"))
     pages = pages.select(
         F.col("page_id").cast("long"),
@@ -97,12 +204,17 @@ def _by_host(pages: DataFrame, part_pages: int) -> DataFrame:
     hosts = pages.groupBy("host").agg(F.ceil(n_parts).alias("n_parts"))
     large = broadcast_if_small(materialize(hosts.filter(F.col("n_parts") > 1)))
     part = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("n_parts", F.lit(1)))
-    return (
-        pages.join(large, "host", "left")
-        .select("host", part.alias("part"), "page_id", "url", "html")
-        .repartition("host", "part")
-        .sortWithinPartitions("host", "part", "page_id", "url", "html")
-    )
+    sized = pages.join(large, "host", "left")
+    return sized.select("host", part.alias("part"), "page_id", "url", "html")
+
+
+def _by_part(rows: DataFrame) -> DataFrame:
+    together = rows.repartition("host", "part")
+    return together.sortWithinPartitions("host", "part", "page_id", "url", "html")
+
+
+def _key_of(part: pa.RecordBatch) -> tuple[str, int]:
+    return part["host"][0].as_py(), part["part"][0].as_py()
 
 
 def _parts(batches: Batches) -> Batches:
@@ -183,24 +295,16 @@ def _region(path: list[Term]) -> list[Term]:
     return [*lead, *filter(belongs, beside), Term(Tag("h1", "h1"), [], nearest)]
 
 
-def _content_slots(path: list[Term]) -> Iterator[Term]:
-    """The slots of an area's region, without link lists, record lists and stock wording."""
+def _content_slots(path: list[Term]) -> Iterator[tuple[Term, str]]:
+    """The slots of an area's region and their holders, without link lists and record lists."""
     region = _region(path)
     holders = dict(_slots(region, "", True))
     records = {inner for term in region for box in _records(term, path) for inner in box.walk()}
-    articles = _texts_by_page(slot for slot, tag in _slots(path[-1].body, "", False) if tag != "h1")
-    headlines = articles | _texts_by_page(slot for slot, tag in holders.items() if tag == "h1")
     for slot, holder in holders.items():
-        by_page = _texts_by_page([slot])
-        # Reprints under another headline, and revisions under the same, count as one article.
-        n_articles = min(len(set(map(texts.get, by_page))) for texts in (articles, headlines))
-        is_stock = n_articles >= _ARTICLES_PER_STOCK_TEXT * len(set(by_page.values()))
-        if holder in _SUBHEADINGS:
-            is_stock &= len(by_page) >= _MIN_STOCK_HEADING_SHARE * len(articles)
         surplus = sum(text.link_chars - _MAX_LINK_SHARE * len(text.text) for _, text in slot.texts)
         is_link_list = surplus > 0 and holder != "p"
-        if holder == "h1" or not (is_stock or is_link_list or slot in records):
-            yield slot
+        if holder == "h1" or not (is_link_list or slot in records):
+            yield slot, holder
 
 
 def _records(term: Term, path: list[Term]) -> Iterator[Term]:
@@ -213,9 +317,13 @@ def _records(term: Term, path: list[Term]) -> Iterator[Term]:
             yield from _records(inner, path)
 
 
-def _texts_by_page(slots: Iterable[Term]) -> dict[int, tuple[str, ...]]:
-    texts = defaultdict(list)
-    for slot in slots:
-        for page, (_, text) in zip(slot.pages, slot.texts):
-            texts[page].append(text.text)
-    return {page: tuple(blocks) for page, blocks in texts.items()}
+def _blocks_by_page(slots: Iterable[tuple[Term, str]]) -> dict[int, list[_Block]]:
+    placed = {
+        (page, place): (position, holder, text.text)
+        for slot, holder in slots
+        for page, (place, text), position in zip(slot.pages, slot.texts, slot.positions)
+    }
+    blocks = defaultdict(list)
+    for (page, _), block in sorted(placed.items()):
+        blocks[page].append(block)
+    return blocks

@@ -5,10 +5,12 @@ make a slot, tags that come in a row make a repeated group, and tags that only o
 an optional group. There are no alternatives. Aligning a page also binds its texts to the slots.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from itertools import groupby
 
-from termwise.llm.markup import Tag, Text, tokenize
+from termwise.llm.markup import PROSE_TAGS, Tag, Text, tokenize
 
 SLOT = Tag("#text", "#text")
 GROUP = Tag("#group", "#group")
@@ -17,19 +19,33 @@ PAGE = Tag("#page", "#page")
 _MAX_PERIOD = 4
 
 
+class Position:
+    """Where a text or an element stands in its own page, whatever pages that is aligned with."""
+
+    __slots__ = ("parent", "step")
+
+    def __init__(self, parent: "Position | None", step: str):
+        self.parent, self.step = parent, step
+
+    def path(self) -> str:
+        """The steps down from the page, which name the same slot in every wrapper of a host."""
+        return f"{self.parent.path()}/{self.step}" if self.parent else self.step
+
+
 class Term:
     """A text slot, an element with its body, or a group of terms; any may be optional or repeated.
 
     ``pages`` has an entry for each time that a page matched the term. For a slot, ``texts`` has
-    the matching text and its place in that page.
+    the matching text and its place in that page, and ``positions`` where it stands among the tags.
     """
 
-    __slots__ = ("tag", "key", "body", "optional", "repeated", "pages", "texts")
+    __slots__ = ("tag", "key", "body", "optional", "repeated", "pages", "texts", "positions")
 
     def __init__(self, tag: Tag, pages: list[int], body: list["Term"] | None = None):
         self.tag, self.key, self.pages, self.body = tag, tag.label, pages, body or []
         self.optional = self.repeated = False
         self.texts: list[tuple[int, Text]] = []
+        self.positions: list[Position] = []
 
     def walk(self) -> Iterator["Term"]:
         """This term and all below it."""
@@ -61,31 +77,61 @@ def infer_wrapper(pages: Iterable[str]) -> Term:
 
 
 def _expression(html: str, number: int) -> Term:
-    stack = [Term(PAGE, [number])]
+    stack: list[Term] = []
+
+    def new_term(tag: Tag) -> Term:
+        term = Term(tag, [number])
+        term.positions.append(Position(stack[-1].positions[0] if stack else None, tag.label))
+        return term
+
+    stack.append(new_term(PAGE))
     for place, token in enumerate(tokenize(html)):
         if token is None:
             element = stack.pop()
+            opening = element.body[0].positions[0].step if element.body else ""
+            _tell_apart(element.body)
             element.body = _fold_repeats(element.body)
             if element.key == element.tag.name in ("div", "td", "tr", "table") and element.body:
                 # A bare layout tag is known by what it begins with.
                 element.key += f">{element.body[0].key}"
+                element.positions[0].step += f">{opening}"
             element.key += "!" * element.tag.is_furniture
             stack[-1].body.append(element)
         elif isinstance(token, Text):
-            stack[-1].body.append(slot := Term(SLOT, [number]))
+            stack[-1].body.append(slot := new_term(SLOT))
             slot.texts.append((place, token))
         else:
-            stack.append(Term(token, [number]))
+            stack.append(new_term(token))
+    _tell_apart(stack[0].body)
     stack[0].body = _fold_repeats(stack[0].body)
     return stack[0]
 
 
+def _tell_apart(siblings: list[Term]) -> None:
+    """Add its neighbours to the step of a tag that is plain prose or comes in several places."""
+    if len(siblings) < 2:
+        return
+    positions = (term.positions[0] for term in siblings)
+    runs = [list(run) for _, run in groupby(positions, lambda position: position.step)]
+    steps = [run[0].step for run in runs]
+    seen, to_come = set(), Counter(steps)
+    for run, before, step, after in zip(runs, ["", *steps], steps, [*steps[1:], ""]):
+        to_come[step] -= 1
+        name = f"{step} after {before}" if step in seen else step
+        if after and (to_come[step] or step in PROSE_TAGS):
+            name += f" before {after}"
+        seen.add(step)
+        for position in run:
+            position.step = name
+
+
 def _generalize(term: Term, other: Term) -> Term:
     """Widen a term so that it also matches what another of the same key does."""
     term.optional |= other.optional
     term.repeated |= other.repeated
     term.pages += other.pages
     term.texts += other.texts
+    term.positions += other.positions
     if term.body or other.body:
         term.body = _align(term.body, other.body)
     return term

@@ -143,6 +143,38 @@ def test_a_hot_host_is_split_and_odd_rows_get_their_text(spark):
     assert len(parts) > 2 and sum(part.n_pages for part in parts) == 41
 
 
+@pytest.mark.parametrize("part_pages", [1, 7, 50, 1_000])
+def test_unmarked_notices_are_judged_over_the_whole_host(spark, part_pages):
+    notices = {
+        "rare": ["Closed on Monday."] * 3 + [None] * 148,
+        "rotating": [f"Buy item {n % 30}." for n in range(120)],
+        "twice": ["Closed on Monday."] * 2 + [None] * 58,
+    }
+    draws, rows, expected = random.Random(16), [], {}
+    for host, wordings in notices.items():
+        for notice in wordings:
+            box = f'<div class="tt">{notice}</div>' if notice else ""
+            layout = '<div class="kz"><h1>{title}</h1><div class="vb">{body}' + box
+            page, article = page_in(layout, draws)
+            expected[len(rows)] = f"{article} {notice}" if box and host == "twice" else article
+            rows.append((len(rows), f"https://{host}.example/{len(rows)}", page))
+    found = extract_main_text(pages_table(spark, rows), part_pages)
+    assert dict(found.select("page_id", "text").collect()) == expected
+
+
+@pytest.mark.parametrize("part_pages", [2, 1_000])
+def test_shared_subheadings_stay_and_a_stock_paragraph_goes(spark, part_pages):
+    rows, expected = [], {}
+    for n in range(40):
+        heading = "Background " * (n < 20)
+        body = f"<p>Lead {n}.</p><h2>{heading}</h2><p>Story {n}.</p>"
+        closing = "<h3>Support us</h3><p>Every gift helps.</p>"
+        rows.append((n, f"//a.example/{n}", f"<article><h1>Title {n}</h1>{body}{closing}"))
+        expected[n] = f"Title {n} Lead {n}. {heading}Story {n}."
+    found = extract_main_text(pages_table(spark, rows), part_pages)
+    assert dict(found.select("page_id", "text").collect()) == expected
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(pages_table(spark, [])).collect() == []
 
