@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise.llm.batches import Batches, Columns, ascii_lower, groups, map_batches
-from termwise.llm.markup import PROSE_TAGS, Tag
+from termwise.llm.markup import PROSE_TAGS, Tag, wraps_article
 from termwise.llm.wrappers import GROUP, SLOT, Position, Term, infer_wrapper
 from termwise.operators.joins import broadcast_if_small
 from termwise.workspace import materialize, working_tables
@@ -230,10 +230,7 @@ def _is_furniture(term: Term) -> bool:
     """Whether an element is marked as furniture, and is not merely wrapped around the article."""
     if not term.tag.is_furniture:
         return False
-    inside = {inner.tag.name for inner in term.walk()}
-    has_headline = "h1" in inside and not inside.isdisjoint({"article", "p"})
-    may_wrap = term.tag.name in ("div", "section", "article", "form")
-    return not ("main" in inside or (has_headline and may_wrap))
+    return not wraps_article(term.tag.name, {inner.tag.name for inner in term.walk()})
 
 
 def _is_area(term: Term) -> bool:

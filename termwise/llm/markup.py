@@ -1,11 +1,13 @@
 """HTML as a balanced stream of tokens: block tags that open and close, and the text between."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
-MAX_DEPTH = 100
+# Wrappers are aligned recursively, so very deep nesting keeps its outer and its inner levels.
+OUTER_LEVELS, INNER_LEVELS = 100, 30
 
 # Tags that hold running text or arrange it, as against those that divide a page into areas.
 PROSE_TAGS = set(
@@ -28,6 +30,7 @@ _FURNITURE_WORDS = set(
     "notice cookie cookies consent gdpr disclaimer copyright alert popup modal dialog "
     "comment comments replies responses".split()
 )
+_ARTICLE_TAGS = {"main", "article", "h1", "p"}
 _STATE_WORDS = {"has", "with", "without", "no"}
 # Class names that file a post under a topic, and tags whose id is made from their heading.
 _TOPIC_PREFIXES = ("category-", "tag-", "topic-")
@@ -75,10 +78,50 @@ class Text(NamedTuple):
 def tokenize(html: str) -> Iterator[Tag | Text | None]:
     """The tokens of a page, where None closes the latest open tag. Missing end tags are implied.
 
-    Inline tags dissolve into their text; comments, scripts and styles give nothing. Tags nested
-    deeper than ``MAX_DEPTH`` still end a block, but open nothing.
+    Inline tags dissolve into their text; comments, scripts and styles give nothing. Tags are
+    matched at any depth. One with ``OUTER_LEVELS`` around it and ``INNER_LEVELS`` within it leaves
+    its content to its parent, unless it is the first there to mark furniture or the article.
     """
+    tokens = list(_balanced_tokens(html))
+    middle = _middle_levels(tokens) if len(tokens) > OUTER_LEVELS + INNER_LEVELS else []
+    dropped, marked_until = set(), {}
+    for start, end, mark in sorted(middle):
+        if mark and start > max(marked_until.get(mark, 0), marked_until.get("furniture", 0)):
+            marked_until[mark] = end
+        else:
+            dropped |= {start, end}
+    return (token for place, token in enumerate(tokens) if place not in dropped)
+
+
+def wraps_article(name: str, inside: set[str]) -> bool:
+    """Whether an element with these tag names in it is wrapped around the article."""
+    has_headline = "h1" in inside and not inside.isdisjoint({"article", "p"})
+    return "main" in inside or (has_headline and name in ("div", "section", "article", "form"))
+
+
+def _middle_levels(tokens: list[Tag | Text | None]) -> Iterator[tuple[int, int, str]]:
+    """The start, the end and any mark of each element between the outer and the inner levels."""
+    starts, heights, latest = [], [0], {}
+    for place, token in enumerate(tokens):
+        if isinstance(token, Tag):
+            starts.append(place)
+            heights.append(0)
+            latest[token.name] = place
+        elif token is None:
+            start, height = starts.pop(), heights.pop()
+            heights[-1] = max(heights[-1], height + 1)
+            if len(starts) >= OUTER_LEVELS and height >= INNER_LEVELS:
+                tag = tokens[start]
+                inside = {name for name in _ARTICLE_TAGS if latest.get(name, -1) >= start}
+                if tag.is_furniture and not wraps_article(tag.name, inside):
+                    yield start, place, "furniture"
+                else:
+                    yield start, place, tag.name if tag.name in _ARTICLE_TAGS else ""
+
+
+def _balanced_tokens(html: str) -> Iterator[Tag | Text | None]:
     open_tags: list[str] = []
+    n_open: Counter[str] = Counter()
     fragments: list[str] = []
     position = link_chars = 0
     in_link = False
@@ -99,18 +142,19 @@ def tokenize(html: str) -> Iterator[Tag | Text | None]:
             yield Text(block, min(link_chars, len(block)))
         fragments, link_chars = [], 0
         if closes:
-            while name in open_tags:
+            while n_open[name]:
                 yield None
+                n_open[open_tags[-1]] -= 1
                 if open_tags.pop() == name:
                     break
         elif name not in _BREAK_TAGS and not _SELF_CLOSING.search(attributes):
             ended = () if name in _INLINE_TAGS else _IMPLIED_ENDS.get(name, {"p"})
             while open_tags and open_tags[-1] in ended:
-                open_tags.pop()
+                n_open[open_tags.pop()] -= 1
                 yield None
-            if len(open_tags) < MAX_DEPTH:
-                yield _in_context(tag, open_tags)
-                open_tags.append(name)
+            yield _in_context(tag, n_open["article"] > 0)
+            open_tags.append(name)
+            n_open[name] += 1
     yield from [None] * len(open_tags)
 
 
@@ -145,8 +189,8 @@ def _name_words(names: str) -> list[str]:
     return [word.lower() for words in split if _STATE_WORDS.isdisjoint(words) for word in words]
 
 
-def _in_context(tag: Tag, open_tags: list[str]) -> Tag:
+def _in_context(tag: Tag, in_article: bool) -> Tag:
     """A header outside an article is the site's; an article within an article is a comment."""
-    if tag.name in ("header", "article") and (tag.name == "article") == ("article" in open_tags):
+    if tag.name in ("header", "article") and (tag.name == "article") == in_article:
         return tag._replace(is_furniture=True)
     return tag

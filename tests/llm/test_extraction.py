@@ -114,6 +114,22 @@ def test_broken_and_unusual_markup(page, text):
     assert main_texts(infer_wrapper([page])) == [text]
 
 
+@pytest.mark.parametrize("depth", [99, 120, 3_000])
+@pytest.mark.parametrize(
+    "page",
+    [
+        "{down}<nav>no</nav><p>a</p><div class=ad><p>no</div><p>b</p><aside>no</aside>",
+        "<div><article><p>a</p>{down}{up}<p>b</p></article></div><div>other</div>",
+        "{down}<p>a</p><div class=comments>{down}<p>no</p>{up}no</div><p>b",
+        "{down}<form>{down}<h1>a</h1><div class=ad>no</div><p>b",
+    ],
+    ids=["furniture", "end tags", "deep furniture", "wrapped article"],
+)
+def test_tags_count_at_any_depth(page, depth):
+    page = page.format(down="<div>" * depth, up="</div>" * depth)
+    assert main_texts(infer_wrapper([page, page])) == ["a b", "a b"]
+
+
 FRAGMENTS = "<p> </p> <div> </div> <li> <h2> </h2> <dt> <dd> <article> <nav> <a> <br> x y".split()
 
 
