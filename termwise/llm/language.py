@@ -20,6 +20,7 @@ from termwise.llm.arrays import extend_hash, offsets_of, owners, run_offsets, sc
 from termwise.llm.batches import Batches, Columns, annotate, map_batches, nested, slices, text
 from termwise.llm.viterbi import best_labels
 from termwise.llm.words import Words, text_bytes
+from termwise.operators.shapes import small_table
 
 UNDETERMINED = "und"
 
@@ -89,21 +90,18 @@ class LanguageModel(NamedTuple):
     uses_script: np.ndarray
 
 
-def fit_language_model(
-    docs: DataFrame, docs_per_language: int = 5_000, max_languages: int = 200
-) -> LanguageModel:
+def fit_language_model(docs: DataFrame, docs_per_language: int = 5_000) -> LanguageModel:
     """Count the hashed character n-grams and the scripts of ``text`` for each value of ``lang``.
 
-    The commonest ``max_languages`` are learned, each from a sample of ``docs_per_language`` rows
-    on average, chosen by a hash of ``doc_id`` and the text; a rarer one from all its rows. The
-    model takes 256 KB a language. Rows with a null label or without a letter teach nothing.
+    Every language is learned, each from a sample of ``docs_per_language`` rows on average, chosen
+    by a hash of ``doc_id`` and the text; a rarer one from all its rows. The model takes 256 KB a
+    language. Rows with a null label or without a letter teach nothing.
     """
     labelled = docs.select("doc_id", F.col("lang").cast("string"), text()).dropna(subset="lang")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    rows_of = dict(sizes.collect())
-    rows = F.create_map(*[F.lit(cell) for entry in rows_of.items() for cell in entry])
-    draw = F.pmod(F.xxhash64("doc_id", "text"), rows.cast("map<string, long>")[F.col("lang")])
-    sample = labelled.filter(draw < docs_per_language).select("lang", "text")
+    rows_of = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect())
+    sizes = small_table(docs.sparkSession, rows_of.items(), "lang string, n_rows long")
+    is_drawn = F.pmod(F.xxhash64("doc_id", "text"), F.col("n_rows")) < docs_per_language
+    sample = labelled.join(F.broadcast(sizes), "lang").filter(is_drawn).select("lang", "text")
     tallies = (
         map_batches(sample, _tally, "lang string, slot int, n long")
         .groupBy("lang", "slot")

@@ -67,6 +67,14 @@ def test_nothing_to_learn_from(spark):
     assert (row.lang_pred, row.score, row.n_letters, row.spans) == ("und", 0, 5, [])
 
 
+def test_the_rarest_of_many_languages_is_learned(spark):
+    greek = "\u03b1\u03b2\u03b3 \u03b4\u03b5"
+    rows = [(n, "some words", f"common {n // 2}") for n in range(410)] + [(410, greek, "rare")]
+    many = fit_language_model(labelled(spark, rows))
+    [row] = identify_languages(documents(spark, [(1, greek)]), many).collect()
+    assert (len(many.languages), row.lang_pred, row.score) == (206, "rare", 1)
+
+
 def test_held_out_accuracy(spark, medium_dir):
     truth = dict(jobs.read_documents(spark, medium_dir).select("doc_id", "lang").collect())
     found = jobs.predicted_languages(spark, medium_dir).collect()
