@@ -27,6 +27,7 @@ MIN_LANGUAGE_SHARE = 1 / 3
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which no language, as learned from ``lang``, holds a third of the letters.
 
+    Letters of stretches that fit no learned language, such as gibberish, count for none.
     A null text has no letters and goes. A null ``lang`` is no reason to go; if all are null, no
     language can be learned and only the texts without letters go. Repeated rows fare alike.
     """

@@ -2,6 +2,7 @@
 
 A word's script narrows the languages it can belong to, and its character n-grams score those.
 Viterbi decoding with a switching penalty then turns the scores of a text's words into spans.
+A second pass sets apart the stretches that fit even their best language too poorly.
 """
 
 import string
@@ -69,6 +70,8 @@ SCRIPTS = sorted(set(SCRIPT_RANGES.values()))
 
 MAX_GRAM = 4
 MIN_SCRIPT_SHARE = 0.01
+# Where unknown text ends, between random n-grams (0) and a language's own mean log chance (1).
+MIN_FIT = 1 / 3
 
 _BUCKET_BITS = 16
 _BUCKETS = 1 << _BUCKET_BITS
@@ -127,7 +130,9 @@ def identify_languages(
     """Add the language of ``text`` to every row, from the text alone and without a shuffle.
 
     - ``spans``: the stretches in one language, as code points from 0 with the end excluded.
+      One that falls short of ``MIN_FIT`` by two switch penalties, as gibberish does, is ``und``.
     - ``lang_pred``: the language whose spans hold most letters; a tie goes to the commoner one.
+      If all spans are ``und``, it is the nearest language, with a score of 0.
     - ``score``: their share of all ``n_letters``. Letters of a script that no learned language
       uses count for none, so a text wholly in one gets the commonest language and a score of 0.
 
@@ -210,6 +215,24 @@ def label_words(
     return np.repeat(labels, np.diff(steps))
 
 
+def _unknown_scores(model: LanguageModel, spellings: _Spellings) -> np.ndarray:
+    """For each word and language, the score below which the word speaks against the language."""
+    usual = (np.exp(model.log_chances) * model.log_chances).sum(axis=1)
+    floors = MIN_FIT * usual - (1 - MIN_FIT) * np.log(_BUCKETS)
+    n_grams = sum(np.maximum(np.diff(spellings.offsets) - shift, 0) for shift in range(MAX_GRAM))
+    return np.outer(n_grams / MAX_GRAM, floors)
+
+
+def _is_unknown(misfits: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
+    """Which words lie in a stretch whose misfit pays for switching out of the language and back."""
+    scores = np.column_stack([np.zeros(len(misfits)), misfits])
+    # The ends of a text cost a switch too, or one rare word would make a short text unknown.
+    filled = np.diff(offsets) > 0
+    scores[offsets[:-1][filled], 1] -= penalty
+    scores[offsets[1:][filled] - 1, 1] -= penalty
+    return label_words(scores, np.arange(len(scores)), offsets, penalty) == 1
+
+
 def _identify(model: LanguageModel, penalty: float, texts: pa.Array) -> Columns:
     words = Words(texts, _SEPARATORS)
     distinct, codes = words.encode()
@@ -222,13 +245,20 @@ def _identify(model: LanguageModel, penalty: float, texts: pa.Array) -> Columns:
     is_readable = (spellings.letters > 0) & model.uses_script.any(axis=0)[spellings.script]
     readable = np.flatnonzero(is_readable[codes])
     codes, offsets = codes[readable], np.searchsorted(readable, words.offsets)
-    labels = label_words(_word_scores(model, spellings), codes, offsets, penalty)
+    scores = _word_scores(model, spellings)
+    nearest = label_words(scores, codes, offsets, penalty)
+    misfits = (_unknown_scores(model, spellings) - scores)[codes, nearest]
+    is_unknown = _is_unknown(misfits, offsets, penalty)
+    labels = np.where(is_unknown, len(model.languages), nearest)
 
     owner = owners(offsets)
     spans = run_offsets(labels, owner)
     first, last = spans[:-1], spans[1:] - 1
-    letters = np.zeros((len(texts), len(model.languages)))
-    np.add.at(letters, (owner[first], labels[first]), segment_sums(spellings.letters[codes], spans))
+    letters, unknown_letters = tallies = np.zeros((2, len(texts), len(model.languages)))
+    runs = run_offsets(is_unknown, nearest, owner)
+    cells = tuple(values[runs[:-1]].astype(int) for values in (is_unknown, owner, nearest))
+    np.add.at(tallies, cells, segment_sums(spellings.letters[codes], runs))
+    best = np.where(letters.any(axis=1), letters.argmax(axis=1), unknown_letters.argmax(axis=1))
 
     continuations = np.flatnonzero(words.data >> 6 == 2)
     origins, starts, ends = (
@@ -241,7 +271,7 @@ def _identify(model: LanguageModel, penalty: float, texts: pa.Array) -> Columns:
     )
     names = pa.array([*model.languages, UNDETERMINED])
     return {
-        "lang_pred": names.take(np.where(n_letters > 0, letters.argmax(axis=1), len(names) - 1)),
+        "lang_pred": names.take(np.where(n_letters > 0, best, len(names) - 1)),
         "score": letters.max(axis=1) / np.maximum(n_letters, 1),
         "n_letters": n_letters,
         "spans": nested(

@@ -1,6 +1,7 @@
 """Language identification on made-up languages, and its accuracy on held-out documents."""
 
 import random
+import string
 import zlib
 
 import pytest
@@ -41,6 +42,19 @@ def test_the_spans_of_a_mixed_text(spark, model):
     assert [span.lang for span in plain.spans] == ["bb"]
 
 
+def test_gibberish_in_a_known_script_counts_for_no_language(spark, model):
+    draws = random.Random(21)
+    # The gibberish is made up for the test.
+    clean, gibberish = prose(draws, 3, ALPHABETS["bb"]), prose(draws, 4, string.ascii_lowercase)
+    docs = documents(spark, enumerate([clean, gibberish, f"{clean} {gibberish}"]))
+    known, unknown, mixed = sorted(identify_languages(docs, model).collect())
+    assert (known.score, unknown.score) == (1, 0)
+    assert unknown.lang_pred in model.languages
+    assert [span.lang for span in mixed.spans] == ["bb", "und"]
+    share = known.n_letters / mixed.n_letters
+    assert (mixed.lang_pred, mixed.score) == ("bb", pytest.approx(share, abs=0.02))
+
+
 def test_odd_rows(spark, model):
     assert model.languages == ["aa", "bb", "cyr"]
     rows = [*odd_rows(), (50, "\u044e\u044f"), (51, "\u03b1\u03b2")]
