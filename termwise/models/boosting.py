@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -15,6 +16,8 @@ from termwise.columns import CREDITS, LABEL, ROW_KEY, TRAIN, VALID
 from termwise.models.inputs import VECTOR, ModelInputs, ModelMatrix
 from termwise.models.settings import TreeSettings
 from termwise.models.trees import GRADIENT_SCALE
+from termwise.operators.quantiles import tally
+from termwise.operators.sequences import POSITION, LookBack, look_back, total_name
 from termwise.operators.splits import in_set
 from termwise.workspace import shared_folder
 
@@ -25,8 +28,6 @@ SMALL_PARTITION_ROWS, MAX_SMALL_PARTITIONS = 20_000, 8
 LARGE_PARTITION_ROWS, MAX_LARGE_PARTITIONS = 500_000, 32_000
 
 _WEIGHT = "_weight"
-# Like MLlib's own bins, the levels of numeric inputs come from a sample of this many rows.
-_LEVEL_SAMPLE_ROWS = 10_000
 # The shares of all rounds that early stopping tries before it fits them all.
 _SHORT_ATTEMPTS = (0.1, 0.4)
 
@@ -40,6 +41,33 @@ class TrainingData:
     n_valid: int
     inputs: ModelInputs
 
+    @cached_property
+    def levels(self) -> list[np.ndarray]:
+        """For each numeric input, its values or else ``HISTOGRAM_BINS`` evenly spaced quantiles.
+
+        They are exact over all training rows, so they do not depend on how those are partitioned.
+        """
+        n_numeric = len(self.inputs.numeric)
+        numbers = F.slice(vector_to_array(F.col(VECTOR)), 1, n_numeric)
+        counts = tally(self.train.select(F.posexplode(numbers).alias("series", "value")))
+        n_rows, before = self.train.count(), F.col(total_name("n"))
+        entered, left = (
+            F.floor(rank * (HISTOGRAM_BINS - 1) / n_rows) for rank in (before, before + F.col("n"))
+        )
+        candidates = (
+            look_back(counts, ["series"], ["value"], LookBack(totals=["n"]))
+            .withColumn("is_quantile", (before == 0) | (left > entered))
+            .where(F.col("is_quantile") | (F.col(POSITION) <= HISTOGRAM_BINS + 1))
+            .collect()
+        )
+
+        def levels_of(slot: int) -> np.ndarray:
+            rows = [row for row in candidates if row.series == slot]
+            all_fit = len(rows) <= HISTOGRAM_BINS
+            return np.unique([row.value for row in rows if all_fit or row.is_quantile])
+
+        return list(map(levels_of, range(n_numeric)))
+
 
 def row_weight() -> Column:
     """The weight of a row in a weighted fit: its registered credits, but never below 0."""
@@ -104,34 +132,29 @@ def _fit_all_rounds(data: TrainingData, settings: TreeSettings) -> GBTRegression
     if settings.unordered_categories:
         n_codes = _codes_per_category(data.inputs)
         regressor.setMaxBins(max(HISTOGRAM_BINS, *n_codes))
-        train = _on_few_levels(train, len(data.inputs.numeric))
+        train = _on_few_levels(data)
         train = train.withMetadata(VECTOR, _nominal_metadata(data.inputs, n_codes))
     return regressor.fit(train)
 
 
-def _on_few_levels(train: DataFrame, n_numeric: int) -> DataFrame:
+def _on_few_levels(data: TrainingData) -> DataFrame:
     """Move each numeric input to the nearest of at most ``HISTOGRAM_BINS`` levels.
 
     MLlib has one limit on bins, which the largest category raises. This keeps the number of codes
     from changing how numbers are split. Thresholds fall midway between levels, so they divide the
     true values in the same way.
     """
-    values = vector_to_array(F.col(VECTOR))
-    sample = train.select(values.alias("values")).orderBy(F.xxhash64("values"))
-    by_slot = np.stack(sample.limit(_LEVEL_SAMPLE_ROWS).toArrow()["values"].to_numpy(), axis=1)
+    values, n_numeric = vector_to_array(F.col(VECTOR)), len(data.inputs.numeric)
 
     def nearest(slot: int) -> Column:
-        levels = np.unique(by_slot[slot])
-        if len(levels) > HISTOGRAM_BINS:
-            shares = np.linspace(0, 1, HISTOGRAM_BINS)
-            levels = np.unique(np.quantile(by_slot[slot], shares, method="inverted_cdf"))
+        levels = data.levels[slot]
         midpoints = F.lit((levels[:-1] + levels[1:]) / 2)
         passed = F.filter(midpoints, lambda midpoint: midpoint < F.col(VECTOR)[slot])
         return F.get(F.lit(levels), F.size(passed))
 
-    codes = F.slice(VECTOR, n_numeric + 1, len(by_slot))
+    codes = F.slice(VECTOR, n_numeric + 1, len(data.inputs.names))
     levelled = F.concat(F.array(*map(nearest, range(n_numeric))), codes)
-    return train.withColumn(VECTOR, values).withColumn(VECTOR, array_to_vector(levelled))
+    return data.train.withColumn(VECTOR, values).withColumn(VECTOR, array_to_vector(levelled))
 
 
 def _codes_per_category(inputs: ModelInputs) -> list[int]:

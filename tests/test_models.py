@@ -4,6 +4,7 @@ import math
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from termwise.columns import LABEL, VALID
@@ -124,6 +125,19 @@ def test_the_number_of_categories_does_not_change_how_numbers_are_split(spark):
     assert rates(many, settings) == rates(featured, settings)
 
 
+def test_the_levels_of_numbers_come_from_all_training_rows(spark, data, monkeypatch):
+    row = F.col("id")
+    rare = F.when(row <= 20, row).otherwise(0)
+    values = F.array(row, rare, *[F.lit(0)] * (len(data.inputs.names) - 2)).cast("array<double>")
+    rows = spark.range(1, 31_001).select(array_to_vector(values).alias(inputs.VECTOR))
+    monkeypatch.setattr(boosting.GBTRegressor, "fit", lambda _, given: given)
+    fitted = fit_trees(replace(data, train=rows), replace(STUMP, unordered_categories=True))
+    levelled = vector_to_array(F.col(inputs.VECTOR))
+    spread, few = fitted.agg(*(F.collect_set(levelled[slot]) for slot in (0, 1))).first()
+    assert sorted(few) == list(range(21))
+    assert sorted(spread) == [1, *range(1_000, 31_001, 1_000)]
+
+
 def test_a_member_forecasts_the_same_beside_one_with_unordered_categories(matrix):
     plain, sets = Member("a", SMALL), Member("sets", replace(STUMP, unordered_categories=True))
     alone, beside = (
