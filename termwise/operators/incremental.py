@@ -1,11 +1,12 @@
 """Bringing a feature table up to date without deriving it all again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwise.columns import CREDITS, GRADES, HISTORY_ORDER
 from termwise.operators.features import add_features, long_histories
-from termwise.operators.joins import lookup
+from termwise.operators.joins import broadcast_if_small, lookup
+from termwise.operators.sequences import LongGroups
 
 _CONTENT = ("student_id", "term", *GRADES, *CREDITS)
 
@@ -41,8 +42,20 @@ def changed_features(new_rows: DataFrame, saved: DataFrame) -> DataFrame:
     are not derived again.
     """
     place = F.struct(*HISTORY_ORDER)
-    affected = new_rows.groupBy("student_id").agg(F.min(place).alias("_first_new"))
-    all_rows = saved.select(*new_rows.columns).unionByName(new_rows)
-    histories = lookup(all_rows, affected, ["student_id"], "inner")
-    featured = add_features(histories, long=long_histories(all_rows))
+    first_new = F.min(F.when(F.col("_is_new"), place))
+    earlier = saved.select(*new_rows.columns, F.lit(False).alias("_is_new"))
+    all_rows = earlier.unionByName(new_rows.withColumn("_is_new", F.lit(True)))
+    long = long_histories(all_rows)
+
+    # An ordinary history finds its first new row in the shuffle that its features need anyway.
+    ordinary = all_rows.where(~long.rows) if long.exist else all_rows
+    marked = ordinary.withColumn("_first_new", first_new.over(Window.partitionBy("student_id")))
+    histories = marked.where(F.col("_first_new").isNotNull())
+    featured = add_features(histories, long=LongGroups(F.lit(False), n_runs=0))
+    if long.exist:
+        firsts = new_rows.where(long.rows).groupBy("student_id").agg(F.min(place))
+        affected = broadcast_if_small(firsts.toDF("student_id", "_first_new"))
+        histories = lookup(all_rows.where(long.rows), affected, ["student_id"], "inner")
+        split = add_features(histories, long=LongGroups(F.lit(True), long.n_runs))
+        featured = featured.unionByName(split)
     return featured.where(place >= F.col("_first_new")).select(*saved.columns)

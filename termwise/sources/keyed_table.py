@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termwise.operators.joins import Cut, broadcast_if_small, lookup, whole
+from termwise.operators.joins import Cut, whole, without_keys
 from termwise.workspace import is_complete, list_names
 
 MAX_PENDING_CHANGES = 16
@@ -54,9 +54,8 @@ class KeyedTable:
         if len(paths) == 1:
             return base
         changes = cut(self._changes(base, paths[1:]))
-        changed_keys = broadcast_if_small(changes.select(*self.keys))
         newest = self._newest(changes) if len(paths) > 2 else changes.drop("_revision")
-        return lookup(base, changed_keys, self.keys, "left_anti").unionByName(newest)
+        return without_keys(base, changes.select(*self.keys)).unionByName(newest)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""

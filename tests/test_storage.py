@@ -8,10 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from termwise.operators import joins
 from termwise.operators.shapes import small_table
 from termwise.sources import keyed_table
 from termwise.sources.keyed_table import KeyedTable
 from termwise.workspace import materialize, shared_folder, working_tables
+from tests.support import shuffled_bytes
 
 
 def stand_in_session(master, settings):
@@ -120,3 +122,21 @@ def test_files_of_an_unfinished_write_are_not_read(table):
     assert content(table) == {"a": 1}
     upsert(table, {"b": 3})
     assert content(table) == {"a": 1, "b": 3}
+
+
+def test_changes_too_many_to_broadcast_do_not_shuffle_the_unchanged_rows(spark, table, as_if_large):
+    n_changes = joins.MAX_BROADCAST_BYTES // 16 + 1
+    wide = F.concat(*(F.sha2(F.concat_ws("-", "key", F.lit(part)), 512) for part in range(16)))
+    table.replace(spark.range(-5_000, 10).toDF("key").withColumn("value", wide))
+    table.upsert(spark.range(n_changes).toDF("key").withColumn("value", F.lit("new")))
+    lengths = table.read().groupBy(F.length("value")).count()
+    keys_alone = shuffled_bytes(spark, table.read().agg(F.sum("key")).collect)
+    assert shuffled_bytes(spark, lengths.collect) < keys_alone + 2_000_000
+    assert dict(lengths.collect()) == {2_048: 5_000, 3: n_changes}
+
+
+def test_a_null_key_is_replaced_also_without_a_broadcast(table, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    upsert(table, {"a": 1, "b": 1, None: 1})
+    upsert(table, {"b": 2, "c": 2, None: 2})
+    assert content(table) == {"a": 1, "b": 2, "c": 2, None: 2}
