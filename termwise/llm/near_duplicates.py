@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from termwise.llm.batches import Batches, Columns, doc_id, map_batches, slices, text
 from termwise.llm.components import connected_components
 from termwise.llm.sketches import Similarity, link_sets, shingle_sets
-from termwise.operators.joins import cut_to, lookup
+from termwise.operators.joins import broadcast_if_small, cut_to, lookup
 from termwise.workspace import materialize, working_tables
 
 CELL_SHINGLES = 400_000
@@ -30,6 +30,7 @@ CELL_SHINGLES = 400_000
 _SHINGLES_PER_DOCUMENT = 200
 _VALUES_PER_EXTRA_MEETING = 16
 _ROWS_PER_BATCH = 10_000
+_CROWDED_PAIRINGS = 1_000
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -60,7 +61,7 @@ def find_near_duplicates(
         originals = distinct.select("digest", F.col("doc_id").alias("root"))
         copies = lookup(linkable, originals, ["digest"]).select("doc_id", "root")
 
-        rare = store(_rarest_lists(distinct, similarity))
+        rare = _gathered(store(_rarest_lists(distinct, similarity)), store)
         members = store(_sized(store(_neighbourhoods(rare)), cell_shingles))
         needed = texts.transform(cut_to(members, "row_key")).dropDuplicates(["row_key"])
         links = _verified_links(store(members.join(needed, "row_key")), similarity, store)
@@ -164,6 +165,39 @@ def _rarest_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _gathered(rare: DataFrame, store: Store) -> DataFrame:
+    """Move the documents of crowded lists to the largest home on those lists.
+
+    Documents that share a passage can have many different homes, and each would then be paired
+    with all of those. Homes decide where two documents meet, never whether they do. A document
+    joins a home that it meets often enough, or that has most of a list; the first pass makes such
+    majorities for the second.
+    """
+    for _ in range(2):
+        postings = rare.select("row_key", "home", "meetings", F.explode("lists").alias("list"))
+        homes = postings.select("list", "home").repartition("list").groupBy("list", "home").count()
+        lists = homes.groupBy("list").agg(
+            (F.sum("count") * (F.count("*") - 1)).alias("pairings"),
+            F.min_by("home", F.struct(-F.col("count"), "home")).alias("largest"),
+            (2 * F.max("count") > F.sum("count")).alias("has_most"),
+        )
+        crowded = store(lists.filter(F.col("pairings") >= _CROWDED_PAIRINGS))
+        if crowded.isEmpty():
+            break
+        moves = store(
+            postings.join(broadcast_if_small(crowded), "list")
+            .repartition("row_key")
+            .groupBy("row_key", "meetings", "largest")
+            .agg(F.count("*").alias("met"), F.bool_or("has_most").alias("has_most"))
+            .filter(F.col("has_most") | (F.col("met") >= F.col("meetings")))
+            .groupBy("row_key")
+            .agg(F.min_by("largest", F.struct(-F.col("met"), "largest")).alias("largest"))
+        )
+        moved = rare.join(broadcast_if_small(moves), "row_key", "left")
+        rare = moved.withColumn("home", F.coalesce("largest", "home")).drop("largest")
+    return rare
+
+
 def _neighbourhoods(rare: DataFrame) -> DataFrame:
     """Every document at its own home, and at each smaller one whose documents it meets enough."""
     described = ["row_key", "n_shingles", "typicality"]

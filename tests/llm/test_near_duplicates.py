@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from termwise.llm import near_duplicates
 from termwise.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from termwise.llm.sketches import Similarity, union_sketch
 from tests.llm.corpora import ascii_lower, documents, edited, odd_rows, random_words, words_of
@@ -81,3 +82,25 @@ def test_an_empty_table(spark):
     empty = documents(spark, [])
     kept = drop_near_duplicates(empty)
     assert (kept.columns, kept.collect()) == (empty.columns, [])
+
+
+def test_near_copies_with_scattered_homes_do_not_all_visit_each_other(spark, monkeypatch):
+    words = [f"w{number}" for number in range(60)]
+    unrelated = [f"{word} only{word}" for word in words]
+    copies = [" ".join([*words, f"own{number}"]) for number in range(100)]
+    visits, neighbourhoods = [], near_duplicates._neighbourhoods
+
+    def counted(rare):
+        members = neighbourhoods(rare)
+        visits.append(members.count())
+        return members
+
+    def with_homes_of_their_own(sketches, similarity, rarest=near_duplicates._rarest_lists):
+        return rarest(sketches, similarity).withColumn("home", F.col("row_key"))
+
+    monkeypatch.setattr(near_duplicates, "_neighbourhoods", counted)
+    monkeypatch.setattr(near_duplicates, "_rarest_lists", with_homes_of_their_own)
+    docs = documents(spark, list(enumerate(copies + unrelated)))
+    found = find_near_duplicates(docs, Similarity(1))
+    assert found.filter("component_id = 0").count() == 100 and found.filter("kept").count() == 61
+    assert visits[0] <= 2 * len(copies)
