@@ -89,3 +89,24 @@ def test_a_frequent_value_takes_one_bin_and_leaves_the_rest_to_the_others():
     values = np.append(np.zeros(9_000), np.arange(1, 301))
     assert binned.even_thresholds(values, 4).tolist() == [0.5, 100.5, 200.5]
     assert binned.even_thresholds(np.zeros(5), 4).tolist() == []
+
+
+@pytest.mark.parametrize("changes", [{}, {"weighted": True, "unordered_categories": True}])
+def test_joint_sums_and_compared_levels_change_no_tree(matrix, monkeypatch, all_packed, changes):
+    settings = replace(DRAWN, n_trees=2, max_depth=7, **changes)
+    with training_data(matrix) as data:
+        packed = data.packer.packed(data, settings.unordered_categories)
+        trees = binned.grow_trees(packed, settings)
+        for name in ("_JOINT_CELLS", "_COMPARED_LEVELS", "_UNSHUFFLED_SUMS"):
+            monkeypatch.setattr(binned, name, 0)
+        assert binned.grow_trees(packed, settings) == trees
+
+
+def test_a_level_with_few_sums_takes_a_single_job(spark, matrix, all_packed):
+    context = spark.sparkContext
+    with training_data(matrix) as data:
+        packed = data.packer.packed(data, unordered=False)
+        context.setLocalProperty("spark.jobGroup.id", "levels")
+        binned.grow_trees(packed, replace(DRAWN, n_trees=1))
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("levels")) == DRAWN.max_depth
