@@ -110,3 +110,16 @@ def test_a_level_with_few_sums_takes_a_single_job(spark, matrix, all_packed):
         binned.grow_trees(packed, replace(DRAWN, n_trees=1))
         context.setLocalProperty("spark.jobGroup.id", None)
     assert len(context.statusTracker().getJobIdsForGroup("levels")) == DRAWN.max_depth
+
+
+@pytest.mark.parametrize("n_bins", [5, 300])
+def test_rows_are_binned_before_they_are_shuffled(matrix, n_bins):
+    bins = binned.Bins([np.arange(n_bins - 1) + 0.5] * 20)
+    values = [(F.col("row_id") + slot) % n_bins for slot in range(20)]
+    blocks = binned.pack(matrix.subset(TRAIN), 1_600, values, F.col("row_id"), bins).blocks
+    shuffle = blocks._jdf.queryExecution().optimizedPlan().child()
+    assert (shuffle.nodeName(), shuffle.output().size()) == ("RepartitionByExpression", 4)
+    unpacked = list(binned._unpack(blocks.toArrow().to_batches(), bins))
+    ids, found = (np.hstack([block[name] for block in unpacked]) for name in ("weights", "bins"))
+    assert sorted(ids) == list(range(1_600))
+    assert (found == (ids + np.arange(20)[:, None]) % n_bins).all()
