@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from termwise.columns import TRAIN
-from termwise.models import binned, boosting
+from termwise.models import binned, boosting, tuning
 from termwise.models.boosting import fit_early_stop, fit_trees, training_data
 from termwise.models.inputs import NUMERIC_INPUTS, ModelMatrix
-from termwise.models.settings import TreeSettings
+from termwise.models.settings import Budget, Member, SearchSpace, TreeSettings
 from termwise.models.trees import error_shares, read_trees
 from tests.known_rule import known_matrix
 
@@ -123,3 +123,18 @@ def test_rows_are_binned_before_they_are_shuffled(matrix, n_bins):
     ids, found = (np.hstack([block[name] for block in unpacked]) for name in ("weights", "bins"))
     assert sorted(ids) == list(range(1_600))
     assert (found == (ids + np.arange(20)[:, None]) % n_bins).all()
+
+
+def test_trials_are_scored_without_reading_the_whole_matrix(matrix, monkeypatch, all_packed):
+    member, read = Member("a", DRAWN, space=SearchSpace(max_depth=(1, 2))), []
+
+    def noted(data, settings):
+        read.append(set(data.valid.inputFiles()))
+        return fit_trees(data, settings)
+
+    monkeypatch.setattr(tuning, "fit_trees", noted)
+    with training_data(matrix) as data:
+        best = tuning.search(data, member, Budget(n_trees=1, n_trials=2)).best
+        assert best.rmse == pytest.approx(tuning._validation_rmse(data, best.settings), rel=1e-12)
+    first, second, from_matrix = read
+    assert first and first == second and first.isdisjoint(from_matrix)
