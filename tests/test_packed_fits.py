@@ -138,3 +138,13 @@ def test_trials_are_scored_without_reading_the_whole_matrix(matrix, monkeypatch,
         assert best.rmse == pytest.approx(tuning._validation_rmse(data, best.settings), rel=1e-12)
     first, second, from_matrix = read
     assert first and first == second and first.isdisjoint(from_matrix)
+
+
+def test_the_levels_of_packed_rows_are_exact_and_need_no_vectors(spark, all_packed):
+    matrix = known_matrix(spark)
+    with training_data(matrix) as data:
+        levels = replace(data, train=None).levels
+    columns = matrix.subset(TRAIN).select(*matrix.inputs.values()).toArrow().columns
+    places = np.append(0, -(-np.arange(1, 32) * 1_600 // 31) - 1)
+    expected = [np.unique(np.sort(column.to_numpy())[places]).tolist() for column in columns]
+    assert [found.tolist() for found in levels] == expected[: len(NUMERIC_INPUTS)]
