@@ -2,8 +2,10 @@
 
 1. One hash function orders a document's shingles, and the k smallest are its sketch. Documents
    with the same set go on as one.
-2. Similar sketches share several of their rarest values. The inverted lists of those values
-   gather documents into neighbourhoods, so that any two that overlap enough meet in one.
+2. Similar sketches share several of their rarest pairs of adjacent values. The inverted lists of
+   those pairs gather documents into neighbourhoods, so that any two that overlap enough meet in
+   one. Single values serve only for low thresholds: the larger a corpus, the more of them
+   unrelated documents share.
 3. Within a neighbourhood, the union sketch filters and the exact Jaccard similarity verifies. A
    large neighbourhood is split into cells that each get its most typical document. What is linked
    to that one is connected already; only the remaining strays are taken to the other cells.
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from termwise.llm.batches import Batches, Columns, doc_id, map_batches, slices, text
 from termwise.llm.components import connected_components
-from termwise.llm.sketches import Similarity, link_sets, shingle_sets
+from termwise.llm.sketches import Similarity, adjacent_pairs, link_sets, shingle_sets
 from termwise.operators.joins import broadcast_if_small, cut_to, lookup
 from termwise.workspace import materialize, working_tables
 
@@ -96,21 +98,23 @@ def _row_key() -> Column:
 
 
 def _sketch(similarity: Similarity, batches: Batches) -> Iterator[Columns]:
+    by_pairs = similarity.min_pairs() > 0
     for batch in slices(batches):
         sets = shingle_sets(batch["text"], similarity.shingle_words)
+        sketches = [members[: similarity.sketch_size] for members in sets]
         yield {
             "doc_id": batch["doc_id"],
             "row_key": batch["row_key"],
             "n_shingles": [len(members) for members in sets],
             "digest": [xxhash.xxh3_128_digest(members.tobytes()) for members in sets],
-            "sketch": [members[: similarity.sketch_size] for members in sets],
+            "sketch": list(map(adjacent_pairs, sketches)) if by_pairs else sketches,
         }
 
 
 def _rarest_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The shortest inverted ``lists`` of each sketch, of which a partner must be on ``meetings``.
 
-    Two sketches with o values in common have m of them among their k - o + m rarest. A document's
+    Two sketches with o keys in common have m of them among their k - o + m rarest. A document's
     ``home`` is the first one that heads m of its lists, so near copies tend to have the same.
     """
     size, shingles = similarity.sketch_size, F.col("n_shingles")
@@ -137,9 +141,14 @@ def _rarest_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
 
     retained = F.least(shingles, F.lit(size))
     smallest_partner = F.floor((shingles * similarity.min_percent + 99) / 100)
+    certain, likely = smallest_partner, similarity.min_overlap()
+    if min_pairs := similarity.min_pairs():
+        # Each value that only one side has parts at most one pair of common values.
+        parted = F.floor(certain * (100 - similarity.min_percent) / similarity.min_percent)
+        certain, likely = certain - parted, min_pairs
     # While every union with a partner fits into a sketch, the estimate is exact and needs no slack.
-    overlap = F.when(shingles * 100 <= size * similarity.min_percent, smallest_partner).otherwise(
-        F.ceil(retained * similarity.min_overlap() / size)
+    overlap = F.when(shingles * 100 <= size * similarity.min_percent, certain).otherwise(
+        F.least(certain, F.ceil(retained * likely / size))
     )
 
     def meetings(n_shingles: Column) -> Column:

@@ -10,6 +10,10 @@ import pyarrow.compute as pc
 from termwise.llm.arrays import offsets_of, owners, ranges, segment_sums
 from termwise.llm.words import Words, window_hashes
 
+# Sketches are listed by pairs only if partners are sure to have this share of them in common.
+_MIN_PAIR_SHARE = 1 / 8
+_PAIR_MULTIPLIER = 0x1E3779B97F4A7C15
+
 
 class Similarity(NamedTuple):
     """What makes two texts near duplicates, and how their sketches are compared.
@@ -33,6 +37,32 @@ class Similarity(NamedTuple):
                 return max(common, 1)
         return size
 
+    def min_pairs(self) -> int:
+        """How many :func:`adjacent_pairs` two full sketches must share; 0 if too few are sure.
+
+        Common values that follow each other in the union sketch do so on both sides. This bound
+        and :meth:`min_overlap` together stay within ``miss_chance``.
+        """
+        size, share, least = self.sketch_size, self.min_percent / 100, self.min_overlap()
+        if share <= 0.5:
+            return 0
+
+        def chance(common: int, pairs: int) -> float:
+            orders = math.comb(common, pairs) * math.comb(size - common, common - pairs)
+            return orders * share**common * (1 - share) ** (size - common)
+
+        missed = sum(chance(common, n) for common in range(least) for n in range(common + 1))
+        for pairs in range(size):
+            missed += sum(chance(common, pairs) for common in range(max(least, pairs), size + 1))
+            if missed > self.miss_chance:
+                return pairs if pairs >= _MIN_PAIR_SHARE * size else 0
+        return size
+
+
+def adjacent_pairs(sketch: np.ndarray) -> np.ndarray:
+    """A hash of each value of a sketch together with the one before it. The first stands alone."""
+    return sketch + np.append(0, sketch)[:-1] * _PAIR_MULTIPLIER
+
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted, distinct shingle hashes of every text. The first k are its bottom-k sketch.

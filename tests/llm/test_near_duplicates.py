@@ -104,3 +104,31 @@ def test_near_copies_with_scattered_homes_do_not_all_visit_each_other(spark, mon
     found = find_near_duplicates(docs, Similarity(1))
     assert found.filter("component_id = 0").count() == 100 and found.filter("kept").count() == 61
     assert visits[0] <= 2 * len(copies)
+
+
+def test_shingles_shared_by_chance_put_no_document_on_the_lists(spark, monkeypatch):
+    draws, vocabulary = random.Random(7), [f"w{number}" for number in range(6_000)]
+    texts = [draws.sample(vocabulary, 70) for _ in range(300)]
+    rows = list(enumerate(map(" ".join, texts + [words[:60] for words in texts[:5]])))
+    listed, neighbourhoods = [], near_duplicates._neighbourhoods
+
+    def counted(rare):
+        listed.append(rare.count())
+        return neighbourhoods(rare)
+
+    monkeypatch.setattr(near_duplicates, "_neighbourhoods", counted)
+    assert groups_of(documents(spark, rows), Similarity(1)) == compare_all(rows, 1)
+    assert listed == [10]
+
+
+@pytest.mark.parametrize("min_percent", [40, 80])
+def test_sets_of_every_size_are_linked_right_at_the_threshold(spark, min_percent):
+    rows = []
+    for pair in range(400):
+        words = [f"p{pair}w{number}" for number in range(5 * (1 + pair % 40))]
+        apart = len(words) * (100 - min_percent) // 100
+        sides = words[apart // 2 :], words[: apart // 2 - apart]
+        rows += enumerate(map(" ".join, sides), start=2 * pair)
+    found = find_near_duplicates(documents(spark, rows), Similarity(1, min_percent))
+    components = dict(found.select("doc_id", "component_id").collect())
+    assert components == {number: number - number % 2 for number, _ in rows}
