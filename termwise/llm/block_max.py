@@ -8,22 +8,27 @@ whose lowest score is its threshold, and takes three steps at every block:
 2. A document is a pivot if the bounds of the lists that stand on it reach the threshold.
 3. Only pivots are scored in full, and may raise the threshold.
 
-Lists that many of the queries share are not bounded in step 2 but multiplied out for all of them
-together, which is both cheaper and tighter.
+Lists that are long in the block and that many of the queries share are not bounded in step 2 but
+multiplied out for all of them together, which is both cheaper and tighter.
 """
 
 import math
+from collections.abc import Iterable
 
 import numpy as np
 
-from termwise.llm.arrays import offsets_of, ranges, run_offsets
+from termwise.llm.arrays import offsets_of, owners, ranges, run_offsets
 
 _GRID = 2.0**20
 _EXACT_BELOW = 2.0**53 / _GRID**2
 # A large sum may be rounded down, so a document is only pruned if it falls clearly short.
 _PRUNING_MARGIN = 1 - 1e-9
-_MAX_SHARED_TERMS = 384
+_MAX_SHARED_TERMS = 2_048
 _MIN_SHARING = 1 / 64
+# Multiplying a list out is cheaper than walking it once it joins this share of all pairs.
+_MIN_DENSITY = 1 / 400
+# If more than this share of the queries enter a block, setting the others aside does not pay.
+_MOSTLY = 0.6
 
 
 def on_grid(values: np.ndarray) -> np.ndarray:
@@ -64,10 +69,10 @@ class Panel:
         shared = shared[self._askers[shared] > 1 + _MIN_SHARING * len(self.query_ids)]
         self._column = np.full(len(self._terms), -1)
         self._column[shared] = np.arange(len(shared))
-        self._shared_weights = np.zeros((len(self.query_ids), len(shared)))
+        self._shared_weights = np.zeros((len(shared), len(self.query_ids)))
         entries = ranges(self._starts[shared], self._askers[shared])
         columns = np.repeat(self._column[shared], self._askers[shared])
-        np.add.at(self._shared_weights, (self._queries[entries], columns), self._weights[entries])
+        np.add.at(self._shared_weights, (columns, self._queries[entries]), self._weights[entries])
 
         self.scores = np.zeros((len(self.query_ids), k))
         self.doc_ids = np.zeros((len(self.query_ids), k), np.int64)
@@ -77,50 +82,63 @@ class Panel:
         """Let every query take from the block what belongs among its best."""
         found = np.searchsorted(self._terms, block.terms)
         lists = np.flatnonzero(self._terms.take(found, mode="clip") == block.terms)
-        found = found[lists]
-        is_shared = self._column[found] >= 0
-        shared_lists, columns = lists[is_shared], self._column[found[is_shared]]
-
-        # A cursor is one query's position in one list.
-        found = found[~is_shared]
-        cursors = ranges(self._starts[found], self._askers[found])
-        queries, weights = self._queries[cursors], self._weights[cursors]
-        lists = np.repeat(lists[~is_shared], self._askers[found])
-        bounds = weights * block.maxima[lists]
-
-        shared_maxima = np.zeros(self._shared_weights.shape[1])
-        shared_maxima[columns] = block.maxima[shared_lists]
-        ceilings = self._shared_weights @ shared_maxima
-        ceilings += np.bincount(queries, bounds, len(ceilings))
+        found, n_queries, width = found[lists], len(self.query_ids), len(block.doc_ids)
+        askers, columns = self._askers[found], self._column[found]
+        is_dense = askers * block.list_sizes[lists] > _MIN_DENSITY * n_queries * width
+        is_shared = is_dense & (columns >= 0)
+        shared, rare = np.flatnonzero(is_shared), np.flatnonzero(~is_shared)
+        shared_lists, shared_weights = lists[shared], self._shared_weights.take(columns[shared], 0)
+
+        # A cursor is one query's position in one list. Those of a list lie side by side.
+        lists, askers = lists[rare], askers[rare]
+        cursors = ranges(self._starts[found[rare]], askers)
+        queries, weights = self._queries.take(cursors), self._weights.take(cursors)
+        bounds = weights * np.repeat(block.maxima[lists], askers)
+
+        ceilings = block.maxima[shared_lists] @ shared_weights
+        ceilings += np.bincount(queries, bounds, n_queries)
         thresholds = np.maximum(self.scores[:, -1] * _PRUNING_MARGIN, np.finfo(float).tiny)
         enters = ceilings >= thresholds
         live = np.flatnonzero(enters)
-        self.blocks_skipped += len(enters) - len(live)
+        if len(live) > _MOSTLY * n_queries:
+            live = np.arange(n_queries)
+        self.blocks_skipped += n_queries - len(live)
         if not len(live):
             return
-
-        width = len(block.doc_ids)
-        impacts = np.zeros((len(shared_maxima), width))
+        if len(live) < n_queries:
+            moves = enters.take(queries)
+            moving, askers = np.flatnonzero(moves), np.diff(offsets_of(moves)[offsets_of(askers)])
+            queries = (np.cumsum(enters) - 1).take(queries.take(moving))
+            weights, bounds = weights.take(moving), bounds.take(moving)
+            shared_weights = shared_weights.take(live, axis=1)
+
+        impacts = np.zeros((len(shared_lists), width))
         postings = block.postings(shared_lists)
-        rows = np.repeat(columns, block.list_sizes[shared_lists])
-        impacts[rows, block.places[postings]] = block.impacts[postings]
-        scores = (self._shared_weights[live] @ impacts).ravel()
-
-        moving = np.flatnonzero(enters[queries])
-        sizes = block.list_sizes[lists[moving]]
-        postings = block.postings(lists[moving])
-        cells = np.repeat(((np.cumsum(enters) - 1) * width)[queries[moving]], sizes)
-        cells += block.places.take(postings)
-        reach = scores + np.bincount(cells, np.repeat(bounds[moving], sizes), len(scores))
-        is_pivot = reach >= np.repeat(thresholds[live], width)
-
-        pivots, needed = np.flatnonzero(is_pivot), np.flatnonzero(is_pivot.take(cells))
+        rows = np.repeat(np.arange(len(shared_lists)) * width, block.list_sizes[shared_lists])
+        impacts.put(rows + block.places.take(postings), block.impacts.take(postings))
+        scores = (shared_weights.T @ impacts).ravel()
+
+        # Every posting of the other lists meets each cursor of its list.
+        postings, sizes = block.postings(lists), block.list_sizes[lists]
+        meetings = offsets_of(np.repeat(askers, sizes))
+        posting = owners(meetings)
+        cursor = (np.repeat(offsets_of(askers)[:-1], sizes) - meetings[:-1]).take(posting)
+        cursor += np.arange(len(cursor))
+        cells = (queries * width).take(cursor, mode="wrap")
+        cells += block.places.take(postings).take(posting, mode="wrap")
+        reach = scores.copy()
+        np.add.at(reach, cells, bounds.take(cursor, mode="wrap"))
+        is_pivot = (reach.reshape(-1, width) >= thresholds[live, None]).ravel()
+
+        pivots, needed = np.flatnonzero(is_pivot), np.flatnonzero(is_pivot.take(cells, mode="wrap"))
         self.pivots_scored += len(pivots)
-        gains = np.repeat(weights[moving], sizes)[needed] * block.impacts[postings[needed]]
+        gains = weights.take(cursor[needed]) * block.impacts.take(postings).take(posting[needed])
         np.add.at(scores, cells[needed], gains)
         pivots = pivots[scores[pivots] >= thresholds[live[pivots // width]]]
         if len(large := pivots[scores[pivots] >= _EXACT_BELOW]):
-            shared_gains = self._shared_weights[live[large // width]] * impacts.T[large % width]
+            shared_gains = (
+                shared_weights[:, cell // width] * impacts[:, cell % width] for cell in large
+            )
             scores[large] = _exact_sums(large, shared_gains, cells[needed], gains)
         self._admit(live[pivots // width], block.doc_ids[pivots % width], scores[pivots])
 
@@ -135,7 +153,7 @@ class Panel:
 
 
 def _exact_sums(
-    wanted: np.ndarray, rows: np.ndarray, cells: np.ndarray, gains: np.ndarray
+    wanted: np.ndarray, rows: Iterable[np.ndarray], cells: np.ndarray, gains: np.ndarray
 ) -> list[float]:
     """For each wanted cell, ascending, the sum of its row and of its gains, rounded only once."""
     entries = np.flatnonzero(np.isin(cells, wanted))

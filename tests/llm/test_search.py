@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termwise.llm import jobs
-from termwise.llm.block_max import Panel
+from termwise.llm.block_max import Block, Panel, on_grid
 from termwise.llm.search import Bm25, build_index, read_blocks, search
 from termwise.llm.words import hash_strings
 from termwise.workspace import materialize
@@ -79,6 +80,20 @@ def test_a_selective_query_skips_blocks_and_scores_few_documents(zipf_index):
     assert panel.pivots_scored < sum(len(block.doc_ids) for block in blocks) / 4
 
 
+def test_long_queries_with_many_common_terms_are_scored_in_little_memory():
+    n_terms, n, draws = 1_000, 64, np.random.default_rng(3)
+    weights, impacts = on_grid(draws.random((2, n_terms, n)))
+    terms, places = np.divmod(np.arange(n_terms * n), n)
+    block = Block(np.arange(n), np.arange(n_terms), np.full(n_terms, n), places, impacts.ravel())
+    panel = Panel(places, terms, weights.ravel(), k=3)
+    tracemalloc.start()
+    panel.visit(block)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert panel.scores.tolist() == np.sort(weights.T @ impacts)[:, :-4:-1].tolist()
+    assert peak < 10_000_000
+
+
 def test_copies_tie_exactly_under_very_long_queries(spark):
     draws, vocabulary = random.Random(2), [f"w{rank}" for rank in range(6_000)]
     copied = " ".join(vocabulary)
