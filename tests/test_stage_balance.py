@@ -1,10 +1,11 @@
-"""The cleaned stage spreads the rows of a shared student number over its tasks."""
+"""The saved stages spread their rows over enough tasks, also those of a shared student number."""
 
 from pyspark.sql import functions as F
 
-from termwise.plans.staging import write_cleaned_stage
+from termwise.operators import sequences
+from termwise.plans.staging import write_cleaned_stage, write_feature_stage
 from termwise.sources.tables import RECORDS
-from tests.support import write_file, write_tables
+from tests.support import session_settings, write_file, write_tables
 
 
 def test_no_task_writes_all_rows_of_a_shared_student_number(spark, tmp_path, as_if_large):
@@ -20,3 +21,19 @@ def test_no_task_writes_all_rows_of_a_shared_student_number(spark, tmp_path, as_
     by_file = saved.where("admission_id = 1").groupBy(F.input_file_name()).count().collect()
     sizes = [row["count"] for row in by_file]
     assert sum(sizes) == 400 and max(sizes) <= 200
+
+
+def test_tasks_stay_small_with_few_shuffle_partitions(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path / "data", admissions=[])
+    (folder := tmp_path / "data" / "academic_records.parquet").mkdir()
+    lines = [(n, f"s{n // 2}", f"2022{1 + n % 2}", "3", "3", "10", "8") for n in range(1_000)]
+    write_file(folder / "0.parquet", RECORDS, lines)
+    expected = sorted(write_feature_stage(spark, data_dir, str(tmp_path / "whole")).collect())
+
+    monkeypatch.setattr(sequences, "TASK_ROWS", 100)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        for write in (write_cleaned_stage, write_feature_stage):
+            saved = write(spark, data_dir, str(tmp_path / "out"))
+            by_file = saved.groupBy(F.input_file_name()).count().collect()
+            assert max(row["count"] for row in by_file) <= 150
+    assert sorted(saved.collect()) == expected
