@@ -148,3 +148,29 @@ def test_the_levels_of_packed_rows_are_exact_and_need_no_vectors(spark, all_pack
     places = np.append(0, -(-np.arange(1, 32) * 1_600 // 31) - 1)
     expected = [np.unique(np.sort(column.to_numpy())[places]).tolist() for column in columns]
     assert [found.tolist() for found in levels] == expected[: len(NUMERIC_INPUTS)]
+
+
+def test_passes_read_a_narrow_cache_without_converting_it(spark, matrix, monkeypatch, all_packed):
+    before = cached_bytes(spark)
+    with training_data(matrix) as data:
+        packed = data.packer.packed(data, unordered=False)
+        [size] = [size for number, size in cached_bytes(spark).items() if number not in before]
+        monkeypatch.setattr(type(packed.blocks), "mapInArrow", None)
+        [tree] = binned.grow_trees(packed, replace(UNDRAWN, n_trees=1))
+    assert size < 42 * 1_600 and tree[0].n_rows == 1_600
+
+
+@pytest.mark.parametrize(
+    ("value", "n_bytes"), [(17.0, 2), (1 - 2.0**-20, 4), (16 + 2.0**-20, 8), (999_999_999.0, 8)]
+)
+def test_numbers_are_shortened_only_as_far_as_they_stay_exact(value, n_bytes):
+    narrow = binned._narrowest(np.array([0.0, value]))
+    assert (narrow.tolist(), narrow.itemsize) == ([0.0, value], n_bytes)
+
+
+def test_results_are_held_back_only_up_to_a_bound(monkeypatch):
+    batches = [pa.record_batch({"n": [n]}) for n in range(5)]
+    monkeypatch.setattr(binned, "_HELD_BYTES", 3 * batches[0].nbytes)
+    source = iter(batches)
+    assert (next(binned._held_back(source)), next(source)) == (batches[0], batches[3])
+    assert list(binned._held_back(batches)) == batches
