@@ -1,12 +1,15 @@
 """Fits on packed rows against MLlib's own, on made-up data with a known rule."""
 
 from dataclasses import replace
+from functools import partial
+from threading import Barrier
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from termwise.columns import TRAIN
+from termwise.concurrency import SharedJobs, run_together
 from termwise.models import binned, boosting, tuning
 from termwise.models.boosting import fit_early_stop, fit_trees, training_data
 from termwise.models.inputs import NUMERIC_INPUTS, ModelMatrix
@@ -174,3 +177,32 @@ def test_results_are_held_back_only_up_to_a_bound(monkeypatch):
     source = iter(batches)
     assert (next(binned._held_back(source)), next(source)) == (batches[0], batches[3])
     assert list(binned._held_back(batches)) == batches
+
+
+def test_fits_side_by_side_share_passes_and_keep_their_trees(spark, matrix, all_packed):
+    context = spark.sparkContext
+    choices = [DRAWN, replace(UNDRAWN, n_trees=1), replace(DRAWN, n_trees=2, weighted=True)]
+    with training_data(matrix) as data:
+        packed = data.packer.packed(data, unordered=False)
+        fits = [partial(binned.grow_trees, packed, settings) for settings in choices]
+        context.setLocalProperty("spark.jobGroup.id", "side by side")
+        together = run_together(spark, fits)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert together == [alone() for alone in fits]
+    n_levels = sum(settings.n_trees * settings.max_depth for settings in choices)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("side by side")) < n_levels
+
+
+def test_the_failure_of_a_shared_job_reaches_every_member(spark):
+    jobs, all_joined = SharedJobs(), Barrier(3)
+
+    def fail(requests):
+        raise OSError(f"lost {sorted(requests)}")
+
+    def member(number):
+        with jobs.joined(), pytest.raises(OSError) as raised:
+            all_joined.wait()
+            jobs.ask(number, fail)
+        return str(raised.value)
+
+    assert run_together(spark, [partial(member, n) for n in range(3)]) == ["lost [0, 1, 2]"] * 3
