@@ -206,3 +206,17 @@ def test_the_failure_of_a_shared_job_reaches_every_member(spark):
         return str(raised.value)
 
     assert run_together(spark, [partial(member, n) for n in range(3)]) == ["lost [0, 1, 2]"] * 3
+
+
+@pytest.mark.parametrize("n_thresholds", [0, 1, 31, 64, 300])
+def test_a_value_on_a_threshold_belongs_to_the_bin_below(n_thresholds):
+    values = np.arange(-2, 2 * n_thresholds + 2) / 2
+    found = binned._bin_numbers(np.arange(n_thresholds, dtype=float), values)
+    assert found.tolist() == np.clip(np.ceil(values), 0, n_thresholds).tolist()
+
+
+def test_all_numbers_of_a_row_are_handed_over_as_one_array(matrix):
+    bins = binned.Bins([np.array([0.5])] * len(matrix.inputs.names))
+    blocks = binned.pack(matrix.subset(TRAIN), 1_600, matrix.inputs.values(), F.lit(1), bins).blocks
+    binning = blocks._jdf.queryExecution().optimizedPlan().child().child()
+    assert (binning.nodeName(), binning.child().output().size()) == ("MapInArrow", 2)
