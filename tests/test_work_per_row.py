@@ -2,7 +2,11 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from termwise.operators import sequences
 from termwise.plans.loading import DataFolder
+from tests.support import session_settings, shuffled_bytes
 
 
 def test_features_that_follow_from_their_row_are_restored_and_not_stored(spark, awkward_dir):
@@ -11,3 +15,19 @@ def test_features_that_follow_from_their_row_are_restored_and_not_stored(spark,
     assert stored.dtypes == derived.dtypes
     assert Counter(stored.collect()) == Counter(derived.collect())
     assert len(spark.read.parquet(*stored.inputFiles()).columns) == len(derived.columns) - 8
+
+
+def test_finding_long_groups_keeps_no_count_for_every_group(spark):
+    def shuffled(n_groups):
+        rows = spark.range(n_groups, numPartitions=2)
+        return shuffled_bytes(spark, lambda: sequences.LongGroups.find(rows, ["id"]))
+
+    assert shuffled(2_000_000) < 1.5 * shuffled(500_000)
+
+
+def test_crowded_buckets_do_not_make_short_groups_long(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "_BUCKETS", 4)
+    rows = spark.range(1_000).select(F.when(F.col("id") >= 100, F.col("id")).alias("owner"))
+    with session_settings(spark, {sequences.LONG_GROUP_SETTING: "50"}):
+        long = sequences.LongGroups.find(rows, ["owner"])
+    assert (rows.where(long.rows).count(), long.n_other_rows) == (100, 900)
