@@ -7,7 +7,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termwise.columns import ROW_KEY
 from termwise.concurrency import run_together
 from termwise.models.forecaster import Forecaster
 from termwise.models.inputs import ModelMatrix
@@ -75,5 +74,5 @@ class SavedScoring:
         train(matrix, options).forecaster.save(self.model_dir)
 
     def _save_histories(self, matrix: ModelMatrix) -> None:
-        histories = summarize_histories(matrix.featured, order=("term_order", *ROW_KEY))
+        histories = summarize_histories(matrix.featured, position="term_number")
         histories.write.parquet(self.histories_dir, mode="overwrite")

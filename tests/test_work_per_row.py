@@ -5,8 +5,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from termwise.operators import sequences
+from termwise.operators.shapes import small_table
 from termwise.plans.loading import DataFolder
-from tests.support import session_settings, shuffled_bytes
+from tests.support import final_plan, session_settings, shuffled_bytes
 
 
 def test_features_that_follow_from_their_row_are_restored_and_not_stored(spark, awkward_dir):
@@ -31,3 +32,18 @@ def test_crowded_buckets_do_not_make_short_groups_long(spark, monkeypatch):
     with session_settings(spark, {sequences.LONG_GROUP_SETTING: "50"}):
         long = sequences.LongGroups.find(rows, ["owner"])
     assert (rows.where(long.rows).count(), long.n_other_rows) == (100, 900)
+
+
+def test_the_ends_of_groups_equal_a_next_row_and_need_no_sort(spark):
+    lengths = {None: 9, "a": 1, "b": 2, "c": 3, "d": 4, "e": 5}
+    lines = [
+        (owner, n, n > length, None if n % 3 == 1 else n * 1.5, n)
+        for owner, length in lengths.items()
+        for n in range(1, length + 2)
+    ]
+    rows = small_table(spark, lines, "owner string, n long, is_next boolean, x double, y long")
+    wanted = sequences.LookBack(lags={"x": 4, "y": 1}, totals=["x", "y"])
+    following = sequences.look_back(rows, ["owner"], ["n"], wanted).where("is_next")
+    ends = sequences.look_back_from_end(rows.where("NOT is_next"), ["owner"], "n", wanted)
+    assert Counter(ends.collect()) == Counter(following.select("owner", *wanted.columns).collect())
+    assert "Sort" not in final_plan(ends)
