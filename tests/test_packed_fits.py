@@ -5,6 +5,7 @@ from functools import partial
 from threading import Barrier
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -220,3 +221,13 @@ def test_all_numbers_of_a_row_are_handed_over_as_one_array(matrix):
     blocks = binned.pack(matrix.subset(TRAIN), 1_600, matrix.inputs.values(), F.lit(1), bins).blocks
     binning = blocks._jdf.queryExecution().optimizedPlan().child().child()
     assert (binning.nodeName(), binning.child().output().size()) == ("MapInArrow", 2)
+
+
+def test_rows_are_shuffled_in_pieces_that_join_again_without_loss():
+    bins, numbers = binned.Bins([np.array([999.5])]), np.arange(2_500)
+    rows = {"key": numbers, "numbers": [[n / 64, float(n), float(n)] for n in numbers]}
+    pieces = binned._binned_pieces(pa.record_batch(rows), bins)
+    assert len(pieces) == 3
+    [block] = binned._unpack([binned._block(list(binned._unpack([pieces], bins)))], bins)
+    assert (block["keys"] == numbers).all() and (block["weights"] == numbers).all()
+    assert (block["residuals"] == numbers / 64).all() and (block["bins"] == (numbers > 999)).all()
