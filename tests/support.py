@@ -168,6 +168,11 @@ def rows_read(spark, work):
     return _counted(spark, "recordsRead", work)
 
 
+def cpu_time(spark, work):
+    """How many nanoseconds of processor time all tasks take while ``work`` runs."""
+    return _counted(spark, "cpuTime", work)
+
+
 def _counted(spark, name, work):
     metrics = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
     counter = metrics.metricRegistry().counter(name)

@@ -89,3 +89,13 @@ def test_ranks_follow_a_falling_order_across_runs(spark, as_if_large):
     ranked = rank_rows(scores, [F.desc("score"), "id"], "rank").orderBy("rank").collect()
     assert [row.rank for row in ranked] == list(range(1, 201))
     assert [row.id for row in ranked] == sorted(range(200), key=lambda n: (-(n // 7), n))
+
+
+def test_runs_follow_the_cores_and_the_rows_rather_than_the_shuffle_partitions(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "MIN_LONG_GROUP_ROWS", 10)
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(1_000 * cores).withColumn("owner", F.lit("shared"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 25 * cores}):
+        assert sequences.LongGroups.find(rows, ["owner"]).n_runs == 4 * cores
+        monkeypatch.setattr(sequences, "TASK_ROWS", 100)
+        assert sequences.LongGroups.find(rows, ["owner"]).n_runs == 10 * cores
