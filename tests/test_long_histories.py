@@ -2,7 +2,10 @@
 
 from termwise.operators.sequences import LONG_GROUP_SETTING
 from termwise.plans.loading import DataFolder
-from tests.support import rows_read, session_settings, write_tables
+from tests.support import AS_IF_LARGE, rows_read, session_settings, write_tables
+
+# The JVM interprets a method with more bytes of code than this, however often it is called.
+MAX_COMPILED_BYTES = 8_000
 
 
 def test_the_records_are_searched_once_for_the_rows_of_long_histories(spark, tmp_path):
@@ -18,3 +21,12 @@ def test_the_records_are_searched_once_for_the_rows_of_long_histories(spark, tmp
     assert n_read < 3.5 * len(lines)
     shared = stored[0].where("student_id = 'shared'").select("row_id", "total_credits_failed")
     assert sorted(shared.collect()) == [(n, 2 * n) for n in range(100)]
+
+
+def test_the_search_for_long_histories_is_short_enough_to_be_compiled(spark, awkward_dir):
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        sets = DataFolder(spark, awkward_dir).roster.along_histories(lambda part, _: part.sets())
+        debugging = getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package")
+        stages = debugging.codegenStringSeq(sets._jdf.queryExecution().executedPlan())
+    sizes = [stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size())]
+    assert 0 < max(sizes) <= MAX_COMPILED_BYTES
