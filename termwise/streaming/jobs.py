@@ -68,7 +68,7 @@ def stream_score_registrations(
     target = _target(inbox, output_dir, "scoring_stream")
     saved = registrations.SavedScoring(spark, target.folder)
     if not saved.exists():
-        saved.prepare(data.matrix(), options)
+        saved.prepare(data.matrix(with_grades=True), options)
     arriving = inbox.read(spark, REGISTRATIONS)
     target.append(arriving, saved.scorer(data.admissions)).awaitTermination()
     return target.appended(spark)

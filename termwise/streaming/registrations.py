@@ -40,7 +40,7 @@ class SavedScoring:
         return has_model and is_complete(self.spark, self.histories_dir)
 
     def prepare(self, matrix: ModelMatrix, options: RunOptions) -> None:
-        """Train on a matrix without TEST rows, and save the model and the matrix's histories."""
+        """Train on a matrix with grades and without TEST rows; save the model and histories."""
         steps = [partial(self._save_model, matrix, options), partial(self._save_histories, matrix)]
         run_together(self.spark, steps)
 
