@@ -1,14 +1,20 @@
 """Bringing a feature table up to date without deriving it all again."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwise.columns import CREDITS, GRADES, HISTORY_ORDER
 from termwise.operators.features import add_features, long_histories
-from termwise.operators.joins import broadcast_if_small, lookup
+from termwise.operators.joins import broadcast_if_small, cut_to, lookup
 from termwise.operators.sequences import LongGroups
+from termwise.workspace import materialize
 
 _CONTENT = ("student_id", "term", *GRADES, *CREDITS)
+# This many rows of a history make no difference to a task. Leaving them out of the search for long
+# histories lets Parquet skip, by ``term_number``, the parts of a table that hold only short ones.
+_UNCOUNTED_ROWS = 100
 
 
 class ReusedIdError(ValueError):
@@ -32,20 +38,24 @@ def unseen_rows(delivered: DataFrame, saved: DataFrame) -> DataFrame:
 
     Only ``record_id`` counts, since a later export may number the same admissions differently.
     """
+    if saved.isEmpty():
+        return delivered
     return delivered.join(saved, "record_id", "left_anti")
 
 
-def changed_features(new_rows: DataFrame, saved: DataFrame) -> DataFrame:
+def changed_features(
+    new_rows: DataFrame, saved: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """The feature rows that inserting ``new_rows`` into ``saved`` adds or alters.
 
     These are the new rows and all that follow one of them in a history. Other students' rows
-    are not derived again.
+    are not derived again. ``store`` keeps the list of long histories that get new rows.
     """
     place = F.struct(*HISTORY_ORDER)
     first_new = F.min(F.when(F.col("_is_new"), place))
     earlier = saved.select(*new_rows.columns, F.lit(False).alias("_is_new"))
     all_rows = earlier.unionByName(new_rows.withColumn("_is_new", F.lit(True)))
-    long = long_histories(all_rows)
+    long = long_histories(new_rows, saved.where(F.col("term_number") > _UNCOUNTED_ROWS))
 
     # An ordinary history finds its first new row in the shuffle that its features need anyway.
     ordinary = all_rows.where(~long.rows) if long.exist else all_rows
@@ -54,8 +64,10 @@ def changed_features(new_rows: DataFrame, saved: DataFrame) -> DataFrame:
     featured = add_features(histories, long=LongGroups(F.lit(False), n_runs=0))
     if long.exist:
         firsts = new_rows.where(long.rows).groupBy("student_id").agg(F.min(place))
-        affected = broadcast_if_small(firsts.toDF("student_id", "_first_new"))
-        histories = lookup(all_rows.where(long.rows), affected, ["student_id"], "inner")
+        affected = store(firsts.toDF("student_id", "_first_new"))
+        # Parquet can skip rows by the students' numbers, but not by the hashes in ``long.rows``.
+        shared = all_rows.where(long.rows).transform(cut_to(affected, "student_id"))
+        histories = lookup(shared, broadcast_if_small(affected), ["student_id"], "inner")
         split = add_features(histories, long=LongGroups(F.lit(True), long.n_runs))
         featured = featured.unionByName(split)
     return featured.where(place >= F.col("_first_new")).select(*saved.columns)
