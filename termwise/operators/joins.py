stream_clean_records: read a large batch only once

Symptom: Every batch was read three times, twice only to cut the admissions down to its students, even when it was larger than all admissions.
Evidence: Three batches of a million records took 23,744,097 rows read, 16 scans and 35 stages, shuffled 227 MB and broadcast 55 MB at once; the cut shuffled more than it saved.
Fix: Compare the file sizes first and leave admissions that are no larger than the batch whole; smaller batches, and those of unknown size, cut them as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1048 -> 963 s, shuffle 2.37 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.58 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 4490 -> 3182 s, shuffle 14.25 -> 12.61 GB, spill 0.42 -> 0.42 GB, read 18.76 -> 15.53 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 847 -> 847 MB; with hot keys, at 1 GB of input CPU 882 -> 744 s, shuffle 2.27 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 2.46 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 340 -> 340 MB.

@@ -10,6 +10,8 @@ MAX_LISTED_KEYS = 500
 _BYTES_PER_CELL = 16
 # A sieve has at most 2 to this power words of 64 bits.
 _SIEVE_WORD_BITS = 20
+# The size that Spark assumes for a source it knows nothing about.
+_UNKNOWN_BYTES = 2**63 - 1
 
 Cut = Callable[[DataFrame], DataFrame]
 
@@ -39,6 +41,7 @@ def cut_to(
     key: str,
     max_bytes: int = MAX_BROADCAST_BYTES,
     store: Callable[[DataFrame], DataFrame] | None = None,
+    for_table: DataFrame | None = None,
 ) -> Cut:
     """A step that drops, before any shuffle, the rows of a table whose ``key`` the batch lacks.
 
@@ -47,7 +50,12 @@ def cut_to(
     only the range is used, so the step may only prepare a join and never stand in for it.
     With a ``store`` to keep its keys in, the batch is read once. Otherwise it is read several
     times, and must give the same rows each time.
+
+    If the step is meant ``for_table`` and that is no larger than the batch, it drops nothing and
+    the batch is not read: finding its keys would take more reading than the whole table does.
     """
+    if for_table is not None and _source_bytes(for_table) <= _source_bytes(batch) < _UNKNOWN_BYTES:
+        return whole
     keys, column = batch.select(key).distinct(), F.col(key)
     if store:
         keys = store(keys)
@@ -106,6 +114,12 @@ def whole(table: DataFrame) -> DataFrame:
     return table
 
 
+def _source_bytes(table: DataFrame) -> int:
+    """The size of the files or other sources of a table, as Spark knows it without a job."""
+    sources = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(sources.apply(n).stats().sizeInBytes() for n in range(sources.size()))
+
+
 def _size(table: DataFrame) -> Column:
     texts = [name for name, data_type in table.dtypes if data_type == "string"]
     lists = [name for name, data_type in table.dtypes if data_type.startswith("array")]

@@ -1,7 +1,8 @@
 """Streams that keep tables current while term records arrive.
 
 None has a watermark: a term is never closed, and a line counts however late it comes. Each
-batch first cuts the tables at rest down to its own students, so only those are shuffled.
+batch first cuts the tables at rest down to its own students, so only those are shuffled. For
+cleaning, a batch that is at least as large as the admissions takes them whole and is read once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ def start_cleaning(
 
 def clean_batch(records: DataFrame, admissions: DataFrame) -> DataFrame:
     """The cleaned rows of one batch of raw records."""
-    students = cut_to(records, "student_id")
+    students = cut_to(records, "student_id", for_table=admissions)
     return clean_records(records, students(admissions))
 
 
